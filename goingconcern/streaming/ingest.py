@@ -1,0 +1,88 @@
+"""Ingest landed files into the raw zone, each exactly once. Meant to be run by a scheduler.
+
+The lake gets ``raw/<feed>_records``, ``quarantine/landed_lines`` and the ledger
+``ledger/ingested_files``, with one row per file.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from goingconcern.schema import FEED_COLUMNS
+from goingconcern.session import checkpoint, run_together
+from goingconcern.sources import landing
+from goingconcern.sources.folders import Folder, Versions, literal_path
+from goingconcern.sources.tables import AppendTable, Lake
+from goingconcern.streaming.batches import file_stream, run_batches
+
+_FILE = ("file_id", "file_path", "feed", "landed_at")
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def ledger(lake: Lake) -> AppendTable:
+    """Per ingested file, the run that took it and its loaded and rejected records."""
+    return lake.log("ledger", "ingested_files")
+
+
+def ingest_files(files: DataFrame, lake: Lake) -> int:
+    """Take all waiting rows of a stream of landing files, then end; return the run's number."""
+
+    def parse(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return batch, landing.parse_files(batch)
+
+    return _run(files, parse, lake, "ingest-files")
+
+
+def ingest_folder(spark: SparkSession, landing_dir: str, lake: Lake) -> int:
+    """Take all waiting non-empty files below a folder, then end; return the run's number."""
+
+    def parse(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        paths = [file.path for file in batch.collect()]
+        lines = landing.parse_folder(spark, landing_dir, only=paths)
+        return landing.describe_files(batch, landing_dir), lines
+
+    reader = file_stream(spark, _LISTING, **landing.LANDED_FILES)
+    listing = reader.load(literal_path(landing_dir), "binaryFile")
+    return _run(listing.select("path", "modificationTime"), parse, lake, "ingest-folder")
+
+
+def _run(
+    stream: DataFrame,
+    parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    lake: Lake,
+    job_name: str,
+) -> int:
+    runs = Versions(Folder(lake.spark, lake.path("ledger", "ingest_runs")))
+    run_no = len(runs.committed()) + 1
+    with runs.new(f"run-{run_no}"):
+        run_batches(
+            stream, lambda batch, label: _store(*parse(batch), lake, run_no, label), lake, job_name
+        )
+    return run_no
+
+
+def _store(files: DataFrame, lines: DataFrame, lake: Lake, run_no: int, label: str) -> None:
+    lines = checkpoint(landing.without_sound_text(lines))
+    origin = ["file_id", "file_path", "landed_at"]
+    outputs = {
+        ("raw", f"{feed}_records"): landing.records(lines, feed, [*origin, "line_no"])
+        for feed in FEED_COLUMNS
+    }
+    outputs["quarantine", "landed_lines"] = landing.rejected(lines, _FILE)
+    run_together(
+        lake.spark,
+        (partial(lake.log(*to).create_and_append, rows, label) for to, rows in outputs.items()),
+    )
+    entries = (
+        lines.select(*_FILE, F.isnull("reason").alias("is_loaded"))
+        .unionByName(files.select(*_FILE), allowMissingColumns=True)
+        .groupBy(*_FILE)
+        .agg(
+            F.lit(run_no).alias("run_no"),
+            F.count_if("is_loaded").alias("loaded_records"),
+            F.count_if(~F.col("is_loaded")).alias("rejected_records"),
+        )
+    )
+    ledger(lake).create_and_append(entries, label)

@@ -24,15 +24,9 @@ class Feature:
     fill: float = 0.0
     high: float = 0.0
 
-    def prepared(self) -> Column:
-        """The value filled, clipped and scaled.
-
-        Trees don't notice this, but one ratio in the billions would flatten any other model.
-        """
-        filled = f"coalesce({quoted(self.name)}, {self.fill!r}D)"
-        clipped = f"least(greatest({filled}, {self.low!r}D), {self.high!r}D)"
-        scale = (self.high / 4 - self.low / 4) or 1.0
-        return F.expr(f"({clipped} - {self.fill!r}D) / {scale!r}D")
+    @property
+    def scale(self) -> float:
+        return (self.high / 4 - self.low / 4) or 1.0
 
 
 def learn_features(rows: DataFrame, names: Sequence[str] = RATIOS) -> tuple[Feature, ...]:
@@ -43,8 +37,20 @@ def learn_features(rows: DataFrame, names: Sequence[str] = RATIOS) -> tuple[Feat
 
 
 def feature_vector(features: Sequence[Feature]) -> Column:
-    """The prepared features as an MLlib vector."""
-    return array_to_vector(F.array(*(feature.prepared() for feature in features)))
+    """The features filled, clipped and scaled, as an MLlib vector.
+
+    Trees hardly notice the clipping, but one ratio in the billions would flatten any other model.
+    One lambda serves all features, which keeps plans small when many models score the same rows.
+    """
+    values = ", ".join(quoted(feature.name) for feature in features)
+    recipes = ", ".join(
+        f"({f.low!r}D AS low, {f.fill!r}D AS fill, {f.high!r}D AS high, {f.scale!r}D AS scale)"
+        for f in features
+    )
+    prepared = "(least(greatest(coalesce(x, r.fill), r.low), r.high) - r.fill) / r.scale"
+    return array_to_vector(
+        F.expr(f"zip_with(array({values}), array({recipes}), (x, r) -> {prepared})")
+    )
 
 
 def assemble(companies: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from goingconcern.functions.barrier import computed_once
 from goingconcern.session import checkpoint, parallelism
 
 SLICES_PER_TASK = 16
@@ -105,7 +106,8 @@ class OrderedGroups:
             further = f"_slice + {1 << bit}"
             is_past = f"get(_cuts, {further} - 1) <= struct({', '.join(order)})"
             sliced = sliced.withColumn("_slice", F.expr(f"if({is_past}, {further}, _slice)"))
-        return cls(sliced.drop("_cuts"), keys, order, True)
+        sliced = sliced.drop("_cuts").withColumn("_slice", computed_once(F.col("_slice")))
+        return cls(sliced, keys, order, True)
 
     def with_rows(self, rows: DataFrame) -> "OrderedGroups":
         """The same slices over rows derived from these, to run one measure on top of another."""

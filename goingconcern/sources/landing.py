@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from goingconcern.functions.barrier import computed_once
 from goingconcern.functions.fields import has_broken_quoting, separator_of, split_fields, unquote
 from goingconcern.functions.names import snake_case_column
 from goingconcern.schema import FEED_COLUMNS
@@ -169,8 +170,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         field = F.get("fields", position - 1)
         return F.when(~field.isin("", '""'), unquote(field))
 
-    # A generator's output is never inlined into later filters, so each line is split only once.
-    fields = F.explode(F.array(split_fields(line, separator))).alias("fields")
+    fields = computed_once(split_fields(line, separator)).alias("fields")
     return (
         lines.where((F.col("line_no") > 1) & (line != ""))
         .select("*", fields)

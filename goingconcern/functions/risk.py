@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 HIGH_RISK_FROM = 0.5
 
+_LEAST_CHANCE = 1e-9
+
 
 def is_usable(probability: Column) -> Column:
     """Whether a logged probability is one. Failed calls log null, NaN or a value out of range."""
@@ -21,3 +23,13 @@ def verdict(probability: Column, threshold: float = HIGH_RISK_FROM) -> list[Colu
     is_high = probability >= threshold
     advice = F.when(is_high, "Avoid").when(~is_high, "Invest")
     return [risk_tier(is_high).alias("risk"), advice.alias("recommendation")]
+
+
+def to_log_odds(probability: Column) -> Column:
+    """The log odds, kept finite for a probability of 0 or 1."""
+    return F.log((probability + _LEAST_CHANCE) / (1 + _LEAST_CHANCE - probability))
+
+
+def from_log_odds(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))

@@ -47,12 +47,12 @@ def run_end_to_end(
     else:
         training = run_training(labelled, settings, model_dir, run_id)
 
-    model, threshold = training.model(), training.best["threshold"]
+    model, threshold = training.model(), training.tuned_threshold()
     latest = latest_per_company(profiles, ["company", *model.inputs])
     verdicts = score_profiles(model, latest, ["company_id", "company"]).select(
         "*",
         F.lit(threshold).alias("threshold"),
-        F.lit(training.best["f1"]).cast("double").alias("validation_f1"),
+        F.lit(training.best.f1).cast("double").alias("validation_f1"),
         *verdict(F.col("probability"), threshold),
     )
     return lake.snapshot("warehouse", "recommendations").replace(verdicts, run_id)

@@ -7,14 +7,14 @@ ratio row without a statement has none. ``jobs.upsert`` keeps one current row pe
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructField
 
 from goingconcern.functions.names import quoted
 from goingconcern.operators.joins import full_outer_join, key_counts
 from goingconcern.operators.mapping import UNIFIED_MAPPING, apply_mapping
-from goingconcern.schema import FEED_COLUMNS, columns_ddl
+from goingconcern.schema import EXPENSES, FEED_COLUMNS, PROFITABILITY, columns_ddl
 from goingconcern.session import checkpoint, run_together, small_table
 from goingconcern.sources.bookmark import Bookmark, Run
 from goingconcern.sources.csv_files import CsvDialect, list_files, read_csv
@@ -22,6 +22,7 @@ from goingconcern.sources.tables import AppendTable, SnapshotTable
 from goingconcern.sources.warehouse import open_target
 
 _RUN_TOTALS = ("financial_rows", "ratio_rows", "matched_rows", "appended_rows", "table_rows")
+_TOTAL_DECIMAL = "decimal(38,9)"
 
 
 def unify(financials: DataFrame, ratios: DataFrame, counts: DataFrame | None = None) -> DataFrame:
@@ -93,18 +94,27 @@ def run_staged_load(
 
 def control_totals(rows: DataFrame) -> DataFrame:
     """Per column, the rows, the nulls and, for decimals, the exact sum; all in one pass."""
-    totals = (
-        F.struct(
+
+    def totals(field: StructField) -> Column:
+        column = quoted(field.name)
+        total = F.sum(column) if isinstance(field.dataType, DecimalType) else F.lit(None)
+        return F.struct(
             F.lit(field.name.lower()).alias("column_name"),
             F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({quoted(field.name)}) AS null_count"),
-            F.expr(f"sum({quoted(field.name)})" if isinstance(field.dataType, DecimalType) else "NULL")
-            .cast("decimal(38,9)")
-            .alias("total"),
+            F.expr(f"count(*) - count({column}) AS null_count"),
+            total.cast(_TOTAL_DECIMAL).alias("total"),
         )
-        for field in rows.schema
+
+    return rows.agg(F.array(*map(totals, rows.schema)).alias("totals")).select(F.inline("totals"))
+
+
+def company_totals(rows: DataFrame) -> DataFrame:
+    """Per id in an appended table, its rows and two exact sums: a repeated load doubles them."""
+    return rows.groupBy("company_id").agg(
+        F.count("*").alias("row_count"),
+        F.sum(PROFITABILITY).cast(_TOTAL_DECIMAL).alias("income_total"),
+        F.sum(EXPENSES).cast(_TOTAL_DECIMAL).alias("expense_total"),
     )
-    return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
 def _bookmark(job_name: str, target: AppendTable) -> Bookmark:

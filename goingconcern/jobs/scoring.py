@@ -18,15 +18,18 @@ def run_scoring(
     profiles_dir: str,
     target: SnapshotTable,
     keep: Sequence[str] = ("company_id", "company"),
-    threshold: float = HIGH_RISK_FROM,
+    threshold: float | None = HIGH_RISK_FROM,
     dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """Give every profile a probability, a risk tier and a recommendation; return the stored table.
 
     The CSV files may have their columns in any order, but each must have the ``keep`` columns and
-    all of the model's features. Gaps within a column get the model's fill values.
+    all of the model's features. Gaps within a column get the model's fill values. A ``threshold``
+    of None stands for the one that was tuned in training.
     """
-    model = ModelStore(spark, model_dir).load_model()
+    training = ModelStore(spark, model_dir).load()
+    threshold = training.tuned_threshold() if threshold is None else threshold
+    model = training.model()
     profiles = read_csv(spark, list_files(spark, profiles_dir), [*keep, *model.inputs], dialect)
     scored = score_profiles(model, profiles, keep)
     return target.replace(scored.select("*", *verdict(F.col("probability"), threshold)))

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from goingconcern.functions.risk import HIGH_RISK_FROM
 from goingconcern.learning.families import Candidate
-from goingconcern.learning.search import Training, out_of_fold_by_depth, train
+from goingconcern.learning.features import TrainingSet
+from goingconcern.learning.search import (
+    SCORED_COMPANY,
+    Training,
+    Validation,
+    out_of_fold_by_depth,
+    train,
+)
 from goingconcern.learning.settings import TrainingSettings
-from goingconcern.learning.split import with_split
+from goingconcern.learning.split import training_part, with_split
 from goingconcern.learning.store import ModelStore
 from goingconcern.operators.evaluation import confusion_metrics
 from goingconcern.session import run_together, small_table
@@ -26,28 +33,18 @@ def run_training(
 ) -> Training:
     """Train on a stored labelled table and fill the model folder.
 
-    The folder gets the tables ``leaderboard`` (validation metrics) and ``predictions`` (of the best
-    validated model, never of a refit), and last of all the models, which complete the run.
+    The folder gets the tables ``leaderboard`` (validation metrics) and ``predictions`` (of each
+    family's best validated model, never of a refit), and last the models, which complete the run.
     """
     spark = training_table.spark
     companies = with_split(training_table.read(), settings.validation_share, settings.seed)
-    training = train(companies, settings)
-
-    is_flagged = F.col("probability") >= training.best["threshold"]
-    predictions = (
-        training.model(training.best["model"])
-        .score(companies)
-        .select("company_id", "bankrupt", "split", "probability")
-        .withColumn("prediction", is_flagged.cast("int"))
-    )
+    training, scores = train(companies, settings)
     store = ModelStore(spark, model_dir)
-    run_together(
-        spark,
-        [
-            lambda: store.table("predictions").replace(predictions),
-            lambda: store.table("leaderboard").replace(training.leaderboard(spark)),
-        ],
-    )
+    tables = {
+        "predictions": _predictions(scores, training.ranking),
+        "leaderboard": training.leaderboard(spark).coalesce(1),
+    }
+    run_together(spark, (partial(store.table(name).replace, rows) for name, rows in tables.items()))
     store.save(training.trimmed() if settings.saves_only_default else training, run_id)
     return training
 
@@ -58,14 +55,13 @@ def choose_depth(
     """Cross-validate boosted trees of each depth, and return their pooled counts and F1.
 
     The model folder gets the tables ``out_of_fold`` and ``chosen_settings``. Ties go to the smaller
-    depth. The labelled companies are read many times; store or checkpoint them first.
+    depth. The labelled companies are read twice; store or checkpoint them first.
     """
     spark = companies.sparkSession
     store = ModelStore(spark, model_dir)
     prediction = (F.col("probability") >= HIGH_RISK_FROM).cast("int")
-    scores = store.table("out_of_fold").replace(
-        out_of_fold_by_depth(companies, depths, folds).withColumn("prediction", prediction)
-    )
+    out_of_fold = out_of_fold_by_depth(TrainingSet.of(companies), depths, folds)
+    scores = store.table("out_of_fold").replace(out_of_fold.withColumn("prediction", prediction))
     metrics = confusion_metrics(scores, ["max_depth"])
     depth = metrics.orderBy(F.desc("f1"), "max_depth").first().max_depth
     store.table("chosen_settings").replace(
@@ -91,13 +87,16 @@ def compare_presets(companies: DataFrame, presets: Sequence[str], model_dir: str
     The companies need a ``split`` column; store or checkpoint them first.
     """
     spark = companies.sparkSession
+    data = TrainingSet.of(training_part(companies))
 
     def trial(preset: str) -> tuple:
-        training = train(companies, TrainingSettings.from_presets([preset]))
+        training, _ = train(companies, TrainingSettings.from_presets([preset]), data)
         whole = ModelStore(spark, f"{model_dir}/{preset}/whole")
         trimmed = ModelStore(spark, f"{model_dir}/{preset}/deployment")
-        run_together(spark, [partial(whole.save, training), partial(trimmed.save, training.trimmed())])
-        quality = (training.best[m] for m in ("threshold", "precision_score", "recall_score", "f1"))
+        saves = [partial(whole.save, training), partial(trimmed.save, training.trimmed())]
+        run_together(spark, saves)
+        best = training.best
+        quality = (best.threshold, best.precision_score, best.recall_score, best.f1)
         cost = (len(training.models), training.trees_fitted(), whole.size(), trimmed.size())
         return (preset, training.default, *quality, *cost)
 
@@ -108,3 +107,17 @@ def compare_presets(companies: DataFrame, presets: Sequence[str], model_dir: str
         "recall_score double, validation_f1 double, models int, trees_fitted int, "
         "saved_bytes bigint, deployed_bytes bigint",
     )
+
+
+def _predictions(scores: DataFrame, ranking: Sequence[Validation]) -> DataFrame:
+    """One row per company and family, from the family's best model at its own threshold."""
+    best_of_family = {entry.family: entry for entry in reversed(ranking)}
+    outcomes = (
+        F.struct(
+            F.lit(entry.family).alias("family"),
+            F.col(entry.model).alias("probability"),
+            (F.col(entry.model) >= entry.threshold).cast("int").alias("prediction"),
+        )
+        for entry in best_of_family.values()
+    )
+    return scores.select(*SCORED_COMPANY, F.inline(F.array(*outcomes)))

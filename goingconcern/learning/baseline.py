@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goingconcern.functions.names import quoted
+from goingconcern.functions.risk import from_log_odds
 from goingconcern.operators.statistics import class_balance, profile_features
 from goingconcern.schema import RATIOS
 from goingconcern.session import small_table
@@ -48,7 +49,11 @@ class LogisticBaseline:
             return cls(None, terms)
         vector = array_to_vector(F.array(*(F.expr(term.standardised()) for term in terms)))
         fitted = LogisticRegression(
-            labelCol="bankrupt", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=1000
+            labelCol="bankrupt",
+            regParam=2 * penalty,
+            standardization=False,
+            tol=1e-10,
+            maxIter=1000,
         ).fit(companies.select("bankrupt", vector.alias("features")))
         weighted = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls(fitted.intercept, [replace(term, coefficient=c) for term, c in weighted])
@@ -58,7 +63,7 @@ class LogisticBaseline:
             return F.lit(None).cast("double")
         effects = (f"{term.coefficient!r}D * {term.standardised()}" for term in self.terms)
         log_odds = F.expr(" + ".join([f"{self.intercept!r}D", *effects]))
-        return F.greatest(1 / (1 + F.exp(-log_odds)), F.lit(at_least))
+        return F.greatest(from_log_odds(log_odds), F.lit(at_least))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The intercept, then one row per feature with its scaling and coefficient."""

@@ -1,18 +1,27 @@
 """From ratio columns with gaps to the complete vectors that MLlib fits."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.functions.names import quoted
+from goingconcern.learning.families import VECTOR_COLUMN
+from goingconcern.learning.split import fold_of
 from goingconcern.operators.long_form import present_values
 from goingconcern.operators.missing import fill_missing
 from goingconcern.operators.quantiles import medians, sketch_quantiles
 from goingconcern.operators.statistics import class_balance
 from goingconcern.schema import RATIOS
+from goingconcern.session import checkpoint
+
+# A fit runs one job per tree level or solver step. With fewer rows than this, starting a task
+# costs more than the task's work.
+_MIN_ROWS_PER_TASK = 20_000
+
+_CLASS_SIZES = ("count(*) AS companies", "count_if(bankrupt = 1) AS failed")
 
 
 @dataclass(frozen=True)
@@ -24,33 +33,73 @@ class Feature:
     fill: float = 0.0
     high: float = 0.0
 
-    @property
-    def scale(self) -> float:
-        return (self.high / 4 - self.low / 4) or 1.0
+    def prepared(self) -> str:
+        """SQL for the value filled, clipped and scaled.
+
+        Trees hardly notice the clipping, but one ratio in the billions would flatten other models.
+        """
+        filled = f"coalesce({quoted(self.name)}, {self.fill!r}D)"
+        clipped = f"least(greatest({filled}, {self.low!r}D), {self.high!r}D)"
+        scale = (self.high / 4 - self.low / 4) or 1.0
+        return f"({clipped} - {self.fill!r}D) / {scale!r}D"
 
 
 def learn_features(rows: DataFrame, names: Sequence[str] = RATIOS) -> tuple[Feature, ...]:
-    """Learn how to prepare each double column, in one pass over the training rows."""
+    """Learn how to prepare each double column, in one pass that never looks at a label."""
     sketches = sketch_quantiles(present_values(rows, names), ["feature_no"], [0.01, 0.5, 0.99])
     estimates = {row.feature_no: row.estimates for row in sketches.collect()}
     return tuple(Feature(name, *estimates.get(number, ())) for number, name in enumerate(names))
 
 
 def feature_vector(features: Sequence[Feature]) -> Column:
-    """The features filled, clipped and scaled, as an MLlib vector.
+    """The prepared features as an MLlib vector."""
+    return array_to_vector(F.expr(f"array({', '.join(f.prepared() for f in features)})"))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled companies as stored vectors, prepared once for any number of folds and candidates.
 
-    Trees hardly notice the clipping, but one ratio in the billions would flatten any other model.
-    One lambda serves all features, which keeps plans small when many models score the same rows.
+    ``vectors`` has ``company_id``, ``bankrupt`` and the vector of ``companies`` companies, of which
+    ``failed`` are bankrupt.
     """
-    values = ", ".join(quoted(feature.name) for feature in features)
-    recipes = ", ".join(
-        f"({f.low!r}D AS low, {f.fill!r}D AS fill, {f.high!r}D AS high, {f.scale!r}D AS scale)"
-        for f in features
-    )
-    prepared = "(least(greatest(coalesce(x, r.fill), r.low), r.high) - r.fill) / r.scale"
-    return array_to_vector(
-        F.expr(f"zip_with(array({values}), array({recipes}), (x, r) -> {prepared})")
-    )
+
+    features: tuple[Feature, ...]
+    vectors: DataFrame
+    companies: int
+    failed: int
+
+    def __post_init__(self):
+        if self.failed in (0, self.companies):
+            raise ValueError(
+                f"Training needs both classes, but {self.failed} of {self.companies} companies "
+                "are bankrupt"
+            )
+
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str] = RATIOS) -> "TrainingSet":
+        """Learn fill values from these rows and no others. They are read twice."""
+        features = learn_features(rows, names)
+        vector = feature_vector(features).alias(VECTOR_COLUMN)
+        vectors = checkpoint(rows.select("company_id", "bankrupt", vector))
+        companies, failed = vectors.selectExpr(*_CLASS_SIZES).first()
+        tasks = 1 + companies // _MIN_ROWS_PER_TASK
+        return cls(features, vectors.coalesce(tasks), companies, failed)
+
+    def without_each_fold(self, folds: int, seed: int) -> list["TrainingSet"]:
+        """For each fold in order, the companies outside it."""
+        fold = fold_of(folds, seed)
+        counted = self.vectors.groupBy(fold).agg(*map(F.expr, _CLASS_SIZES)).collect()
+        sizes = dict.fromkeys(range(folds), (0, 0)) | {row[0]: row[1:] for row in counted}
+        return [
+            replace(
+                self,
+                vectors=self.vectors.where(fold != number),
+                companies=self.companies - companies,
+                failed=self.failed - failed,
+            )
+            for number, (companies, failed) in sizes.items()
+        ]
 
 
 def assemble(companies: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:

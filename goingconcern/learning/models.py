@@ -1,111 +1,123 @@
 """Fitted models: one classifier, a bag of them over folds, or a stack with a second level.
 
 Each adds a probability column to batch or streaming rows, finding its features by name. Scoring is
-row by row and needs no shuffle. Fitting reads its rows many times; store or checkpoint them first.
+row by row and needs no shuffle.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
-from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.functions.numbers import as_numbers
+from goingconcern.functions.risk import from_log_odds, to_log_odds
 from goingconcern.learning.families import OUTPUT_COLUMN, VECTOR_COLUMN, Candidate
-from goingconcern.learning.features import Feature, feature_vector, learn_features
+from goingconcern.learning.features import Feature, TrainingSet, feature_vector
 from goingconcern.learning.split import fold_of
-from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint, run_together
 
 
-@dataclass(frozen=True)
-class Classifier:
-    """An MLlib model, with how it prepares its features and how many companies it learned from."""
+class Model(ABC):
+    """Gives companies a probability of bankruptcy from their prepared ``features``."""
 
-    candidate: Candidate
-    features: Sequence[Feature]
-    fitted: ProbabilisticClassificationModel
-    companies: int
+    features: tuple[Feature, ...]
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, candidate: Candidate = Candidate(), inputs: Sequence[str] = RATIOS
-    ) -> "Classifier":
-        """Learn fill values and the model from these rows and no others."""
-        companies, failed = rows.agg(F.count("*"), F.expr("count_if(bankrupt = 1)")).first()
-        if failed in (0, companies):
-            raise ValueError(
-                f"Training needs both classes, but {failed} of {companies} companies are bankrupt"
-            )
-        features = learn_features(rows, inputs)
-        vectors = rows.select("bankrupt", feature_vector(features).alias(VECTOR_COLUMN))
-        return cls(candidate, features, candidate.estimator(len(features)).fit(vectors), companies)
+    @abstractmethod
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
+        """Add the probability to rows that already have the vector of ``features``."""
+
+    @abstractmethod
+    def refit(self, data: TrainingSet) -> "Model":
+        """A model with the same settings, fitted on other companies."""
 
     @property
     def inputs(self) -> list[str]:
         return [feature.name for feature in self.features]
 
-    def refit(self, rows: DataFrame) -> "Classifier":
-        return Classifier.fit(rows, self.candidate, self.inputs)
+    def vectorise(self, rows: DataFrame) -> DataFrame:
+        """Add the vector that ``predict`` needs to rows with the ``inputs`` as doubles."""
+        require_columns(rows, self.inputs)
+        return rows.withColumn(VECTOR_COLUMN, feature_vector(self.features))
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        require_columns(rows, self.inputs)
-        vectors = rows.withColumn(VECTOR_COLUMN, feature_vector(self.features))
-        return (
-            self.fitted.transform(vectors)
-            .withColumn(output, vector_to_array(F.col(OUTPUT_COLUMN))[1])
-            .drop(VECTOR_COLUMN, OUTPUT_COLUMN)
-        )
+        """Add the probability to rows with the ``inputs`` as doubles."""
+        return score_all(rows, {output: self})
+
+
+@dataclass(frozen=True)
+class Classifier(Model):
+    """An MLlib model, and the number of ``companies`` that it learned from."""
+
+    candidate: Candidate
+    features: tuple[Feature, ...]
+    fitted: ProbabilisticClassificationModel
+    companies: int
+
+    @classmethod
+    def fit(cls, data: TrainingSet, candidate: Candidate = Candidate()) -> "Classifier":
+        fitted = candidate.estimator(len(data.features)).fit(data.vectors)
+        return cls(candidate, data.features, fitted, data.companies)
+
+    def refit(self, data: TrainingSet) -> "Classifier":
+        return Classifier.fit(data, self.candidate)
+
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
+        probability = vector_to_array(F.col(OUTPUT_COLUMN))[1]
+        return self.fitted.transform(vectors).withColumn(output, probability).drop(OUTPUT_COLUMN)
 
 
 @dataclass(frozen=True)
-class Bag:
+class Bag(Model):
     """One classifier per fold, each fitted on the companies outside its fold."""
 
     members: Sequence[Classifier]
 
     @classmethod
-    def fit(cls, rows: DataFrame, candidate: Candidate = Candidate(), folds: int = 5) -> "Bag":
-        fold = fold_of(folds, candidate.seed)
-        fits = (partial(Classifier.fit, rows.where(fold != k), candidate) for k in range(folds))
-        return cls(run_together(rows.sparkSession, fits))
+    def fit(cls, data: TrainingSet, candidate: Candidate = Candidate(), folds: int = 5) -> "Bag":
+        parts = data.without_each_fold(folds, candidate.seed)
+        fits = (partial(Classifier.fit, part, candidate) for part in parts)
+        return cls(run_together(data.vectors.sparkSession, fits))
 
     @property
-    def inputs(self) -> list[str]:
-        return self.members[0].inputs
+    def features(self) -> tuple[Feature, ...]:
+        return self.members[0].features
 
-    def refit(self, rows: DataFrame) -> Classifier:
-        """A single classifier with the members' settings."""
-        return self.members[0].refit(rows)
+    @property
+    def fold(self) -> Column:
+        """The number of the one member that never saw a company."""
+        return fold_of(len(self.members), self.members[0].candidate.seed)
 
-    def score_members(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the array of the members' probabilities, in fold order."""
-        members = {f"_fold_{number}": member for number, member in enumerate(self.members)}
-        return score_all(rows, members).withColumn(output, F.array(*members)).drop(*members)
+    def refit(self, data: TrainingSet) -> Classifier:
+        """A single classifier with the members' settings."""
+        return self.members[0].refit(data)
 
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
         """Add the mean of the members' probabilities."""
-        return self.score_members(rows, output).withColumn(output, self._mean(output))
+        return self._predict_each(vectors, output).withColumn(output, self._mean(output))
+
+    def predict_out_of_fold(self, vectors: DataFrame, output: str) -> DataFrame:
+        """Add the probability that owes nothing to the company's own label."""
+        return self._predict_each(vectors, output).withColumn(output, F.get(output, self.fold))
 
     def score_by_fold(self, rows: DataFrame) -> DataFrame:
-        """For known companies, add ``fold``, ``fold_probabilities``, their mean as
-        ``bagged_probability``, and the ``out_of_fold_probability`` that owes nothing to the label.
-        """
+        """Add a known company's ``fold`` and its probabilities: each, out-of-fold and mean."""
+        each = "fold_probabilities"
         return (
-            self.score_members(rows.withColumn("fold", self._fold()), "fold_probabilities")
-            .withColumn("out_of_fold_probability", F.get("fold_probabilities", "fold"))
-            .withColumn("bagged_probability", self._mean("fold_probabilities"))
+            self._predict_each(self.vectorise(rows).withColumn("fold", self.fold), each)
+            .withColumn("out_of_fold_probability", F.get(each, "fold"))
+            .withColumn("bagged_probability", self._mean(each))
+            .drop(VECTOR_COLUMN)
         )
 
-    def score_out_of_fold(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability from the one member that never saw the company."""
-        return self.score_members(rows, output).withColumn(output, F.get(output, self._fold()))
-
-    def _fold(self) -> Column:
-        return fold_of(len(self.members), self.members[0].candidate.seed)
+    def _predict_each(self, vectors: DataFrame, output: str) -> DataFrame:
+        members = {f"_fold_{number}": member for number, member in enumerate(self.members)}
+        return _predict_all(vectors, members).withColumn(output, F.array(*members)).drop(*members)
 
     def _mean(self, probabilities: str) -> Column:
         size = len(self.members)
@@ -113,53 +125,57 @@ class Bag:
 
 
 @dataclass(frozen=True)
-class Stack:
-    """Base models under a logistic model that weighs their log odds."""
+class Stack(Model):
+    """Base models under a logistic model, which has one weight for the log odds of each."""
 
-    bases: Sequence[Classifier | Bag]
-    combiner: Classifier
+    bases: Sequence[Model]
+    weights: Sequence[float]
+    intercept: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, bags: Sequence[Bag]) -> "Stack":
-        """Fit the second level on the rows that the bags were fitted on.
+    def fit(cls, data: TrainingSet, bags: Sequence[Bag]) -> "Stack":
+        """Fit the second level on the training set that the bags were fitted on.
 
         It sees only out-of-fold probabilities, or it would favour the base that overfits most.
         """
-        names = [f"_base_{number}" for number in range(len(bags))]
+        vectors, names = data.vectors, _base_columns(bags)
         for name, bag in zip(names, bags, strict=True):
-            rows = bag.score_out_of_fold(rows, name)
-        second_level = checkpoint(_to_log_odds(rows, names).select("bankrupt", *names))
-        return cls(bags, Classifier.fit(second_level, Candidate("logistic"), names))
+            vectors = bag.predict_out_of_fold(vectors, name)
+        log_odds = array_to_vector(F.array(*(to_log_odds(F.col(name)) for name in names)))
+        second_level = checkpoint(vectors.select("bankrupt", log_odds.alias("features")))
+        fitted = LogisticRegression(labelCol="bankrupt", regParam=1e-3).fit(second_level)
+        return cls(bags, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @property
-    def inputs(self) -> list[str]:
-        return list(dict.fromkeys(name for base in self.bases for name in base.inputs))
+    def features(self) -> tuple[Feature, ...]:
+        return self.bases[0].features
 
-    def refit(self, rows: DataFrame) -> "Stack":
+    def refit(self, data: TrainingSet) -> "Stack":
         """The same second level over refitted bases."""
-        refits = (partial(base.refit, rows) for base in self.bases)
-        return Stack(run_together(rows.sparkSession, refits), self.combiner)
-
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        names = self.combiner.inputs
-        based = score_all(rows, dict(zip(names, self.bases, strict=True)))
-        return self.combine(based, names, output)
-
-    def combine(self, rows: DataFrame, probabilities: Sequence[str], output: str) -> DataFrame:
-        """Add the stack's probability to rows that hold those of the bases, in order."""
-        names = self.combiner.inputs
-        based = rows.withColumns(dict(zip(names, map(F.col, probabilities), strict=True)))
-        return self.combiner.score(_to_log_odds(based, names), output).drop(*names)
+        refits = (partial(base.refit, data) for base in self.bases)
+        return Stack(run_together(data.vectors.sparkSession, refits), self.weights, self.intercept)
 
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
+        names = _base_columns(self.bases)
+        based = _predict_all(vectors, dict(zip(names, self.bases, strict=True)))
+        return based.withColumn(output, self.combine(names)).drop(*names)
 
-Model = Classifier | Bag | Stack
+    def combine(self, probabilities: Sequence[str]) -> Column:
+        """The stack's probability, from the columns that hold those of its bases, in order."""
+        weighted = zip(self.weights, probabilities, strict=True)
+        effects = (weight * to_log_odds(F.col(name)) for weight, name in weighted)
+        return from_log_odds(sum(effects, F.lit(self.intercept)))
 
 
 def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add one probability column per model, named by its key."""
-    for output, model in models.items():
-        rows = model.score(rows, output)
-    return rows
+    """Add one probability column per model, named by its key.
+
+    Neighbouring models from one training set share one vector.
+    """
+    for _, entries in groupby(models.items(), lambda entry: entry[1].features):
+        alike = dict(entries)
+        rows = _predict_all(next(iter(alike.values())).vectorise(rows), alike)
+    return rows.drop(VECTOR_COLUMN)
 
 
 def score_profiles(model: Model, profiles: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -176,5 +192,11 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"The model needs these absent feature columns: {absent}")
 
 
-def _to_log_odds(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumns({p: F.log((F.col(p) + 1e-9) / (1 + 1e-9 - F.col(p))) for p in names})
+def _predict_all(vectors: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    for output, model in models.items():
+        vectors = model.predict(vectors, output)
+    return vectors
+
+
+def _base_columns(bases: Sequence[Model]) -> list[str]:
+    return [f"_base_{number}" for number in range(len(bases))]

@@ -1,61 +1,82 @@
 """Fit candidates against the clock and choose among them by the bankrupt class's F1."""
 
-import time
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import chain
-from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goingconcern.learning.deadline import finish_within
 from goingconcern.learning.families import Candidate
+from goingconcern.learning.features import TrainingSet
 from goingconcern.learning.models import Bag, Classifier, Model, Stack, score_all
 from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import VALIDATION, fold_of, training_part
 from goingconcern.operators.evaluation import detection_rates, sweep_thresholds, with_metrics
-from goingconcern.session import run_together, small_table
-
-T = TypeVar("T")
+from goingconcern.session import checkpoint, run_together, small_table
 
 STACK = "stack"
 REFIT_SUFFIX = "_full"
+SCORED_COMPANY = ("company_id", "bankrupt", "split")
 
-_CONCURRENT_CANDIDATES = 6
 _THRESHOLD_STEPS = 500
 _COUNTS = ("tp", "fp", "fn", "tn")
 _LEADERBOARD = (
     "model string, family string, threshold double, tp bigint, fp bigint, fn bigint, tn bigint, "
-    "accuracy double, precision_score double, recall_score double, f1 double, base_rate double"
+    "accuracy double, precision_score double, recall_score double, f1 double, base_rate double, "
+    "place int"
 )
 
 
+@dataclass(frozen=True)
+class Validation:
+    """How a model did on the validation companies when flagging from its ``threshold`` up."""
+
+    model: str
+    family: str
+    threshold: float
+    tp: int
+    fp: int
+    fn: int
+    tn: int
+    accuracy: float | None
+    precision_score: float | None
+    recall_score: float | None
+    f1: float | None
+    base_rate: float | None
+
+
 @dataclass(frozen=True)
 class Training:
-    """The models of one run, and a ``ranking`` of their validation metrics, best first.
+    """The models of one run, and the ``ranking`` of their validations, best first.
 
     A refit has seen the validation companies, so it has no metrics and no threshold of its own.
     """
 
     models: Mapping[str, Model]
-    ranking: Sequence[Mapping[str, Any]]
+    ranking: Sequence[Validation]
     default: str
 
     @property
-    def best(self) -> Mapping[str, Any]:
+    def best(self) -> Validation:
         return self.ranking[0]
 
     def model(self, name: str | None = None) -> Model:
         """The named model, or the default one."""
         return self.models[name or self.default]
 
+    def tuned_threshold(self) -> float:
+        """The probability from which the best model flags a company."""
+        if not self.ranking:
+            raise ValueError("This model was never validated, so it has no tuned threshold")
+        return self.best.threshold
+
     def leaderboard(self, spark: SparkSession) -> DataFrame:
-        rows = [(*entry.values(), place) for place, entry in enumerate(self.ranking, 1)]
-        return small_table(spark, rows, f"{_LEADERBOARD}, place int")
+        """The ranking as a table, with each model's ``place``."""
+        rows = [(*astuple(entry), place) for place, entry in enumerate(self.ranking, 1)]
+        return small_table(spark, rows, _LEADERBOARD)
 
     def trees_fitted(self) -> int:
         """The boosted trees in all models: a measure of training cost that holds on any cluster."""
@@ -69,85 +90,59 @@ class Training:
         return replace(self, models={self.default: self.model()})
 
 
-def train(companies: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Training:
+def train(
+    companies: DataFrame,
+    settings: TrainingSettings = TrainingSettings(),
+    data: TrainingSet | None = None,
+) -> tuple[Training, DataFrame]:
     """Fit on the 'train' companies, rank on the 'validation' ones, and refit if asked to.
 
-    The companies need a ``split`` column and are read many times; store or checkpoint them first.
+    Returns the run, and every company's probabilities in one column per validated model. The
+    companies need a ``split`` column and are read several times; store or checkpoint them first.
+    Pass ``data`` if the training set of their 'train' part is at hand.
     """
-    rows = training_part(companies)
+    data = data or TrainingSet.of(training_part(companies))
     fit = partial(Bag.fit, folds=settings.folds) if settings.auto_stack else Classifier.fit
     candidates = {candidate.name: candidate for candidate in settings.candidates()}
-    fits = {name: partial(fit, rows, candidate) for name, candidate in candidates.items()}
+    fits = {name: partial(fit, data, candidate) for name, candidate in candidates.items()}
     models = finish_within(companies.sparkSession, fits, settings.time_limit)
-    if settings.auto_stack:
-        models[STACK] = Stack.fit(rows, list(models.values()))
-
-    families = {name: candidate.family for name, candidate in candidates.items()}
-    ranking = [
-        {"model": entry.model, "family": families.get(entry.model, STACK), **entry.asDict()}
-        for entry in _validate(companies, models, settings.threshold_split).collect()
-    ]
-    ranking.sort(key=lambda entry: (-(entry["f1"] or 0), list(models).index(entry["model"])))
-
-    default = best = ranking[0]["model"]
-    refits = {best + REFIT_SUFFIX: models[best].refit(companies)} if settings.refit_full else {}
-    if settings.set_best_to_refit_full:
-        default = best + REFIT_SUFFIX
-    return Training(models | refits, ranking, default)
-
-
-def finish_within(
-    spark: SparkSession, fits: Mapping[str, Callable[[], T]], seconds: float
-) -> dict[str, T]:
-    """Start the fits in order and return those done in time; if none is, wait for the first.
-
-    The Spark jobs of the others are cancelled, so that they don't hold on to the cluster.
-    """
-    context, tag = spark.sparkContext, f"search-{uuid.uuid4().hex}"
-
-    def tagged(fit: Callable[[], T]) -> T:
-        context.addJobTag(tag)
-        return fit()
-
-    with ThreadPoolExecutor(_CONCURRENT_CANDIDATES) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(tagged), fit)
-            for name, fit in fits.items()
-        }
-        wait(running.values(), seconds, FIRST_EXCEPTION)
-        done, late = wait(running.values(), return_when=FIRST_COMPLETED)
-        late = {fit for fit in late if not fit.cancel()}
-        while late:
-            context.cancelJobsWithTag(tag)
-            late = wait(late, 0.05).not_done
-    return {name: fit.result() for name, fit in running.items() if fit in done}
+    families = {name: candidates[name].family for name in models}
 
+    scores = score_all(companies, models).select(*SCORED_COMPANY, *models)
+    if settings.auto_stack:
+        stack = Stack.fit(data, list(models.values()))
+        scores = scores.withColumn(STACK, stack.combine(list(models)))
+        models[STACK], families[STACK] = stack, STACK
+    scores = checkpoint(scores)
+    ranking = _rank(scores, families, settings.threshold_split)
 
-def stack_scores(companies: DataFrame, models: Mapping[str, Model], by: str = "model") -> DataFrame:
-    """One row per split company and model, with the model's key in column ``by``."""
-    scored = score_all(companies, models)
-    return scored.unpivot(["company_id", "bankrupt", "split"], list(models), by, "probability")
+    best = ranking[0].model
+    if settings.refit_full:
+        models[best + REFIT_SUFFIX] = models[best].refit(TrainingSet.of(companies))
+    default = best + REFIT_SUFFIX if settings.set_best_to_refit_full else best
+    return Training(models, ranking, default), scores
 
 
 def out_of_fold_by_depth(
-    companies: DataFrame, depths: Sequence[int], folds: int = 3, base: Candidate = Candidate()
+    data: TrainingSet, depths: Sequence[int], folds: int = 3, base: Candidate = Candidate()
 ) -> DataFrame:
     """Each company's out-of-fold probability under boosted trees of each depth, on shared folds."""
-    fits = (partial(Bag.fit, companies, replace(base, max_depth=d), folds) for d in depths)
-    scores = []
-    for depth, bag in zip(depths, run_together(companies.sparkSession, fits), strict=True):
-        companies = bag.score_out_of_fold(companies, f"depth_{depth}")
+    fits = (partial(Bag.fit, data, replace(base, max_depth=depth), folds) for depth in depths)
+    vectors, scores = data.vectors, []
+    for depth, bag in zip(depths, run_together(vectors.sparkSession, fits), strict=True):
+        vectors = bag.predict_out_of_fold(vectors, f"depth_{depth}")
         scores.append(F.expr(f"struct({depth} AS max_depth, depth_{depth} AS probability)"))
     fold = fold_of(folds, base.seed).alias("fold")
-    return companies.select("company_id", "bankrupt", fold, F.inline(F.array(*scores)))
+    return vectors.select("company_id", "bankrupt", fold, F.inline(F.array(*scores)))
 
 
-def _validate(companies: DataFrame, models: Mapping[str, Model], tuning_split: str) -> DataFrame:
-    """Per model, the threshold with the best F1 on one split, and its metrics on validation."""
-    sweep = sweep_thresholds(stack_scores(companies, models), ["model", "split"], _THRESHOLD_STEPS)
+def _rank(scores: DataFrame, families: Mapping[str, str], tuning_split: str) -> list[Validation]:
+    """Validate each model at the threshold with the best F1 on one split; ties keep their order."""
+    stacked = scores.unpivot(["bankrupt", "split"], list(families), "model", "probability")
     split = F.col("split")
     steps = (
-        sweep.select("*", *detection_rates())
+        sweep_thresholds(stacked, ["model", "split"], _THRESHOLD_STEPS)
+        .select("*", *detection_rates())
         .groupBy("model", (F.col("step") / _THRESHOLD_STEPS).alias("threshold"))
         .agg(
             F.max(F.when(split == tuning_split, F.col("f1"))).alias("tuning_f1"),
@@ -156,4 +151,7 @@ def _validate(companies: DataFrame, models: Mapping[str, Model], tuning_split: s
     )
     preference = F.struct(F.zeroifnull("tuning_f1"), -F.abs(F.col("threshold") - 0.5), "threshold")
     chosen = F.max_by(F.struct("threshold", *_COUNTS), preference).alias("chosen")
-    return with_metrics(steps.groupBy("model").agg(chosen).select("model", "chosen.*"))
+    metrics = with_metrics(steps.groupBy("model").agg(chosen).select("model", "chosen.*"))
+    found = {row.model: row.asDict() for row in metrics.collect()}
+    entries = [Validation(family=family, **found[name]) for name, family in families.items()]
+    return sorted(entries, key=lambda entry: -(entry.f1 or 0))

@@ -8,9 +8,11 @@ from typing import Any
 from goingconcern.learning.families import Candidate, remaining_families
 from goingconcern.learning.split import TRAIN, VALIDATION
 
+_WIDER_SEARCH = {"trees": (20,), "max_depths": (3, 4), "step_sizes": (0.3,)}
+
 PRESETS: dict[str, dict[str, Any]] = {
-    "best_quality": {"trees": (20,), "max_depths": (3, 4), "step_sizes": (0.3,), "auto_stack": True},
-    "high_quality": {"trees": (20,), "max_depths": (3, 4), "step_sizes": (0.3,)},
+    "best_quality": {**_WIDER_SEARCH, "auto_stack": True},
+    "high_quality": _WIDER_SEARCH,
     "good_quality": {},
     "medium_quality": {"trees": (6,), "step_sizes": (0.5,)},
     "optimize_for_deployment": {"keep_only_default": True},
@@ -63,6 +65,10 @@ class TrainingSettings:
             raise ValueError(f"threshold_split must be {TRAIN!r} or {VALIDATION!r}")
         if self.folds < 2:
             raise ValueError("There must be at least two folds")
+        if not 0 < self.validation_share < 1:
+            raise ValueError("validation_share must lie between 0 and 1")
+        if not (self.trees and self.max_depths and self.step_sizes):
+            raise ValueError("trees, max_depths and step_sizes each need at least one value")
 
     @classmethod
     def from_presets(cls, presets: Iterable[str]) -> "TrainingSettings":

@@ -1,6 +1,6 @@
 """Save fitted models, and load them without any training data."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from goingconcern.learning.families import MODEL_CLASSES, Candidate
 from goingconcern.learning.features import Feature
 from goingconcern.learning.models import Bag, Classifier, Model, Stack
-from goingconcern.learning.search import Training
+from goingconcern.learning.search import Training, Validation
 from goingconcern.session import run_together
 from goingconcern.sources.folders import Folder, Versions
 from goingconcern.sources.tables import SnapshotTable
@@ -30,70 +30,81 @@ class ModelStore:
         self.versions = Versions(Folder(spark, path))
 
     def save(self, training: Training, label: str = "models") -> None:
+        """Save all models of a run, under a label that names the run."""
         with self.versions.new(label) as version:
-            writes: list[Callable[[], None]] = []
-            models = {
-                name: _describe(model, version.folder, name, writes)
-                for name, model in training.models.items()
+            entries = _save_all(list(training.models.values()), version.folder)
+            card = {
+                "default": training.default,
+                "ranking": [asdict(entry) for entry in training.ranking],
+                "models": dict(zip(training.models, entries, strict=True)),
             }
-            run_together(self.spark, writes)
-            card = {"default": training.default, "ranking": training.ranking, "models": models}
             version.folder.write_json(_CARD, card)
 
     def save_model(self, model: Model) -> None:
         """Save one model, which has not been validated, as the default."""
         self.save(Training({"model": model}, [], "model"))
 
-    def table(self, name: str) -> SnapshotTable:
-        """A table that is kept with the models, such as their predictions or metrics."""
-        return SnapshotTable(self.spark, (self.versions.root / name).path)
-
-    def names(self) -> list[str]:
-        return list(self.versions.latest().folder.read_json(_CARD)["models"])
-
-    def size(self) -> int:
-        """The bytes that the current models take."""
-        return self.versions.latest().folder.size()
-
     def load(self, *names: str) -> Training:
         """The saved run with the named models, or with only the default one."""
         folder = self.versions.latest().folder
         card = folder.read_json(_CARD)
         if unknown := [name for name in names if name not in card["models"]]:
             raise ValueError(f"No saved models {unknown}; there are {list(card['models'])}")
-        models = {name: _load(card["models"][name], folder) for name in names or [card["default"]]}
-        return Training(models, card["ranking"], card["default"])
+        names = names or (card["default"],)
+        models = _load_all([card["models"][name] for name in names], folder)
+        ranking = [Validation(**entry) for entry in card["ranking"]]
+        return Training(dict(zip(names, models, strict=True)), ranking, card["default"])
 
     def load_model(self) -> Model:
         """The default model."""
         return self.load().model()
 
+    def names(self) -> list[str]:
+        """The names of the saved models."""
+        return list(self.versions.latest().folder.read_json(_CARD)["models"])
+
+    def size(self) -> int:
+        """The bytes that the saved models take."""
+        return self.versions.latest().folder.size()
+
+    def table(self, name: str) -> SnapshotTable:
+        """A table that is kept with the models, such as their predictions or metrics."""
+        return SnapshotTable(self.spark, (self.versions.root / name).path)
+
+
+def _save_all(models: Sequence[Model], parent: Folder) -> list[dict[str, Any]]:
+    """Save each model in a numbered subfolder, and return their entries for the card."""
+    saves = (partial(_save, model, parent, str(number)) for number, model in enumerate(models))
+    return run_together(parent.spark, saves)
+
+
+def _save(model: Model, parent: Folder, name: str) -> dict[str, Any]:
+    folder = parent / name
+    if isinstance(model, Bag):
+        return {"folder": name, "members": _save_all(model.members, folder)}
+    if isinstance(model, Stack):
+        second_level = {"weights": model.weights, "intercept": model.intercept}
+        return {"folder": name, "bases": _save_all(model.bases, folder), **second_level}
+    model.fitted.save(folder.path)
+    return {
+        "folder": name,
+        "candidate": asdict(model.candidate),
+        "companies": model.companies,
+        "features": [asdict(feature) for feature in model.features],
+    }
+
+
+def _load_all(entries: Sequence[Mapping[str, Any]], parent: Folder) -> list[Model]:
+    return run_together(parent.spark, (partial(_load, entry, parent) for entry in entries))
+
 
-def _describe(
-    model: Model, root: Folder, path: str, writes: list[Callable[[], None]]
-) -> dict[str, Any]:
-    """The model's entry in the card. The writes of its MLlib parts are added to ``writes``."""
-    if isinstance(model, Classifier):
-        writes.append(partial(model.fitted.save, (root / path).path))
-        return {
-            "path": path,
-            "candidate": asdict(model.candidate),
-            "companies": model.companies,
-            "features": [asdict(feature) for feature in model.features],
-        }
-    kind, parts = (
-        ("bag", model.members) if isinstance(model, Bag) else ("stack", [*model.bases, model.combiner])
-    )
-    return {kind: [_describe(part, root, f"{path}/{n}", writes) for n, part in enumerate(parts)]}
-
-
-def _load(entry: Mapping[str, Any], root: Folder) -> Model:
-    if "bag" in entry:
-        return Bag([_load(member, root) for member in entry["bag"]])
-    if "stack" in entry:
-        *bases, combiner = (_load(part, root) for part in entry["stack"])
-        return Stack(bases, combiner)
+def _load(entry: Mapping[str, Any], parent: Folder) -> Model:
+    folder = parent / entry["folder"]
+    if "members" in entry:
+        return Bag(_load_all(entry["members"], folder))
+    if "bases" in entry:
+        return Stack(_load_all(entry["bases"], folder), entry["weights"], entry["intercept"])
     candidate = Candidate(**entry["candidate"])
-    fitted = MODEL_CLASSES[candidate.family].load((root / entry["path"]).path)
-    features = [Feature(**feature) for feature in entry["features"]]
+    features = tuple(Feature(**feature) for feature in entry["features"])
+    fitted = MODEL_CLASSES[candidate.family].load(folder.path)
     return Classifier(candidate, features, fitted, entry["companies"])

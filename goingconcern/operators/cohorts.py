@@ -44,6 +44,19 @@ def debt_bands(companies: DataFrame) -> DataFrame:
     return companies.groupBy(band.alias("band")).agg(*_rates())
 
 
+def risk_grid(companies: DataFrame, bins: int = 50) -> DataFrame:
+    """The bankruptcy rate and mean debt in each occupied cell of liquidity against profitability.
+
+    This is the scatter plot of every company, in a size that can be drawn however many there are.
+    """
+    cell = (
+        bin_of(F.col(LIQUIDITY), bins).alias("liquidity_bin"),
+        bin_of(F.col(PROFITABILITY), bins).alias("profitability_bin"),
+    )
+    plottable = companies.dropna(subset=[LIQUIDITY, PROFITABILITY])
+    return plottable.groupBy(*cell).agg(*_rates(), F.avg(DEBT).alias("mean_debt"))
+
+
 def decile_rates(companies: DataFrame, features: Sequence[str] = RATIOS) -> DataFrame:
     """The bankruptcy rate by decile of each feature. Equal values share a decile."""
     values = present_values(companies, features, ["bankrupt"])
@@ -113,7 +126,8 @@ def sample_per_class(companies: DataFrame, size: int = 200, seed: int = 0) -> Da
 
 def bankruptcies_by_period(companies: DataFrame, filings: DataFrame) -> DataFrame:
     """Failed companies and their mean indicators by month, quarter and year of first filing."""
-    failures = filings.where("bankrupt = 1").groupBy("company_id").agg(F.min("filed_on").alias("day"))
+    first_day = F.min("filed_on").alias("day")
+    failures = filings.where("bankrupt = 1").groupBy("company_id").agg(first_day)
     year = F.year("day")
     periods = {
         "month": F.format_string("%04d-%02d", year, F.month("day")),

@@ -142,7 +142,8 @@ def calibration(scores: DataFrame, by: Sequence[str], bins: int = 10) -> DataFra
     """Per model and bin of probability, the promised and the observed bankruptcy rate."""
     probability = F.col("probability")
     error = probability - F.col("bankrupt")
-    return scores.groupBy(*by, F.least(bin_of(probability, bins), F.lit(bins - 1)).alias("bin")).agg(
+    bin_no = F.least(bin_of(probability, bins), F.lit(bins - 1))
+    return scores.groupBy(*by, bin_no.alias("bin")).agg(
         F.count("*").alias("companies"),
         F.sum("bankrupt").alias("bankrupt_companies"),
         F.avg(probability).alias("mean_probability"),

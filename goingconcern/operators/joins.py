@@ -79,7 +79,9 @@ def _grids(counts: DataFrame) -> DataFrame:
         for_square_cells = F.when(F.col("matched"), F.ceil(F.sqrt(cells * own / other)))
         return F.least(for_square_cells, F.ceil(cells), own)
 
-    grid = F.struct(parts(lefts, rights).alias("left"), parts(rights, lefts).alias("right"), "matched")
+    grid = F.struct(
+        parts(lefts, rights).alias("left"), parts(rights, lefts).alias("right"), "matched"
+    )
     return hot.select(F.col("key").alias("_key"), grid.alias("_grid"))
 
 

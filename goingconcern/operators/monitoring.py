@@ -35,7 +35,8 @@ def peer_percentiles(
         F.max(F.when(F.col("feature_no") == number, share)).alias(f"{name}_percentile")
         for number, name in enumerate(indicators)
     )
-    return ranked.where(F.isnotnull("company_id")).groupBy("company_id", "company").agg(*percentiles)
+    placed = ranked.where(F.isnotnull("company_id"))
+    return placed.groupBy("company_id", "company").agg(*percentiles)
 
 
 def input_drift(

@@ -114,9 +114,9 @@ def grade_deliveries(
 ) -> DataFrame:
     """Per ``source_file``, its repeated, unidentified, incomplete, still current and late rows."""
     rows = rows.withColumnRenamed(key, "company_id")
-    is_late = F.expr(f"landed_at > exported_at + INTERVAL {late_after_hours} HOURS")
+    late = F.expr(f"landed_at > exported_at + INTERVAL {late_after_hours} HOURS").alias("late")
     delivered = (
-        rows.select("source_file", "row_id", "company_id", is_late.alias("late"), *as_numbers(columns))
+        rows.select("source_file", "row_id", "company_id", late, *as_numbers(columns))
         .groupBy(
             "source_file",
             "row_id",

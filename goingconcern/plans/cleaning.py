@@ -56,7 +56,7 @@ def fill_constant(spark: SparkSession, data_dir: str, constant: float = 0.0) ->
 
 
 def fill_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every profile, filled with the known companies' medians, which are saved for later batches."""
+    """Every profile, filled with the known companies' medians; these are saved for later use."""
     fills = medians(checkpoint(companies(spark, data_dir)), RATIOS)
     saved = output_lake(spark, out_dir).snapshot("models", "ratio_medians")
     saved.replace(small_table(spark, fills.items(), "feature string, median double").coalesce(1))
@@ -102,7 +102,7 @@ def cross_source_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's repeats, missing ids, gaps, lateness and rows that are still current."""
+    """Each delivered file's repeats, missing ids, gaps, lateness and still current rows."""
 
     def grade(table: str, rows: DataFrame) -> DataFrame:
         return quality.grade_deliveries(rows, _ID_COLUMNS[table], _RATIO_COLUMNS[table])

@@ -10,7 +10,8 @@ def _text_profile(table: str, _: str, ratios: tuple[str, ...]) -> str:
     return f"""
         SELECT '{table}' AS source_table, feature AS column_name, count(row_id) AS row_count,
                count(row_id) - count(v) AS nulls, count(*) FILTER (trim(v, ' ') = '') AS blanks,
-               count(n) AS numbers, count(*) FILTER (n IS NULL AND trim(v, ' ') != '') AS unparsable,
+               count(n) AS numbers,
+               count(*) FILTER (n IS NULL AND trim(v, ' ') != '') AS unparsable,
                count(*) FILTER (n < 0 OR n > 1) AS out_of_range,
                (count(row_id) - count(n)) / nullif(count(row_id), 0) AS missing_share
         FROM (SELECT unnest({list(ratios)}) AS feature)
@@ -24,7 +25,8 @@ def _rejects(table: str, key: str, ratios: tuple[str, ...]) -> str:
                v AS raw_value, 'not_a_number' AS reason
         FROM {cells(table, ratios)} WHERE trim(v, ' ') != '' AND {number("v")} IS NULL
         UNION ALL
-        SELECT '{table}', row_id, NULL, '{key}', NULL, 'missing_id' FROM {table} WHERE {key} IS NULL"""
+        SELECT '{table}', row_id, NULL, '{key}', NULL, 'missing_id'
+        FROM {table} WHERE {key} IS NULL"""
 
 
 def _grades(table: str, key: str, ratios: tuple[str, ...]) -> str:
@@ -36,7 +38,8 @@ def _grades(table: str, key: str, ratios: tuple[str, ...]) -> str:
                    AS incomplete_rows,
                count(DISTINCT row_id) FILTER (row_id IN (SELECT row_id FROM {latest(table, key)}))
                    AS current_rows,
-               count(DISTINCT row_id) FILTER (landed_at > exported_at + INTERVAL 24 HOUR) AS late_rows
+               count(DISTINCT row_id) FILTER (landed_at > exported_at + INTERVAL 24 HOUR)
+                   AS late_rows
         FROM {table} GROUP BY source_file"""
 
 
@@ -84,7 +87,8 @@ RESTATED_VALUES = f"""
     SELECT company_id, feature AS column_name, count(*) AS reports,
            count(*) FILTER (n != before) AS changes,
            first(n ORDER BY exported_at, row_id) AS earliest_value,
-           last(n ORDER BY exported_at, row_id) AS latest_value, max(abs(n - before)) AS largest_step
+           last(n ORDER BY exported_at, row_id) AS latest_value,
+           max(abs(n - before)) AS largest_step
     FROM (SELECT *, lag(n) OVER (PARTITION BY company_id, feature ORDER BY exported_at, row_id)
                         AS before
           FROM (SELECT DISTINCT company_id, feature, exported_at, row_id, {number("v")} AS n

@@ -35,7 +35,9 @@ _SOUND_COMPANIES = """
 """
 
 
-def eda_findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def eda_findings_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the exploratory report, and return how the three warning signs relate to bankruptcy."""
     return write_report(checkpoint(labelled(spark, data_dir)), output_lake(spark, out_dir))
 
@@ -109,6 +111,11 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.sample_per_class(labelled(spark, data_dir, INDICATOR_RATIOS))
 
 
+def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company on a 50 by 50 grid of liquidity and profitability, with bankruptcy rates."""
+    return cohorts.risk_grid(labelled(spark, data_dir, INDICATOR_RATIOS))
+
+
 def filings_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bankruptcies by filing month, quarter and year, with the failed companies' mean ratios."""
     filings = read_source(spark, data_dir, "bankruptcies")
@@ -116,7 +123,7 @@ def filings_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_company_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An analyst's SQL screen for liquid, profitable, little indebted companies that never failed."""
+    """An analyst's SQL screen: liquid, profitable companies with little debt and no bankruptcy."""
     store = output_lake(spark, out_dir).snapshot("warehouse", "current_companies")
     publish_views(*labelled_sources(spark, data_dir), store)
     return spark.sql(_SOUND_COMPANIES)

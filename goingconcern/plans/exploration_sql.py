@@ -36,7 +36,8 @@ CLASS_BALANCE = f"""
     SELECT bankrupt, count(company_id) AS companies,
            count(company_id) / (SELECT nullif(count(*), 0) FROM labelled) AS share,
            (SELECT count(*) FROM labelled) / nullif(2 * count(company_id), 0) AS class_weight
-    FROM (SELECT unnest([0, 1]) AS bankrupt) LEFT JOIN labelled USING (bankrupt) GROUP BY bankrupt"""
+    FROM (SELECT unnest([0, 1]) AS bankrupt) LEFT JOIN labelled USING (bankrupt)
+    GROUP BY bankrupt"""
 
 INDICATOR_RANK = f"""
     WITH {COMPANIES}
@@ -46,7 +47,8 @@ INDICATOR_RANK = f"""
                  if(min(v) < max(v) AND min(bankrupt) < max(bankrupt), corr(v, bankrupt), NULL)
                      AS correlation,
                  (avg(v) FILTER (bankrupt = 1) - avg(v) FILTER (bankrupt = 0)) / nullif(sqrt(
-                     (var_samp(v) FILTER (bankrupt = 1) + var_samp(v) FILTER (bankrupt = 0)) / 2), 0)
+                     (var_samp(v) FILTER (bankrupt = 1)
+                      + var_samp(v) FILTER (bankrupt = 0)) / 2), 0)
                      AS effect_size
           FROM features LEFT JOIN present USING (feature) GROUP BY feature)"""
 
@@ -117,6 +119,13 @@ DEBT_BANDS = f"""
            {_RATES}
     FROM indicators GROUP BY 1"""
 
+RISK_HEATMAP = f"""
+    WITH {COMPANIES}
+    SELECT CAST(least(greatest(floor(liquidity * 50), -1), 50) AS INTEGER) AS liquidity_bin,
+           CAST(least(greatest(floor(profitability * 50), -1), 50) AS INTEGER) AS profitability_bin,
+           {_RATES}, avg(debt) AS mean_debt
+    FROM indicators WHERE liquidity IS NOT NULL AND profitability IS NOT NULL GROUP BY 1, 2"""
+
 DECILE_BANKRUPTCY_RATES = f"""
     WITH {COMPANIES}
     SELECT feature, CAST(1 + 10 * smaller // n AS INTEGER) AS decile, min(v) AS min_value,

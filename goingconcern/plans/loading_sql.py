@@ -47,7 +47,8 @@ STAGED_WAREHOUSE_LOAD = f"""
         SELECT company_id, {WAREHOUSE_RATIOS} FROM financials FULL JOIN ratios ON company_id = id)
     SELECT unnest({["company_id", *RATIOS]}) AS column_name, count(*) AS row_count,
            unnest([{each("count(*) - count(@)", ("company_id", *RATIOS))}]) AS null_count,
-           unnest([NULL, {each("NULL", STATEMENT_RATIOS)}, {each("sum(@)", ANALYST_RATIOS)}]) AS total
+           unnest([NULL, {each("NULL", STATEMENT_RATIOS)}, {each("sum(@)", ANALYST_RATIOS)}])
+               AS total
     FROM unified"""
 
 LAKE_ZONE_INVENTORY = f"WITH {COMPANIES}" + " UNION ALL ".join(

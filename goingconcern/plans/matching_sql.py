@@ -17,7 +17,8 @@ JOIN_COVERAGE = """
                CASE WHEN company_id = id THEN 'matched'
                     WHEN company_id IS NOT NULL THEN 'financials_only'
                     WHEN id IS NOT NULL THEN 'ratios_only'
-                    WHEN f IS NOT NULL THEN 'financials_null_id' ELSE 'ratios_null_id' END AS coverage
+                    WHEN f IS NOT NULL THEN 'financials_null_id'
+                    ELSE 'ratios_null_id' END AS coverage
         FROM (SELECT company_id, row_number() OVER () AS f FROM financials)
         FULL JOIN (SELECT id, row_number() OVER () AS r FROM ratios) ON company_id = id)
     SELECT coverage, count(DISTINCT company) AS companies, count(DISTINCT f) AS financial_rows,

@@ -1,6 +1,7 @@
 """Queries that prepare training data, fit and compare models, and score new companies."""
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,21 @@ from goingconcern.jobs.end_to_end import run_end_to_end
 from goingconcern.jobs.training import choose_depth, compare_presets, run_training
 from goingconcern.learning.baseline import LogisticBaseline
 from goingconcern.learning.families import Candidate
-from goingconcern.learning.features import assemble
+from goingconcern.learning.features import TrainingSet, assemble
 from goingconcern.learning.importance import split_gain_importance
 from goingconcern.learning.models import Bag, Classifier, Stack, score_all
-from goingconcern.learning.search import Training, stack_scores
+from goingconcern.learning.search import Training
 from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import training_part, with_split, with_training_folds
 from goingconcern.learning.store import ModelStore
 from goingconcern.operators.companies import company_labels
-from goingconcern.plans.shared import labelled, output_lake
+from goingconcern.plans.shared import labelled, output_lake, training_set
 from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint, run_together
 from goingconcern.sources.inputs import labelled_sources, read_source
 
 QUALITY_PRESETS = ("medium_quality", "good_quality", "high_quality", "best_quality")
+SEARCH_GRID = TrainingSettings(trees=(10, 20), max_depths=(2, 3, 4), step_sizes=(0.25, 0.5))
 
 
 def sources_to_recommendations(
@@ -54,17 +56,21 @@ def train_bankruptcy_model(
     """Fit, validate and save boosted trees; return every company's probability and prediction."""
     settings = TrainingSettings.from_presets(["good_quality", "optimize_for_deployment"])
     _, _, store = _train(spark, data_dir, out_dir, settings)
-    return store.table("predictions").read()
+    return store.table("predictions").read().drop("family")
 
 
 def train_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every company's probability under each family but the neural net, on one shared split."""
     settings = TrainingSettings(excluded_model_types=("neural_net", "KNN", "custom"))
-    companies, training, _ = _train(spark, data_dir, out_dir, settings)
-    models = {entry["family"]: training.model(entry["model"]) for entry in training.ranking}
-    return stack_scores(companies, models, "family").select(
-        "company_id", "family", "bankrupt", "split", "probability"
-    )
+    _, _, store = _train(spark, data_dir, out_dir, settings)
+    predictions = store.table("predictions").read()
+    return predictions.select("company_id", "family", "bankrupt", "split", "probability")
+
+
+def family_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All four families' validation accuracy, beside the F1 and base rate that it can hide."""
+    _, _, store = _train(spark, data_dir, out_dir, TrainingSettings(excluded_model_types=()))
+    return store.table("leaderboard").read()
 
 
 def refit_full_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +78,7 @@ def refit_full_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     settings = TrainingSettings(refit_full=True, set_best_to_refit_full=True)
     companies, training, store = _train(spark, data_dir, out_dir, settings)
     models = {
-        "first_probability": training.model(training.best["model"]),
+        "first_probability": training.model(training.best.model),
         "refit_probability": training.model(),
         "default_probability": store.load_model(),
     }
@@ -88,13 +94,7 @@ def time_limited_training(
 
     Returns the leaderboard of the settings that finished; the model in place 1 is the saved one.
     """
-    settings = TrainingSettings(
-        trees=(10, 20),
-        max_depths=(2, 3, 4),
-        step_sizes=(0.25, 0.5),
-        time_limit=time_limit,
-        keep_only_default=True,
-    )
+    settings = replace(SEARCH_GRID, time_limit=time_limit, keep_only_default=True)
     _, _, store = _train(spark, data_dir, out_dir, settings)
     return store.table("leaderboard").read()
 
@@ -113,7 +113,7 @@ def select_model_by_f1(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bagged_fold_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save five fold models, and give each company its out-of-fold and its averaged probability."""
     companies = checkpoint(labelled(spark, data_dir))
-    bag = Bag.fit(companies, folds=5)
+    bag = Bag.fit(TrainingSet.of(companies), folds=5)
     ModelStore(spark, _model_dir(spark, out_dir, "bagged")).save_model(bag)
     return bag.score_by_fold(companies).drop(*RATIOS)
 
@@ -121,11 +121,11 @@ def bagged_fold_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's probability under boosted trees, a logistic model and their stack."""
     companies = with_split(checkpoint(labelled(spark, data_dir)))
-    rows = training_part(companies)
+    data = TrainingSet.of(training_part(companies))
     bases = {"tree_probability": Candidate(), "logistic_probability": Candidate("logistic")}
-    bags = run_together(spark, (partial(Bag.fit, rows, base, folds=3) for base in bases.values()))
+    bags = run_together(spark, (partial(Bag.fit, data, base, folds=3) for base in bases.values()))
     scored = score_all(companies, dict(zip(bases, bags, strict=True))).drop(*RATIOS)
-    return Stack.fit(rows, bags).combine(scored, list(bases), "stacked_probability")
+    return scored.withColumn("stacked_probability", Stack.fit(data, bags).combine(list(bases)))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,12 +140,12 @@ def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ratio's share of the split gain in boosted trees fitted on all companies."""
-    return split_gain_importance(spark, Classifier.fit(checkpoint(labelled(spark, data_dir))))
+    return split_gain_importance(spark, Classifier.fit(training_set(spark, data_dir)))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each profile's probability from a fitted model, and from its saved and reloaded copy."""
-    fitted = Classifier.fit(checkpoint(labelled(spark, data_dir)))
+    fitted = Classifier.fit(training_set(spark, data_dir))
     store = ModelStore(spark, _model_dir(spark, out_dir, "all_companies"))
     store.save_model(fitted)
     models = {"fitted_probability": fitted, "loaded_probability": store.load_model()}

@@ -67,7 +67,8 @@ RISK_RECOMMENDATION = """
     SELECT company_id, model_name, probability, scored_at,
            CASE WHEN probability >= 0.5 THEN 'High Risk' WHEN probability < 0.5 THEN 'Low Risk' END
                AS risk,
-           CASE risk WHEN 'High Risk' THEN 'Avoid' WHEN 'Low Risk' THEN 'Invest' END AS recommendation
+           CASE risk WHEN 'High Risk' THEN 'Avoid' WHEN 'Low Risk' THEN 'Invest' END
+               AS recommendation
     FROM (SELECT DISTINCT company_id FROM endpoint_log WHERE company_id IS NOT NULL)
     LEFT JOIN (SELECT DISTINCT ON (company_id) * FROM endpoint_log WHERE probability BETWEEN 0 AND 1
                ORDER BY company_id, scored_at DESC, request_id DESC) USING (company_id)"""

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goingconcern.learning.features import TrainingSet
 from goingconcern.operators.companies import company_table
 from goingconcern.schema import RATIOS
-from goingconcern.session import scratch_folder
+from goingconcern.session import checkpoint, scratch_folder
 from goingconcern.sources.inputs import labelled_sources, ratio_sources
 from goingconcern.sources.tables import Lake
 
@@ -21,6 +22,11 @@ def labelled(spark: SparkSession, data_dir: str, features: Sequence[str] = RATIO
     return company_table(*labelled_sources(spark, data_dir), features=features)
 
 
+def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    """All known companies, prepared for fitting."""
+    return TrainingSet.of(checkpoint(labelled(spark, data_dir)))
+
+
 def output_lake(spark: SparkSession, out_dir: str | None) -> Lake:
     """The lake at ``out_dir``, or a new one in the cluster's shared working folder."""
     return Lake(spark, out_dir or scratch_folder(spark))

@@ -14,7 +14,8 @@ def each(template: str, names: Iterable[str], joiner: str = ", ") -> str:
 
 def number(text: str) -> str:
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
-    return f"if(regexp_full_match(trim({text}, ' '), '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
+    is_numeral = f"regexp_full_match(trim({text}, ' '), '{_NUMBER}')"
+    return f"if({is_numeral} AND isfinite({value}), {value}, NULL)"
 
 
 def decimal(text: str, digits: str = "18,9") -> str:
@@ -24,7 +25,8 @@ def decimal(text: str, digits: str = "18,9") -> str:
 def latest(rows: str, key: str = "company_id") -> str:
     return f"""(
         SELECT * FROM {rows} WHERE {key} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY exported_at DESC, row_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {key} ORDER BY exported_at DESC, row_id DESC) = 1)"""
 
 
 def cells(rows: str, names: Iterable[str]) -> str:

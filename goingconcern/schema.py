@@ -38,6 +38,7 @@ LIQUIDITY = "working_capital_to_total_assets"
 PROFITABILITY = "net_income_to_total_assets"
 DEBT = "debt_ratio_percentage"
 NET_WORTH = "net_worth_to_assets"
+EXPENSES = "total_expense_to_assets"
 
 # The ratios that reports single out, under the names that analysts use for them.
 INDICATORS = {"liquidity": LIQUIDITY, "profitability": PROFITABILITY, "debt": DEBT}

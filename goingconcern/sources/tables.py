@@ -160,7 +160,7 @@ class KeyedTable(_Table):
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store rows with distinct keys in place of those keys' rows; create the table if absent."""
+        """Store rows with distinct keys in place of the old ones; create the table if absent."""
         if not self.has(label):
             layers = self._layers() if self.exists() else []
             if layers:

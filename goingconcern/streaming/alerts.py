@@ -25,15 +25,17 @@ def run_alerts(
     profiles: DataFrame,
     model_dir: str,
     lake: Lake,
-    threshold: float = HIGH_RISK_FROM,
+    threshold: float | None = HIGH_RISK_FROM,
     every: str | None = None,
 ) -> None:
     """Score a stream of profiles with the folder's default model. A repeated row counts once.
 
-    A model that is saved while the job runs is picked up at its next start.
+    A ``threshold`` of None stands for the one that was tuned in training. A model that is saved
+    while the job runs is picked up at its next start.
     """
-    model = ModelStore(lake.spark, model_dir).load_model()
-    scored = score_profiles(model, profiles, ["row_id", "company_id", "company"])
+    training = ModelStore(lake.spark, model_dir).load()
+    threshold = training.tuned_threshold() if threshold is None else threshold
+    scored = score_profiles(training.model(), profiles, ["row_id", "company_id", "company"])
     fresh = first_arrivals(scored, "row_id").withColumn("alert", F.col("probability") >= threshold)
     profile_scores(lake).create_if_absent(fresh.schema)
     alerts(lake).create_if_absent(fresh.drop("alert").schema)

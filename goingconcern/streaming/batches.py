@@ -47,7 +47,7 @@ def run_batches(
     job_name: str,
     every: str | None = None,
 ) -> None:
-    """Call ``handle(batch, label)`` for each micro-batch, keeping the stream's progress in the lake.
+    """Call ``handle(batch, label)`` for each micro-batch, and keep the progress in the lake.
 
     By default this takes all that is waiting and returns; with ``every``, such as "30 seconds", it
     runs until stopped. After a stop, the unfinished batch comes again with the same rows and label,

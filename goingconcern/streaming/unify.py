@@ -13,7 +13,7 @@ from goingconcern.streaming.batches import run_batches
 
 
 def live_companies(lake: Lake, name: str | None = None) -> KeyedTable:
-    """The table that ``run_unify`` maintains."""
+    """The table that ``run_unify`` maintains, and keeps in the catalog if it has a ``name``."""
     return lake.keyed("warehouse", "live_companies", ["company_id"], name)
 
 
@@ -22,6 +22,7 @@ def run_unify(
     ratios: DataFrame,
     filings: DataFrame,
     lake: Lake,
+    name: str | None = None,
     every: str | None = None,
 ) -> None:
     """Append the three streams to ``raw/<table>_arrivals`` and upsert the companies they affect.
@@ -43,7 +44,7 @@ def run_unify(
         affected = affected.union(filed.select("company_id")).distinct()
         failures = positive_filings(raw["bankruptcies"].read()).distinct()
         relevant = failures.join(affected, "company_id", "left_semi")
-        upsert_companies(statements, analyses, live_companies(lake), relevant, label)
+        upsert_companies(statements, analyses, live_companies(lake, name), relevant, label)
 
     wrapped = (stream.select(F.struct("*").alias(table)) for table, stream in streams.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)

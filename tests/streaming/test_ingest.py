@@ -1,0 +1,33 @@
+import os
+
+from goingconcern.streaming.ingest import ingest_files, ingest_folder, ledger
+from tests.support import stopped_before_commit_of, tuples, write_files
+
+ENTRY = ("file_path", "run_no", "loaded_records", "rejected_records")
+
+# The last line is cut off on purpose.
+CONTENT = "Total Asset Turnover|ID\n0.1|a\n0.2\n"
+
+
+def test_each_file_in_a_folder_is_taken_once(spark, lake, tmp_path):
+    folder = write_files(tmp_path / "in box", {"ratios/a [1].txt": CONTENT})
+    ingest_folder(spark, folder, lake)
+    write_files(tmp_path / "in box", {"ratios/copied/long_ago.txt": CONTENT})
+    os.utime(f"{folder}/ratios/copied/long_ago.txt", (1_000, 1_000))
+    with stopped_before_commit_of("ingested_files"):
+        ingest_folder(spark, folder, lake)
+    assert [ingest_folder(spark, folder, lake) for _ in range(2)] == [2, 3]
+
+    assert tuples(ledger(lake).read(), *ENTRY) == [
+        ("ratios/a [1].txt", 1, 1, 1),
+        ("ratios/copied/long_ago.txt", 2, 1, 1),
+    ]
+    records = lake.log("raw", "ratios_records").read()
+    assert tuples(records, "id", "total_asset_turnover") == [("a", "0.1")] * 2
+    assert tuples(lake.log("quarantine", "landed_lines").read(), "raw_line") == [("0.2",)] * 2
+
+
+def test_an_empty_file_is_in_the_ledger(deliver, lake):
+    files = [{"file_path": "empty.csv", "feed": "ratios", "content": ""}]
+    ingest_files(deliver("landing_files", files), lake)
+    assert tuples(ledger(lake).read(), *ENTRY) == [("empty.csv", 1, 0, 0)]

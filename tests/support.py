@@ -1,31 +1,59 @@
-"""Builders of small source rows, and comparisons that ignore row order and rounding noise."""
+"""Small inputs, simulated stops, and comparisons that ignore row order and rounding noise."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
+import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goingconcern.schema import SOURCE_SCHEMAS
-from goingconcern.session import small_table
+from goingconcern.sources.folders import Folder
+from tests.made_up_tables import Row, arrow_table
 
+_STOP = "stopped by the test"
 
-def day(number: int, month: int = 1) -> datetime:
-    return datetime(2024, month, number)
 
+def source_rows(spark: SparkSession, table: str, rows: Iterable[Row]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), SOURCE_SCHEMAS[table])
 
-def source_rows(spark: SparkSession, table: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
-    """Rows of a source table. Ids count from 1 and times are 1 January, unless given."""
-    names = [column.split()[0] for column in SOURCE_SCHEMAS[table].split(", ")]
-    defaults = {name: day(1) for name in names if name.endswith("_at")}
-    defaults |= {"source_file": "export.csv", "model_name": "trees"}
-    filled = [{names[0]: number, **defaults, **row} for number, row in enumerate(rows, 1)]
-    assert all(set(row) <= {*names, *defaults} for row in filled)
-    return small_table(spark, ([row.get(n) for n in names] for row in filled), SOURCE_SCHEMAS[table])
+
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def failing_at(rows: DataFrame, condition: str) -> DataFrame:
+    """The rows, but the task that meets the condition fails."""
+    return rows.where(F.when(F.expr(condition), F.raise_error(F.lit(_STOP))).isNull())
+
+
+def raises_stop():
+    return pytest.raises(Exception, match=_STOP)
+
+
+@contextmanager
+def stopped_before_commit_of(path_part: str) -> Iterator[None]:
+    """Expect the block to die after it has written, but not committed, to a matching path."""
+    create_file = Folder.create_file
+
+    def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
+        if path_part in folder.path and name == "_COMMITTED":
+            raise RuntimeError(_STOP)
+        create_file(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, raises_stop():
+        patch.setattr(Folder, "create_file", create_or_stop)
+        yield
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -34,12 +62,40 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that their fullest partition holds, with small ones left unmerged."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows.sparkSession.conf.set(setting, "false")
+    try:
+        tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    finally:
+        rows.sparkSession.conf.unset(setting)
+    return tasks.to_pandas().value_counts(normalize=True).max()
+
+
 def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _is_close(got, wanted), f"{tuple(got)} != {tuple(wanted)}"
 
 
+def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of DuckDB SQL over the source tables in a folder."""
+    with _tables_in(data_dir) as tables:
+        return tables.execute(sql).df()
+
+
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
+    with _tables_in(data_dir) as tables:
+        expected = tables.execute(sql).fetchall()
+        assert rows.columns == [column[0] for column in tables.description]
+    assert_same_rows(rows.collect(), expected)
+
+
+def name_of(query: Callable) -> str:
+    return query.__name__
+
+
 def roc_area(labels: pd.Series, scores: pd.Series) -> float:
     """The share of bankrupt-healthy pairs in the right order, counted pair by pair."""
     failed, healthy = scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy()
@@ -50,6 +106,13 @@ def f1(labels: pd.Series, predictions: pd.Series) -> float:
     return 2 * ((labels == 1) & (predictions == 1)).sum() / (labels.sum() + predictions.sum())
 
 
+def _tables_in(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for table in SOURCE_SCHEMAS:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return connection
+
+
 def _sort_key(value: Any) -> tuple:
     if isinstance(value, (list, tuple)):
         return 2, [_sort_key(item) for item in value]

@@ -22,7 +22,7 @@ from goingconcern.learning.split import training_part, with_split
 from goingconcern.learning.store import ModelStore
 from goingconcern.operators.evaluation import confusion_metrics
 from goingconcern.session import run_together, small_table
-from goingconcern.sources.tables import SnapshotTable
+from goingconcern.sources.tables import Lake, SnapshotTable
 
 
 def run_training(
@@ -33,40 +33,39 @@ def run_training(
 ) -> Training:
     """Train on a stored labelled table and fill the model folder.
 
-    The folder gets the tables ``leaderboard`` (validation metrics) and ``predictions`` (of each
-    family's best validated model, never of a refit), and last the models, which complete the run.
+    The models are committed together with the tables ``leaderboard`` (validation metrics) and
+    ``predictions`` (of each family's best validated model, never of a refit).
     """
     spark = training_table.spark
     companies = with_split(training_table.read(), settings.validation_share, settings.seed)
     training, scores = train(companies, settings)
-    store = ModelStore(spark, model_dir)
-    tables = {
-        "predictions": _predictions(scores, training.ranking),
-        "leaderboard": training.leaderboard(spark).coalesce(1),
-    }
-    run_together(spark, (partial(store.table(name).replace, rows) for name, rows in tables.items()))
-    store.save(training.trimmed() if settings.saves_only_default else training, run_id)
+    ModelStore(spark, model_dir).save(
+        training.trimmed() if settings.saves_only_default else training,
+        run_id,
+        predictions=_predictions(scores, training.ranking),
+        leaderboard=training.leaderboard(spark).coalesce(1),
+    )
     return training
 
 
 def choose_depth(
-    companies: DataFrame, model_dir: str, depths: Sequence[int] = (2, 4, 6), folds: int = 3
+    companies: DataFrame, lake: Lake, depths: Sequence[int] = (2, 4, 6), folds: int = 3
 ) -> DataFrame:
     """Cross-validate boosted trees of each depth, and return their pooled counts and F1.
 
-    The model folder gets the tables ``out_of_fold`` and ``chosen_settings``. Ties go to the smaller
+    The lake gets ``models/out_of_fold`` and ``models/chosen_settings``. Ties go to the smaller
     depth. The labelled companies are read twice; store or checkpoint them first.
     """
-    spark = companies.sparkSession
-    store = ModelStore(spark, model_dir)
     prediction = (F.col("probability") >= HIGH_RISK_FROM).cast("int")
     out_of_fold = out_of_fold_by_depth(TrainingSet.of(companies), depths, folds)
-    scores = store.table("out_of_fold").replace(out_of_fold.withColumn("prediction", prediction))
+    scores = lake.snapshot("models", "out_of_fold").replace(
+        out_of_fold.withColumn("prediction", prediction)
+    )
     metrics = confusion_metrics(scores, ["max_depth"])
     depth = metrics.orderBy(F.desc("f1"), "max_depth").first().max_depth
-    store.table("chosen_settings").replace(
+    lake.snapshot("models", "chosen_settings").replace(
         small_table(
-            spark,
+            lake.spark,
             [astuple(Candidate(max_depth=depth))],
             "family string, trees int, max_depth int, step_size double, seed int",
         )

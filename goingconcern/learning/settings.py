@@ -10,6 +10,7 @@ from goingconcern.learning.split import TRAIN, VALIDATION
 
 _WIDER_SEARCH = {"trees": (20,), "max_depths": (3, 4), "step_sizes": (0.3,)}
 
+# The preset names that hyperparameters may use, each with the settings that it changes.
 PRESETS: dict[str, dict[str, Any]] = {
     "best_quality": {**_WIDER_SEARCH, "auto_stack": True},
     "high_quality": _WIDER_SEARCH,
@@ -17,7 +18,7 @@ PRESETS: dict[str, dict[str, Any]] = {
     "medium_quality": {"trees": (6,), "step_sizes": (0.5,)},
     "optimize_for_deployment": {"keep_only_default": True},
     "interpretable": {"excluded_model_types": ("boosted_trees", "random_forest", "neural_net")},
-    "ignore_text": {},
+    "ignore_text": {},  # No feature is text, so there is nothing to ignore.
 }
 
 # Hyperparameters that are accepted with just one value.

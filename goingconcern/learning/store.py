@@ -5,15 +5,14 @@ from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from goingconcern.learning.families import MODEL_CLASSES, Candidate
 from goingconcern.learning.features import Feature
 from goingconcern.learning.models import Bag, Classifier, Model, Stack
 from goingconcern.learning.search import Training, Validation
 from goingconcern.session import run_together
-from goingconcern.sources.folders import Folder, Versions
-from goingconcern.sources.tables import SnapshotTable
+from goingconcern.sources.folders import Folder, Versions, literal_path
 
 _CARD = "models.json"
 
@@ -22,17 +21,22 @@ class ModelStore:
     """A model folder. Each save replaces the one before it, all at once.
 
     ``models.json`` holds feature order, fill values, thresholds, validation metrics and the name of
-    the default model; the MLlib models lie beside it.
+    the default model; the MLlib models and the run's tables lie beside it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = Versions(Folder(spark, path))
 
-    def save(self, training: Training, label: str = "models") -> None:
-        """Save all models of a run, under a label that names the run."""
+    def save(self, training: Training, label: str = "models", **tables: DataFrame) -> None:
+        """Save a run's models and any tables that belong to them, under a label for the run."""
         with self.versions.new(label) as version:
-            entries = _save_all(list(training.models.values()), version.folder)
+            models = partial(_save_all, list(training.models.values()), version.folder)
+            writes = (
+                partial(rows.write.parquet, (version.folder / name).path)
+                for name, rows in tables.items()
+            )
+            entries, *_ = run_together(self.spark, [models, *writes])
             card = {
                 "default": training.default,
                 "ranking": [asdict(entry) for entry in training.ranking],
@@ -64,12 +68,12 @@ class ModelStore:
         return list(self.versions.latest().folder.read_json(_CARD)["models"])
 
     def size(self) -> int:
-        """The bytes that the saved models take."""
+        """The bytes that the saved run takes."""
         return self.versions.latest().folder.size()
 
-    def table(self, name: str) -> SnapshotTable:
-        """A table that is kept with the models, such as their predictions or metrics."""
-        return SnapshotTable(self.spark, (self.versions.root / name).path)
+    def table(self, name: str) -> DataFrame:
+        """A table that was saved with the models, such as their predictions or metrics."""
+        return self.spark.read.parquet(literal_path((self.versions.latest().folder / name).path))
 
 
 def _save_all(models: Sequence[Model], parent: Folder) -> list[dict[str, Any]]:

@@ -56,21 +56,21 @@ def train_bankruptcy_model(
     """Fit, validate and save boosted trees; return every company's probability and prediction."""
     settings = TrainingSettings.from_presets(["good_quality", "optimize_for_deployment"])
     _, _, store = _train(spark, data_dir, out_dir, settings)
-    return store.table("predictions").read().drop("family")
+    return store.table("predictions").drop("family")
 
 
 def train_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every company's probability under each family but the neural net, on one shared split."""
     settings = TrainingSettings(excluded_model_types=("neural_net", "KNN", "custom"))
     _, _, store = _train(spark, data_dir, out_dir, settings)
-    predictions = store.table("predictions").read()
+    predictions = store.table("predictions")
     return predictions.select("company_id", "family", "bankrupt", "split", "probability")
 
 
 def family_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All four families' validation accuracy, beside the F1 and base rate that it can hide."""
     _, _, store = _train(spark, data_dir, out_dir, TrainingSettings(excluded_model_types=()))
-    return store.table("leaderboard").read()
+    return store.table("leaderboard")
 
 
 def refit_full_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def time_limited_training(
     """
     settings = replace(SEARCH_GRID, time_limit=time_limit, keep_only_default=True)
     _, _, store = _train(spark, data_dir, out_dir, settings)
-    return store.table("leaderboard").read()
+    return store.table("leaderboard")
 
 
 def preset_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def preset_training(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def select_model_by_f1(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose the boosted trees' depth by the bankrupt class's cross-validated F1."""
-    return choose_depth(checkpoint(labelled(spark, data_dir)), _model_dir(spark, out_dir, "depth"))
+    return choose_depth(checkpoint(labelled(spark, data_dir)), output_lake(spark, out_dir))
 
 
 def bagged_fold_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ class Bookmark:
 
     def history(self) -> list[Run]:
         """The committed runs, oldest first."""
-        return [Run(**run.folder.read_json(_RECORD)) for run in self._committed.committed()]
+        return [Run(**run.folder.read_json(_RECORD)) for run in self._committed.committed()][::-1]
 
     def begin(self, waiting: Mapping[str, Sequence[str]], only_new: bool = True) -> Run:
         """Start a run over the waiting files, or resume the run that was stopped."""

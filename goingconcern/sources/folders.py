@@ -42,12 +42,15 @@ class Folder:
         system, location = self._locate(self.path)
         return system.makeQualified(location).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match the pattern, relative to this folder and sorted."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """The entries that match a glob pattern, in descending order and only as far as needed."""
         system, location = self._locate(f"{literal_path(self.path)}/{pattern}")
-        depth = pattern.count("/") + 1
-        found = (match.getPath().toString() for match in system.globStatus(location) or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        return (match.getPath().getName() for match in reversed(system.globStatus(location) or ()))
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        system, location = self._locate((self / name).path)
+        return system.exists(location)
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
@@ -61,9 +64,11 @@ class Folder:
             stream.write(text.encode())
 
     def write_json(self, name: str, value: Any) -> None:
+        """Write a new small JSON file."""
         self.create_file(name, json.dumps(value, indent=1))
 
     def read_json(self, name: str) -> Any:
+        """The value in a small JSON file."""
         system, location = self._locate((self / name).path)
         with closing(system.open(location)) as stream:
             return json.loads(stream.readAllBytes())
@@ -84,28 +89,32 @@ class Versions:
 
     root: Folder
 
-    def _list(self, pattern: str) -> list[Version]:
-        names = (_VERSION_NAME.fullmatch(path.split("/")[0]) for path in self.root.glob(pattern))
-        return [Version(int(name[1]), name[2], self.root / name[0]) for name in names if name]
+    def _begun(self, label: str | None = None) -> Iterator[Version]:
+        pattern = "v*" if label is None else f"v*.{literal_path(label)}"
+        names = map(_VERSION_NAME.fullmatch, self.root.names(pattern))
+        return (Version(int(name[1]), name[2], self.root / name[0]) for name in names if name)
+
+    def committed(self, label: str | None = None) -> Iterator[Version]:
+        """The finished versions, or those with a label, newest first.
 
-    def committed(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return self._list(f"v*/{_MARKER}")
+        Markers are looked up one by one, so finding the newest stays cheap in a long history.
+        """
+        return (version for version in self._begun(label) if version.folder.holds(_MARKER))
 
-    def latest(self) -> Version:
-        committed = self.committed()
-        if not committed:
-            raise FileNotFoundError(f"Nothing has been committed to {self.root.path}")
-        return committed[-1]
+    def has(self, label: str | None = None) -> bool:
+        """Whether any version, or one with the label, was finished."""
+        return any(self.committed(label))
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was finished."""
-        return bool(self._list(f"v*.{literal_path(label)}/{_MARKER}"))
+    def latest(self, label: str | None = None) -> Version:
+        """The newest finished version, or the newest with the label."""
+        for version in self.committed(label):
+            return version
+        raise FileNotFoundError(f"Nothing has been committed to {self.root.path}")
 
     @contextmanager
     def new(self, label: str) -> Iterator[Version]:
         """Give a fresh version to write into, and commit it if the block ends without error."""
-        number = 1 + max((version.number for version in self._list("v*")), default=0)
+        number = 1 + next((version.number for version in self._begun()), 0)
         name = f"v{number:08d}.{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"Use only letters, digits, '_' and '-' in the label {label!r}")

@@ -6,6 +6,7 @@ is also kept in the Spark catalog for SQL.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ class _Table:
         self.versions = Versions(Folder(spark, path))
 
     def exists(self) -> bool:
-        return bool(self.versions.committed())
+        """Whether anything has been committed."""
+        return self.versions.has()
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has been committed."""
@@ -69,9 +71,10 @@ class _Table:
         return StructType.fromJson(version.folder.read_json(_ABOUT)["schema"]).toNullable()
 
     def _read(self, versions: Sequence[Version]) -> DataFrame:
+        schema = self._schema(versions[0] if versions else self.versions.latest())
         reader = self.spark.read.format(self.file_format).options(**self.options)
         paths = [literal_path(version.folder.path) for version in versions]
-        return reader.schema(self._schema(versions[0])).load(paths)
+        return reader.schema(schema).load(paths)
 
     def _in_sql(self, version: Version) -> str:
         return f"{self.file_format}.{quoted(literal_path(version.folder.qualified()))}"
@@ -93,6 +96,7 @@ class SnapshotTable(_Table):
         return self.read()
 
     def read(self) -> DataFrame:
+        """The rows of the last committed write."""
         return self._read([self.versions.latest()])
 
 
@@ -125,22 +129,30 @@ class AppendTable(_Table):
             with self.versions.new(label or _UNLABELLED) as version:
                 self._write(aligned, version)
         if self.name:
-            partitions = " ".join(
-                f"PARTITION (load_no = {load.number}) LOCATION {_sql_text(load.folder.qualified())}"
-                for load in self.versions.committed()[1:]
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+            self._add_new_partitions()
 
     def create_and_append(self, rows: DataFrame, label: str | None = None) -> None:
         """Append, first declaring the table with the rows' own columns if it is absent."""
         self.create_if_absent(rows.schema).append(rows, label)
 
     def read(self) -> DataFrame:
-        return self._read(self.versions.committed() or [self.versions.latest()])
+        """The rows of all committed loads."""
+        return self._read(list(self.versions.committed()))
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""
-        return self._read([load for load in self.versions.committed() if load.label == label])
+        return self._read([self.versions.latest(label)])
+
+    def _add_new_partitions(self) -> None:
+        """Tell the catalog of every load that it lacks, such as one committed before a stop."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
+        (newest,) = listed.selectExpr("max(int(substring_index(partition, '=', -1)))").first()
+        partitions = " ".join(
+            f"PARTITION (load_no = {load.number}) LOCATION {_sql_text(load.folder.qualified())}"
+            for load in takewhile(lambda v: v.number > (newest or 0), self.versions.committed())
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
 
 class KeyedTable(_Table):
@@ -177,6 +189,7 @@ class KeyedTable(_Table):
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         full_copy, *changes = self._layers()
         if not changes:
             return self._read([full_copy]).drop("_version")
@@ -191,9 +204,8 @@ class KeyedTable(_Table):
 
     def _layers(self) -> list[Version]:
         """The last full copy, then the changes written since."""
-        committed = self.versions.committed() or [self.versions.latest()]
-        full_copy = committed[-1].folder.read_json(_ABOUT)["full_copy"]
-        return [version for version in committed if version.number >= full_copy]
+        full_copy = self.versions.latest().folder.read_json(_ABOUT)["full_copy"]
+        return list(takewhile(lambda v: v.number >= full_copy, self.versions.committed()))[::-1]
 
     def _is_cluttered(self, layers: Sequence[Version]) -> bool:
         full_copy, *changes = layers

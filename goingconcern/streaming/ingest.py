@@ -55,12 +55,13 @@ def _run(
     job_name: str,
 ) -> int:
     runs = Versions(Folder(lake.spark, lake.path("ledger", "ingest_runs")))
-    run_no = len(runs.committed()) + 1
-    with runs.new(f"run-{run_no}"):
-        run_batches(
-            stream, lambda batch, label: _store(*parse(batch), lake, run_no, label), lake, job_name
-        )
-    return run_no
+    with runs.new("run") as run:
+
+        def handle(batch: DataFrame, label: str) -> None:
+            _store(*parse(batch), lake, run.number, label)
+
+        run_batches(stream, handle, lake, job_name)
+    return run.number
 
 
 def _store(files: DataFrame, lines: DataFrame, lake: Lake, run_no: int, label: str) -> None:

@@ -28,24 +28,26 @@ def run_unify(
     """Append the three streams to ``raw/<table>_arrivals`` and upsert the companies they affect.
 
     Nothing waits in memory or expires: the two sides of a company meet in the stored table, and a
-    filing that comes before its company is found in the raw zone when the company arrives.
+    filing that comes before its company is kept in ``cleaned/failed_companies`` until it arrives.
     """
     streams = {"financials": financials, "ratios": ratios, "bankruptcies": filings}
-    raw = {table: lake.log("raw", f"{table}_arrivals") for table in streams}
+    failures = lake.keyed("cleaned", "failed_companies", ["company_id"])
 
     def store(batch: DataFrame, table: str, label: str) -> DataFrame:
-        raw[table].create_and_append(batch.where(F.isnotnull(table)).select(f"{table}.*"), label)
-        return raw[table].read_load(label)
+        raw = lake.log("raw", f"{table}_arrivals")
+        raw.create_and_append(batch.where(F.isnotnull(table)).select(f"{table}.*"), label)
+        return raw.read_load(label)
 
     def handle(batch: DataFrame, label: str) -> None:
         arrived = run_together(lake.spark, (partial(store, batch, t, label) for t in streams))
         statements, analyses, filed = arrived
-        affected = statements.select("company_id").union(analyses.select("id"))
-        affected = affected.union(filed.select("company_id")).distinct()
-        failures = positive_filings(raw["bankruptcies"].read()).distinct()
-        relevant = failures.join(affected, "company_id", "left_semi")
+        failed = positive_filings(filed)
+        failures.upsert(failed.distinct(), label)
+        reported = statements.select("company_id").union(analyses.select("id"))
+        relevant = failed.union(failures.lookup(reported))
         upsert_companies(statements, analyses, live_companies(lake, name), relevant, label)
 
+    # One query over all three streams gives the table a single writer.
     wrapped = (stream.select(F.struct("*").alias(table)) for table, stream in streams.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
     run_batches(together, handle, lake, "unify", every)

@@ -16,7 +16,7 @@ def test_a_stopped_flow_resumes_and_advises_against_the_planted_failures(
     verdicts = run_end_to_end(spark, planted_dir, lake, "monday").collect()
 
     assert [marker.parent.parent.name for marker in commits() - finished] == ["recommendations"]
-    assert ModelStore(spark, lake.path("models", "bankruptcy")).table("predictions").exists()
+    assert ModelStore(spark, lake.path("models", "bankruptcy")).table("predictions").count() == 600
     fails = {p["company_id"]: is_planted_failure(p) for p in planted_tables()["company_profiles"]}
     assert len(verdicts) == len(fails)
     assert sum((row.recommendation == "Avoid") == fails[row.company_id] for row in verdicts) >= 92

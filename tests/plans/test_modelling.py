@@ -32,7 +32,7 @@ def test_the_training_job_reports_the_f1_of_its_predictions(spark, medium_dir, l
     assert held_out_area(rows, "probability") >= 0.8
 
     store = ModelStore(spark, lake.path("models", "bankruptcy"))
-    reported = store.table("leaderboard").read().first()
+    reported = store.table("leaderboard").first()
     held_out = rows[rows.split == "validation"]
     assert (rows.prediction == (rows.probability >= reported.threshold)).all()
     assert reported.f1 == f1(held_out.bankrupt, held_out.prediction) >= 0.35
@@ -58,15 +58,14 @@ def test_every_family_on_the_leaderboard_beats_guessing(spark, planted_dir):
 
 def test_the_chosen_depth_has_the_best_cross_validated_f1(spark, medium_dir, lake, labels):
     depths = modelling.select_model_by_f1(spark, medium_dir, lake.root).toPandas()
-    store = ModelStore(spark, lake.path("models", "depth"))
-    predictions = store.table("out_of_fold").read().toPandas()
+    predictions = lake.snapshot("models", "out_of_fold").read().toPandas()
     for depth in depths.itertuples():
         own = predictions[predictions.max_depth == depth.max_depth]
         assert_one_row_per_company(own, labels)
         assert depth.f1 == f1(own.bankrupt, own.prediction)
     (chosen,) = depths[depths.chosen].itertuples()
     assert chosen.f1 == depths.f1.max() >= 0.4
-    assert tuples(store.table("chosen_settings").read(), "max_depth") == [(chosen.max_depth,)]
+    assert lake.snapshot("models", "chosen_settings").read().first().max_depth == chosen.max_depth
 
 
 def test_bagged_scores(spark, medium_dir, lake, labels):

@@ -70,6 +70,12 @@ def test_a_labelled_append_counts_once_however_often_it_is_tried(spark, path, ro
     assert table.read().count() == spark.table("retried").count() == 2
 
 
+def test_the_catalog_catches_up_on_loads_that_it_missed(spark, path, rows):
+    AppendTable(spark, path).create_and_append(rows(("a", "x")))
+    AppendTable(spark, path, "named_later").create_and_append(rows(("b", "y")))
+    assert tuples(spark.table("named_later"), "id") == [("a",), ("b",)]
+
+
 def test_upserts_give_the_same_rows_before_and_after_a_full_copy(spark, path, rows, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_VERSIONS", 2)
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SHARE", 100)
@@ -87,6 +93,6 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, path, rows):
     table = KeyedTable(spark, path, ["id"])
     table.upsert(spark.range(20_000).selectExpr("string(id) AS id", "sha1(string(id)) AS note"))
     table.upsert(rows(("7", "changed")))
-    full_copy, change = table.versions.committed()
+    change, full_copy = table.versions.committed()
     assert change.folder.size() < full_copy.folder.size() / 50
     assert tuples(table.read().where("id = '7'")) == [("7", "changed")]

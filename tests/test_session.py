@@ -7,11 +7,14 @@ from goingconcern.sources.folders import Folder
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
-    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/rdd-*"))
+    shared = Folder(spark, shared_folder(spark))
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names("rdd-*"))
     rows = checkpoint(spark.range(5))
-    assert set(shared.glob("*/rdd-*")) - before
+    assert set(checkpoints.names("rdd-*")) - before
     assert rows.count() == 5
+    assert shared.path == spark.conf.get("spark.checkpoint.dir", shared.path)
+    assert checkpoints.qualified().startswith(shared.qualified())
     assert scratch_folder(spark).startswith(shared.path)
 
 

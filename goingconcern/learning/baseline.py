@@ -14,6 +14,8 @@ from goingconcern.operators.statistics import class_balance, profile_features
 from goingconcern.schema import RATIOS
 from goingconcern.session import small_table
 
+_INTERCEPT = "intercept"
+
 
 @dataclass(frozen=True)
 class Term:
@@ -58,7 +60,14 @@ class LogisticBaseline:
         weighted = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls(fitted.intercept, [replace(term, coefficient=c) for term, c in weighted])
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LogisticBaseline":
+        """The model whose ``table`` this is."""
+        terms = {row.term: Term(*row) for row in table.collect()}
+        return cls(terms.pop(_INTERCEPT).coefficient, list(terms.values()))
+
     def probability(self, at_least: float = 0.0) -> Column:
+        """The probability of bankruptcy in rows that have the features as doubles."""
         if self.intercept is None:
             return F.lit(None).cast("double")
         effects = (f"{term.coefficient!r}D * {term.standardised()}" for term in self.terms)
@@ -67,5 +76,5 @@ class LogisticBaseline:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The intercept, then one row per feature with its scaling and coefficient."""
-        rows = [("intercept", None, None, self.intercept), *map(astuple, self.terms)]
+        rows = [(_INTERCEPT, None, None, self.intercept), *map(astuple, self.terms)]
         return small_table(spark, rows, "term string, mean double, sd double, coefficient double")

@@ -5,7 +5,7 @@ row by row and needs no shuffle.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -36,6 +36,10 @@ class Model(ABC):
     def refit(self, data: TrainingSet) -> "Model":
         """A model with the same settings, fitted on other companies."""
 
+    @abstractmethod
+    def classifiers(self) -> list["Classifier"]:
+        """The classifiers that the model is made of."""
+
     @property
     def inputs(self) -> list[str]:
         return [feature.name for feature in self.features]
@@ -50,7 +54,7 @@ class Model(ABC):
         return score_all(rows, {output: self})
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Classifier(Model):
     """An MLlib model, and the number of ``companies`` that it learned from."""
 
@@ -67,6 +71,9 @@ class Classifier(Model):
     def refit(self, data: TrainingSet) -> "Classifier":
         return Classifier.fit(data, self.candidate)
 
+    def classifiers(self) -> list["Classifier"]:
+        return [self]
+
     def predict(self, vectors: DataFrame, output: str) -> DataFrame:
         probability = vector_to_array(F.col(OUTPUT_COLUMN))[1]
         return self.fitted.transform(vectors).withColumn(output, probability).drop(OUTPUT_COLUMN)
@@ -97,6 +104,9 @@ class Bag(Model):
         """A single classifier with the members' settings."""
         return self.members[0].refit(data)
 
+    def classifiers(self) -> list[Classifier]:
+        return list(self.members)
+
     def predict(self, vectors: DataFrame, output: str) -> DataFrame:
         """Add the mean of the members' probabilities."""
         return self._predict_each(vectors, output).withColumn(output, self._mean(output))
@@ -155,6 +165,9 @@ class Stack(Model):
         refits = (partial(base.refit, data) for base in self.bases)
         return Stack(run_together(data.vectors.sparkSession, refits), self.weights, self.intercept)
 
+    def classifiers(self) -> list[Classifier]:
+        return distinct_classifiers(self.bases)
+
     def predict(self, vectors: DataFrame, output: str) -> DataFrame:
         names = _base_columns(self.bases)
         based = _predict_all(vectors, dict(zip(names, self.bases, strict=True)))
@@ -167,6 +180,11 @@ class Stack(Model):
         return from_log_odds(sum(effects, F.lit(self.intercept)))
 
 
+def distinct_classifiers(models: Iterable[Model]) -> list[Classifier]:
+    """The classifiers in the models, once each even if a stack shares them with its bags."""
+    return list(dict.fromkeys(part for model in models for part in model.classifiers()))
+
+
 def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add one probability column per model, named by its key.
 

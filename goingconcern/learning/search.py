@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,14 @@ from pyspark.sql import functions as F
 from goingconcern.learning.deadline import finish_within
 from goingconcern.learning.families import Candidate
 from goingconcern.learning.features import TrainingSet
-from goingconcern.learning.models import Bag, Classifier, Model, Stack, score_all
+from goingconcern.learning.models import (
+    Bag,
+    Classifier,
+    Model,
+    Stack,
+    distinct_classifiers,
+    score_all,
+)
 from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import VALIDATION, fold_of, training_part
 from goingconcern.operators.evaluation import detection_rates, sweep_thresholds, with_metrics
@@ -80,9 +86,7 @@ class Training:
 
     def trees_fitted(self) -> int:
         """The boosted trees in all models: a measure of training cost that holds on any cluster."""
-        bags = [model.members for model in self.models.values() if isinstance(model, Bag)]
-        singles = [model for model in self.models.values() if isinstance(model, Classifier)]
-        candidates = (classifier.candidate for classifier in chain(singles, *bags))
+        candidates = (part.candidate for part in distinct_classifiers(self.models.values()))
         return sum(c.trees for c in candidates if c.family == "boosted_trees")
 
     def trimmed(self) -> "Training":

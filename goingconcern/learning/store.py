@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goingconcern.learning.families import MODEL_CLASSES, Candidate
 from goingconcern.learning.features import Feature
-from goingconcern.learning.models import Bag, Classifier, Model, Stack
+from goingconcern.learning.models import Bag, Classifier, Model, Stack, distinct_classifiers
 from goingconcern.learning.search import Training, Validation
 from goingconcern.session import run_together
 from goingconcern.sources.folders import Folder, Versions, literal_path
@@ -30,18 +30,18 @@ class ModelStore:
 
     def save(self, training: Training, label: str = "models", **tables: DataFrame) -> None:
         """Save a run's models and any tables that belong to them, under a label for the run."""
+        parts = distinct_classifiers(training.models.values())
+        folders = {part: f"classifier-{number}" for number, part in enumerate(parts)}
+        writers = {folder: part.fitted.save for part, folder in folders.items()}
+        writers |= {name: rows.write.parquet for name, rows in tables.items()}
+        card = {
+            "default": training.default,
+            "ranking": [asdict(entry) for entry in training.ranking],
+            "models": {name: _describe(model, folders) for name, model in training.models.items()},
+        }
         with self.versions.new(label) as version:
-            models = partial(_save_all, list(training.models.values()), version.folder)
-            writes = (
-                partial(rows.write.parquet, (version.folder / name).path)
-                for name, rows in tables.items()
-            )
-            entries, *_ = run_together(self.spark, [models, *writes])
-            card = {
-                "default": training.default,
-                "ranking": [asdict(entry) for entry in training.ranking],
-                "models": dict(zip(training.models, entries, strict=True)),
-            }
+            writes = (partial(write, (version.folder / to).path) for to, write in writers.items())
+            run_together(self.spark, writes)
             version.folder.write_json(_CARD, card)
 
     def save_model(self, model: Model) -> None:
@@ -76,39 +76,31 @@ class ModelStore:
         return self.spark.read.parquet(literal_path((self.versions.latest().folder / name).path))
 
 
-def _save_all(models: Sequence[Model], parent: Folder) -> list[dict[str, Any]]:
-    """Save each model in a numbered subfolder, and return their entries for the card."""
-    saves = (partial(_save, model, parent, str(number)) for number, model in enumerate(models))
-    return run_together(parent.spark, saves)
-
-
-def _save(model: Model, parent: Folder, name: str) -> dict[str, Any]:
-    folder = parent / name
+def _describe(model: Model, folders: Mapping[Classifier, str]) -> dict[str, Any]:
+    """The model's entry in the card, given where each classifier is saved."""
     if isinstance(model, Bag):
-        return {"folder": name, "members": _save_all(model.members, folder)}
+        return {"members": [_describe(member, folders) for member in model.members]}
     if isinstance(model, Stack):
-        second_level = {"weights": model.weights, "intercept": model.intercept}
-        return {"folder": name, "bases": _save_all(model.bases, folder), **second_level}
-    model.fitted.save(folder.path)
+        bases = [_describe(base, folders) for base in model.bases]
+        return {"bases": bases, "weights": model.weights, "intercept": model.intercept}
     return {
-        "folder": name,
+        "folder": folders[model],
         "candidate": asdict(model.candidate),
         "companies": model.companies,
         "features": [asdict(feature) for feature in model.features],
     }
 
 
-def _load_all(entries: Sequence[Mapping[str, Any]], parent: Folder) -> list[Model]:
-    return run_together(parent.spark, (partial(_load, entry, parent) for entry in entries))
+def _load_all(entries: Sequence[Mapping[str, Any]], root: Folder) -> list[Model]:
+    return run_together(root.spark, (partial(_load, entry, root) for entry in entries))
 
 
-def _load(entry: Mapping[str, Any], parent: Folder) -> Model:
-    folder = parent / entry["folder"]
+def _load(entry: Mapping[str, Any], root: Folder) -> Model:
     if "members" in entry:
-        return Bag(_load_all(entry["members"], folder))
+        return Bag(_load_all(entry["members"], root))
     if "bases" in entry:
-        return Stack(_load_all(entry["bases"], folder), entry["weights"], entry["intercept"])
+        return Stack(_load_all(entry["bases"], root), entry["weights"], entry["intercept"])
     candidate = Candidate(**entry["candidate"])
     features = tuple(Feature(**feature) for feature in entry["features"])
-    fitted = MODEL_CLASSES[candidate.family].load(folder.path)
+    fitted = MODEL_CLASSES[candidate.family].load((root / entry["folder"]).path)
     return Classifier(candidate, features, fitted, entry["companies"])

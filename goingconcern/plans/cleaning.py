@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from goingconcern.functions.names import standard_name
 from goingconcern.functions.numbers import as_numbers
+from goingconcern.jobs.filling import fill_with_saved_medians, save_medians
 from goingconcern.jobs.zones import screen_rows
 from goingconcern.operators import missing, quality
 from goingconcern.operators.latest import latest_per_company
-from goingconcern.operators.quantiles import medians
 from goingconcern.plans.shared import companies, output_lake
 from goingconcern.schema import ANALYST_RATIOS, RATIOS, STATEMENT_RATIOS
-from goingconcern.session import checkpoint, run_together, small_table
+from goingconcern.session import checkpoint, run_together
 from goingconcern.sources.inputs import read_source
 
 _RATIO_COLUMNS = {
@@ -57,11 +57,11 @@ def fill_constant(spark: SparkSession, data_dir: str, constant: float = 0.0) ->
 
 def fill_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every profile, filled with the known companies' medians; these are saved for later use."""
-    fills = medians(checkpoint(companies(spark, data_dir)), RATIOS)
     saved = output_lake(spark, out_dir).snapshot("models", "ratio_medians")
-    saved.replace(small_table(spark, fills.items(), "feature string, median double").coalesce(1))
+    save_medians(checkpoint(companies(spark, data_dir).drop("company_id")), saved)
     profiles = read_source(spark, data_dir, "company_profiles")
-    return missing.fill_missing(profiles.select("row_id", "company_id", *as_numbers(RATIOS)), fills)
+    typed = profiles.select("row_id", "company_id", *as_numbers(RATIOS))
+    return fill_with_saved_medians(typed, saved)
 
 
 def fill_from_earlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

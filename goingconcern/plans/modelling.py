@@ -131,9 +131,9 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the coefficients of a ridge logistic model, and give each company its probability."""
     companies = checkpoint(labelled(spark, data_dir))
-    model = LogisticBaseline.fit(companies)
+    coefficients = LogisticBaseline.fit(companies).table(spark).coalesce(1)
     saved = output_lake(spark, out_dir).snapshot("models", "logistic_baseline")
-    saved.replace(model.table(spark).coalesce(1))
+    model = LogisticBaseline.from_table(saved.replace(coefficients))
     probability = model.probability(at_least=0.0001).alias("probability")
     return companies.select("company_id", "bankrupt", probability)
 

@@ -93,9 +93,15 @@ def rejected(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     return lines.where(F.isnotnull("reason")).select(*keep, "line_no", "raw_line", "reason")
 
 
-def without_sound_text(lines: DataFrame) -> DataFrame:
-    """Keep ``raw_line`` only where it is rejected, which halves the size of stored lines."""
-    return lines.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+def of_unknown_feeds(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The sound lines of feeds that have no declared columns, as they were written."""
+    return lines.where(_is_unknown_feed() & F.isnull("reason")).select(*keep, "line_no", "raw_line")
+
+
+def without_parsed_text(lines: DataFrame) -> DataFrame:
+    """Drop ``raw_line`` where ``values`` stand for it, which halves the size of stored lines."""
+    is_needed = F.isnotnull("reason") | _is_unknown_feed()
+    return lines.withColumn("raw_line", F.when(is_needed, F.col("raw_line")))
 
 
 def describe_files(files: DataFrame, folder: str, manifest: DataFrame | None = None) -> DataFrame:
@@ -113,6 +119,10 @@ def describe_files(files: DataFrame, folder: str, manifest: DataFrame | None = N
     return files.withColumns(found).drop("path", "modificationTime")
 
 
+def _is_unknown_feed() -> Column:
+    return ~F.col("feed").isin(*FEED_COLUMNS)
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Work out once per file what each of its lines needs to know about the header."""
     positions = F.transform("expected", lambda name: F.array_position("names", name).cast("int"))

@@ -1,7 +1,7 @@
 """Ingest landed files into the raw zone, each exactly once. Meant to be run by a scheduler.
 
-The lake gets ``raw/<feed>_records``, ``quarantine/landed_lines`` and the ledger
-``ledger/ingested_files``, with one row per file.
+The lake gets ``raw/<feed>_records``, ``raw/other_lines`` for feeds without declared columns,
+``quarantine/landed_lines`` and the ledger ``ledger/ingested_files``, with one row per file.
 """
 
 from collections.abc import Callable
@@ -20,6 +20,9 @@ from goingconcern.streaming.batches import file_stream, run_batches
 _FILE = ("file_id", "file_path", "feed", "landed_at")
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A batch's paths are collected to be read again by size, so a larger backlog takes more batches.
+_FILES_PER_BATCH = 100_000
+
 
 def ledger(lake: Lake) -> AppendTable:
     """Per ingested file, the run that took it and its loaded and rejected records."""
@@ -43,7 +46,9 @@ def ingest_folder(spark: SparkSession, landing_dir: str, lake: Lake) -> int:
         lines = landing.parse_folder(spark, landing_dir, only=paths)
         return landing.describe_files(batch, landing_dir), lines
 
-    reader = file_stream(spark, _LISTING, **landing.LANDED_FILES)
+    reader = file_stream(
+        spark, _LISTING, maxFilesPerTrigger=_FILES_PER_BATCH, **landing.LANDED_FILES
+    )
     listing = reader.load(literal_path(landing_dir), "binaryFile")
     return _run(listing.select("path", "modificationTime"), parse, lake, "ingest-folder")
 
@@ -65,12 +70,13 @@ def _run(
 
 
 def _store(files: DataFrame, lines: DataFrame, lake: Lake, run_no: int, label: str) -> None:
-    lines = checkpoint(landing.without_sound_text(lines))
+    lines = checkpoint(landing.without_parsed_text(lines))
     origin = ["file_id", "file_path", "landed_at"]
     outputs = {
         ("raw", f"{feed}_records"): landing.records(lines, feed, [*origin, "line_no"])
         for feed in FEED_COLUMNS
     }
+    outputs["raw", "other_lines"] = landing.of_unknown_feeds(lines, _FILE)
     outputs["quarantine", "landed_lines"] = landing.rejected(lines, _FILE)
     run_together(
         lake.spark,

@@ -31,6 +31,7 @@ def run_unify(
     filing that comes before its company is kept in ``cleaned/failed_companies`` until it arrives.
     """
     streams = {"financials": financials, "ratios": ratios, "bankruptcies": filings}
+    companies = live_companies(lake, name)
     failures = lake.keyed("cleaned", "failed_companies", ["company_id"])
 
     def store(batch: DataFrame, table: str, label: str) -> DataFrame:
@@ -41,11 +42,17 @@ def run_unify(
     def handle(batch: DataFrame, label: str) -> None:
         arrived = run_together(lake.spark, (partial(store, batch, t, label) for t in streams))
         statements, analyses, filed = arrived
-        failed = positive_filings(filed)
-        failures.upsert(failed.distinct(), label)
-        reported = statements.select("company_id").union(analyses.select("id"))
-        relevant = failed.union(failures.lookup(reported))
-        upsert_companies(statements, analyses, live_companies(lake, name), relevant, label)
+        relevant = failed = positive_filings(filed)
+        if failures.exists():
+            reported = statements.select("company_id").union(analyses.select("id"))
+            relevant = failed.union(failures.lookup(reported))
+        run_together(
+            lake.spark,
+            [
+                lambda: failures.upsert(failed.distinct(), label),
+                lambda: upsert_companies(statements, analyses, companies, relevant, label),
+            ],
+        )
 
     # One query over all three streams gives the table a single writer.
     wrapped = (stream.select(F.struct("*").alias(table)) for table, stream in streams.items())

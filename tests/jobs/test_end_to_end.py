@@ -1,7 +1,7 @@
 from goingconcern.jobs.end_to_end import run_end_to_end
 from goingconcern.learning.store import ModelStore
 from tests.made_up_tables import is_planted_failure, planted_tables
-from tests.support import stopped_before_commit_of
+from tests.stops import stopped_before_commit_of
 
 
 def test_a_stopped_flow_resumes_and_advises_against_the_planted_failures(

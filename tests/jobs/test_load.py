@@ -6,7 +6,8 @@ from goingconcern.jobs import load
 from goingconcern.schema import DEBT, FEED_COLUMNS, PROFITABILITY, RATIOS
 from goingconcern.session import small_table
 from goingconcern.sources.tables import AppendTable
-from tests.support import failing_at, raises_stop, stopped_before_commit_of, tuples, write_files
+from tests.stops import failing_at, raises_stop, stopped_before_commit_of
+from tests.support import tuples, write_files
 
 RATIO = "0.641804491"
 

@@ -5,7 +5,8 @@ import pytest
 from goingconcern.jobs import upsert
 from goingconcern.schema import DEBT, PROFITABILITY
 from tests.made_up_tables import day
-from tests.support import source_rows, stopped_before_commit_of, tuples
+from tests.stops import stopped_before_commit_of
+from tests.support import source_rows, tuples
 
 
 def statement(row_id, company_id, exported, debt):

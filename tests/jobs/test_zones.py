@@ -2,7 +2,8 @@ from goingconcern.jobs import zones
 from goingconcern.plans.loading_sql import LABELLED_TABLE, LAKE_ZONE_INVENTORY
 from goingconcern.schema import ANALYST_RATIOS
 from goingconcern.sources.inputs import labelled_sources, read_source
-from tests.support import assert_matches_sql, stopped_before_commit_of, tuples
+from tests.stops import stopped_before_commit_of
+from tests.support import assert_matches_sql, tuples
 
 
 def test_publishing_again_after_a_stop_gives_whole_zones(spark, odd_dir, lake):

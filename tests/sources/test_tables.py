@@ -2,7 +2,8 @@ import pytest
 
 from goingconcern.session import small_table
 from goingconcern.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support import failing_at, raises_stop, stopped_before_commit_of, tuples
+from tests.stops import failing_at, raises_stop, stopped_before_commit_of
+from tests.support import tuples
 
 
 @pytest.fixture

@@ -2,7 +2,8 @@ from goingconcern.learning.models import score_profiles
 from goingconcern.learning.store import ModelStore
 from goingconcern.schema import RATIOS
 from goingconcern.streaming.alerts import alerts, profile_scores, run_alerts
-from tests.support import source_rows, stopped_before_commit_of, tuples
+from tests.stops import stopped_before_commit_of
+from tests.support import source_rows, tuples
 
 
 def profile(row_id, ratio):

@@ -2,7 +2,8 @@ from datetime import date
 
 from goingconcern.streaming.daily_risk import dashboard, run_daily_risk
 from tests.made_up_tables import day
-from tests.support import stopped_before_commit_of, tuples
+from tests.stops import stopped_before_commit_of
+from tests.support import tuples
 
 
 def reply(request_id, scored_on, probability):

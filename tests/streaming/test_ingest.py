@@ -1,7 +1,8 @@
 import os
 
 from goingconcern.streaming.ingest import ingest_files, ingest_folder, ledger
-from tests.support import stopped_before_commit_of, tuples, write_files
+from tests.stops import stopped_before_commit_of
+from tests.support import tuples, write_files
 
 ENTRY = ("file_path", "run_no", "loaded_records", "rejected_records")
 
@@ -27,7 +28,11 @@ def test_each_file_in_a_folder_is_taken_once(spark, lake, tmp_path):
     assert tuples(lake.log("quarantine", "landed_lines").read(), "raw_line") == [("0.2",)] * 2
 
 
-def test_an_empty_file_is_in_the_ledger(deliver, lake):
-    files = [{"file_path": "empty.csv", "feed": "ratios", "content": ""}]
+def test_empty_files_and_unknown_feeds_are_not_lost(deliver, lake):
+    files = [
+        {"file_path": "empty.csv", "feed": "ratios", "content": ""},
+        {"file_path": "memo.txt", "feed": "memos", "content": CONTENT},
+    ]
     ingest_files(deliver("landing_files", files), lake)
-    assert tuples(ledger(lake).read(), *ENTRY) == [("empty.csv", 1, 0, 0)]
+    assert tuples(ledger(lake).read(), *ENTRY) == [("empty.csv", 1, 0, 0), ("memo.txt", 1, 1, 1)]
+    assert tuples(lake.log("raw", "other_lines").read(), "feed", "raw_line") == [("memos", "0.1|a")]

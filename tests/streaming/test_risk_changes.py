@@ -1,6 +1,7 @@
 from goingconcern.streaming.risk_changes import risk_changes, run_risk_changes
 from tests.made_up_tables import odd_tables
-from tests.support import stopped_before_commit_of, tuples
+from tests.stops import stopped_before_commit_of
+from tests.support import tuples
 
 
 def one_reply_at_a_time(replies):

@@ -4,7 +4,8 @@ from goingconcern.jobs.upsert import current_companies
 from goingconcern.schema import DEBT, PROFITABILITY
 from goingconcern.streaming.unify import live_companies, run_unify
 from tests.made_up_tables import day
-from tests.support import stopped_before_commit_of, tuples
+from tests.stops import stopped_before_commit_of
+from tests.support import tuples
 
 
 def test_sides_and_filings_meet_in_any_order_and_through_a_stop(spark, deliver, lake):

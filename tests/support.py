@@ -1,8 +1,7 @@
-"""Small inputs, simulated stops, and comparisons that ignore row order and rounding noise."""
+"""Small inputs, and comparisons that ignore row order and rounding noise."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -10,16 +9,12 @@ from typing import Any
 import duckdb
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goingconcern.schema import SOURCE_SCHEMAS
-from goingconcern.sources.folders import Folder
 from tests.made_up_tables import Row, arrow_table
 
-_STOP = "stopped by the test"
-
 
 def source_rows(spark: SparkSession, table: str, rows: Iterable[Row]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), SOURCE_SCHEMAS[table])
@@ -32,30 +27,6 @@ def write_files(folder: Path, contents: Mapping[str, str]) -> str:
     return str(folder)
 
 
-def failing_at(rows: DataFrame, condition: str) -> DataFrame:
-    """The rows, but the task that meets the condition fails."""
-    return rows.where(F.when(F.expr(condition), F.raise_error(F.lit(_STOP))).isNull())
-
-
-def raises_stop():
-    return pytest.raises(Exception, match=_STOP)
-
-
-@contextmanager
-def stopped_before_commit_of(path_part: str) -> Iterator[None]:
-    """Expect the block to die after it has written, but not committed, to a matching path."""
-    create_file = Folder.create_file
-
-    def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
-        if path_part in folder.path and name == "_COMMITTED":
-            raise RuntimeError(_STOP)
-        create_file(folder, name, text)
-
-    with pytest.MonkeyPatch.context() as patch, raises_stop():
-        patch.setattr(Folder, "create_file", create_or_stop)
-        yield
-
-
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or just the named columns, as sorted tuples with nulls first."""
     chosen = rows.select(*columns) if columns else rows

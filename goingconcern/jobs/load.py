@@ -56,16 +56,15 @@ def run_load(
     reads = (partial(read_csv, spark, run.files[f], FEED_COLUMNS[f], dialect) for f in folders)
     financials, ratios = run_together(spark, reads)
     counts = checkpoint(key_counts(financials, ratios, "company_id", "id"))
-    target.create_and_append(unify(financials, ratios, counts), f"{job_name}-{run.label}")
-
-    totals = counts.agg(
-        F.sum("left_rows"),
-        F.sum("right_rows"),
-        F.sum(F.when(F.col("matched"), F.col("joined_rows"))),
-        F.sum("joined_rows"),
-    ).fillna(0)
-    measured = (*totals.first(), target.read().count())
-    return bookmark.commit(run, dict(zip(_RUN_TOTALS, measured, strict=True)))
+    label = f"{job_name}-{run.label}"
+    target.create_and_append(unify(financials, ratios, counts), label)
+
+    matched = F.when(F.col("matched"), F.col("joined_rows"))
+    inputs = counts.agg(F.sum("left_rows"), F.sum("right_rows"), F.sum(matched)).fillna(0)
+    read, *stored = run_together(
+        spark, [inputs.first, target.read_load(label).count, target.read().count]
+    )
+    return bookmark.commit(run, dict(zip(_RUN_TOTALS, (*read, *stored), strict=True)))
 
 
 def run_history(job_name: str, target: AppendTable) -> DataFrame:

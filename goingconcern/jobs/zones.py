@@ -71,6 +71,7 @@ def zone_inventory(lake: Lake) -> DataFrame:
         [(number, *dataset) for number, dataset in enumerate(datasets)],
         "number int, zone string, dataset string",
     )
+    # The totals are one row per dataset; the join adds the datasets that are empty.
     return names.join(F.broadcast(totals), "number", "left").drop("number").fillna(0)
 
 

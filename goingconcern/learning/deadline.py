@@ -1,5 +1,7 @@
 """Run fits side by side until they are done or time is up."""
 
+import logging
+import math
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
@@ -8,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 _CONCURRENT_FITS = 6
@@ -32,11 +36,14 @@ def finish_within(
             name: pool.submit(inheritable_thread_target(spark)(tagged), fit)
             for name, fit in fits.items()
         }
-        wait(running.values(), seconds, FIRST_EXCEPTION)
+        wait(running.values(), None if math.isinf(seconds) else seconds, FIRST_EXCEPTION)
         done, late = wait(running.values(), return_when=FIRST_COMPLETED)
         late = {fit for fit in late if not fit.cancel()}
         # A fit is many short jobs, and one cancellation may fall between two of them.
         while late:
             context.cancelJobsWithTag(tag)
             late = wait(late, _SECONDS_BETWEEN_CANCELS).not_done
-    return {name: fit.result() for name, fit in running.items() if fit in done}
+    results = {name: fit.result() for name, fit in running.items() if fit in done}
+    if unfinished := [name for name in fits if name not in results]:
+        logger.warning("Time was up after %s seconds; left out %s", seconds, unfinished)
+    return results

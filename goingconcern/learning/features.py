@@ -110,6 +110,7 @@ def assemble(companies: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:
     """
     fills = {name: median or 0.0 for name, median in medians(companies, names).items()}
     weights = class_balance(companies).select("bankrupt", F.col("class_weight").alias("weight"))
+    # The weights are two rows.
     return (
         fill_missing(companies, fills)
         .join(F.broadcast(weights), "bankrupt")

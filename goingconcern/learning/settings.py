@@ -1,5 +1,6 @@
 """The knobs of a training run, and the presets that set several of them at once."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -32,7 +33,8 @@ class TrainingSettings:
     Attributes:
         excluded_model_types: Families or model types not to fit.
         trees, max_depths, step_sizes: The grid of boosted trees to try.
-        time_limit: Seconds after which the search makes do with the candidates that are done.
+        time_limit: Seconds after which the search makes do with the candidates that are done. By
+            default it waits for all of them, however large the data.
         auto_stack: Bag every candidate over ``folds`` and stack a second level on the bags.
         save_bag_folds: Keep the fold models. Without them only a refit can be saved.
         refit_full: Fit the best candidate again on training and validation companies together.
@@ -46,7 +48,7 @@ class TrainingSettings:
     trees: Sequence[int] = (Candidate.trees,)
     max_depths: Sequence[int] = (Candidate.max_depth,)
     step_sizes: Sequence[float] = (Candidate.step_size,)
-    time_limit: float = 300.0
+    time_limit: float = math.inf
     auto_stack: bool = False
     folds: int = 3
     save_bag_folds: bool = True

@@ -47,6 +47,7 @@ def correlate_features(
         "pair int, feature_a string, feature_b string",
     )
     correlation = F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb"))
+    # The merged moments are one row per pair; the join adds the pairs that no company has.
     return pairs.join(F.broadcast(merged), "pair", "left").select(
         "feature_a",
         "feature_b",

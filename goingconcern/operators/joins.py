@@ -68,7 +68,8 @@ def full_outer_join(
 def _grids(counts: DataFrame) -> DataFrame:
     """Into how many parts each side of a hot key is split; 0 for a side that lacks the key.
 
-    The keys' shares of the work add up to 1, so fewer than ``pieces`` keys are hot.
+    The keys' shares of the work add up to 1, so fewer than ``pieces`` keys are hot. That bound
+    follows the cluster and not the data, which makes the result safe to broadcast.
     """
     pieces = _PIECES_PER_TASK * parallelism(counts.sparkSession)
     total = counts.agg(F.sum("joined_rows")).scalar()
@@ -118,6 +119,7 @@ def join_coverage(financials: DataFrame, ratios: DataFrame) -> DataFrame:
         )
     )
     every_kind = small_table(financials.sparkSession, zip(COVERAGE_KINDS), "coverage string")
+    # The totals are five rows at most; the join adds the kinds that don't occur.
     return every_kind.join(F.broadcast(totals), "coverage", "left").fillna(0)
 
 

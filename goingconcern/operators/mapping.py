@@ -85,6 +85,7 @@ def audit_decimal_types(
         "column_no int, column_name string, type_no int, target_type string",
     )
     numbers = ["column_no", "type_no"]
+    # The counts are one row per column and type; the join adds the columns without numbers.
     return audited.join(F.broadcast(counts), numbers, "left").drop(*numbers).fillna(0)
 
 

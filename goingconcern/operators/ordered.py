@@ -91,23 +91,18 @@ class OrderedGroups:
         if wanted < 2:
             return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, False)
 
-        position = F.struct(*order)
         draw = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
+        # The limit bounds the broadcast. It only drops cuts; every row still lands in a slice.
         cuts = (
             rows.where(draw < 2 * wanted / total)
+            .select(*keys, *order)
             .orderBy(draw, *keys, *order)
             .limit(wanted)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         )
-        sliced = rows.join(F.broadcast(cuts), list(keys), "left")
-        sliced = sliced.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
-        for bit in reversed(range(wanted.bit_length())):
-            further = f"_slice + {1 << bit}"
-            is_past = f"get(_cuts, {further} - 1) <= struct({', '.join(order)})"
-            sliced = sliced.withColumn("_slice", F.expr(f"if({is_past}, {further}, _slice)"))
-        sliced = sliced.drop("_cuts").withColumn("_slice", computed_once(F.col("_slice")))
-        return cls(sliced, keys, order, True)
+        with_cuts = rows.join(F.broadcast(cuts), list(keys), "left")
+        return cls(_with_slice(with_cuts, order, wanted), keys, order, True)
 
     def with_rows(self, rows: DataFrame) -> "OrderedGroups":
         """The same slices over rows derived from these, to run one measure on top of another."""
@@ -138,3 +133,13 @@ class OrderedGroups:
         in_group = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = (m.over(F.col(name), in_group).alias(name) for name, m in measures.items())
         return summaries.select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``, the number of cuts up to the row, found by binary search."""
+    rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+    for bit in reversed(range(max_cuts.bit_length())):
+        further = f"_slice + {1 << bit}"
+        is_past = f"get(_cuts, {further} - 1) <= struct({', '.join(order)})"
+        rows = rows.withColumn("_slice", F.expr(f"if({is_past}, {further}, _slice)"))
+    return rows.drop("_cuts").withColumn("_slice", computed_once(F.col("_slice")))

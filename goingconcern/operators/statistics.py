@@ -123,6 +123,7 @@ def dispersion(companies: DataFrame, features: Sequence[str] = RATIOS) -> DataFr
         F.max("value").alias("max_value"),
     )
     quartiles = exact_quantiles(values, groups, [0.25, 0.5, 0.75])
+    # Both sides are two rows per feature.
     return quartiles.join(F.broadcast(moments), groups).select(
         feature_name(features),
         "bankrupt",
@@ -163,6 +164,7 @@ def outliers(companies: DataFrame, features: Sequence[str] = RATIOS, reach: floa
         (q3 + reach * (q3 - q1)).alias("upper_fence"),
     )
     is_low, is_high = F.col("value") < F.col("lower_fence"), F.col("value") > F.col("upper_fence")
+    # The fences are one row per feature.
     return (
         values.join(F.broadcast(fences), "feature_no")
         .where(is_low | is_high)

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Ratio tables are wide, and repeated batches and fits would compile the same code again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams remember every id that they have seen, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

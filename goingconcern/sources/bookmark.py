@@ -1,5 +1,6 @@
 """Remember which files the runs of a job have taken."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from goingconcern.sources.folders import Folder, Versions
 
+logger = logging.getLogger(__name__)
+
 _RECORD = "run.json"
 
 
@@ -20,6 +23,7 @@ class Run:
 
     @property
     def label(self) -> str:
+        """The label under which the run writes."""
         return f"run-{self.number}"
 
 
@@ -43,6 +47,7 @@ class Bookmark:
         history = self.history()
         run = Run(len(history) + 1, waiting)
         if self._begun.has(run.label):
+            logger.info("Resuming run %d with the files that it had begun", run.number)
             return Run(**self._begun.latest().folder.read_json(_RECORD))
         if only_new:
             untaken = {

@@ -6,6 +6,7 @@ object stores too, and a stopped job leaves nothing that a reader would pick up.
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -14,6 +15,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d+)\.([\w-]+)")
 
@@ -121,3 +124,4 @@ class Versions:
         version = Version(number, label, self.root / name)
         yield version
         version.folder.create_file(_MARKER)
+        logger.info("Committed %s", version.folder.path)

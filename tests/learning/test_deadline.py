@@ -1,15 +1,18 @@
+import math
 import time
 
 import pytest
 
 from goingconcern.learning.deadline import finish_within
+from goingconcern.learning.settings import TrainingSettings
 
 
-def test_a_fit_that_overruns_is_cancelled_and_left_out(spark):
+def test_a_fit_that_overruns_is_cancelled_and_left_out(spark, caplog):
     endless = spark.range(0, 10**15, 1, 2).selectExpr("max(xxhash64(id))")
     started = time.monotonic()
     done = finish_within(spark, {"endless": endless.collect, "quick": lambda: 1}, seconds=2)
     assert done == {"quick": 1}
+    assert "left out ['endless']" in caplog.text
     assert time.monotonic() - started < 60
     assert spark.range(3).count() == 3
 
@@ -18,6 +21,12 @@ def test_one_fit_may_finish_even_after_the_limit(spark):
     assert finish_within(spark, {"only": lambda: time.sleep(0.2)}, seconds=0) == {"only": None}
 
 
+def test_by_default_no_fit_is_left_out(spark):
+    fits = {"slow": lambda: time.sleep(0.2), "quick": lambda: None}
+    assert math.isinf(TrainingSettings().time_limit)
+    assert list(finish_within(spark, fits, TrainingSettings().time_limit)) == list(fits)
+
+
 def test_a_failed_fit_fails_the_search(spark):
     with pytest.raises(ZeroDivisionError):
         finish_within(spark, {"sound": lambda: 1, "broken": lambda: 1 / 0}, seconds=60)

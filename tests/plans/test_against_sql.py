@@ -1,7 +1,10 @@
 """Every query with an exact result, against an independent statement of it in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from goingconcern.operators import ordered
 from goingconcern.plans import (
     cleaning,
     cleaning_sql,
@@ -18,7 +21,7 @@ from goingconcern.plans import (
     monitoring,
     monitoring_sql,
 )
-from tests.support import assert_matches_sql, name_of
+from tests.support import assert_matches_sql
 
 SQL = {
     cleaning.missing_value_profile: cleaning_sql.MISSING_VALUE_PROFILE,
@@ -73,25 +76,30 @@ SQL = {
     monitoring.scoring_input_drift: monitoring_sql.SCORING_INPUT_DRIFT,
 }
 
-every_query = pytest.mark.parametrize("query", SQL, ids=name_of)
-
+# Plan nodes that compare all pairs of rows or call Python row by row.
+DOES_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@every_query
-def test_on_supplied_tables(spark, small_dir, query, capsys):
-    rows = query(spark, small_dir)
-    assert_matches_sql(rows, SQL[query], small_dir)
 
-    rows.explain()
-    plan = capsys.readouterr().out
-    for does_not_scale in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert does_not_scale not in plan
+def compare(spark, query, data_dir):
+    rows = query(spark, data_dir)
+    assert_matches_sql(rows, SQL[query], data_dir)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in DOES_NOT_SCALE if node in plan]
 
 
-@every_query
-def test_on_odd_rows(spark, odd_dir, small_slices, query):
-    assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one folder. They run side by side, as each is mostly planning."""
+    data_dir = request.getfixturevalue(request.param)
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in items)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_dir":
+            patch.setattr(ordered, "MIN_SLICE_ROWS", 3)
+        yield {query: pool.submit(compare, spark, query, data_dir) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -12,7 +12,9 @@ def deliver(spark, tmp_path):
     numbers = count()
 
     def drop(table, rows):
-        write_rows(tmp_path / table / f"{next(numbers)}.parquet", table, rows)
+        hidden = tmp_path / table / "_unfinished"
+        write_rows(hidden, table, rows)
+        hidden.rename(hidden.with_name(f"{next(numbers)}.parquet"))
         return read_inbox(spark, str(tmp_path / table), table)
 
     return drop

@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from goingconcern.streaming.daily_risk import dashboard, run_daily_risk
@@ -21,3 +23,20 @@ def test_each_request_counts_once_on_its_own_day(deliver, lake):
         ("trees", date(2024, 1, 1), 3, 1, 1, 0.375),
         ("trees", date(2024, 1, 30), 1, 1, 0, None),
     ]
+
+
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, deliver, lake):
+    log = deliver("endpoint_log", [reply(1, 1, 0.25)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run_daily_risk, log, lake, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver("endpoint_log", [reply(1, 1, 0.25), reply(2, 1, 0.75)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert tuples(dashboard(lake).read(), "requests", "mean_probability") == [(2, 0.5)]

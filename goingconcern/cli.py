@@ -126,6 +126,9 @@ def _staged_load(spark: SparkSession, args: Namespace) -> None:
     """Load the joined rows into a file or JDBC target through staging; print control totals."""
     rows = unify(*ratio_sources(spark, args.data_dir))
     loaded = run_staged_load(rows, args.kind, dict(args.option), args.staging_dir)
+    if args.kind == "jdbc":
+        # Reading the outside table back would pull all of it through one connection.
+        loaded = SnapshotTable(spark, args.staging_dir).read()
     control_totals(loaded).show(len(rows.columns), truncate=False)
 
 

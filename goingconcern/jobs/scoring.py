@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from goingconcern.functions.risk import HIGH_RISK_FROM, verdict
 from goingconcern.learning.models import score_profiles
 from goingconcern.learning.store import ModelStore
+from goingconcern.operators.mapping import ColumnMapping, apply_mapping
 from goingconcern.sources.csv_files import CsvDialect, list_files, read_csv
 from goingconcern.sources.tables import SnapshotTable
 
+PROFILE_IDENTITY = (ColumnMapping("company_id", "company_id"), ColumnMapping("company", "company"))
+
 
 def run_scoring(
     spark: SparkSession,
     model_dir: str,
     profiles_dir: str,
     target: SnapshotTable,
-    keep: Sequence[str] = ("company_id", "company"),
+    keep: Sequence[ColumnMapping] = PROFILE_IDENTITY,
     threshold: float | None = HIGH_RISK_FROM,
     dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
@@ -30,6 +33,7 @@ def run_scoring(
     training = ModelStore(spark, model_dir).load()
     threshold = training.tuned_threshold() if threshold is None else threshold
     model = training.model()
-    profiles = read_csv(spark, list_files(spark, profiles_dir), [*keep, *model.inputs], dialect)
-    scored = score_profiles(model, profiles, keep)
+    kept = [column.source for column in keep]
+    profiles = read_csv(spark, list_files(spark, profiles_dir), [*kept, *model.inputs], dialect)
+    scored = apply_mapping(score_profiles(model, profiles, kept), keep, ["probability"])
     return target.replace(scored.select("*", *verdict(F.col("probability"), threshold)))

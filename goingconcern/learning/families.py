@@ -54,6 +54,7 @@ class Candidate:
 
     @property
     def name(self) -> str:
+        """The name of the fitted model on the leaderboard and in the store."""
         if self.family != "boosted_trees":
             return self.family
         return f"boosted_trees_n{self.trees}_d{self.max_depth}_s{round(self.step_size * 100)}"

@@ -42,6 +42,7 @@ class Model(ABC):
 
     @property
     def inputs(self) -> list[str]:
+        """The feature columns, in training order."""
         return [feature.name for feature in self.features]
 
     def vectorise(self, rows: DataFrame) -> DataFrame:

@@ -67,6 +67,7 @@ class Training:
 
     @property
     def best(self) -> Validation:
+        """The validation with the highest F1."""
         return self.ranking[0]
 
     def model(self, name: str | None = None) -> Model:

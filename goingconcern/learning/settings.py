@@ -98,6 +98,7 @@ class TrainingSettings:
 
     @property
     def saves_only_default(self) -> bool:
+        """Whether the other models are dropped before saving."""
         return self.keep_only_default or (self.auto_stack and not self.save_bag_folds)
 
     def candidates(self) -> list[Candidate]:

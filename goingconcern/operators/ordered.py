@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from goingconcern.functions.barrier import computed_once
 from goingconcern.session import checkpoint, parallelism
 
+# Slices vary in size, so each task gets many of them to even that out.
 SLICES_PER_TASK = 16
-MIN_SLICE_ROWS = 2_000
+
+# So few rows are light work for one task, even if they are all in one group.
+MAX_UNSLICED_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -30,10 +33,12 @@ class Measure:
     whole_group: bool = False
 
     def over(self, value: Column, window: WindowSpec) -> Column:
+        """Fold the values of the window's earlier rows, or of all its rows."""
         end = Window.unboundedFollowing if self.whole_group else -1
         return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
     def per_slice(self, position: Column) -> Column:
+        """Aggregate a slice to what it contributes to the others."""
         if self.order_matters:
             return F.max_by(self.value, F.when(self.value.isNotNull(), position))
         return self.fold(self.value)
@@ -87,10 +92,10 @@ class OrderedGroups:
         """
         rows = checkpoint(rows)
         total = rows.count()
-        wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession), total // MIN_SLICE_ROWS)
-        if wanted < 2:
+        if total <= MAX_UNSLICED_ROWS:
             return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, False)
 
+        wanted = SLICES_PER_TASK * parallelism(rows.sparkSession)
         draw = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
         # The limit bounds the broadcast. It only drops cuts; every row still lands in a slice.
         cuts = (

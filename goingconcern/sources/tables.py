@@ -38,6 +38,8 @@ def _sql_text(text: str) -> str:
 
 
 class _Table:
+    """What all tables share: a folder of versions, each with data files and their schema."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -199,8 +201,11 @@ class KeyedTable(_Table):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
         keys = wanted.select(*self.keys).distinct()
-        found = self._read(self._layers()).join(keys, self.keys, "left_semi")
-        return latest_per_key(found, self.keys, ["_version"]).drop("_version")
+        layers = self._layers()
+        found = self._read(layers).join(keys, self.keys, "left_semi")
+        if len(layers) > 1:
+            found = latest_per_key(found, self.keys, ["_version"])
+        return found.drop("_version")
 
     def _layers(self) -> list[Version]:
         """The last full copy, then the changes written since."""
@@ -240,15 +245,19 @@ class Lake:
         self.root = root.rstrip("/")
 
     def path(self, zone: str, dataset: str) -> str:
+        """The dataset's folder."""
         return f"{self.root}/{zone}/{dataset}"
 
     def snapshot(self, zone: str, dataset: str, name: str | None = None) -> SnapshotTable:
+        """The dataset as a table that is replaced as a whole."""
         return SnapshotTable(self.spark, self.path(zone, dataset), name)
 
     def log(self, zone: str, dataset: str, name: str | None = None) -> AppendTable:
+        """The dataset as a table that is appended to."""
         return AppendTable(self.spark, self.path(zone, dataset), name)
 
     def keyed(
         self, zone: str, dataset: str, keys: Sequence[str], name: str | None = None
     ) -> KeyedTable:
+        """The dataset as a table that is upserted by key."""
         return KeyedTable(self.spark, self.path(zone, dataset), keys, name)

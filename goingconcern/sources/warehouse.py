@@ -24,10 +24,12 @@ class JdbcTable:
         self.table = self.options.pop("dbtable")
 
     def create_if_absent(self, schema: StructType) -> "JdbcTable":
+        """Create the table in the database's own types, unless it is there."""
         self._write(small_table(self.spark, [], schema.toNullable().toDDL()), self.table, "ignore")
         return self
 
     def append(self, rows: DataFrame) -> None:
+        """Add the rows, matching columns by name. They are read twice; stage them first."""
         rows = by_name(rows, self.read().schema)
         side_table = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
         self._write(rows.limit(0), side_table, "errorifexists")
@@ -41,6 +43,7 @@ class JdbcTable:
             self._execute(f"DROP TABLE {side_table}")
 
     def read(self) -> DataFrame:
+        """The table's rows, over one connection unless the options name a ``partitionColumn``."""
         return self.spark.read.load(format="jdbc", dbtable=self.table, **self.options)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:

@@ -40,7 +40,7 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 @pytest.fixture
 def small_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     """Have even the small groups of a test cut into slices."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(ordered, "MAX_UNSLICED_ROWS", 0)
 
 
 @pytest.fixture(scope="session")

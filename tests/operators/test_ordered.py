@@ -22,9 +22,9 @@ def groups_of(spark, rows):
     return ordered.OrderedGroups.of(table, ["key"], ["at"])
 
 
-@pytest.mark.parametrize("min_slice_rows", [2, 100, 10_000])
+@pytest.mark.parametrize("unsliced_rows, slices_per_task", [(0, 60), (0, 1), (10_000, 1)])
 def test_measures_equal_a_plain_loop_wherever_the_cuts_fall(
-    spark, rows, monkeypatch, min_slice_rows
+    spark, rows, monkeypatch, unsliced_rows, slices_per_task
 ):
     def expected(key, at, value):
         group = sorted((a, v) for k, a, v in rows if k == key and v is not None)
@@ -33,7 +33,8 @@ def test_measures_equal_a_plain_loop_wherever_the_cuts_fall(
         previous = earlier[-1] if earlier else None
         return key, at, value, sum(earlier), *extremes, previous, sum(v for _, v in group)
 
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", min_slice_rows)
+    monkeypatch.setattr(ordered, "MAX_UNSLICED_ROWS", unsliced_rows)
+    monkeypatch.setattr(ordered, "SLICES_PER_TASK", slices_per_task)
     value = F.col("value")
     measures = {
         "total": ordered.earlier_sum(value),

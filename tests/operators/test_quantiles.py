@@ -26,7 +26,7 @@ def values(spark):
     return checkpoint(spark.createDataFrame(table).union(nulls).repartition(5))
 
 
-def test_quantiles_equal_those_of_a_full_sort(values):
+def test_quantiles_equal_those_of_a_full_sort(values, small_slices):
     shares = [0.0, 0.25, 0.5, 0.501, 0.75, 1.0]
     found = dict(exact_quantiles(values, ["name"], shares).collect())
     assert found.keys() == GROUPS.keys()
@@ -34,7 +34,7 @@ def test_quantiles_equal_those_of_a_full_sort(values):
         assert found[name] == pytest.approx(np.quantile(group, shares), rel=1e-14, abs=0), name
 
 
-def test_a_decile_follows_from_the_number_of_smaller_values(values):
+def test_a_decile_follows_from_the_number_of_smaller_values(values, small_slices):
     placed = with_decile(values.dropna(), decile_edges(values, ["name"])).toArrow().to_pandas()
     for name, group in placed.groupby("name"):
         smaller = np.searchsorted(np.sort(GROUPS[name]), group.value)

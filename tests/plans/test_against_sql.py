@@ -95,7 +95,7 @@ def comparisons(spark, request):
     selected = dict.fromkeys(item.callspec.params["query"] for item in items)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "odd_dir":
-            patch.setattr(ordered, "MIN_SLICE_ROWS", 3)
+            patch.setattr(ordered, "MAX_UNSLICED_ROWS", 0)
         yield {query: pool.submit(compare, spark, query, data_dir) for query in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -21,6 +21,7 @@ from goingconcern.schema import FEED_COLUMNS
 from goingconcern.session import checkpoint
 from goingconcern.sources.folders import Folder, literal_path
 
+ONE_TASK_BYTES = 4 * 1024 * 1024
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,txt,CSV,TXT}"}
 
@@ -43,9 +44,15 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """The parsed lines of files that are given as rows. No shuffle is needed."""
-    return _parse(_lines_of_contents(files))
+def parse_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
+    """The parsed lines of files that are given as rows.
+
+    Files of more than ``one_task_bytes`` have their lines dealt out to many tasks first. The
+    others are parsed where they are read, without a shuffle.
+    """
+    is_large = F.octet_length("content") > one_task_bytes
+    dealt_out = _lines_of_contents(files.where(is_large)).repartition("file_id", "line_no")
+    return _parse(_lines_of_contents(files.where(~is_large)).union(dealt_out))
 
 
 def parse_folder(

@@ -5,7 +5,7 @@ import pytest
 from goingconcern.schema import RATIOS
 from goingconcern.sources import feeds, landing
 from goingconcern.sources.inputs import read_source
-from tests.support import source_rows, tuples, write_files
+from tests.support import largest_task_share, source_rows, tuples, write_files
 
 LINE = ("file_id", "file_path", "feed", "landed_at", "line_no", "raw_line", "reason", "values")
 
@@ -43,6 +43,15 @@ def test_profiles_come_in_training_order_whatever_the_file_holds(spark):
     assert tuples(profiles, "company", "tax_rate", "missing_ratios") == [(" Ök ", 0.0, 21)]
 
 
+def test_a_large_file_in_a_table_is_parsed_by_many_tasks(spark):
+    contents = ["id\nsmall\n", "id\n" + "same\n" * 800 + "cut,off\n"]
+    rows = [{"feed": "ratios", "content": content} for content in contents]
+    files = source_rows(spark, "landing_files", rows)
+    lines = landing.parse_files(files, one_task_bytes=100)
+    assert largest_task_share(lines) < 0.25
+    assert tuples(lines, *LINE) == tuples(landing.parse_files(files), *LINE)
+
+
 @pytest.fixture
 def small_blocks(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)

@@ -54,7 +54,7 @@ def choose_depth(
     """Cross-validate boosted trees of each depth, and return their pooled counts and F1.
 
     The lake gets ``models/out_of_fold`` and ``models/chosen_settings``. Ties go to the smaller
-    depth. The labelled companies are read twice; store or checkpoint them first.
+    depth. The labelled companies are read several times; store or checkpoint them first.
     """
     prediction = (F.col("probability") >= HIGH_RISK_FROM).cast("int")
     out_of_fold = out_of_fold_by_depth(TrainingSet.of(companies), depths, folds)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from goingconcern.functions.names import quoted
 from goingconcern.learning.families import VECTOR_COLUMN
 from goingconcern.learning.split import fold_of
-from goingconcern.operators.long_form import present_values
+from goingconcern.operators.long_form import feature_values
 from goingconcern.operators.missing import fill_missing
-from goingconcern.operators.quantiles import medians, sketch_quantiles
+from goingconcern.operators.quantiles import exact_quantiles, medians
 from goingconcern.operators.statistics import class_balance
 from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint
@@ -45,10 +45,13 @@ class Feature:
 
 
 def learn_features(rows: DataFrame, names: Sequence[str] = RATIOS) -> tuple[Feature, ...]:
-    """Learn how to prepare each double column, in one pass that never looks at a label."""
-    sketches = sketch_quantiles(present_values(rows, names), ["feature_no"], [0.01, 0.5, 0.99])
-    estimates = {row.feature_no: row.estimates for row in sketches.collect()}
-    return tuple(Feature(name, *estimates.get(number, ())) for number, name in enumerate(names))
+    """Learn how to prepare each double column, without looking at any label.
+
+    The percentiles are exact, so that the same rows always give the same features.
+    """
+    values = feature_values(rows, names)
+    found = dict(exact_quantiles(values, ["feature_no"], [0.01, 0.5, 0.99]).collect())
+    return tuple(Feature(name, *found.get(number, ())) for number, name in enumerate(names))
 
 
 def feature_vector(features: Sequence[Feature]) -> Column:
@@ -78,7 +81,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str] = RATIOS) -> "TrainingSet":
-        """Learn fill values from these rows and no others. They are read twice."""
+        """Learn fill values from these rows and no others. They are read three times."""
         features = learn_features(rows, names)
         vector = feature_vector(features).alias(VECTOR_COLUMN)
         vectors = checkpoint(rows.select("company_id", "bankrupt", vector))

@@ -17,24 +17,32 @@ from goingconcern.operators.long_form import feature_values
 from goingconcern.operators.ordered import OrderedGroups, earlier_sum, group_sum
 from goingconcern.session import parallelism
 
-# A sketch is off by at most n / _ACCURACY ranks. From _ACCURACY values up, a margin of four times
-# that also covers the two neighbours of an interpolation; smaller groups are ranked whole.
-_ACCURACY = 2_000
-_MARGIN = 4 / _ACCURACY
+# A KLL sketch of this size takes about 200 KB, and its ranks have a standard error of 0.014%.
+_SKETCH_SIZE = 8_192
+
+# Fourteen standard errors. Should a bracket still miss, the job fails instead of being wrong.
+_MARGIN = 0.002
+
+# In smaller groups the margin might not hold both neighbours of an interpolation.
+_RANKED_WHOLE_BELOW = 2_000
 
 
 def sketch_quantiles(
-    values: DataFrame, groups: Sequence[str], shares: Sequence[float], accuracy: int = _ACCURACY
+    values: DataFrame, groups: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
-    """Per group, the exact ``value_count`` and the array of quantile ``estimates``, in one pass."""
+    """Per group, the exact ``value_count`` and the array of quantile ``estimates``, in one pass.
+
+    KLL sketches are randomised, so estimates vary slightly between runs. ``percentile_approx`` is
+    no alternative: merging its partial results takes time quadratic in the number of tasks.
+    """
+    sketch = F.kll_sketch_agg_double("value", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(map(float, shares))))
     # One task merges all sketches of a group, so their number follows the cluster, not the data.
     return (
-        values.coalesce(parallelism(values.sparkSession))
+        values.where(F.isnotnull("value"))
+        .coalesce(parallelism(values.sparkSession))
         .groupBy(*groups)
-        .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", list(shares), accuracy).alias("estimates"),
-        )
+        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
     )
 
 
@@ -105,11 +113,11 @@ def _cells(values: DataFrame, groups: Sequence[str], shares: Sequence[float]) ->
     brackets = sketch_quantiles(values, groups, ends)
     opened = " + ".join(f"int(value >= estimates[{at}])" for at in range(0, len(ends), 2))
     closed = " + ".join(f"int(value > estimates[{at}])" for at in range(1, len(ends), 2))
+    is_near = F.expr(f"{opened} > stretch OR value_count < {_RANKED_WHOLE_BELOW}")
     return (
         values.join(F.broadcast(brackets), list(groups))
         .withColumn("stretch", F.expr(closed))
-        .withColumn("is_near", F.expr(f"{opened} > stretch OR value_count < {_ACCURACY}"))
-        .groupBy(*groups, "stretch", F.when(F.col("is_near"), F.col("value")).alias("near_value"))
+        .groupBy(*groups, "stretch", F.when(is_near, F.col("value")).alias("near_value"))
         .agg(
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),

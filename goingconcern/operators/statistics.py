@@ -48,7 +48,7 @@ def profile_features(companies: DataFrame, features: Sequence[str] = RATIOS) ->
 def estimate_percentiles(
     rows: DataFrame, features: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Per feature and percent, a value whose rank is within 0.05% of it. Needs only one pass."""
+    """Per feature and percent, a value whose rank is within 0.1% of it. Needs only one pass."""
     values = present_values(rows, features)
     sketches = sketch_quantiles(values, ["feature_no"], [percent / 100 for percent in percents])
     return (

@@ -1,7 +1,10 @@
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from goingconcern.operators import quantiles
 from goingconcern.operators.quantiles import decile_edges, exact_quantiles, medians, with_decile
 from goingconcern.session import checkpoint, small_table
 
@@ -41,6 +44,14 @@ def test_a_decile_follows_from_the_number_of_smaller_values(values, small_slices
         assert (group.decile == 1 + 10 * smaller // len(GROUPS[name])).all(), name
 
 
+def test_quantiles_stay_exact_and_quick_with_the_tasks_of_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "parallelism", lambda spark: 500)
+    ascending = spark.range(0, 3_000_001, 1, 500).selectExpr("'all' AS name", "double(id) AS value")
+    started = time.monotonic()
+    assert exact_quantiles(ascending, ["name"], [0.25, 0.5]).first().quantiles == [7.5e5, 1.5e6]
+    assert time.monotonic() - started < 90
+
+
 def test_a_column_without_values_has_no_median(spark):
     rows = small_table(spark, [(1.0, None), (None, None), (4.0, None)], "a double, b double")
     assert medians(rows, ["a", "b"]) == {"a": 2.5, "b": None}

@@ -28,8 +28,8 @@ def run_consolidation(
     """
     parsed = landing.parse_folder(spark, landing_dir, manifest).where(F.col("feed").isin(*_FEEDS))
     lacks_id = F.when(F.isnull(F.get("values", 0)), "missing_id")
-    judged = parsed.withColumn("reason", F.coalesce("reason", lacks_id))
-    lines = checkpoint(landing.without_parsed_text(judged))
+    checked = parsed.withColumn("reason", F.coalesce("reason", lacks_id))
+    lines = checkpoint(landing.without_parsed_text(checked))
     sides = stack_sides(
         landing.records(lines, "financials", _ARRIVAL),
         landing.records(lines, "ratios", _ARRIVAL),

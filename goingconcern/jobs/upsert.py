@@ -71,9 +71,9 @@ def upsert_statements(financials: DataFrame, target: KeyedTable) -> DataFrame:
         .otherwise("updated")
     )
     changed = F.when(F.isnotnull("stored"), F.expr(differences))
-    judged = pairs.withColumn("changed_ratios", changed).withColumn("outcome", outcome)
-    target.upsert(judged.where("outcome != 'stale'").select(batch.columns))
-    return judged.select(
+    outcomes = pairs.withColumn("changed_ratios", changed).withColumn("outcome", outcome)
+    target.upsert(outcomes.where("outcome != 'stale'").select(batch.columns))
+    return outcomes.select(
         "company_id",
         F.col("stored.row_id").alias("stored_row_id"),
         F.col("row_id").alias("batch_row_id"),

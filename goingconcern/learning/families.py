@@ -57,7 +57,7 @@ class Candidate:
         """The name of the fitted model on the leaderboard and in the store."""
         if self.family != "boosted_trees":
             return self.family
-        return f"boosted_trees_n{self.trees}_d{self.max_depth}_s{round(self.step_size * 100)}"
+        return f"boosted_trees_n{self.trees}_d{self.max_depth}_s{self.step_size}".replace(".", "_")
 
     def estimator(self, width: int) -> ProbabilisticClassifier:
         """The estimator for vectors of ``width`` features."""

@@ -102,5 +102,5 @@ def _load(entry: Mapping[str, Any], root: Folder) -> Model:
         return Stack(_load_all(entry["bases"], root), entry["weights"], entry["intercept"])
     candidate = Candidate(**entry["candidate"])
     features = tuple(Feature(**feature) for feature in entry["features"])
-    fitted = MODEL_CLASSES[candidate.family].load((root / entry["folder"]).path)
+    fitted = MODEL_CLASSES[candidate.family].load(literal_path((root / entry["folder"]).path))
     return Classifier(candidate, features, fitted, entry["companies"])

@@ -1,4 +1,4 @@
-"""Judge probabilities against outcomes, with bankrupt as the positive class.
+"""Evaluate probabilities against outcomes, with bankrupt as the positive class.
 
 The input is *scores*: one row per company and model, with a ``probability`` from 0 to 1, a 0/1
 ``bankrupt`` and the columns ``by`` that name the model. F1 is always that of the bankrupt class.
@@ -57,6 +57,7 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str], steps: int = 100) ->
     nearest = F.rint(probability * steps).cast("int")
     last_step = F.when(probability >= nearest / steps, nearest).otherwise(nearest - 1)
     counts = _class_counts(scores, by, last_step.alias("step"))
+    # A model has at most steps + 1 counts; the map lets steps without any score keep their row.
     entries = F.collect_list(F.struct("step", F.struct("failed", "healthy")))
     grid = (
         counts.groupBy(*by)

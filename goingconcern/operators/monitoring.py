@@ -52,6 +52,7 @@ def input_drift(
         present_values(profiles, features).withColumn("is_known", F.lit(False))
     )
     is_known = F.col("is_known")
+    # Each feature's list holds ten bins at most.
     bins = (
         with_decile(values, decile_edges(known_values, ["feature_no"]))
         .groupBy("feature_no", "decile")

@@ -15,7 +15,6 @@ from goingconcern.learning.families import Candidate
 from goingconcern.learning.features import TrainingSet, assemble
 from goingconcern.learning.importance import split_gain_importance
 from goingconcern.learning.models import Bag, Classifier, Stack, score_all
-from goingconcern.learning.search import Training
 from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import training_part, with_split, with_training_folds
 from goingconcern.learning.store import ModelStore
@@ -24,6 +23,7 @@ from goingconcern.plans.shared import labelled, output_lake, training_set
 from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint, run_together
 from goingconcern.sources.inputs import labelled_sources, read_source
+from goingconcern.sources.tables import Lake, SnapshotTable
 
 QUALITY_PRESETS = ("medium_quality", "good_quality", "high_quality", "best_quality")
 SEARCH_GRID = TrainingSettings(trees=(10, 20), max_depths=(2, 3, 4), step_sizes=(0.25, 0.5))
@@ -55,35 +55,38 @@ def train_bankruptcy_model(
 ) -> DataFrame:
     """Fit, validate and save boosted trees; return every company's probability and prediction."""
     settings = TrainingSettings.from_presets(["good_quality", "optimize_for_deployment"])
-    _, _, store = _train(spark, data_dir, out_dir, settings)
+    store = _train(spark, data_dir, output_lake(spark, out_dir), "bankruptcy", settings)
     return store.table("predictions").drop("family")
 
 
 def train_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every company's probability under each family but the neural net, on one shared split."""
     settings = TrainingSettings(excluded_model_types=("neural_net", "KNN", "custom"))
-    _, _, store = _train(spark, data_dir, out_dir, settings)
+    store = _train(spark, data_dir, output_lake(spark, out_dir), "candidates", settings)
     predictions = store.table("predictions")
     return predictions.select("company_id", "family", "bankrupt", "split", "probability")
 
 
 def family_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All four families' validation accuracy, beside the F1 and base rate that it can hide."""
-    _, _, store = _train(spark, data_dir, out_dir, TrainingSettings(excluded_model_types=()))
+    settings = TrainingSettings(excluded_model_types=())
+    store = _train(spark, data_dir, output_lake(spark, out_dir), "families", settings)
     return store.table("leaderboard")
 
 
 def refit_full_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit the validated model on all companies and make that the default; score with each."""
     settings = TrainingSettings(refit_full=True, set_best_to_refit_full=True)
-    companies, training, store = _train(spark, data_dir, out_dir, settings)
+    lake = output_lake(spark, out_dir)
+    table, model_dir = _labelled_table(spark, data_dir, lake), lake.path("models", "bankruptcy")
+    training = run_training(table, settings, model_dir)
     models = {
         "first_probability": training.model(training.best.model),
         "refit_probability": training.model(),
-        "default_probability": store.load_model(),
+        "default_probability": ModelStore(spark, model_dir).load_model(),
     }
     learned_from = F.lit(training.model().companies).cast("bigint").alias("refit_companies")
-    scored = score_all(companies, models)
+    scored = score_all(with_split(table.read(), settings.validation_share, settings.seed), models)
     return scored.select("company_id", "bankrupt", "split", *models, learned_from)
 
 
@@ -95,7 +98,7 @@ def time_limited_training(
     Returns the leaderboard of the settings that finished; the model in place 1 is the saved one.
     """
     settings = replace(SEARCH_GRID, time_limit=time_limit, keep_only_default=True)
-    _, _, store = _train(spark, data_dir, out_dir, settings)
+    store = _train(spark, data_dir, output_lake(spark, out_dir), "search", settings)
     return store.table("leaderboard")
 
 
@@ -158,14 +161,16 @@ def _model_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return output_lake(spark, out_dir).path("models", name)
 
 
-def _train(
-    spark: SparkSession, data_dir: str, out_dir: str | None, settings: TrainingSettings
-) -> tuple[DataFrame, Training, ModelStore]:
-    """Store the labelled table and run the training job: the split companies, run and its store."""
-    lake = output_lake(spark, out_dir)
+def _labelled_table(spark: SparkSession, data_dir: str, lake: Lake) -> SnapshotTable:
     table = lake.snapshot("warehouse", "labelled_companies")
-    companies = table.replace(labelled(spark, data_dir))
-    model_dir = lake.path("models", "bankruptcy")
-    training = run_training(table, settings, model_dir)
-    split = with_split(companies, settings.validation_share, settings.seed)
-    return split, training, ModelStore(spark, model_dir)
+    table.replace(labelled(spark, data_dir))
+    return table
+
+
+def _train(
+    spark: SparkSession, data_dir: str, lake: Lake, name: str, settings: TrainingSettings
+) -> ModelStore:
+    """Run the training job into ``models/<name>``, so that a trial never replaces another model."""
+    model_dir = lake.path("models", name)
+    run_training(_labelled_table(spark, data_dir, lake), settings, model_dir)
+    return ModelStore(spark, model_dir)

@@ -62,6 +62,7 @@ def read_csv(
 def _group_by_header(
     spark: SparkSession, files: Sequence[str], dialect: CsvDialect
 ) -> dict[str, Sequence[str]]:
+    """The files by their first line. Tasks find it, and only that line per file is collected."""
     lines = spark.read.text([literal_path(file) for file in files]).where(F.trim("value") != "")
     if dialect.same_header:
         return {line.value: files for line in lines.take(1)}

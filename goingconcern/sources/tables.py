@@ -30,7 +30,7 @@ def by_name(rows: DataFrame, schema: StructType) -> DataFrame:
             f"missing {[column for column in declared if column not in given]}, "
             f"unexpected {[c for c in given if c not in declared or given.count(c) > 1]}"
         )
-    return rows.select(*map(quoted, schema.names)).toDF(*schema.names)
+    return rows.selectExpr(*(f"{name} AS {name}" for name in map(quoted, schema.names)))
 
 
 def _sql_text(text: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from goingconcern.schema import SOURCE_SCHEMAS
-from goingconcern.sources.folders import literal_path
+from goingconcern.sources.folders import Folder, literal_path
 from goingconcern.sources.tables import Lake
 
 
@@ -53,15 +53,24 @@ def run_batches(
     runs until stopped. After a stop, the unfinished batch comes again with the same rows and label,
     so a handler that writes under that label writes exactly once.
     """
+    progress = Folder(lake.spark, lake.path("checkpoints", job_name))
+    started = Folder(lake.spark, lake.path("ledger", "started_streams"))
+    if started.holds(job_name) and not progress.holds("metadata"):
+        raise RuntimeError(
+            f"The checkpoint {progress.path} is gone, so new batches would be taken for ones that "
+            "are already stored. Restore it, or start in a new lake."
+        )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", lake.path("checkpoints", job_name))
+        .option("checkpointLocation", progress.path)
         .foreachBatch(lambda batch, number: handle(batch, f"{job_name}-{number}"))
         .trigger(**trigger)
         .start()
     )
     try:
+        if not started.holds(job_name):
+            started.create_file(job_name)
         query.awaitTermination()
     finally:
         query.stop()

@@ -50,7 +50,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Tables with enough bankrupt companies to judge a model by."""
+    """Tables with enough bankrupt companies to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -46,7 +46,7 @@ def test_each_family_learns_the_rule_and_survives_a_save(spark, companies, data,
 
 
 def test_saving_again_replaces_the_model(spark, data, tmp_path):
-    store = ModelStore(spark, str(tmp_path))
+    store = ModelStore(spark, str(tmp_path / "models [new]"))
     store.save_model(Classifier.fit(data, SMALL))
     store.save_model(Classifier.fit(data, Candidate("logistic")))
     assert store.load_model().candidate.family == "logistic"

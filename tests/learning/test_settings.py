@@ -38,6 +38,10 @@ def test_contradictory_settings_are_refused(hyperparameters, complaint):
         TrainingSettings.from_hyperparameters(hyperparameters)
 
 
+def test_close_settings_are_still_separate_candidates():
+    assert len({c.name for c in TrainingSettings(step_sizes=(0.011, 0.012)).candidates()}) == 2
+
+
 def test_a_family_stays_until_all_of_its_model_types_are_excluded():
     assert remaining_families(["GBM", "cat", " RF", "XT", "logistic"]) == [
         "boosted_trees",

@@ -1,4 +1,4 @@
-"""The modelling queries on the supplied tables, judged by how they do on held-out companies."""
+"""The modelling queries on the supplied tables, measured by how they do on held-out companies."""
 
 import numpy as np
 import pytest
@@ -132,7 +132,7 @@ def test_a_search_out_of_time_saves_the_best_model_so_far(spark, planted_dir, la
     winner = board[board.place == 1].squeeze()
     assert 1 <= len(board) < len(modelling.SEARCH_GRID.candidates())
     assert winner.f1 == board.f1.max() > 0.8
-    assert ModelStore(spark, lake.path("models", "bankruptcy")).names() == [winner.model]
+    assert ModelStore(spark, lake.path("models", "search")).names() == [winner.model]
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])

@@ -1,7 +1,11 @@
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import pytest
+
+from goingconcern.sources.tables import Lake
 from goingconcern.streaming.daily_risk import dashboard, run_daily_risk
 from tests.made_up_tables import day
 from tests.stops import stopped_before_commit_of
@@ -25,6 +29,16 @@ def test_each_request_counts_once_on_its_own_day(deliver, lake):
     ]
 
 
+def test_a_lake_without_its_checkpoint_is_refused_instead_of_skipping_rows(
+    spark, deliver, lake, tmp_path
+):
+    run_daily_risk(deliver("endpoint_log", [reply(1, 1, 0.25)]), lake)
+    copy = Lake(spark, str(tmp_path / "copy"))
+    shutil.copytree(lake.root, copy.root, ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(RuntimeError, match="is gone"):
+        run_daily_risk(deliver("endpoint_log", [reply(2, 1, 0.75)]), copy)
+
+
 def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, deliver, lake):
     log = deliver("endpoint_log", [reply(1, 1, 0.25)])
     with ThreadPoolExecutor(1) as pool:

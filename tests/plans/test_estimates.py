@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from goingconcern.operators.cohorts import sample_per_class
+from goingconcern.operators.statistics import estimate_percentiles
 from goingconcern.plans import exploration, monitoring
 from goingconcern.plans.shared import labelled
 from goingconcern.plans.shared_sql import AS_NUMBERS, COMPANIES
@@ -31,6 +32,12 @@ def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark, reques
             assert np.abs(positions - count * pct / 100).min() <= 0.001 * count + 1
 
 
+def test_estimated_percentiles_hold_with_far_more_values_than_a_sketch_keeps(spark):
+    ranks = spark.range(1, 2_000_001, 1, 8).selectExpr("double(id) AS rank")
+    estimates = estimate_percentiles(ranks, ["rank"], exploration.FIRST_LOOK_PERCENTS).toPandas()
+    assert ((estimates.estimate - 20_000 * estimates.pct).abs() <= 2_000).all()
+
+
 @each_folder
 def test_estimated_companies_are_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -2,9 +2,11 @@
 
 import logging
 import math
+import time
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,31 +21,48 @@ _SECONDS_BETWEEN_CANCELS = 0.05
 
 
 def finish_within(
-    spark: SparkSession, fits: Mapping[str, Callable[[], T]], seconds: float
+    spark: SparkSession, fits: Iterable[tuple[str, Callable[[], T]]], seconds: float
 ) -> dict[str, T]:
-    """Start the fits in order and return those done in time; if none is, wait for the first.
+    """Start the named fits in order and return those done in time; the first may always finish.
 
-    The Spark jobs of the others are cancelled, so that they don't hold on to the cluster.
+    There may be endlessly many. Against a limit the first runs alone, and later ones share the
+    cluster only as far as the time left would let them run one after the other. The Spark jobs of
+    unfinished fits are cancelled, so that they don't hold on to the cluster.
     """
     context, tag = spark.sparkContext, f"search-{uuid.uuid4().hex}"
+    deadline, waiting = time.monotonic() + seconds, iter(fits)
+    names: dict[Future, str] = {}
+    running, durations = set(), {}
 
-    def tagged(fit: Callable[[], T]) -> T:
+    def timed(fit: Callable[[], T]) -> tuple[float, T]:
         context.addJobTag(tag)
-        return fit()
+        started, result = time.monotonic(), fit()
+        return time.monotonic() - started, result
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(tagged), fit)
-            for name, fit in fits.items()
-        }
-        wait(running.values(), None if math.isinf(seconds) else seconds, FIRST_EXCEPTION)
-        done, late = wait(running.values(), return_when=FIRST_COMPLETED)
-        late = {fit for fit in late if not fit.cancel()}
-        # A fit is many short jobs, and one cancellation may fall between two of them.
-        while late:
-            context.cancelJobsWithTag(tag)
-            late = wait(late, _SECONDS_BETWEEN_CANCELS).not_done
-    results = {name: fit.result() for name, fit in running.items() if fit in done}
-    if unfinished := [name for name in fits if name not in results]:
-        logger.warning("Time was up after %s seconds; left out %s", seconds, unfinished)
-    return results
+        try:
+            while (left := deadline - time.monotonic()) > 0 or not durations:
+                places = _width(left, max(durations.values(), default=None)) - len(running)
+                for name, fit in islice(waiting, max(places, 0)):
+                    future = pool.submit(inheritable_thread_target(spark)(timed), fit)
+                    names[future] = name
+                    running.add(future)
+                if not running:
+                    break
+                timeout = left if durations and math.isfinite(left) else None
+                done, running = wait(running, timeout, FIRST_COMPLETED)
+                durations |= {future: future.result()[0] for future in done}
+        finally:
+            # A fit is many short jobs, and one cancellation may fall between two of them.
+            while running:
+                context.cancelJobsWithTag(tag)
+                running = wait(running, _SECONDS_BETWEEN_CANCELS).not_done
+    if unfinished := [name for future, name in names.items() if future not in durations]:
+        logger.warning("Time was up; left out %s", unfinished)
+    return {name: future.result()[1] for future, name in names.items() if future in durations}
+
+
+def _width(seconds_left: float, longest_fit: float | None) -> int:
+    if math.isinf(seconds_left):
+        return _CONCURRENT_FITS
+    return max(1, min(_CONCURRENT_FITS, int(seconds_left / longest_fit))) if longest_fit else 1

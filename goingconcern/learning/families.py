@@ -10,6 +10,9 @@ from pyspark.ml.classification import ProbabilisticClassifier
 VECTOR_COLUMN = "_features"
 OUTPUT_COLUMN = "_class_probabilities"
 
+# Per feature. MLlib's default of 32 could not set apart a ratio's most extreme 1% of companies.
+_SPLIT_CANDIDATES = 200
+
 # Each family with the model types, as exclusion lists abbreviate them, that it stands in for.
 MODEL_TYPES = {
     "boosted_trees": ("XGB", "GBM", "CAT"),
@@ -72,12 +75,18 @@ class Candidate:
                 maxDepth=self.max_depth,
                 stepSize=self.step_size,
                 minInstancesPerNode=10,
+                maxBins=_SPLIT_CANDIDATES,
                 seed=self.seed,
                 **columns,
             )
         elif self.family == "random_forest":
             estimator = classification.RandomForestClassifier(
-                numTrees=40, maxDepth=7, minInstancesPerNode=5, seed=self.seed, **columns
+                numTrees=40,
+                maxDepth=7,
+                minInstancesPerNode=5,
+                maxBins=_SPLIT_CANDIDATES,
+                seed=self.seed,
+                **columns,
             )
         elif self.family == "logistic":
             estimator = classification.LogisticRegression(regParam=1e-3, maxIter=50, **columns)

@@ -1,5 +1,6 @@
 """From ratio columns with gaps to the complete vectors that MLlib fits."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,31 +18,30 @@ from goingconcern.operators.statistics import class_balance
 from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint
 
-# A fit runs one job per tree level or solver step. With fewer rows than this, starting a task
-# costs more than the task's work.
-_MIN_ROWS_PER_TASK = 20_000
+# A fit runs one job per tree level or solver step, so tasks and their size should grow together.
+_TASKS_PER_ROOT_OF_COMPANIES = 0.025
 
 _CLASS_SIZES = ("count(*) AS companies", "count_if(bankrupt = 1) AS failed")
 
 
 @dataclass(frozen=True)
 class Feature:
-    """A model input, with the 1st, 50th and 99th percentile that it had in training."""
+    """A model input, with its median and the width of its middle 98% in training."""
 
     name: str
-    low: float = 0.0
     fill: float = 0.0
-    high: float = 0.0
+    width: float = 1.0
 
     def prepared(self) -> str:
-        """SQL for the value filled, clipped and scaled.
+        """SQL for the filled value on a scale that is linear near the median, then logarithmic.
 
-        Trees hardly notice the clipping, but one ratio in the billions would flatten other models.
+        The scale is strictly increasing and cuts nothing off, so trees can still split on every
+        extreme, while one ratio in the billions can't flatten the other families' models.
         """
-        filled = f"coalesce({quoted(self.name)}, {self.fill!r}D)"
-        clipped = f"least(greatest({filled}, {self.low!r}D), {self.high!r}D)"
-        scale = (self.high / 4 - self.low / 4) or 1.0
-        return f"({clipped} - {self.fill!r}D) / {scale!r}D"
+        # Halves, so that no finite ratio overflows.
+        offset = f"(coalesce({quoted(self.name)}, {self.fill!r}D) / 2 - {self.fill / 2!r}D)"
+        half = f"{self.width / 2!r}D"
+        return f"4 * signum({offset}) * (ln(abs({offset}) + {half}) - ln({half}))"
 
 
 def learn_features(rows: DataFrame, names: Sequence[str] = RATIOS) -> tuple[Feature, ...]:
@@ -51,7 +51,13 @@ def learn_features(rows: DataFrame, names: Sequence[str] = RATIOS) -> tuple[Feat
     """
     values = feature_values(rows, names)
     found = dict(exact_quantiles(values, ["feature_no"], [0.01, 0.5, 0.99]).collect())
-    return tuple(Feature(name, *found.get(number, ())) for number, name in enumerate(names))
+    scales = {no: (middle, (high - low) or 1.0) for no, (low, middle, high) in found.items()}
+    return tuple(Feature(name, *scales.get(number, ())) for number, name in enumerate(names))
+
+
+def class_sizes(companies: DataFrame) -> tuple[int, int]:
+    """How many companies there are, and how many of them are bankrupt."""
+    return tuple(companies.selectExpr(*_CLASS_SIZES).first())
 
 
 def feature_vector(features: Sequence[Feature]) -> Column:
@@ -81,13 +87,20 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str] = RATIOS) -> "TrainingSet":
-        """Learn fill values from these rows and no others. They are read three times."""
-        features = learn_features(rows, names)
+        """Learn fill values from these rows and no others. They are read four times.
+
+        MLlib draws its samples partition by partition. So the vectors are laid out by id and count
+        alone, and the same companies give the same model on any cluster and from any layout.
+        """
+        features, (companies, failed) = learn_features(rows, names), class_sizes(rows)
+        tasks = 1 + int(_TASKS_PER_ROOT_OF_COMPANIES * math.sqrt(companies))
+        columns = ["company_id", "bankrupt", *map(quoted, names)]
+        # Companies without an id are spread by their ratios, so that they can't crowd one task.
+        place = F.when(F.isnull("company_id"), F.xxhash64(*columns[2:]))
+        laid_out = rows.repartition(tasks, "company_id", place).sortWithinPartitions(columns)
         vector = feature_vector(features).alias(VECTOR_COLUMN)
-        vectors = checkpoint(rows.select("company_id", "bankrupt", vector))
-        companies, failed = vectors.selectExpr(*_CLASS_SIZES).first()
-        tasks = 1 + companies // _MIN_ROWS_PER_TASK
-        return cls(features, vectors.coalesce(tasks), companies, failed)
+        vectors = checkpoint(laid_out.select("company_id", "bankrupt", vector))
+        return cls(features, vectors, companies, failed)
 
     def without_each_fold(self, folds: int, seed: int) -> list["TrainingSet"]:
         """For each fold in order, the companies outside it."""

@@ -1,5 +1,6 @@
 """Fit candidates against the clock and choose among them by the bankrupt class's F1."""
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -21,7 +22,7 @@ from goingconcern.learning.models import (
 from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import VALIDATION, fold_of, training_part
 from goingconcern.operators.evaluation import detection_rates, sweep_thresholds, with_metrics
-from goingconcern.session import checkpoint, run_together, small_table
+from goingconcern.session import run_together, small_table
 
 STACK = "stack"
 REFIT_SUFFIX = "_full"
@@ -102,24 +103,31 @@ def train(
 ) -> tuple[Training, DataFrame]:
     """Fit on the 'train' companies, rank on the 'validation' ones, and refit if asked to.
 
-    Returns the run, and every company's probabilities in one column per validated model. The
-    companies need a ``split`` column and are read several times; store or checkpoint them first.
-    Pass ``data`` if the training set of their 'train' part is at hand.
+    Returns the run, and every company's probabilities in one column per validated model; an
+    open-ended search keeps only its best model. The companies need a ``split`` column and are read
+    several times; store or checkpoint them first. Pass ``data`` if the training set of their
+    'train' part is at hand.
     """
+    deadline = time.monotonic() + settings.time_limit
     data = data or TrainingSet.of(training_part(companies))
     fit = partial(Bag.fit, folds=settings.folds) if settings.auto_stack else Classifier.fit
-    candidates = {candidate.name: candidate for candidate in settings.candidates()}
-    fits = {name: partial(fit, data, candidate) for name, candidate in candidates.items()}
-    models = finish_within(companies.sparkSession, fits, settings.time_limit)
-    families = {name: candidates[name].family for name in models}
 
-    scores = score_all(companies, models).select(*SCORED_COMPANY, *models)
+    def validated(model: Model, name: str, family: str) -> tuple[Model, Validation]:
+        metrics = _validate(model.score(companies), settings.threshold_split)
+        return model, Validation(name, family, **metrics)
+
+    def trial(candidate: Candidate) -> tuple[Model, Validation]:
+        return validated(fit(data, candidate), candidate.name, candidate.family)
+
+    trials = ((candidate.name, partial(trial, candidate)) for candidate in settings.candidates())
+    done = finish_within(companies.sparkSession, trials, deadline - time.monotonic())
     if settings.auto_stack:
-        stack = Stack.fit(data, list(models.values()))
-        scores = scores.withColumn(STACK, stack.combine(list(models)))
-        models[STACK], families[STACK] = stack, STACK
-    scores = checkpoint(scores)
-    ranking = _rank(scores, families, settings.threshold_split)
+        stack = Stack.fit(data, [bag for bag, _ in done.values()])
+        done[STACK] = validated(stack, STACK, STACK)
+    ranking = sorted((entry for _, entry in done.values()), key=lambda entry: -(entry.f1 or 0))
+    kept = [ranking[0].model] if settings.open_ended else done
+    models = {name: done[name][0] for name in kept}
+    scores = score_all(companies, models).select(*SCORED_COMPANY, *models)
 
     best = ranking[0].model
     if settings.refit_full:
@@ -141,14 +149,13 @@ def out_of_fold_by_depth(
     return vectors.select("company_id", "bankrupt", fold, F.inline(F.array(*scores)))
 
 
-def _rank(scores: DataFrame, families: Mapping[str, str], tuning_split: str) -> list[Validation]:
-    """Validate each model at the threshold with the best F1 on one split; ties keep their order."""
-    stacked = scores.unpivot(["bankrupt", "split"], list(families), "model", "probability")
+def _validate(scored: DataFrame, tuning_split: str) -> dict[str, float]:
+    """The threshold with the best F1 on one split, and the validation metrics at that threshold."""
     split = F.col("split")
     steps = (
-        sweep_thresholds(stacked, ["model", "split"], _THRESHOLD_STEPS)
+        sweep_thresholds(scored, ["split"], _THRESHOLD_STEPS)
         .select("*", *detection_rates())
-        .groupBy("model", (F.col("step") / _THRESHOLD_STEPS).alias("threshold"))
+        .groupBy((F.col("step") / _THRESHOLD_STEPS).alias("threshold"))
         .agg(
             F.max(F.when(split == tuning_split, F.col("f1"))).alias("tuning_f1"),
             *(F.sum(F.when(split == VALIDATION, F.col(n)).otherwise(0)).alias(n) for n in _COUNTS),
@@ -156,7 +163,4 @@ def _rank(scores: DataFrame, families: Mapping[str, str], tuning_split: str) ->
     )
     preference = F.struct(F.zeroifnull("tuning_f1"), -F.abs(F.col("threshold") - 0.5), "threshold")
     chosen = F.max_by(F.struct("threshold", *_COUNTS), preference).alias("chosen")
-    metrics = with_metrics(steps.groupBy("model").agg(chosen).select("model", "chosen.*"))
-    found = {row.model: row.asDict() for row in metrics.collect()}
-    entries = [Validation(family=family, **found[name]) for name, family in families.items()]
-    return sorted(entries, key=lambda entry: -(entry.f1 or 0))
+    return with_metrics(steps.agg(chosen).select("chosen.*")).first().asDict()

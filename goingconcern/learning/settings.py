@@ -1,9 +1,10 @@
 """The knobs of a training run, and the presets that set several of them at once."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import random
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import count, product
 from typing import Any
 
 from goingconcern.learning.families import Candidate, remaining_families
@@ -33,8 +34,9 @@ class TrainingSettings:
     Attributes:
         excluded_model_types: Families or model types not to fit.
         trees, max_depths, step_sizes: The grid of boosted trees to try.
-        time_limit: Seconds after which the search makes do with the candidates that are done. By
-            default it waits for all of them, however large the data.
+        time_limit: Seconds, preparation and validation included, after which the search makes do
+            with the candidates that are done. By default it waits for all of them.
+        open_ended: After the grid, keep drawing larger boosted trees until time is up.
         auto_stack: Bag every candidate over ``folds`` and stack a second level on the bags.
         save_bag_folds: Keep the fold models. Without them only a refit can be saved.
         refit_full: Fit the best candidate again on training and validation companies together.
@@ -49,6 +51,7 @@ class TrainingSettings:
     max_depths: Sequence[int] = (Candidate.max_depth,)
     step_sizes: Sequence[float] = (Candidate.step_size,)
     time_limit: float = math.inf
+    open_ended: bool = False
     auto_stack: bool = False
     folds: int = 3
     save_bag_folds: bool = True
@@ -64,6 +67,8 @@ class TrainingSettings:
             raise ValueError("set_best_to_refit_full needs refit_full")
         if self.auto_stack and not self.save_bag_folds and not self.set_best_to_refit_full:
             raise ValueError("Without save_bag_folds, set_best_to_refit_full must name the default")
+        if self.open_ended and (math.isinf(self.time_limit) or self.auto_stack):
+            raise ValueError("open_ended needs a time_limit, and can't be used with auto_stack")
         if self.threshold_split not in (TRAIN, VALIDATION):
             raise ValueError(f"threshold_split must be {TRAIN!r} or {VALIDATION!r}")
         if self.folds < 2:
@@ -101,14 +106,20 @@ class TrainingSettings:
         """Whether the other models are dropped before saving."""
         return self.keep_only_default or (self.auto_stack and not self.save_bag_folds)
 
-    def candidates(self) -> list[Candidate]:
-        """What to fit, with the smaller boosted trees first."""
+    def candidates(self) -> Iterator[Candidate]:
+        """What to fit, with the smaller boosted trees first; without end if ``open_ended``."""
         grid = sorted(product(self.trees, self.max_depths, self.step_sizes))
-        return [
-            Candidate(family, *knobs, seed=self.seed)
-            for family in remaining_families(self.excluded_model_types)
-            for knobs in (grid if family == "boosted_trees" else [()])
-        ]
+        families = remaining_families(self.excluded_model_types)
+        for family in families:
+            for knobs in grid if family == "boosted_trees" else [()]:
+                yield Candidate(family, *knobs, seed=self.seed)
+        if self.open_ended and "boosted_trees" in families:
+            draws = random.Random(self.seed)
+            for trees in count(max(self.trees) + 1):
+                depth = draws.randint(2, min(3 + trees // 10, 6))
+                # More trees do best with smaller steps.
+                step_size = round(min(draws.uniform(0.5, 2.5) / math.sqrt(trees), 1), 3)
+                yield Candidate("boosted_trees", trees, depth, step_size, self.seed)
 
 
 def _items(text: str) -> list[str]:

@@ -44,13 +44,17 @@ class ModelStore:
             run_together(self.spark, writes)
             version.folder.write_json(_CARD, card)
 
-    def save_model(self, model: Model) -> None:
+    def has(self, label: str | None = None) -> bool:
+        """Whether any run, or the one with the label, has been saved."""
+        return self.versions.has(label)
+
+    def save_model(self, model: Model, label: str = "models") -> None:
         """Save one model, which has not been validated, as the default."""
-        self.save(Training({"model": model}, [], "model"))
+        self.save(Training({"model": model}, [], "model"), label)
 
-    def load(self, *names: str) -> Training:
-        """The saved run with the named models, or with only the default one."""
-        folder = self.versions.latest().folder
+    def load(self, *names: str, label: str | None = None) -> Training:
+        """The last or the labelled run, with the named models or with only the default one."""
+        folder = self.versions.latest(label).folder
         card = folder.read_json(_CARD)
         if unknown := [name for name in names if name not in card["models"]]:
             raise ValueError(f"No saved models {unknown}; there are {list(card['models'])}")

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,11 +25,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Ratio tables are wide, and repeated batches and fits would compile the same code again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streams remember every id that they have seen, which must not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -38,6 +36,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for one block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,12 +60,27 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(context):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="goingconcern-"))
     return configured or context.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
+    if _is_local(spark.sparkContext):
+        _add_package(spark.sparkContext)
+
+
+@cache
+def _add_package(context: SparkContext) -> None:
+    context.addFile(str(Path(__file__).parent), recursive=True)
+
+
+def _is_local(context: SparkContext) -> bool:
+    return context.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder inside the shared working folder."""
     return f"{shared_folder(spark).rstrip('/')}/work-{uuid.uuid4().hex}"

@@ -1,5 +1,6 @@
 import math
 import time
+from itertools import count, pairwise
 
 import pytest
 
@@ -10,7 +11,7 @@ from goingconcern.learning.settings import TrainingSettings
 def test_a_fit_that_overruns_is_cancelled_and_left_out(spark, caplog):
     endless = spark.range(0, 10**15, 1, 2).selectExpr("max(xxhash64(id))")
     started = time.monotonic()
-    done = finish_within(spark, {"endless": endless.collect, "quick": lambda: 1}, seconds=2)
+    done = finish_within(spark, [("quick", lambda: 1), ("endless", endless.collect)], seconds=2)
     assert done == {"quick": 1}
     assert "left out ['endless']" in caplog.text
     assert time.monotonic() - started < 60
@@ -18,15 +19,36 @@ def test_a_fit_that_overruns_is_cancelled_and_left_out(spark, caplog):
 
 
 def test_one_fit_may_finish_even_after_the_limit(spark):
-    assert finish_within(spark, {"only": lambda: time.sleep(0.2)}, seconds=0) == {"only": None}
+    assert finish_within(spark, [("only", lambda: time.sleep(0.2))], seconds=0) == {"only": None}
 
 
 def test_by_default_no_fit_is_left_out(spark):
     fits = {"slow": lambda: time.sleep(0.2), "quick": lambda: None}
     assert math.isinf(TrainingSettings().time_limit)
-    assert list(finish_within(spark, fits, TrainingSettings().time_limit)) == list(fits)
+    assert list(finish_within(spark, fits.items(), TrainingSettings().time_limit)) == list(fits)
 
 
 def test_a_failed_fit_fails_the_search(spark):
     with pytest.raises(ZeroDivisionError):
-        finish_within(spark, {"sound": lambda: 1, "broken": lambda: 1 / 0}, seconds=60)
+        finish_within(spark, [("sound", lambda: 1), ("broken", lambda: 1 / 0)], seconds=60)
+
+
+def test_an_endless_search_ends_at_its_limit_and_tries_more_in_more_time(spark):
+    def tried(seconds):
+        fits = ((str(number), lambda: time.sleep(0.05)) for number in count())
+        started, done = time.monotonic(), finish_within(spark, fits, seconds)
+        assert seconds <= time.monotonic() - started < seconds + 1
+        return len(done)
+
+    assert 1 < tried(0.5) < tried(2)
+
+
+def test_fits_that_would_miss_the_limit_together_run_one_by_one(spark):
+    starts = []
+
+    def fit():
+        starts.append(time.monotonic())
+        time.sleep(0.5)
+
+    assert len(finish_within(spark, ((str(number), fit) for number in count()), 1.4)) == 2
+    assert all(later - earlier >= 0.5 for earlier, later in pairwise(starts))

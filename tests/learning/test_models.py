@@ -59,6 +59,33 @@ def test_importance_falls_on_the_planted_ratios(spark, data):
     assert set(importance.feature[importance.importance_rank <= 2]) == {LIQUIDITY, PROFITABILITY}
 
 
+def noisy_companies(spark, count, names):
+    noise = [f"(xxhash64(id, '{name}') / pow(2, 64) + 0.5) AS {name}" for name in names]
+    return spark.range(count).selectExpr("string(id) AS company_id", *noise)
+
+
+@pytest.mark.parametrize("usual", ["0.5", DEBT])
+def test_a_ratio_that_marks_few_companies_catches_them_and_ranks_first(spark, usual):
+    companies = noisy_companies(spark, 5000, RATIOS)
+    companies = companies.withColumn("bankrupt", F.expr("int(bigint(company_id) % 125 = 0)"))
+    companies = companies.withColumn(DEBT, F.expr(f"double({usual} + bankrupt)"))
+    trees = Classifier.fit(TrainingSet.of(companies))
+    flagged = trees.score(companies).where("probability >= 0.5")
+    assert tuples(flagged.groupBy("bankrupt").count())[-1] == (1, 40) and flagged.count() <= 55
+    assert split_gain_importance(spark, trees).first().feature == DEBT
+
+
+@pytest.mark.parametrize("count", [25_000, 90_000])
+def test_the_layout_of_the_companies_changes_no_probability(spark, count):
+    names = [DEBT, LIQUIDITY, PROFITABILITY]
+    fails = F.expr(f"int({DEBT} - {LIQUIDITY} + luck > 1.2)")
+    companies = noisy_companies(spark, count, [*names, "luck"]).withColumn("bankrupt", fails)
+    layouts = {"two": companies.repartition(2), "eight": companies.repartitionByRange(8, DEBT)}
+    data = {name: TrainingSet.of(rows, names) for name, rows in layouts.items()}
+    models = {name: Classifier.fit(own, SMALL) for name, own in data.items()}
+    assert score_all(companies, models).where("abs(two - eight) > 1e-9").isEmpty()
+
+
 def test_training_needs_both_classes(companies):
     with pytest.raises(ValueError, match="needs both classes"):
         TrainingSet.of(companies.where("bankrupt = 0"))

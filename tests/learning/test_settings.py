@@ -28,6 +28,7 @@ def test_hyperparameters_are_read_from_text():
         ({"refit_full": "yes"}, "true or false"),
         ({"set_best_to_refit_full": "true"}, "needs refit_full"),
         ({"auto_stack": "true", "save_bag_folds": "false"}, "Without save_bag_folds"),
+        ({"open_ended": "true"}, "needs a time_limit"),
         ({"folds": "1"}, "two folds"),
         ({"validation_share": "20"}, "between 0 and 1"),
         ({"trees": ""}, "at least one value"),

@@ -1,53 +1,78 @@
-"""Split delimited lines whose separator differs from file to file.
+"""Split delimited lines whose separator may differ from file to file.
 
 Spark's CSV reader needs one separator for a whole scan and repairs broken quoting silently. Landed
 files need the opposite, so their lines are split with these expressions.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The separators that senders use, each with its spelling in a regular expression.
-_SEPARATORS = {",": ",", "\t": "\t", "|": r"\|"}
 
-# Possessive quantifiers keep time linear and the stack flat on fields of any length.
-_QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a sender writes its files.
 
+    A file's separator is the first of ``separators`` to occur in its header. ``multi_line`` allows
+    line breaks inside quotes, at the price that a stray quote spoils the lines after it too.
+    """
 
-def _per_separator(separator: Column, build: Callable[[str], Column]) -> Column:
+    separators: str = ",\t|"
+    quote: str = '"'
+    multi_line: bool = False
+
+
+def _literal(characters: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
+
+
+def _quoted_field(dialect: CsvDialect) -> str:
+    # Possessive quantifiers keep time linear and the stack flat on fields of any length.
+    return '"[^"]*+(?:""[^"]*+)*+"'.replace('"', _literal(dialect.quote))
+
+
+def _per_separator(
+    separator: Column, dialect: CsvDialect, build: Callable[[str], Column]
+) -> Column:
     """One branch per separator, so that every pattern is a constant and is compiled once."""
-    return F.coalesce(*(F.when(separator == sep, build(rx)) for sep, rx in _SEPARATORS.items()))
+    # A pattern of one escaped character lets the JVM split without a regular expression.
+    spelt = {sep: sep if sep.isalnum() else f"\\{sep}" for sep in dialect.separators}
+    return F.coalesce(*(F.when(separator == sep, build(rx)) for sep, rx in spelt.items()))
 
 
-def separator_of(header: Column) -> Column:
-    """The header's first comma, tab or pipe; a comma if it has none."""
-    return F.regexp_extract(F.concat(header, F.lit(",")), f"[{''.join(_SEPARATORS)}]", 0)
+def separator_of(header: Column, dialect: CsvDialect = CsvDialect()) -> Column:
+    """The header's first separator; the dialect's first if it has none."""
+    fallback = F.lit(dialect.separators[0])
+    return F.regexp_extract(F.concat(header, fallback), f"[{_literal(dialect.separators)}]", 0)
 
 
-def split_fields(line: Column, separator: Column) -> Column:
+def split_fields(line: Column, separator: Column, dialect: CsvDialect = CsvDialect()) -> Column:
     """The line's fields, still in their quotes. Separators inside quotes don't split."""
 
     def split(sep: str) -> Column:
-        field = F.lit(f"({_QUOTED_FIELD}|[^{sep}]*+){sep}")
+        field = F.lit(f"({_quoted_field(dialect)}|[^{sep}]*+){sep}")
         around_quotes = F.regexp_extract_all(F.concat(line, separator), field)
-        return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, sep))
+        return F.when(line.contains(dialect.quote), around_quotes).otherwise(F.split(line, sep))
 
-    return _per_separator(separator, split)
+    return _per_separator(separator, dialect, split)
 
 
-def has_broken_quoting(line: Column, separator: Column) -> Column:
+def has_broken_quoting(
+    line: Column, separator: Column, dialect: CsvDialect = CsvDialect()
+) -> Column:
     """Whether a field opens with a quote but doesn't end with its closing quote."""
 
     def is_sound(sep: str) -> Column:
-        field = f'(?:{_QUOTED_FIELD}|(?!")[^{sep}]*+)'
+        field = f"(?:{_quoted_field(dialect)}|(?!{_literal(dialect.quote)})[^{sep}]*+)"
         return line.rlike(rf"\A{field}(?:{sep}{field})*+\z")
 
-    return line.contains('"') & ~_per_separator(separator, is_sound)
+    return line.contains(dialect.quote) & ~_per_separator(separator, dialect, is_sound)
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: Column, dialect: CsvDialect = CsvDialect()) -> Column:
     """A field's text without its enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    quote = dialect.quote
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(2 * quote), F.lit(quote))
+    return F.when(field.startswith(quote) & field.endswith(quote), inner).otherwise(field)

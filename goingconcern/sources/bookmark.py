@@ -1,68 +1,85 @@
 """Remember which files the runs of a job have taken."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from goingconcern.sources import landing
 from goingconcern.sources.folders import Folder, Versions
+from goingconcern.sources.tables import KeyedTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
 _RECORD = "run.json"
 
 
+def run_label(number: int) -> str:
+    """The label under which a run writes."""
+    return f"run-{number}"
+
+
 @dataclass(frozen=True)
 class Run:
-    """A run's number, its files by source and, once it is committed, its control totals."""
+    """A run's number, its staged files and parsed lines and, once committed, its control totals."""
 
     number: int
-    files: Mapping[str, Sequence[str]]
+    files: DataFrame
+    lines: DataFrame
     totals: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def label(self) -> str:
-        """The label under which the run writes."""
-        return f"run-{self.number}"
+        return run_label(self.number)
 
 
 class Bookmark:
     """The runs of one job.
 
-    A run notes its files before it writes anything and commits after the write. If it stops in
-    between, the next start gets the same number and files back, whatever has arrived since.
+    A run first parses its files into a staged table. If that fails, the next start lists the files
+    again, so a bad one can simply be withdrawn. From then on, a stopped run gets the same number
+    and staged lines back, whatever has arrived or gone since.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._begun = Versions(Folder(spark, path) / "begun")
+        self._files = SnapshotTable(spark, f"{path}/staged_files")
+        self._lines = SnapshotTable(spark, f"{path}/staged_lines")
+        self._taken = KeyedTable(spark, f"{path}/taken", ["path"], buckets=1)
         self._committed = Versions(Folder(spark, path) / "committed")
 
-    def history(self) -> list[Run]:
-        """The committed runs, oldest first."""
-        return [Run(**run.folder.read_json(_RECORD)) for run in self._committed.committed()][::-1]
-
-    def begin(self, waiting: Mapping[str, Sequence[str]], only_new: bool = True) -> Run:
-        """Start a run over the waiting files, or resume the run that was stopped."""
-        history = self.history()
-        run = Run(len(history) + 1, waiting)
-        if self._begun.has(run.label):
-            logger.info("Resuming run %d with the files that it had begun", run.number)
-            return Run(**self._begun.latest().folder.read_json(_RECORD))
-        if only_new:
-            untaken = {
-                source: sorted(set(files).difference(*(past.files[source] for past in history)))
-                for source, files in waiting.items()
-            }
-            run = replace(run, files=untaken)
-        return self._record(self._begun, run)
+    def last_run(self) -> int:
+        """The number of the last committed run; 0 before the first."""
+        if not self._committed.has():
+            return 0
+        return self._committed.latest().folder.read_json(_RECORD)["run_no"]
+
+    def was_stopped(self) -> bool:
+        """Whether a run has staged its lines but was not committed."""
+        return self._lines.has(run_label(self.last_run() + 1))
+
+    def history(self) -> list[dict[str, int]]:
+        """Each committed run's ``run_no`` and totals, oldest first."""
+        return [run.folder.read_json(_RECORD) for run in self._committed.committed()][::-1]
+
+    def begin(
+        self, waiting: DataFrame, parse: Callable[[DataFrame], DataFrame], only_new: bool = True
+    ) -> Run:
+        """Stage the ``waiting`` rows of ``landed_files``, or resume the run that was stopped."""
+        number = self.last_run() + 1
+        label = run_label(number)
+        if self._lines.has(label):
+            logger.info("Resuming run %d with the lines that it had staged", number)
+            return Run(number, self._files.read(), self._lines.read(label))
+        if only_new and self._taken.exists():
+            waiting = waiting.join(self._taken.read(), "path", "left_anti")
+        files = self._files.replace(waiting)
+        parsed = landing.with_skipped(parse(files), files)
+        return Run(number, files, landing.stage_lines(parsed, self._lines, label))
 
     def commit(self, run: Run, totals: Mapping[str, int]) -> Run:
         """Record that the run's files have been taken."""
-        return self._record(self._committed, replace(run, totals=totals))
-
-    @staticmethod
-    def _record(versions: Versions, run: Run) -> Run:
-        with versions.new(run.label) as version:
-            version.folder.write_json(_RECORD, asdict(run))
-        return run
+        self._taken.upsert(run.files.select("path"), run.label)
+        with self._committed.new(run.label) as version:
+            version.folder.write_json(_RECORD, {"run_no": run.number, **totals})
+        return replace(run, totals=totals)

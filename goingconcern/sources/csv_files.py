@@ -1,93 +1,38 @@
-"""Read well-formed CSV exports with Spark's CSV reader, binding columns by header name."""
+"""Read a folder of CSV exports that must be complete and well-formed."""
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from goingconcern.operators.mapping import ColumnMapping, apply_mapping
-from goingconcern.schema import columns_ddl
-from goingconcern.session import small_table
-from goingconcern.sources.folders import literal_path
+from goingconcern.functions.fields import CsvDialect
+from goingconcern.session import checkpoint, scratch_folder
+from goingconcern.sources import landing
+from goingconcern.sources.tables import SnapshotTable
 
-
-@dataclass(frozen=True)
-class CsvDialect:
-    """How a sender writes its files.
-
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
-    ``same_header`` promises one header for all files and saves the scan that looks for others;
-    a file that breaks the promise fails the read.
-    """
-
-    separator: str = ","
-    quote: str = '"'
-    multi_line: bool = False
-    same_header: bool = False
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The data files in a folder and its nested folders."""
-    listing = spark.read.text(literal_path(folder), recursiveFileLookup=True)
-    return sorted(unquote(uri) for uri in listing.inputFiles())
+_FEED = "export"
 
 
 def read_csv(
     spark: SparkSession,
-    files: Sequence[str],
+    folder: str,
     columns: Sequence[str],
     dialect: CsvDialect = CsvDialect(),
+    quarantine: SnapshotTable | None = None,
 ) -> DataFrame:
-    """The named columns of the files as text; empty fields are null.
+    """The named columns of all files below a folder, as text; empty fields are null.
 
-    Spark binds all files of one scan by position, so files are grouped by header and each group
-    gets its own scan. A header that lacks a column or holds it twice is an error.
+    Each file is bound by its own header, which must hold every column once. Broken lines and files
+    that can't be used go to the ``quarantine``. Without one they are an error.
     """
-    if not files:
-        return small_table(spark, [], columns_ddl(columns))
-    mapping = [ColumnMapping(name, name) for name in columns]
-    scans = [
-        apply_mapping(_scan(spark, header, group, dialect), mapping)
-        for header, group in _group_by_header(spark, files, dialect).items()
-    ]
-    return reduce(DataFrame.union, scans) if scans else read_csv(spark, [], columns)
-
-
-def _group_by_header(
-    spark: SparkSession, files: Sequence[str], dialect: CsvDialect
-) -> dict[str, Sequence[str]]:
-    """The files by their first line. Tasks find it, and only that line per file is collected."""
-    lines = spark.read.text([literal_path(file) for file in files]).where(F.trim("value") != "")
-    if dialect.same_header:
-        return {line.value: files for line in lines.take(1)}
-    headers = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
-    )
-    groups = defaultdict(list)
-    for uri, header in headers.collect():
-        groups[header].append(unquote(uri))
-    return groups
-
-
-def _scan(spark: SparkSession, header: str, files: Sequence[str], dialect: CsvDialect) -> DataFrame:
-    names = next(csv.reader([header], delimiter=dialect.separator, quotechar=dialect.quote))
-    return spark.read.csv(
-        [literal_path(file) for file in files],
-        StructType([StructField(name, StringType()) for name in names]),
-        sep=dialect.separator,
-        quote=dialect.quote,
-        escape=dialect.quote,
-        header=True,
-        enforceSchema=False,
-        multiLine=dialect.multi_line,
-        mode="FAILFAST",
-    )
+    feeds = {_FEED: columns}
+    files = checkpoint(landing.landed_files(spark, folder).withColumn("feed", F.lit(_FEED)))
+    parsed = landing.with_skipped(landing.parse_listed(files, dialect, feeds, strict=True), files)
+    lines = landing.stage_lines(parsed, SnapshotTable(spark, scratch_folder(spark)))
+    unusable = landing.rejected(lines, ["file_path"])
+    if quarantine is not None:
+        quarantine.replace(unusable)
+    elif fault := unusable.where("reason != 'empty_file'").first():
+        place = fault.file_path + (f", line {fault.line_no}" if fault.line_no else "")
+        raise ValueError(f"Can't read {place}: {fault.reason}")
+    return landing.records(lines, _FEED, [], feeds)

@@ -60,6 +60,11 @@ class Folder:
         system, location = self._locate(self.path)
         return system.getContentSummary(location).getLength()
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        system, location = self._locate(self.path)
+        system.mkdirs(location)
+
     def create_file(self, name: str, text: str = "") -> None:
         """Write a new small file; fail if it is there already."""
         system, location = self._locate((self / name).path)
@@ -85,6 +90,11 @@ class Version:
     label: str
     folder: Folder
 
+    @property
+    def name(self) -> str:
+        """The name of the version's folder."""
+        return self.folder.path.rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class Versions:

@@ -9,90 +9,136 @@ lines*: the file's own columns, and
 * ``values``, the fields of the feed's expected columns, in the order of ``FEED_COLUMNS``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goingconcern.functions import fields
 from goingconcern.functions.barrier import computed_once
-from goingconcern.functions.fields import has_broken_quoting, separator_of, split_fields, unquote
-from goingconcern.functions.names import snake_case_column
+from goingconcern.functions.fields import CsvDialect
+from goingconcern.functions.names import quoted, snake_case, snake_case_column
 from goingconcern.schema import FEED_COLUMNS
 from goingconcern.session import checkpoint
-from goingconcern.sources.folders import Folder, literal_path
+from goingconcern.sources.blocks import BLOCK_BYTES, COMPRESSIONS, read_lines
+from goingconcern.sources.listing import list_files
+from goingconcern.sources.tables import SnapshotTable
 
 ONE_TASK_BYTES = 4 * 1024 * 1024
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,txt,CSV,TXT}"}
+FILE = ("file_id", "file_path", "feed", "landed_at")
 
-_HEADER = r"\A\x{FEFF}?+([^\n]*?)(?:\r?\n|\z)"
+# Of two records of a company, the one that is greater in these columns counts.
+ARRIVAL = ("landed_at", "file_id", "file_path", "line_no")
 
+Feeds = Mapping[str, Sequence[str]]
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's ``separator``, ``written_names``, snake-case ``names`` and ``expected``."""
-    by_feed = ", ".join(
-        f"'{feed}', array({', '.join(map(repr, names))})" for feed, names in FEED_COLUMNS.items()
-    )
-    written = F.transform(split_fields(F.col("header"), F.col("separator")), unquote)
-    return (
-        files.withColumn("header", F.regexp_extract("content", _HEADER, 1))
-        .withColumn("separator", separator_of(F.col("header")))
-        .withColumn("written_names", F.when(F.col("header") != "", written).otherwise(F.array()))
-        .withColumn("names", F.transform("written_names", snake_case_column))
-        .withColumn("expected", F.expr(f"coalesce(try_element_at(map({by_feed}), feed), array())"))
-        .drop("header")
+_FIRST_LINE = r"\A([^\n]*?)(?:\r?\n|\z)"
+_DELIMITED = rf"(?i)\.(csv|tsv|txt)(\.({'|'.join(COMPRESSIONS)}))?\z"
+_WRITERS_OWN = r"(\A|/)(_SUCCESS|\.[^/]*\.crc)\z"
+_UNFINISHED = r"(\A|/)_temporary/"
+
+
+def landed_files(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Every file below a folder, whatever its name: ``path``, ``size``, ``skipped`` and ``FILE``.
+
+    ``skipped`` says why a file has no lines to read, and is null for the others. A ``manifest``
+    with the ``FILE`` columns describes the files by their relative ``file_path``. Without one, the
+    feed is the top folder's name and a file landed when it was last modified.
+    """
+    files, name = list_files(spark, folder), F.col("file_path")
+    found = {
+        "file_id": F.lit(None).cast("bigint"),
+        "feed": F.when(name.contains("/"), F.substring_index(name, "/", 1)).otherwise("unsorted"),
+        "landed_at": F.col("modified_at").cast("timestamp_ntz"),
+    }
+    if manifest is not None:
+        files = files.join(manifest.select(*FILE), "file_path", "left")
+        found = {column: F.coalesce(column, fallback) for column, fallback in found.items()}
+    skipped = (
+        F.when(name.rlike(_WRITERS_OWN), "bookkeeping")
+        .when(name.rlike(_UNFINISHED), "unfinished_write")
+        .when(~name.rlike(_DELIMITED), "unsupported_type")
+        .when(F.col("size") == 0, "empty_file")
     )
+    return files.withColumns(found).select(*FILE, "path", "size", skipped.alias("skipped"))
 
 
-def parse_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
-    """The parsed lines of files that are given as rows.
+def parse_listed(
+    files: DataFrame,
+    dialect: CsvDialect = CsvDialect(),
+    feeds: Feeds = FEED_COLUMNS,
+    strict: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The parsed lines of stored rows of ``landed_files``. No file's text is shuffled.
 
-    Files of more than ``one_task_bytes`` have their lines dealt out to many tasks first. The
-    others are parsed where they are read, without a shuffle.
+    An absent column is null, and of two with one name the first counts. With ``strict``, either
+    rejects the file's header and all its lines instead.
     """
-    is_large = F.octet_length("content") > one_task_bytes
-    dealt_out = _lines_of_contents(files.where(is_large)).repartition("file_id", "line_no")
-    return _parse(_lines_of_contents(files.where(~is_large)).union(dealt_out))
+    readable = files.where(F.isnull("skipped")).drop("skipped")
+    read = read_lines(readable, dialect.quote if dialect.multi_line else None, block_bytes)
+    return _parse(_numbered(_with_layout(read, dialect, feeds, strict)), dialect)
 
 
 def parse_folder(
     spark: SparkSession,
     folder: str,
     manifest: DataFrame | None = None,
-    only: Sequence[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The parsed lines of all CSV and TXT files below a folder, or ``only`` of the listed ones.
+    """The parsed lines of all files below a folder, and a rejected row for each skipped file."""
+    files = checkpoint(landed_files(spark, folder, manifest))
+    return with_skipped(parse_listed(files, block_bytes=block_bytes), files)
+
+
+def with_skipped(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a row with a ``reason`` but no line for each skipped file that a sender made."""
+    skipped = files.where("skipped != 'bookkeeping'").selectExpr(*FILE, "skipped AS reason")
+    return lines.unionByName(skipped, allowMissingColumns=True)
 
-    Each line carries its file's ``file_path`` (relative to the folder), ``file_id``, ``feed`` and
-    ``landed_at``. A ``manifest`` with those four columns says what they are; without one, the feed
-    is the top folder's name and a file landed when it was last modified. Files of more than
-    ``whole_file_bytes`` are read in blocks by many tasks, the others in one piece.
+
+def parse_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
+    """The parsed lines of files that are given as rows.
+
+    Files of more than ``one_task_bytes`` have their lines dealt out to many tasks first. The
+    others are parsed where they are read, without a shuffle.
     """
-    paths = [literal_path(path) for path in ([folder] if only is None else only)]
-    files = spark.read.load(paths, "binaryFile", **LANDED_FILES)
 
-    def described(found: DataFrame) -> DataFrame:
-        return describe_files(found, folder, manifest)
+    def lines_of(some: DataFrame) -> DataFrame:
+        read = {
+            "header": F.regexp_extract("content", _FIRST_LINE, 1),
+            "first_line_no": F.lit(1).cast("bigint"),
+            "lines": F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"),
+        }
+        return _numbered(_with_layout(some.withColumns(read).drop("content")))
+
+    is_large = F.octet_length("content") > one_task_bytes
+    dealt_out = lines_of(files.where(is_large)).repartition("file_id", "line_no")
+    return _parse(lines_of(files.where(~is_large)).union(dealt_out), CsvDialect())
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's ``separator``, ``written_names``, snake-case ``names`` and ``expected``."""
+    headed = files.withColumn("header", F.regexp_extract("content", _FIRST_LINE, 1))
+    return _with_names(headed, CsvDialect(), FEED_COLUMNS)
 
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    text = F.col("content").cast("string")
-    lines = _lines_of_contents(
-        described(files.where(~is_large).select("path", "modificationTime", text))
-    )
-    large_files = [file.path for file in files.where(is_large).select("path").collect()]
-    if large_files:
-        block_lines, blocks = _read_in_blocks(spark, large_files)
-        numbered = block_lines.join(_with_layout(described(blocks)).drop("content"), "block")
-        line_no = (F.col("position") + F.col("line_offset")).alias("line_no")
-        lines = lines.unionByName(numbered.select("*", line_no).select(lines.columns))
-    return _parse(lines)
 
+def stage_lines(lines: DataFrame, table: SnapshotTable, label: str | None = None) -> DataFrame:
+    """Store parsed lines so that each feed's records, and the rejected lines, are read alone.
+
+    ``raw_line`` is dropped where ``values`` stand for it, which halves their size.
+    """
+    is_needed = F.isnotnull("reason") | (F.size("values") == 0)
+    slim = lines.withColumn("raw_line", F.when(is_needed, F.col("raw_line")))
+    return table.replace(slim, label, partition_by=["feed", "reason"])
 
-def records(lines: DataFrame, feed: str, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+
+def records(
+    lines: DataFrame, feed: str, keep: Sequence[str] = ("file_id",), feeds: Feeds = FEED_COLUMNS
+) -> DataFrame:
     """The sound records of one feed, as its expected text columns. Absent columns are null."""
-    fields = [f"values[{at}] AS {name}" for at, name in enumerate(FEED_COLUMNS[feed])]
-    return lines.where((F.col("feed") == feed) & F.isnull("reason")).selectExpr(*keep, *fields)
+    columns = [f"values[{at}] AS {quoted(name)}" for at, name in enumerate(feeds[feed])]
+    return lines.where((F.col("feed") == feed) & F.isnull("reason")).selectExpr(*keep, *columns)
 
 
 def rejected(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -102,95 +148,73 @@ def rejected(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
 
 def of_unknown_feeds(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The sound lines of feeds that have no declared columns, as they were written."""
-    return lines.where(_is_unknown_feed() & F.isnull("reason")).select(*keep, "line_no", "raw_line")
+    is_unknown = ~F.col("feed").isin(*FEED_COLUMNS)
+    return lines.where(is_unknown & F.isnull("reason")).select(*keep, "line_no", "raw_line")
 
 
-def without_parsed_text(lines: DataFrame) -> DataFrame:
-    """Drop ``raw_line`` where ``values`` stand for it, which halves the size of stored lines."""
-    is_needed = F.isnotnull("reason") | _is_unknown_feed()
-    return lines.withColumn("raw_line", F.when(is_needed, F.col("raw_line")))
+def _with_names(files: DataFrame, dialect: CsvDialect, feeds: Feeds) -> DataFrame:
+    by_feed = ", ".join(
+        f"'{feed}', array({', '.join(repr(snake_case(name)) for name in names)})"
+        for feed, names in feeds.items()
+    )
+    header = F.col("header")
+    split = fields.split_fields(header, F.col("separator"), dialect)
+    written = F.transform(split, lambda name: fields.unquote(name, dialect))
+    return (
+        files.withColumn("header", F.regexp_replace(header, r"\A\x{FEFF}", ""))
+        .withColumn("separator", fields.separator_of(header, dialect))
+        .withColumn("written_names", F.when(header != "", written).otherwise(F.array()))
+        .withColumn("names", F.transform("written_names", snake_case_column))
+        .withColumn("expected", F.expr(f"coalesce(try_element_at(map({by_feed}), feed), array())"))
+        .drop("header")
+    )
 
 
-def describe_files(files: DataFrame, folder: str, manifest: DataFrame | None = None) -> DataFrame:
-    """Turn a listing's ``path`` and ``modificationTime`` into the four columns of a manifest."""
-    root = Folder(files.sparkSession, folder).qualified().rstrip("/")
-    files = files.withColumn("file_path", F.substr("path", F.lit(len(root) + 2)))
-    found = {
-        "file_id": F.lit(None).cast("bigint"),
-        "feed": F.substring_index("file_path", "/", 1),
-        "landed_at": F.col("modificationTime").cast("timestamp_ntz"),
+def _with_layout(
+    files: DataFrame,
+    dialect: CsvDialect = CsvDialect(),
+    feeds: Feeds = FEED_COLUMNS,
+    strict: bool = False,
+) -> DataFrame:
+    """Work out once what all the lines of a row need to know about their header."""
+    absent = "get(array_except(expected, names), 0)"
+    twice = "get(filter(expected, one -> size(filter(names, name -> name = one)) > 1), 0)"
+    flaw = f"coalesce('absent_column ' || {absent}, 'ambiguous_column ' || {twice})"
+    layout = {
+        "width": F.size("names"),
+        "positions": F.expr("transform(expected, name -> int(array_position(names, name)))"),
+        "flaw": F.expr(flaw if strict else "string(NULL)"),
     }
-    if manifest is not None:
-        files = files.join(manifest.select("file_path", *found), "file_path", "left")
-        found = {name: F.coalesce(name, fallback) for name, fallback in found.items()}
-    return files.withColumns(found).drop("path", "modificationTime")
-
-
-def _is_unknown_feed() -> Column:
-    return ~F.col("feed").isin(*FEED_COLUMNS)
+    named = _with_names(files, dialect, feeds)
+    return named.withColumns(layout).drop("written_names", "names", "expected")
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Work out once per file what each of its lines needs to know about the header."""
-    positions = F.transform("expected", lambda name: F.array_position("names", name).cast("int"))
-    layout = {"width": F.size("names"), "positions": positions}
-    return with_header(files).withColumns(layout).drop("written_names", "names", "expected")
-
-
-def _lines_of_contents(files: DataFrame) -> DataFrame:
-    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+def _numbered(files: DataFrame) -> DataFrame:
     return (
-        _with_layout(files)
-        .select("*", F.posexplode(lines).alias("line_no", "raw_line"))
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-        .drop("content")
-    )
-
-
-def _read_in_blocks(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The lines of large files, and per block its file's header and the offset of its lines."""
-    lines = checkpoint(
-        spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
-            F.struct(
-                "_metadata.file_path",
-                "_metadata.file_modification_time",
-                "_metadata.file_block_start",
-            ).alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-        )
-    )
-    blocks = lines.groupBy("block").agg(
-        F.count("*").alias("lines"),
-        F.max("position").alias("last_position"),
-        F.min_by("raw_line", "position").alias("first_line"),
-    )
-    in_file = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
-    return lines, blocks.select(
-        "block",
-        F.url_decode(F.replace("block.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("block.file_modification_time").alias("modificationTime"),
-        F.first("first_line").over(in_file).alias("content"),
-        (F.sum("lines").over(in_file) - F.col("last_position")).alias("line_offset"),
+        files.select("*", F.posexplode_outer("lines").alias("line_no", "raw_line"))
+        .withColumn("line_no", F.col("first_line_no") + F.col("line_no"))
+        .drop("lines", "first_line_no")
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     line, separator = F.col("raw_line"), F.col("separator")
     reason = (
-        F.when(has_broken_quoting(line, separator), "broken_quoting")
+        F.when(F.isnotnull("flaw"), F.col("flaw"))
+        .when(fields.has_broken_quoting(line, separator, dialect), "broken_quoting")
         .when(F.size("fields") < F.col("width"), "too_few_fields")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
 
     def value_at(position: Column) -> Column:
         field = F.get("fields", position - 1)
-        return F.when(~field.isin("", '""'), unquote(field))
+        is_empty = field.isin("", 2 * dialect.quote)
+        return F.when(~is_empty, fields.unquote(field, dialect))
 
-    fields = computed_once(split_fields(line, separator)).alias("fields")
+    split = computed_once(fields.split_fields(line, separator, dialect)).alias("fields")
     return (
-        lines.where((F.col("line_no") > 1) & (line != ""))
-        .select("*", fields)
+        lines.where(((F.col("line_no") > 1) | F.isnotnull("flaw")) & (line != ""))
+        .select("*", split)
         .withColumns({"reason": reason, "values": F.transform("positions", value_at)})
-        .drop("fields", "separator", "width", "positions")
+        .drop("fields", "separator", "width", "positions", "flaw")
     )

@@ -5,10 +5,12 @@ does nothing, which is what lets jobs repeat their last step after a stop. A tab
 is also kept in the Spark catalog for SQL.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,7 @@ from goingconcern.operators.latest import latest_per_key
 from goingconcern.sources.folders import Folder, Version, Versions, literal_path
 
 _ABOUT = "_about.json"
+_COUNTS = "_rows_so_far"
 _UNLABELLED = "write"
 
 
@@ -88,18 +91,18 @@ class SnapshotTable(_Table):
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make ``rows`` the table's content, and return it as stored."""
+        """Make ``rows`` the table's content, and return what is stored under the label."""
         if not self.has(label):
             with self.versions.new(label or _UNLABELLED) as version:
                 self._write(rows, version, partition_by)
         if self.name:
             files = self._in_sql(self.versions.latest())
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {files}")
-        return self.read()
+        return self.read(label)
 
-    def read(self) -> DataFrame:
-        """The rows of the last committed write."""
-        return self._read([self.versions.latest()])
+    def read(self, label: str | None = None) -> DataFrame:
+        """The rows of the last committed write, or of the one with the label."""
+        return self._read([self.versions.latest(label)])
 
 
 class AppendTable(_Table):
@@ -113,7 +116,7 @@ class AppendTable(_Table):
         """Declare the table's columns, unless that was done before."""
         if not self.exists():
             with self.versions.new("create") as version:
-                version.folder.write_json(_ABOUT, {"schema": schema.jsonValue()})
+                version.folder.write_json(_ABOUT, {"schema": schema.jsonValue(), "appended": True})
         if self.name:
             columns = self._schema(self.versions.latest()).toDDL()
             options = {**self.options, "path": self.versions.root.qualified()}
@@ -129,7 +132,7 @@ class AppendTable(_Table):
         if not self.has(label):
             aligned = by_name(rows, self._schema(self.versions.latest()))
             with self.versions.new(label or _UNLABELLED) as version:
-                self._write(aligned, version)
+                self._write(aligned, version, appended=True)
         if self.name:
             self._add_new_partitions()
 
@@ -145,6 +148,20 @@ class AppendTable(_Table):
         """The rows that were appended under a label."""
         return self._read([self.versions.latest(label)])
 
+    def row_count(self) -> int:
+        """The rows in all loads. Only the loads since the last call are counted."""
+        earlier, uncounted = 0, []
+        for load in self.versions.committed():
+            if (counted := Versions(load.folder / _COUNTS)).has():
+                earlier = int(counted.latest().label)
+                break
+            uncounted.append(load)
+        if not uncounted:
+            return earlier
+        total = earlier + self._read(uncounted).count()
+        with Versions(uncounted[0].folder / _COUNTS).new(str(total)):
+            return total
+
     def _add_new_partitions(self) -> None:
         """Tell the catalog of every load that it lacks, such as one committed before a stop."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
@@ -158,77 +175,132 @@ class AppendTable(_Table):
 
 
 class KeyedTable(_Table):
-    """A table with one current row per non-null key.
+    """A table with one current row per non-null key, stored in hash buckets sorted by key.
 
-    An upsert writes only the rows it is given, on top of the last full copy, so that a small batch
-    doesn't rewrite a large table. Once such changes pile up, the next upsert writes a full copy.
+    An upsert adds a *layer* to the buckets of its own keys, and merges those of them that have too
+    many. A lookup opens only the buckets of the wanted keys. ``buckets`` is the number to start
+    with; it is multiplied whenever they have grown too large.
     """
 
-    MAX_CHANGE_VERSIONS = 20
-    MAX_CHANGE_SHARE = 0.5
+    MAX_LAYERS = 8
+    MAX_BUCKET_BYTES = 1 << 30
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], name: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        name: str | None = None,
+        buckets: int = 8,
     ):
         super().__init__(spark, path, name)
         self.keys = list(keys)
+        self._first_buckets = buckets
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store rows with distinct keys in place of the old ones; create the table if absent."""
         if not self.has(label):
-            layers = self._layers() if self.exists() else []
-            if layers:
-                rows = by_name(rows, StructType(self._schema(layers[0]).fields[:-1]))
-            if layers and self._is_cluttered(layers):
-                rows = rows.unionByName(self.read().join(rows, self.keys, "left_anti"))
-                layers = []
+            schema, layers = rows.schema, [[] for _ in range(self._first_buckets)]
+            if self.exists():
+                schema, layers = self._state()
             with self.versions.new(label or _UNLABELLED) as version:
-                full_copy = layers[0] if layers else version
-                stamped = rows.withColumn("_version", F.lit(version.number))
-                self._write(stamped, version, full_copy=full_copy.number)
+                layers = self._add_layer(by_name(rows, schema), layers, version)
+                about = {"schema": schema.jsonValue(), "keys": self.keys, "layers": layers}
+                version.folder.write_json(_ABOUT, about)
         if self.name:
-            current = self._current_sql([self._in_sql(layer) for layer in self._layers()])
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        full_copy, *changes = self._layers()
-        if not changes:
-            return self._read([full_copy]).drop("_version")
-        current = self._current_sql(["{stored}", "{changed}"])
-        return self.spark.sql(current, stored=self._read([full_copy]), changed=self._read(changes))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._view_sql()}")
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """The current row of every key, or the one it had after the upsert with the label."""
+        schema, layers = self._state(label)
+        stored = self._scan(schema, (own[:1] for own in layers))
+        if max(map(len, layers)) <= 1:
+            return stored.drop("_version")
+        changed = self._scan(schema, (own[1:] for own in layers))
+        current = self._current_sql("{stored}", "{changed}")
+        return self.spark.sql(current, stored=stored, changed=changed)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        layers = self._layers()
-        found = self._read(layers).join(keys, self.keys, "left_semi")
-        if len(layers) > 1:
+        schema, layers = self._state()
+        keys, first = wanted.select(*self.keys), F.col(self.keys[0])
+        reach = F.collect_set(self._bucket(len(layers))), F.min(first), F.max(first)
+        touched, least, greatest = keys.agg(*reach).first()
+        layers = _only(layers, touched)
+        near = self._scan(schema, layers).where(first.between(least, greatest))
+        found = near.join(keys.distinct(), self.keys, "left_semi")
+        if max(map(len, layers)) > 1:
             found = latest_per_key(found, self.keys, ["_version"])
-        return found.drop("_version")
-
-    def _layers(self) -> list[Version]:
-        """The last full copy, then the changes written since."""
-        full_copy = self.versions.latest().folder.read_json(_ABOUT)["full_copy"]
-        return list(takewhile(lambda v: v.number >= full_copy, self.versions.committed()))[::-1]
-
-    def _is_cluttered(self, layers: Sequence[Version]) -> bool:
-        full_copy, *changes = layers
-        changed_bytes = sum(change.folder.size() for change in changes)
-        return (
-            len(changes) >= self.MAX_CHANGE_VERSIONS
-            or changed_bytes > self.MAX_CHANGE_SHARE * full_copy.folder.size()
-        )
-
-    def _current_sql(self, layers: Sequence[str]) -> str:
-        full_copy, *changes = layers
-        if not changes:
-            return f"SELECT * EXCEPT (_version) FROM {full_copy}"
+        return found.select(*map(quoted, schema.names))
+
+    def _state(self, label: str | None = None) -> tuple[StructType, list[list[str]]]:
+        """The columns, and for each bucket the folders of its layers, oldest first."""
+        about = self.versions.latest(label).folder.read_json(_ABOUT)
+        return StructType.fromJson(about["schema"]).toNullable(), about["layers"]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), buckets)
+
+    def _add_layer(
+        self, rows: DataFrame, layers: list[list[str]], version: Version
+    ) -> list[list[str]]:
+        def write(some: DataFrame, name: str, into: list[list[str]]) -> float:
+            """Add the rows to their buckets as a layer, and give its mean bytes per bucket."""
+            folder = version.folder / name
+            marks = {"_version": F.lit(version.number), "_bucket": self._bucket(len(into))}
+            dealt = some.withColumns(marks).hint("rebalance", "_bucket")
+            ordered = dealt.sortWithinPartitions("_bucket", *self.keys)
+            ordered.write.parquet(folder.path, partitionBy="_bucket")
+            filled = [int(bucket.partition("=")[2]) for bucket in folder.names("_bucket=*")]
+            for bucket in filled:
+                into[bucket].append(f"{version.name}/{name}")
+            return folder.size() / max(len(filled), 1)
+
+        def current(some: Iterable[list[str]]) -> DataFrame:
+            return latest_per_key(self._scan(rows.schema, some), self.keys, ["_version"])
+
+        bucket_bytes = write(rows, "changes", layers)
+        if cluttered := [at for at, own in enumerate(layers) if len(own) > self.MAX_LAYERS]:
+            merged = current(_only(layers, cluttered))
+            layers = [own if len(own) <= self.MAX_LAYERS else [] for own in layers]
+            bucket_bytes = write(merged, "merged", layers)
+        if bucket_bytes > self.MAX_BUCKET_BYTES:
+            everything, growth = current(layers), 4 * bucket_bytes / self.MAX_BUCKET_BYTES
+            layers = [[] for _ in range(math.ceil(growth * len(layers)))]
+            write(everything, "spread", layers)
+        return layers
+
+    def _paths(self, layers: Iterable[list[str]]) -> list[str]:
+        buckets = defaultdict(list)
+        for bucket, own in enumerate(layers):
+            for layer in own:
+                buckets[layer].append(str(bucket))
+        root = literal_path(self.versions.root.qualified())
+        return [f"{root}/{layer}/_bucket={{{','.join(own)}}}" for layer, own in buckets.items()]
+
+    def _scan(self, schema: StructType, layers: Iterable[list[str]]) -> DataFrame:
+        stamped = StructType(list(schema.toNullable())).add("_version", "integer")
+        return self.spark.read.schema(stamped).parquet(*self._paths(layers))
+
+    def _view_sql(self) -> str:
+        schema, layers = self._state()
+        nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
+        columns = ", ".join(map(quoted, [*schema.names, "_version"]))
+
+        def union(some: Iterable[list[str]]) -> str:
+            scans = [f"SELECT {columns} FROM parquet.{quoted(path)}" for path in self._paths(some)]
+            nothing = f"SELECT {', '.join(nulls)}, 0 AS _version WHERE false"
+            return f"({' UNION ALL '.join(scans) or nothing})"
+
+        stored, changed = union(own[:1] for own in layers), union(own[1:] for own in layers)
+        return self._current_sql(stored, changed)
+
+    def _current_sql(self, stored: str, changed: str) -> str:
         keys = ", ".join(map(quoted, self.keys))
         same_key = " AND ".join(f"stored.{key} = changes.{key}" for key in map(quoted, self.keys))
         return f"""
-            WITH changes AS ({" UNION ALL ".join(f"SELECT * FROM {layer}" for layer in changes)})
-            SELECT * EXCEPT (_version) FROM {full_copy} stored ANTI JOIN changes ON {same_key}
+            WITH changes AS (SELECT * FROM {changed})
+            SELECT * EXCEPT (_version) FROM {stored} stored ANTI JOIN changes ON {same_key}
             UNION ALL
             SELECT * EXCEPT (_version, _age) FROM (
                 SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _version DESC) AS _age
@@ -237,6 +309,21 @@ class KeyedTable(_Table):
         """
 
 
+def _only(layers: list[list[str]], buckets: Iterable[int]) -> list[list[str]]:
+    chosen = set(buckets)
+    return [own if bucket in chosen else [] for bucket, own in enumerate(layers)]
+
+
+def open_table(folder: Folder) -> SnapshotTable | AppendTable | KeyedTable | None:
+    """The Parquet table that a folder holds, of whichever kind; None if it holds none."""
+    if not Versions(folder).has():
+        return None
+    about = Versions(folder).latest().folder.read_json(_ABOUT)
+    if "keys" in about:
+        return KeyedTable(folder.spark, folder.path, about["keys"])
+    return (AppendTable if "appended" in about else SnapshotTable)(folder.spark, folder.path)
+
+
 class Lake:
     """Datasets under one root, in one folder per zone and dataset."""
 

@@ -15,21 +15,37 @@ class JdbcTable:
     """A table in an outside database; ``options`` are those of Spark's JDBC source.
 
     Spark commits each partition on its own, so a load first fills a side table in parallel, checks
-    its row count, and then moves the rows over in one statement.
+    its row count, and then moves the rows over in one statement. A load's label is entered in
+    ``<table>_loads`` by the same transaction, so that a repeated load does nothing.
     """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self.spark = spark
         self.options = dict(options)
         self.table = self.options.pop("dbtable")
+        self._loads = f"{self.table}_loads"
 
     def create_if_absent(self, schema: StructType) -> "JdbcTable":
         """Create the table in the database's own types, unless it is there."""
         self._write(small_table(self.spark, [], schema.toNullable().toDDL()), self.table, "ignore")
+        self._write(small_table(self.spark, [], "load_id bigint"), self._loads, "ignore")
         return self
 
-    def append(self, rows: DataFrame) -> None:
+    def has(self, label: str | None) -> bool:
+        """Whether a load with this label has been committed."""
+        if label is None:
+            return False
+        loads = self.spark.read.load(format="jdbc", dbtable=self._loads, **self.options)
+        return not loads.where(f"load_id = {_load_id(label)}").isEmpty()
+
+    def row_count(self) -> int:
+        """The rows in the table, as the database counts them."""
+        return self._count(self.table)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows, matching columns by name. They are read twice; stage them first."""
+        if self.has(label):
+            return
         rows = by_name(rows, self.read().schema)
         side_table = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
         self._write(rows.limit(0), side_table, "errorifexists")
@@ -38,7 +54,8 @@ class JdbcTable:
             sent, arrived = rows.count(), self._count(side_table)
             if arrived != sent:
                 raise RuntimeError(f"Sent {sent} rows, but {side_table} holds {arrived}")
-            self._execute(f"INSERT INTO {self.table} SELECT * FROM {side_table}")
+            entry = [f"INSERT INTO {self._loads} VALUES ({_load_id(label)})"] if label else []
+            self._execute(f"INSERT INTO {self.table} SELECT * FROM {side_table}", *entry)
         finally:
             self._execute(f"DROP TABLE {side_table}")
 
@@ -56,9 +73,15 @@ class JdbcTable:
             properties.setProperty(key, value)
         return closing(java.sql.DriverManager.getConnection(self.options["url"], properties))
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._connect() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _count(self, table: str) -> int:
         with self._connect() as connection:
@@ -67,6 +90,11 @@ class JdbcTable:
             return result.getLong(1)
 
 
+def _load_id(label: str) -> int:
+    """A label as a number, which every database can store and compare."""
+    return uuid.uuid5(uuid.NAMESPACE_OID, label).int >> 65
+
+
 def open_target(
     spark: SparkSession, kind: str, options: Mapping[str, str]
 ) -> AppendTable | JdbcTable:

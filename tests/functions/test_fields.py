@@ -9,7 +9,7 @@ from goingconcern.session import small_table
 
 def fields_or_none(spark, cases):
     line, separator = F.col("line"), F.col("separator")
-    fields = F.transform(split_fields(line, separator), unquote)
+    fields = F.transform(split_fields(line, separator), lambda field: unquote(field))
     rows = small_table(spark, cases, "line string, separator string")
     parsed = rows.select(line, separator, F.when(~has_broken_quoting(line, separator), fields))
     return {(line, separator): fields for line, separator, fields in parsed.collect()}

@@ -1,12 +1,14 @@
 import pytest
 
-from goingconcern.sources.csv_files import CsvDialect, list_files, read_csv
+from goingconcern.functions.fields import CsvDialect
+from goingconcern.session import checkpoint
+from goingconcern.sources import landing
+from goingconcern.sources.csv_files import read_csv
 from tests.support import tuples, write_files
 
 
 def read(spark, folder, contents, dialect=CsvDialect()):
-    files = list_files(spark, write_files(folder, contents))
-    return tuples(read_csv(spark, files, ["id", "net_income"], dialect))
+    return tuples(read_csv(spark, write_files(folder, contents), ["id", "net_income"], dialect))
 
 
 def test_each_file_in_nested_folders_is_bound_by_its_own_header(spark, tmp_path):
@@ -15,8 +17,9 @@ def test_each_file_in_nested_folders_is_bound_by_its_own_header(spark, tmp_path)
         "2024/desk [2]/50% + more.csv": "note,net_income,id\nx,0.2,b\n",
         "header_only.csv": "id,net_income\n",
         "empty.csv": "",
+        "_desk/_late.Csv": "id,net_income\nc,0.3",
     }
-    assert read(spark, tmp_path, contents) == [("a", "0.1"), ("b", "0.2")]
+    assert read(spark, tmp_path, contents) == [("a", "0.1"), ("b", "0.2"), ("c", "0.3")]
 
 
 def test_text_is_unquoted_but_otherwise_unchanged(spark, tmp_path):
@@ -30,7 +33,7 @@ def test_text_is_unquoted_but_otherwise_unchanged(spark, tmp_path):
 
 
 def test_another_dialect(spark, tmp_path):
-    dialect = CsvDialect(separator="|", quote="'", multi_line=True)
+    dialect = CsvDialect(separators="|", quote="'", multi_line=True)
     contents = {"a.txt": "net_income|id\n'two\nlines'|'a|b'\n"}
     assert read(spark, tmp_path, contents, dialect) == [("a|b", "two\nlines")]
 
@@ -43,11 +46,24 @@ def test_a_folder_without_files_has_no_rows(spark, tmp_path):
     "header, complaint", [("id,other", "absent"), ("id,net_income,Net-Income", "ambiguous")]
 )
 def test_a_header_must_hold_each_column_once(spark, tmp_path, header, complaint):
-    with pytest.raises(ValueError, match=f"'net_income' is {complaint}"):
+    with pytest.raises(ValueError, match=f"bad.csv, line 1: {complaint}_column net_income"):
         read(spark, tmp_path, {"good.csv": "id,net_income\na,1\n", "bad.csv": f"{header}\n"})
 
 
-def test_a_broken_promise_of_one_header_fails_instead_of_swapping_columns(spark, tmp_path):
-    contents = {"a.csv": "id,net_income\na,0.1\n", "b.csv": "net_income,id\n0.2,b\n"}
-    with pytest.raises(Exception, match="header does not conform"):
-        read(spark, tmp_path, contents, CsvDialect(same_header=True))
+def test_a_broken_line_is_an_error_unless_there_is_a_quarantine(spark, tmp_path, lake):
+    # The last line is cut off on purpose.
+    folder = write_files(tmp_path / "in", {"a.csv": "id,net_income\na,0.1\nb\n"})
+    with pytest.raises(ValueError, match="a.csv, line 3: too_few_fields"):
+        read_csv(spark, folder, ["id"])
+    quarantine = lake.snapshot("quarantine", "lines")
+    assert tuples(read_csv(spark, folder, ["id"], quarantine=quarantine)) == [("a",)]
+    assert tuples(quarantine.read()) == [("a.csv", 3, "b", "too_few_fields")]
+
+
+def test_line_breaks_inside_quotes_survive_being_read_in_blocks(spark, tmp_path):
+    ids = [f'{number}\r\n"' * (number % 7) + "end" for number in range(40)]
+    content = "id\r\n" + "".join('"' + text.replace('"', '""') + '"\r\n' for text in ids)
+    files = landing.landed_files(spark, write_files(tmp_path, {"ratios/a.csv": content}))
+    lines = landing.parse_listed(checkpoint(files), CsvDialect(multi_line=True), block_bytes=11)
+    records = landing.records(lines, "ratios", ["line_no"])
+    assert tuples(records, "line_no", "id") == list(enumerate(ids, 2))

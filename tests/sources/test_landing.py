@@ -1,10 +1,13 @@
+import gzip
 from datetime import date
 
 import pytest
 
 from goingconcern.schema import RATIOS
 from goingconcern.sources import feeds, landing
+from goingconcern.sources.blocks import BLOCK_BYTES
 from goingconcern.sources.inputs import read_source
+from goingconcern.sources.listing import list_files
 from tests.support import largest_task_share, source_rows, tuples, write_files
 
 LINE = ("file_id", "file_path", "feed", "landed_at", "line_no", "raw_line", "reason", "values")
@@ -52,27 +55,40 @@ def test_a_large_file_in_a_table_is_parsed_by_many_tasks(spark):
     assert tuples(lines, *LINE) == tuples(landing.parse_files(files), *LINE)
 
 
-@pytest.fixture
-def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
-    spark.conf.set("spark.sql.files.openCostInBytes", 1)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    spark.conf.unset("spark.sql.files.openCostInBytes")
-
-
-@pytest.mark.parametrize("whole_file_bytes", [landing.WHOLE_FILE_BYTES, 1000, 0])
-def test_a_folder_gives_the_same_lines_whole_or_in_blocks(
-    spark, odd_dir, tmp_path, small_blocks, whole_file_bytes
-):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1000, 97])
+def test_a_folder_gives_the_same_lines_whole_or_in_blocks(spark, odd_dir, tmp_path, block_bytes):
     files = read_source(spark, odd_dir, "landing_files")
     folder = write_files(tmp_path / "in box+", dict(tuples(files, "file_path", "content")))
-    lines = landing.parse_folder(spark, folder, files, whole_file_bytes=whole_file_bytes)
+    lines = landing.parse_folder(spark, folder, files, block_bytes).where("line_no IS NOT NULL")
     assert tuples(lines, *LINE) == tuples(landing.parse_files(files), *LINE)
 
 
-def test_without_a_manifest_the_top_folder_names_the_feed(spark, tmp_path):
-    contents = {"ratios/desk/a.CSV": "id\nid_1\n", "ratios/notes.md": "id\nid_2\n"}
-    lines = landing.parse_folder(spark, write_files(tmp_path, contents))
-    records = landing.records(lines, "ratios", ["file_path"])
-    assert tuples(records, "file_path", "id") == [("ratios/desk/a.CSV", "id_1")]
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1])
+def test_a_final_carriage_return_is_text_at_any_size(spark, tmp_path, block_bytes):
+    # Both files are cut off between CR and LF on purpose.
+    contents = {"ratios/a.csv": 'id\r\nwhole\r\n"cut"\r', "ratios/b.csv": "id\r\ncut\r"}
+    lines = landing.parse_folder(spark, write_files(tmp_path, contents), block_bytes=block_bytes)
+    assert tuples(lines, "line_no", "raw_line", "reason") == [
+        (2, "cut\r", None),
+        (2, "whole", None),
+        (3, '"cut"\r', "broken_quoting"),
+    ]
+
+
+def test_every_file_is_loaded_or_reported_whatever_its_name(spark, tmp_path):
+    loaded = ["Mixed.Csv", "_late.csv", "_desk/z.txt", ".dot.csv", "a:b [1] 5%.TXT", "desk/ok.csv"]
+    skipped = {"notes.md": "unsupported_type", "_temporary/0/part.csv": "unfinished_write"}
+    contents = dict.fromkeys([*loaded, *skipped], "id\nid_1\n") | {"empty.csv": "", "_SUCCESS": ""}
+    write_files(tmp_path / "ratios", contents)
+    (tmp_path / "ratios/packed.csv.gz").write_bytes(gzip.compress(b"id\nid_1\n"))
+    lines = landing.parse_folder(spark, str(tmp_path))
+    expected = dict.fromkeys([*loaded, "packed.csv.gz"]) | skipped | {"empty.csv": "empty_file"}
+    assert tuples(lines, "file_path", "feed", "reason") == sorted(
+        (f"ratios/{name}", "ratios", reason) for name, reason in expected.items()
+    )
+
+
+def test_a_wide_tree_of_folders_is_listed_completely(spark, tmp_path):
+    contents = {f"{n % 2}/{n % 300}/deep/{n}.csv": "x" * n for n in range(600)}
+    listed = list_files(spark, write_files(tmp_path, contents))
+    assert tuples(listed, "file_path", "size") == sorted((k, len(v)) for k, v in contents.items())

@@ -31,6 +31,13 @@ def test_a_replacement_reaches_sql_and_leaves_running_readers_alone(spark, path,
     assert tuples(earlier) == [("a", "old")]
 
 
+def test_a_repeated_label_gives_its_own_rows_back_not_the_newest(spark, path, rows):
+    table = SnapshotTable(spark, path)
+    table.replace(rows(("a", "monday")), "monday")
+    table.replace(rows(("b", "tuesday")), "tuesday")
+    assert tuples(table.replace(rows(), "monday")) == [("a", "monday")]
+
+
 def test_a_stopped_replacement_is_invisible(spark, path, rows):
     table = SnapshotTable(spark, path)
     table.replace(rows(("a", "old")))
@@ -77,10 +84,11 @@ def test_the_catalog_catches_up_on_loads_that_it_missed(spark, path, rows):
     assert tuples(spark.table("named_later"), "id") == [("a",), ("b",)]
 
 
-def test_upserts_give_the_same_rows_before_and_after_a_full_copy(spark, path, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_VERSIONS", 2)
-    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SHARE", 100)
-    table, expected = KeyedTable(spark, path, ["id"], "upserted"), {}
+def test_upserts_give_the_same_rows_before_and_after_a_merge(spark, path, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_LAYERS", 2)
+    table, expected = KeyedTable(spark, path, ["id"], "upserted", buckets=2), {}
+    table.upsert(rows())
+    assert table.read().count() == spark.table("upserted").count() == 0
     for number, ids in enumerate(["abc", "bd", "de", "a", "ef"]):
         batch = dict.fromkeys(ids, f"load {number}")
         table.upsert(rows(*batch.items()))
@@ -97,3 +105,25 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, path, rows):
     change, full_copy = table.versions.committed()
     assert change.folder.size() < full_copy.folder.size() / 50
     assert tuples(table.read().where("id = '7'")) == [("7", "changed")]
+
+
+def test_a_small_batch_reads_and_merges_only_its_own_bucket(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_LAYERS", 1)
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=16)
+    table.upsert(spark.range(2000).selectExpr("string(id) AS id", "'old' AS note"), "first")
+    (opened,) = table.lookup(rows(("7", None))).inputFiles()
+    table.upsert(rows(("7", "changed")), "second")
+
+    written = {file.parent.name for file in tmp_path.glob("*.second/*/*/*.parquet")}
+    assert written == {opened.split("/")[-2]}
+    assert tuples(table.read().groupBy("note").count()) == [("changed", 1), ("old", 1999)]
+    assert tuples(table.read("first").where("id = '7'")) == [("7", "old")]
+
+
+def test_buckets_multiply_when_they_grow_too_large(spark, path, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_BUCKET_BYTES", 40_000)
+    table = KeyedTable(spark, path, ["id"], buckets=1)
+    table.upsert(spark.range(2000).selectExpr("string(id) AS id", "sha1(string(id)) AS note"))
+    table.upsert(rows(("7", "changed")))
+    assert len(table.read().inputFiles()) > 5 and table.read().count() == 2000
+    assert tuples(table.lookup(rows(("7", None)))) == [("7", "changed")]

@@ -10,7 +10,7 @@ class RecordedTable(JdbcTable):
     def __init__(self, spark, arrived):
         super().__init__(spark, {"url": "jdbc:made-up", "dbtable": "unified"})
         self.arrived = arrived
-        self.statements = []
+        self.statements, self.entries = [], []
 
     def read(self):
         return small_table(self.spark, [], "id bigint")
@@ -21,8 +21,12 @@ class RecordedTable(JdbcTable):
     def _count(self, table):
         return self.arrived
 
-    def _execute(self, statement):
+    def has(self, label):
+        return bool(self.entries)
+
+    def _execute(self, statement, *entries):
         self.statements.append(statement.rpartition("_")[0])
+        self.entries += entries
 
 
 def test_rows_enter_a_database_table_in_one_statement(spark):
@@ -34,6 +38,14 @@ def test_rows_enter_a_database_table_in_one_statement(spark):
     ]
 
 
+def test_a_labelled_load_is_entered_by_the_same_transaction_and_not_repeated(spark):
+    table = RecordedTable(spark, arrived=3)
+    for _ in range(2):
+        table.append(spark.range(3), "nightly-run-1")
+    (entry,) = table.entries
+    assert entry.startswith("INSERT INTO unified_loads VALUES") and len(table.statements) == 2
+
+
 def test_rows_that_a_retried_task_sent_twice_never_enter_the_table(spark):
     table = RecordedTable(spark, arrived=4)
     with pytest.raises(RuntimeError, match="Sent 3 rows"):

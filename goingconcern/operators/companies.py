@@ -10,7 +10,7 @@ shrunk to one row per task, and nothing is broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.functions.numbers import as_numbers
@@ -40,13 +40,14 @@ def stack_sides(
     )
 
 
-def merge_sides(sides: DataFrame, filings: DataFrame | None = None) -> DataFrame:
+def merge_sides(sides: DataFrame, filings: DataFrame | None = None, **also: Column) -> DataFrame:
     """Reduce stacked rows to each company's latest of either side, labelled if given filings.
 
     The result can be stacked with later rows and merged again: order and repeats don't matter.
+    Any aggregates named in ``also`` are added.
     """
     columns = set(sides.columns)
-    latest = []
+    latest = [aggregate.alias(name) for name, aggregate in also.items()]
     for version, names in _SIDES.items():
         fields = ", ".join(name for name in (*names, version) if name in columns)
         latest.append(F.expr(f"max_by(struct({fields}), {version}) AS _{version}"))
@@ -59,7 +60,7 @@ def merge_sides(sides: DataFrame, filings: DataFrame | None = None) -> DataFrame
         sides.groupBy("company_id")
         .agg(*latest)
         .where("_statement_version IS NOT NULL OR _analyst_version IS NOT NULL")
-        .select("company_id", "_statement_version.*", "_analyst_version.*", *label)
+        .select("company_id", "_statement_version.*", "_analyst_version.*", *label, *also)
     )
 
 

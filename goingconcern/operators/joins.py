@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.functions.names import plain_id, quoted
 from goingconcern.schema import ANALYST_RATIOS, STATEMENT_RATIOS
-from goingconcern.session import parallelism, small_table
+from goingconcern.session import checkpoint, parallelism, small_table
 
 # A key is split when it is more work than this part of one task's fair share.
 _PIECES_PER_TASK = 8
@@ -51,7 +51,7 @@ def full_outer_join(
     each pair meets in exactly one cell. The two sides must have no column name in common. Pass
     ``counts`` if ``key_counts`` of the same inputs is at hand.
     """
-    grids = _grids(key_counts(left, right, left_key, right_key) if counts is None else counts)
+    grids = _grids(counts or checkpoint(key_counts(left, right, left_key, right_key)))
     lefts = _spread(left, left_key, grids, "left", "right")
     rights = _spread(right, right_key, grids, "right", "left")
     same_cell = [

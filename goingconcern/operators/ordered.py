@@ -107,7 +107,7 @@ class OrderedGroups:
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         )
         with_cuts = rows.join(F.broadcast(cuts), list(keys), "left")
-        return cls(_with_slice(with_cuts, order, wanted), keys, order, True)
+        return cls(with_slice(with_cuts, order, wanted), keys, order, True)
 
     def with_rows(self, rows: DataFrame) -> "OrderedGroups":
         """The same slices over rows derived from these, to run one measure on top of another."""
@@ -140,7 +140,7 @@ class OrderedGroups:
         return summaries.select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFrame:
+def with_slice(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFrame:
     """Replace ``_cuts`` by ``_slice``, the number of cuts up to the row, found by binary search."""
     rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
     for bit in reversed(range(max_cuts.bit_length())):

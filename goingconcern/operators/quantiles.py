@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from goingconcern.operators.long_form import feature_values
 from goingconcern.operators.ordered import OrderedGroups, earlier_sum, group_sum
-from goingconcern.session import parallelism
 
 # A KLL sketch of this size takes about 200 KB, and its ranks have a standard error of 0.014%.
 _SKETCH_SIZE = 8_192
+_SPLITS_PER_MERGER = 1_000
 
 # Fourteen standard errors. Should a bracket still miss, the job fails instead of being wrong.
 _MARGIN = 0.002
@@ -35,14 +35,21 @@ def sketch_quantiles(
     KLL sketches are randomised, so estimates vary slightly between runs. ``percentile_approx`` is
     no alternative: merging its partial results takes time quadratic in the number of tasks.
     """
-    sketch = F.kll_sketch_agg_double("value", _SKETCH_SIZE)
-    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(map(float, shares))))
-    # One task merges all sketches of a group, so their number follows the cluster, not the data.
+    # Each input split makes its own sketches. They are merged in two levels, so that no task has
+    # to take one from every split.
+    merger = F.floor(F.spark_partition_id() / _SPLITS_PER_MERGER).alias("merger")
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(map(float, shares))))
     return (
         values.where(F.isnotnull("value"))
-        .coalesce(parallelism(values.sparkSession))
+        .select(*groups, "value", merger)
+        .groupBy(*groups, "merger")
+        .agg(
+            F.count("*").alias("count"),
+            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy(*groups)
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .agg(F.sum("count").alias("value_count"), estimates.alias("estimates"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from goingconcern.functions.risk import HIGH_RISK_FROM, is_usable, verdict
 from goingconcern.operators.companies import positive_filings
 from goingconcern.operators.latest import latest_per_key
+from goingconcern.session import checkpoint
 
 # Of two replies, the one that is greater in these columns is the later one.
 REPLY_ORDER = ("scored_at", "request_id")
@@ -39,3 +40,67 @@ def recommendations(log: DataFrame, threshold: float = HIGH_RISK_FROM) -> DataFr
         .agg(reply.alias("reply"))
         .select("company_id", "reply.*", *verdict(F.col("reply.probability"), threshold))
     )
+
+
+def warning_lead_times(
+    log: DataFrame, filings: DataFrame, threshold: float = HIGH_RISK_FROM
+) -> DataFrame:
+    """Per dated bankruptcy, whether the replies before its first filing warned, and since when.
+
+    ``outcome`` is 'unscored', 'missed', 'withdrawn' (the last reply did not warn) or 'warned'. The
+    final run of warnings begins after the last calm reply, so two aggregates find it and no
+    company's replies have to be sorted in one task.
+    """
+    failures = (
+        filings.where("bankrupt = 1 AND company_id IS NOT NULL AND filed_on IS NOT NULL")
+        .groupBy("company_id")
+        .agg(F.min("filed_on").alias("first_filed_on"))
+    )
+    warns, reply = F.col("warns"), F.col("reply")
+    before = checkpoint(
+        usable_replies(log)
+        .join(failures, "company_id")
+        .where(F.col("scored_at") < F.col("first_filed_on").cast("timestamp_ntz"))
+        .select(
+            "company_id",
+            F.struct(*REPLY_ORDER).alias("reply"),
+            (F.col("probability") >= threshold).alias("warns"),
+        )
+    )
+    counts = checkpoint(
+        before.distinct()
+        .groupBy("company_id")
+        .agg(
+            F.count("*").alias("replies"),
+            F.count_if(warns).alias("warnings"),
+            F.max(F.when(~warns, reply)).alias("last_calm"),
+        )
+    )
+    final_runs = (
+        before.where(warns)
+        .join(counts, "company_id")
+        .where("last_calm IS NULL OR reply > last_calm")
+        # Grouping by an expression of the key leaves Spark free to split the join's hot companies.
+        .groupBy(F.struct("company_id").alias("key"))
+        .agg(F.min("reply.scored_at").alias("warned_since"))
+        .select("key.company_id", "warned_since")
+    )
+    outcome = (
+        F.when(F.isnull("replies"), "unscored")
+        .when(F.col("warnings") == 0, "missed")
+        .when(F.isnull("warned_since"), "withdrawn")
+        .otherwise("warned")
+    )
+    return (
+        failures.join(counts, "company_id", "left")
+        .join(final_runs, "company_id", "left")
+        .select(
+            "company_id",
+            "first_filed_on",
+            F.zeroifnull("replies").alias("replies"),
+            F.zeroifnull("warnings").alias("warnings"),
+            outcome.alias("outcome"),
+            "warned_since",
+            F.datediff("first_filed_on", F.to_date("warned_since")).alias("lead_days"),
+        )
+    )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goingconcern.functions.numbers import bin_of
-from goingconcern.operators.evaluation import class_counts_by_score, roc_area
 from goingconcern.operators.long_form import (
     every_feature,
     feature_name,
@@ -94,23 +93,6 @@ def rank_indicators(companies: DataFrame, features: Sequence[str] = RATIOS) -> D
     return rank_features(named, F.round(F.abs("correlation"), 9), "strength_rank")
 
 
-def separation(companies: DataFrame, features: Sequence[str] = RATIOS) -> DataFrame:
-    """Per feature, its exact ROC area and the widest gap between the classes' distributions."""
-    values = present_values(companies, features, ["bankrupt"])
-    gap = F.try_divide("tp", "positives") - F.try_divide("fp", "negatives")
-    summary = (
-        class_counts_by_score(values, ["feature_no"], "value")
-        .groupBy("feature_no")
-        .agg(
-            F.max("positives").alias("bankrupt_companies"),
-            F.max("negatives").alias("healthy_companies"),
-            roc_area().alias("auc"),
-            F.max(F.abs(gap)).alias("max_gap"),
-        )
-    )
-    return every_feature(summary, features).fillna(0, ["bankrupt_companies", "healthy_companies"])
-
-
 def dispersion(companies: DataFrame, features: Sequence[str] = RATIOS) -> DataFrame:
     """Per feature and class, the mean, standard deviation, range and exact quartiles."""
     groups = ["feature_no", "bankrupt"]

@@ -4,18 +4,33 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goingconcern.functions.fields import CsvDialect
 from goingconcern.functions.risk import HIGH_RISK_FROM
+from goingconcern.jobs.backtest import run_backtest
+from goingconcern.jobs.catalog import SqlCatalog
 from goingconcern.jobs.consolidate import run_consolidation
 from goingconcern.jobs.end_to_end import run_end_to_end
-from goingconcern.jobs.load import control_totals, run_load, run_staged_load, unify
+from goingconcern.jobs.ingest import ingest_folder
+from goingconcern.jobs.load import (
+    control_totals,
+    run_load,
+    run_outside_load,
+    run_staged_load,
+    unify,
+)
+from goingconcern.jobs.promotion import run_promotion
+from goingconcern.jobs.refresh import run_cycle, run_refresh
 from goingconcern.jobs.scoring import run_scoring
 from goingconcern.jobs.training import run_training
 from goingconcern.jobs.upsert import run_upsert
 from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import VALIDATION
+from goingconcern.learning.store import ModelStore
+from goingconcern.operators.replies import recommendations
 from goingconcern.plans import (
     cleaning,
     exploration,
@@ -26,13 +41,12 @@ from goingconcern.plans import (
     monitoring,
 )
 from goingconcern.session import build_session
-from goingconcern.sources.csv_files import CsvDialect
-from goingconcern.sources.inputs import ratio_sources
+from goingconcern.sources.inputs import labelled_sources, ratio_sources, read_source
+from goingconcern.sources.labelled import import_labelled
 from goingconcern.sources.tables import AppendTable, KeyedTable, Lake, SnapshotTable
 from goingconcern.streaming.alerts import run_alerts
 from goingconcern.streaming.batches import read_inbox
 from goingconcern.streaming.daily_risk import run_daily_risk
-from goingconcern.streaming.ingest import ingest_folder
 from goingconcern.streaming.risk_changes import run_risk_changes
 from goingconcern.streaming.unify import run_unify
 
@@ -72,7 +86,11 @@ _ARGUMENTS = {
     "financials_dir": {"help": "folder of CSV files with financial statements"},
     "ratios_dir": {"help": "folder of CSV files with analysts' ratios"},
     "profiles_dir": {"help": "folder of CSV files with company profiles"},
-    "table_dir": {"help": "folder of the stored labelled table"},
+    "table": {"help": "the labelled table: a catalog name, or a folder written with a slash"},
+    "catalog_dir": {"help": "folder of the published SQL names"},
+    "statement": {"help": "SQL over the published names"},
+    "cutoffs": {"nargs": "+", "type": date.fromisoformat, "help": "days such as 2024-07-01"},
+    "summary_dir": {"help": "folder of the table that sums up the result"},
     "target_dir": {"help": "folder of the table to write"},
     "quarantine_dir": {"help": "folder of the table that takes what can't be loaded"},
     "staging_dir": {"help": "folder for the staged files"},
@@ -80,10 +98,12 @@ _ARGUMENTS = {
     "lake_dir": {"help": "root folder of the lake"},
     "--name": {"help": "also keep the table in the Spark catalog under this name"},
     "--no-bookmarks": {**_SWITCH, "help": "take all files, even those that earlier runs took"},
-    "--separator": {"default": CsvDialect.separator, "help": "default: %(default)s"},
+    "--separator": {"default": CsvDialect.separators, "help": "default: comma, tab or pipe"},
     "--quote": {"default": CsvDialect.quote, "help": "default: %(default)s"},
-    "--multi-line": {**_SWITCH, "help": "allow line breaks inside quotes; files can't be split"},
-    "--same-header": {**_SWITCH, "help": "promise one header for all files, which saves a scan"},
+    "--multi-line": {**_SWITCH, "help": "allow line breaks inside quotes"},
+    "--quarantine": {"help": "set unusable lines and files aside here instead of stopping"},
+    "--target": {"default": "bankrupt", "help": "the label's column; default: %(default)s"},
+    "--scored": {"help": "publish this table of the score job instead of the logged replies"},
     "--kind": {"default": "parquet", "help": "jdbc or a file format; default: %(default)s"},
     "--option": {**_PAIRS, "help": "an option of the target, such as path, url or dbtable"},
     "--set": {**_PAIRS, "help": "a hyperparameter, such as presets=high_quality or time_limit=60"},
@@ -96,11 +116,11 @@ _ARGUMENTS = {
     "--lake": {"help": "root folder for what the query stores along the way"},
     "--save-to": {"help": "store the whole result in this folder"},
 }
-_DIALECT = ("--separator", "--quote", "--multi-line", "--same-header")
+_DIALECT = ("--separator", "--quote", "--multi-line")
 
 
 def _dialect(args: Namespace) -> CsvDialect:
-    return CsvDialect(args.separator, args.quote, args.multi_line, args.same_header)
+    return CsvDialect(args.separator, args.quote, args.multi_line)
 
 
 def _inbox(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
@@ -111,10 +131,17 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Outer-join new statement and ratio CSV files, and append them to the warehouse table."""
     target = AppendTable(spark, args.target_dir, args.name)
     folders = (args.financials_dir, args.ratios_dir)
-    run = run_load(spark, args.job_name, *folders, target, not args.no_bookmarks, _dialect(args))
+    options = {"bookmarks": not args.no_bookmarks, "dialect": _dialect(args)}
+    run = run_load(spark, args.job_name, *folders, target, **options)
     print(f"Run {run.number}:", ", ".join(f"{name}={rows}" for name, rows in run.totals.items()))
 
 
+def _outside_load(spark: SparkSession, args: Namespace) -> None:
+    """Outer-join new statement and ratio files, stage them, and append to a file or JDBC target."""
+    folders = (args.financials_dir, args.ratios_dir)
+    run_outside_load(spark, args.job_name, *folders, args.kind, dict(args.option), args.staging_dir)
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of statements and ratios into a table with one current row per company."""
     target = KeyedTable(spark, args.target_dir, ["company_id"], args.name)
@@ -140,21 +167,64 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Take newly landed files into the raw zone, each exactly once."""
-    print("Run", ingest_folder(spark, args.landing_dir, Lake(spark, args.lake_dir)))
+    print("Run", ingest_folder(args.landing_dir, Lake(spark, args.lake_dir)))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Ingest newly landed files, and upsert the labelled companies that they concern."""
+    target = KeyedTable(spark, args.target_dir, ["company_id"], args.name)
+    run_refresh(args.landing_dir, Lake(spark, args.lake_dir), target)
+
+
+def _cycle(spark: SparkSession, args: Namespace) -> None:
+    """Ingest newly landed files, refresh the warehouse, retrain, and judge each new profile."""
+    run_cycle(args.landing_dir, Lake(spark, args.lake_dir))
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit, validate and save models on a stored labelled table; print the leaderboard."""
     settings = TrainingSettings.from_hyperparameters(dict(args.set))
-    training = run_training(SnapshotTable(spark, args.table_dir), settings, args.model_dir)
+    labelled = import_labelled(spark, args.table, args.target)
+    training = run_training(labelled, settings, args.model_dir)
     training.leaderboard(spark).show(len(training.ranking), truncate=False)
 
 
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain, and deploy the new model only if its validation F1 beats the deployed one's."""
+    settings = TrainingSettings.from_hyperparameters(dict(args.set))
+    run_promotion(import_labelled(spark, args.table, args.target), args.model_dir, settings)
+    ModelStore(spark, args.model_dir).table("decision").show()
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Replay past decision dates, and print how often each recommendation went wrong."""
+    target, summary = SnapshotTable(spark, args.target_dir), SnapshotTable(spark, args.summary_dir)
+    run_backtest(*labelled_sources(spark, args.data_dir), args.cutoffs, target, summary)
+    summary.read().orderBy("cutoff", "recommendation").show(2 * len(args.cutoffs))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the lasting SQL names unified, features, labels and scored."""
+    catalog = SqlCatalog(spark, args.catalog_dir)
+    catalog.publish_companies(*labelled_sources(spark, args.data_dir))
+    if args.scored:
+        catalog.publish_scores(SnapshotTable(spark, args.scored).read())
+    else:
+        catalog.publish_scores(recommendations(read_source(spark, args.data_dir, "endpoint_log")))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over the published names, and print its first rows."""
+    SqlCatalog(spark, args.catalog_dir).sql(args.statement).show(truncate=40)
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Give each profile in CSV files a probability, a risk tier and a recommendation."""
     target = SnapshotTable(spark, args.target_dir, args.name)
     folders = (args.model_dir, args.profiles_dir)
-    run_scoring(spark, *folders, target, threshold=args.threshold, dialect=_dialect(args)).show()
+    quarantine = SnapshotTable(spark, args.quarantine) if args.quarantine else None
+    options = {"threshold": args.threshold, "dialect": _dialect(args), "quarantine": quarantine}
+    run_scoring(spark, *folders, target, **options).show()
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -204,15 +274,26 @@ _COMMANDS = {
         ("job_name", "financials_dir", "ratios_dir", "target_dir"),
         ("--name", "--no-bookmarks", *_DIALECT),
     ),
+    "outside-load": (
+        _outside_load,
+        ("job_name", "financials_dir", "ratios_dir", "staging_dir"),
+        ("--kind", "--option"),
+    ),
     "upsert": (_upsert, ("data_dir", "target_dir", "quarantine_dir"), ("--name",)),
     "staged-load": (_staged_load, ("data_dir", "staging_dir"), ("--kind", "--option")),
     "consolidate": (_consolidate, ("landing_dir", "target_dir", "quarantine_dir"), ("--name",)),
     "ingest": (_ingest, ("landing_dir", "lake_dir"), ()),
-    "train": (_train, ("table_dir", "model_dir"), ("--set",)),
+    "refresh": (_refresh, ("landing_dir", "lake_dir", "target_dir"), ("--name",)),
+    "cycle": (_cycle, ("landing_dir", "lake_dir"), ()),
+    "train": (_train, ("table", "model_dir"), ("--target", "--set")),
+    "promote": (_promote, ("table", "model_dir"), ("--target", "--set")),
+    "backtest": (_backtest, ("data_dir", "target_dir", "summary_dir", "cutoffs"), ()),
+    "publish": (_publish, ("data_dir", "catalog_dir"), ("--scored",)),
+    "sql": (_sql, ("catalog_dir", "statement"), ()),
     "score": (
         _score,
         ("model_dir", "profiles_dir", "target_dir"),
-        ("--name", "--threshold", *_DIALECT),
+        ("--name", "--threshold", "--quarantine", *_DIALECT),
     ),
     "run-all": (_run_all, ("data_dir", "lake_dir", "run_id"), ("--set",)),
     "watch-sources": (_watch_sources, ("inbox_dir", "lake_dir"), ("--name", "--every")),

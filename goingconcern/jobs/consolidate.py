@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goingconcern.operators.companies import merge_sides, stack_sides, typed_features
-from goingconcern.session import checkpoint, run_together
+from goingconcern.session import checkpoint, run_together, scratch_folder
 from goingconcern.sources import feeds, landing
 from goingconcern.sources.tables import SnapshotTable
 
 _FEEDS = ("financials", "ratios", "bankruptcies")
 
-# Of two records of a company, the one that is greater in these columns counts.
-_ARRIVAL = ("landed_at", "file_id", "file_path", "line_no")
-
 
 def run_consolidation(
     spark: SparkSession,
@@ -23,17 +20,20 @@ def run_consolidation(
 ) -> DataFrame:
     """Rebuild the target from all files below the folder, and return it.
 
-    Broken lines and records without an id go to the quarantine with their file and line. See
-    ``landing.parse_folder`` for the folder's layout and the manifest.
+    Broken lines, records without an id and files that can't be read go to the quarantine. See
+    ``landing.landed_files`` for the folder's layout and the manifest.
     """
-    parsed = landing.parse_folder(spark, landing_dir, manifest).where(F.col("feed").isin(*_FEEDS))
+    files = landing.landed_files(spark, landing_dir, manifest).where(F.col("feed") != "profiles")
+    unknown = F.when(~F.col("feed").isin(*_FEEDS), "unknown_feed")
+    files = checkpoint(files.withColumn("skipped", F.coalesce("skipped", unknown)))
+    parsed = landing.with_skipped(landing.parse_listed(files), files)
     lacks_id = F.when(F.isnull(F.get("values", 0)), "missing_id")
     checked = parsed.withColumn("reason", F.coalesce("reason", lacks_id))
-    lines = checkpoint(landing.without_parsed_text(checked))
+    lines = landing.stage_lines(checked, SnapshotTable(spark, scratch_folder(spark)))
     sides = stack_sides(
-        landing.records(lines, "financials", _ARRIVAL),
-        landing.records(lines, "ratios", _ARRIVAL),
-        order=_ARRIVAL,
+        landing.records(lines, "financials", landing.ARRIVAL),
+        landing.records(lines, "ratios", landing.ARRIVAL),
+        order=landing.ARRIVAL,
     )
     companies = typed_features(merge_sides(sides, feeds.filings(lines)))
     skipped = landing.rejected(lines, ["feed", "file_id", "file_path"])

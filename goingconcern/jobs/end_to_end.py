@@ -26,7 +26,8 @@ def run_end_to_end(
     """Run every stage and return the stored recommendations.
 
     Each stage commits under the ``run_id``. Started again with the same id, the flow skips what is
-    finished; with a new id it replaces every dataset.
+    finished and goes on from its own tables and model, whatever other runs have written since.
+    With a new id it replaces every dataset.
     """
     companies, profiles = run_together(
         spark,
@@ -37,13 +38,12 @@ def run_end_to_end(
             ),
         ],
     )
-    labelled = lake.snapshot("warehouse", "labelled_companies")
-    labelled.replace(companies, run_id)
+    labelled = lake.snapshot("warehouse", "labelled_companies").replace(companies, run_id)
 
     model_dir = lake.path("models", "bankruptcy")
     store = ModelStore(spark, model_dir)
-    if store.versions.has(run_id):
-        training = store.load()
+    if store.has(run_id):
+        training = store.load(label=run_id)
     else:
         training = run_training(labelled, settings, model_dir, run_id)
 

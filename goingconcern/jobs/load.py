@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
+from goingconcern.functions.fields import CsvDialect
 from goingconcern.functions.names import quoted
 from goingconcern.operators.joins import full_outer_join, key_counts
 from goingconcern.operators.mapping import UNIFIED_MAPPING, apply_mapping
 from goingconcern.schema import EXPENSES, FEED_COLUMNS, PROFITABILITY, columns_ddl
 from goingconcern.session import checkpoint, run_together, small_table
+from goingconcern.sources import landing
 from goingconcern.sources.bookmark import Bookmark, Run
-from goingconcern.sources.csv_files import CsvDialect, list_files, read_csv
 from goingconcern.sources.tables import AppendTable, SnapshotTable
-from goingconcern.sources.warehouse import open_target
+from goingconcern.sources.warehouse import JdbcTable, open_target
 
 _RUN_TOTALS = ("financial_rows", "ratio_rows", "matched_rows", "appended_rows", "table_rows")
 _TOTAL_DECIMAL = "decimal(38,9)"
@@ -33,46 +34,96 @@ def unify(financials: DataFrame, ratios: DataFrame, counts: DataFrame | None = N
     return apply_mapping(joined, UNIFIED_MAPPING)
 
 
+def delivered_files(spark: SparkSession, financials_dir: str, ratios_dir: str) -> DataFrame:
+    """The files below the two sources' folders, each under its feed."""
+    statements = landing.landed_files(spark, financials_dir).withColumn("feed", F.lit("financials"))
+    analyses = landing.landed_files(spark, ratios_dir).withColumn("feed", F.lit("ratios"))
+    return statements.union(analyses)
+
+
 def run_load(
     spark: SparkSession,
     job_name: str,
     financials_dir: str,
     ratios_dir: str,
-    target: AppendTable,
+    target: AppendTable | JdbcTable,
+    staging_dir: str | None = None,
     bookmarks: bool = True,
     dialect: CsvDialect = CsvDialect(),
+    strict: bool = True,
 ) -> Run:
-    """Load the CSV files below the two folders into the target, creating it if absent.
+    """Load the files below the two folders into the target, creating it if absent.
 
     With ``bookmarks`` a run takes only the files that no committed run of this job has taken;
     without, it takes all of them again. A stopped run can be started again either way, and then
-    loses and repeats no rows.
+    loses and repeats no rows. Broken lines and unusable files go to ``load_quarantine``; if
+    ``strict``, so do files whose header lacks a column.
+
+    With a ``staging_dir``, which an outside database needs, the joined rows are written there
+    first, and the job keeps its records there instead of in the target's folder.
     """
-    bookmark = _bookmark(job_name, target)
-    folders = {"financials": financials_dir, "ratios": ratios_dir}
-    waiting = {feed: list_files(spark, folder) for feed, folder in folders.items()}
-    run = bookmark.begin(waiting, only_new=bookmarks)
+    home = _home(job_name, target, staging_dir)
+    bookmark = Bookmark(spark, home)
+    parse = partial(landing.parse_listed, dialect=dialect, strict=strict)
+    run = bookmark.begin(delivered_files(spark, financials_dir, ratios_dir), parse, bookmarks)
 
-    reads = (partial(read_csv, spark, run.files[f], FEED_COLUMNS[f], dialect) for f in folders)
-    financials, ratios = run_together(spark, reads)
-    counts = checkpoint(key_counts(financials, ratios, "company_id", "id"))
     label = f"{job_name}-{run.label}"
-    target.create_and_append(unify(financials, ratios, counts), label)
-
+    financials, ratios = (landing.records(run.lines, feed, []) for feed in ("financials", "ratios"))
+    counts = checkpoint(key_counts(financials, ratios, "company_id", "id"))
     matched = F.when(F.col("matched"), F.col("joined_rows"))
-    inputs = counts.agg(F.sum("left_rows"), F.sum("right_rows"), F.sum(matched)).fillna(0)
-    read, *stored = run_together(
-        spark, [inputs.first, target.read_load(label).count, target.read().count]
-    )
-    return bookmark.commit(run, dict(zip(_RUN_TOTALS, (*read, *stored), strict=True)))
+    sums = counts.agg(*map(F.sum, ("left_rows", "right_rows", matched, "joined_rows"))).fillna(0)
+
+    def append() -> int:
+        rows = unify(financials, ratios, counts)
+        target.create_if_absent(rows.schema)
+        if staging_dir:
+            rows = SnapshotTable(spark, f"{home}/staged_rows").replace(rows, label)
+        target.append(rows, label)
+        return target.row_count()
+
+    def set_aside() -> int:
+        quarantine = load_quarantine(job_name, target, staging_dir)
+        quarantine.create_and_append(landing.rejected(run.lines, ["feed", "file_path"]), label)
+        return quarantine.read_load(label).count()
 
+    read, stored, rejected = run_together(spark, [sums.first, append, set_aside])
+    totals = dict(zip(_RUN_TOTALS, (*read, stored), strict=True))
+    return bookmark.commit(run, totals | {"quarantined": rejected})
 
-def run_history(job_name: str, target: AppendTable) -> DataFrame:
+
+def run_outside_load(
+    spark: SparkSession,
+    job_name: str,
+    financials_dir: str,
+    ratios_dir: str,
+    kind: str,
+    options: Mapping[str, str],
+    staging_dir: str,
+) -> DataFrame:
+    """Load new files into an outside warehouse through staging, and return the target's rows.
+
+    See ``open_target`` for kinds and options. Columns that a file lacks are null.
+    """
+    target = open_target(spark, kind, options)
+    run_load(spark, job_name, financials_dir, ratios_dir, target, staging_dir, strict=False)
+    return target.read()
+
+
+def load_quarantine(
+    job_name: str, target: AppendTable | JdbcTable, staging_dir: str | None = None
+) -> AppendTable:
+    """The lines and files that a job could not load, each with the reason."""
+    return AppendTable(target.spark, f"{_home(job_name, target, staging_dir)}/quarantine")
+
+
+def run_history(
+    job_name: str, target: AppendTable | JdbcTable, staging_dir: str | None = None
+) -> DataFrame:
     """Per committed run, the rows it read, matched and appended, and the table's size after it."""
-    runs = _bookmark(job_name, target).history()
+    runs = Bookmark(target.spark, _home(job_name, target, staging_dir)).history()
     return small_table(
         target.spark,
-        [(run.number, *(run.totals[name] for name in _RUN_TOTALS)) for run in runs],
+        [[run[name] for name in ("run_no", *_RUN_TOTALS)] for run in runs],
         f"run_no int, {columns_ddl(_RUN_TOTALS, 'bigint')}",
     )
 
@@ -116,6 +167,10 @@ def company_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bookmark(job_name: str, target: AppendTable) -> Bookmark:
-    """A job's bookmark lies in its target's folder, so that neither outlives the other."""
-    return Bookmark(target.spark, (target.versions.root / "_bookmarks" / job_name).path)
+def _home(job_name: str, target: AppendTable | JdbcTable, staging_dir: str | None) -> str:
+    """Where a job keeps its records: by default in the target, so neither outlives the other."""
+    if staging_dir:
+        return f"{staging_dir}/{job_name}"
+    if not isinstance(target, AppendTable):
+        raise ValueError("A load into an outside database needs a staging folder")
+    return (target.versions.root / "_bookmarks" / job_name).path

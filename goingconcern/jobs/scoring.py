@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goingconcern.functions.fields import CsvDialect
 from goingconcern.functions.risk import HIGH_RISK_FROM, verdict
 from goingconcern.learning.models import score_profiles
 from goingconcern.learning.store import ModelStore
 from goingconcern.operators.mapping import ColumnMapping, apply_mapping
-from goingconcern.sources.csv_files import CsvDialect, list_files, read_csv
+from goingconcern.sources.csv_files import read_csv
 from goingconcern.sources.tables import SnapshotTable
 
 PROFILE_IDENTITY = (ColumnMapping("company_id", "company_id"), ColumnMapping("company", "company"))
@@ -23,17 +24,19 @@ def run_scoring(
     keep: Sequence[ColumnMapping] = PROFILE_IDENTITY,
     threshold: float | None = HIGH_RISK_FROM,
     dialect: CsvDialect = CsvDialect(),
+    quarantine: SnapshotTable | None = None,
 ) -> DataFrame:
     """Give every profile a probability, a risk tier and a recommendation; return the stored table.
 
     The CSV files may have their columns in any order, but each must have the ``keep`` columns and
     all of the model's features. Gaps within a column get the model's fill values. A ``threshold``
-    of None stands for the one that was tuned in training.
+    of None stands for the one that was tuned in training. A broken line or an unusable file stops
+    the job, unless there is a ``quarantine`` to take it.
     """
     training = ModelStore(spark, model_dir).load()
     threshold = training.tuned_threshold() if threshold is None else threshold
     model = training.model()
     kept = [column.source for column in keep]
-    profiles = read_csv(spark, list_files(spark, profiles_dir), [*kept, *model.inputs], dialect)
+    profiles = read_csv(spark, profiles_dir, [*kept, *model.inputs], dialect, quarantine)
     scored = apply_mapping(score_profiles(model, profiles, kept), keep, ["probability"])
     return target.replace(scored.select("*", *verdict(F.col("probability"), threshold)))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goingconcern.functions.numbers import count_nulls
 from goingconcern.functions.risk import HIGH_RISK_FROM
 from goingconcern.learning.families import Candidate
 from goingconcern.learning.features import TrainingSet
@@ -21,23 +22,25 @@ from goingconcern.learning.settings import TrainingSettings
 from goingconcern.learning.split import training_part, with_split
 from goingconcern.learning.store import ModelStore
 from goingconcern.operators.evaluation import confusion_metrics
-from goingconcern.session import run_together, small_table
-from goingconcern.sources.tables import Lake, SnapshotTable
+from goingconcern.schema import RATIOS
+from goingconcern.session import checkpoint, run_together, small_table
+from goingconcern.sources.labelled import import_labelled
+from goingconcern.sources.tables import Lake
 
 
 def run_training(
-    training_table: SnapshotTable,
+    labelled: DataFrame,
     settings: TrainingSettings,
     model_dir: str,
     run_id: str = "models",
 ) -> Training:
-    """Train on a stored labelled table and fill the model folder.
+    """Train on the stored rows of a labelled table and fill the model folder.
 
     The models are committed together with the tables ``leaderboard`` (validation metrics) and
     ``predictions`` (of each family's best validated model, never of a refit).
     """
-    spark = training_table.spark
-    companies = with_split(training_table.read(), settings.validation_share, settings.seed)
+    spark = labelled.sparkSession
+    companies = with_split(labelled, settings.validation_share, settings.seed)
     training, scores = train(companies, settings)
     ModelStore(spark, model_dir).save(
         training.trimmed() if settings.saves_only_default else training,
@@ -48,6 +51,31 @@ def run_training(
     return training
 
 
+def train_on_table(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    model_dir: str,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
+    """Train on a table known only by its name or folder; return every company's prediction.
+
+    See ``import_labelled`` for what the table may look like. It is only read.
+    """
+    labelled = checkpoint(import_labelled(spark, source, target))
+    training = run_training(labelled, settings, model_dir)
+    companies = with_split(labelled, settings.validation_share, settings.seed)
+    scored = training.model().score(companies)
+    return scored.select(
+        "company_id",
+        "bankrupt",
+        count_nulls(RATIOS).alias("missing_ratios"),
+        "split",
+        "probability",
+        (F.col("probability") >= training.tuned_threshold()).cast("int").alias("prediction"),
+    )
+
+
 def choose_depth(
     companies: DataFrame, lake: Lake, depths: Sequence[int] = (2, 4, 6), folds: int = 3
 ) -> DataFrame:

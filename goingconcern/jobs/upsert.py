@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goingconcern.operators.companies import VERSION_COLUMNS, merge_sides, stack_sides
+from goingconcern.operators.companies import (
+    VERSION_COLUMNS,
+    merge_sides,
+    positive_filings,
+    stack_sides,
+)
 from goingconcern.operators.latest import latest_per_company
 from goingconcern.operators.mapping import UNIFIED_MAPPING, apply_mapping
 from goingconcern.schema import RECENCY, STATEMENT_RATIOS
@@ -38,12 +43,34 @@ def upsert_companies(
     a ``bankrupt`` label; they must include any earlier filings of companies that are new to it.
     """
     rows = apply_mapping(stack_sides(financials, ratios), UNIFIED_MAPPING, keep=VERSION_COLUMNS)
-    if target.exists():
-        affected = rows.select("company_id")
-        if filings is not None:
-            affected = affected.union(filings.select("company_id"))
-        rows = rows.unionByName(target.lookup(affected), allowMissingColumns=True)
-    target.upsert(merge_sides(rows, filings), label)
+    target.upsert(changed_companies(rows, target, filings).drop("stored"), label)
+
+
+def changed_companies(sides: DataFrame, target: KeyedTable, filings: DataFrame | None) -> DataFrame:
+    """The merged rows of the companies that stacked rows or filings really change.
+
+    If the table exists, column ``stored`` holds each company's old row, or null for a new one.
+    """
+    if not target.exists():
+        return merge_sides(sides, filings)
+    affected, state = sides.select("company_id"), list(VERSION_COLUMNS)
+    if filings is not None:
+        affected, state = affected.union(filings.select("company_id")), [*state, "bankrupt"]
+    stored = target.lookup(affected).withColumn("stored", F.struct("*"))
+    both = sides.unionByName(stored, allowMissingColumns=True)
+    merged = merge_sides(both, filings, stored=F.any_value("stored", True))
+    return merged.where(" OR ".join(f"NOT {name} <=> stored.{name}" for name in state))
+
+
+def remember_failures(
+    filings: DataFrame, reported: DataFrame, failures: KeyedTable, label: str
+) -> DataFrame:
+    """Store a batch's bankruptcies; return them with earlier ones of the ``reported`` companies."""
+    relevant = failed = positive_filings(filings)
+    if failures.exists():
+        relevant = failed.union(failures.lookup(reported))
+    failures.upsert(failed.distinct(), label)
+    return relevant
 
 
 def current_companies(target: KeyedTable) -> DataFrame:
@@ -72,7 +99,8 @@ def upsert_statements(financials: DataFrame, target: KeyedTable) -> DataFrame:
     )
     changed = F.when(F.isnotnull("stored"), F.expr(differences))
     outcomes = pairs.withColumn("changed_ratios", changed).withColumn("outcome", outcome)
-    target.upsert(outcomes.where("outcome != 'stale'").select(batch.columns))
+    newer = outcomes.where("outcome != 'stale' AND NOT row_id <=> stored.row_id")
+    target.upsert(newer.select(batch.columns))
     return outcomes.select(
         "company_id",
         F.col("stored.row_id").alias("stored_row_id"),

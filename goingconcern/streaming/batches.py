@@ -1,15 +1,25 @@
 """What the streaming jobs share: a file source, first arrivals, and labelled micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from goingconcern.schema import SOURCE_SCHEMAS
+from goingconcern.session import using_settings
 from goingconcern.sources.folders import Folder, literal_path
 from goingconcern.sources.tables import Lake
 
+# Streams remember every id that they have seen, which must not have to fit the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(spark: SparkSession, schema: str, **options) -> DataStreamReader:
     """A reader of nested folders that takes every new file, even one last modified long ago."""
@@ -25,19 +35,14 @@ def read_inbox(spark: SparkSession, folder: str, table: str, **options) -> DataF
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One of the copies that share a key, in the batch that first brings it. Keys never expire.
 
-    This is ``dropDuplicates`` as an aggregate, so copies are combined before the shuffle. A key is
-    new if the first and the last batch that brought it are the same.
+    Only keys are kept in the stream's state. Each task drops its own copies before the shuffle, so
+    a much repeated row burdens no single task.
     """
-    return (
-        stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("batch_time"))
-        .groupBy(key)
-        .agg(
-            F.any_value("row").alias("row"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("row.*")
-    )
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(pc.unique(batch[key]), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def run_batches(
@@ -61,13 +66,13 @@ def run_batches(
             "are already stored. Restore it, or start in a new lake."
         )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", progress.path)
+    writer = (
+        stream.writeStream.option("checkpointLocation", progress.path)
         .foreachBatch(lambda batch, number: handle(batch, f"{job_name}-{number}"))
         .trigger(**trigger)
-        .start()
     )
+    with using_settings(stream.sparkSession, _STATE_ON_DISK):
+        query = writer.start()
     try:
         if not started.holds(job_name):
             started.create_file(job_name)

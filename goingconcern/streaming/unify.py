@@ -5,8 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goingconcern.jobs.upsert import upsert_companies
-from goingconcern.operators.companies import positive_filings
+from goingconcern.jobs.upsert import remember_failures, upsert_companies
 from goingconcern.session import run_together
 from goingconcern.sources.tables import KeyedTable, Lake
 from goingconcern.streaming.batches import run_batches
@@ -42,17 +41,9 @@ def run_unify(
     def handle(batch: DataFrame, label: str) -> None:
         arrived = run_together(lake.spark, (partial(store, batch, t, label) for t in streams))
         statements, analyses, filed = arrived
-        relevant = failed = positive_filings(filed)
-        if failures.exists():
-            reported = statements.select("company_id").union(analyses.select("id"))
-            relevant = failed.union(failures.lookup(reported))
-        run_together(
-            lake.spark,
-            [
-                lambda: failures.upsert(failed.distinct(), label),
-                lambda: upsert_companies(statements, analyses, companies, relevant, label),
-            ],
-        )
+        reported = statements.select("company_id").union(analyses.select("id"))
+        relevant = remember_failures(filed, reported, failures, label)
+        upsert_companies(statements, analyses, companies, relevant, label)
 
     # One query over all three streams gives the table a single writer.
     wrapped = (stream.select(F.struct("*").alias(table)) for table, stream in streams.items())

@@ -1,10 +1,11 @@
 from goingconcern.jobs.end_to_end import run_end_to_end
 from goingconcern.learning.store import ModelStore
-from tests.made_up_tables import is_planted_failure, planted_tables
+from goingconcern.schema import PROFITABILITY
+from tests.made_up_tables import is_planted_failure, planted_tables, write_tables
 from tests.stops import stopped_before_commit_of
 
 
-def test_a_stopped_flow_resumes_and_advises_against_the_planted_failures(
+def test_a_stopped_flow_resumes_with_its_own_tables_and_model_after_another_has_run(
     spark, planted_dir, lake, tmp_path
 ):
     def commits():
@@ -12,6 +13,11 @@ def test_a_stopped_flow_resumes_and_advises_against_the_planted_failures(
 
     with stopped_before_commit_of("recommendations"):
         run_end_to_end(spark, planted_dir, lake, "monday")
+    other = planted_tables()
+    sound = (row for row in other["ratios"] if float(row[PROFITABILITY]) > 0.7)
+    other["bankruptcies"] = [{"company_id": row["id"], "bankrupt": 1} for row in sound]
+    other["company_profiles"] = other["company_profiles"][:10]
+    run_end_to_end(spark, write_tables(tmp_path / "other", other), lake, "tuesday")
     finished = commits()
     verdicts = run_end_to_end(spark, planted_dir, lake, "monday").collect()
 

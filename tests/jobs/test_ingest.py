@@ -1,6 +1,6 @@
 import os
 
-from goingconcern.streaming.ingest import ingest_files, ingest_folder, ledger
+from goingconcern.jobs.ingest import ingest_folder, ledger
 from tests.stops import stopped_before_commit_of
 from tests.support import tuples, write_files
 
@@ -10,14 +10,14 @@ ENTRY = ("file_path", "run_no", "loaded_records", "rejected_records")
 CONTENT = "Total Asset Turnover|ID\n0.1|a\n0.2\n"
 
 
-def test_each_file_in_a_folder_is_taken_once(spark, lake, tmp_path):
+def test_each_file_in_a_folder_is_taken_once(lake, tmp_path):
     folder = write_files(tmp_path / "in box", {"ratios/a [1].txt": CONTENT})
-    ingest_folder(spark, folder, lake)
+    ingest_folder(folder, lake)
     write_files(tmp_path / "in box", {"ratios/copied/long_ago.txt": CONTENT})
     os.utime(f"{folder}/ratios/copied/long_ago.txt", (1_000, 1_000))
     with stopped_before_commit_of("ingested_files"):
-        ingest_folder(spark, folder, lake)
-    assert [ingest_folder(spark, folder, lake) for _ in range(2)] == [2, 3]
+        ingest_folder(folder, lake)
+    assert [ingest_folder(folder, lake) for _ in range(2)] == [3, 4]
 
     assert tuples(ledger(lake).read(), *ENTRY) == [
         ("ratios/a [1].txt", 1, 1, 1),
@@ -28,11 +28,12 @@ def test_each_file_in_a_folder_is_taken_once(spark, lake, tmp_path):
     assert tuples(lake.log("quarantine", "landed_lines").read(), "raw_line") == [("0.2",)] * 2
 
 
-def test_empty_files_and_unknown_feeds_are_not_lost(deliver, lake):
-    files = [
-        {"file_path": "empty.csv", "feed": "ratios", "content": ""},
-        {"file_path": "memo.txt", "feed": "memos", "content": CONTENT},
+def test_every_file_enters_the_ledger(lake, tmp_path):
+    contents = {"ratios/empty.csv": "", "ratios/a.pdf": "?", "memos/_desk/_memo.Txt": CONTENT}
+    ingest_folder(write_files(tmp_path / "in", contents), lake)
+    assert tuples(ledger(lake).read(), *ENTRY, "skipped") == [
+        ("memos/_desk/_memo.Txt", 1, 1, 1, None),
+        ("ratios/a.pdf", 1, 0, 0, "unsupported_type"),
+        ("ratios/empty.csv", 1, 0, 0, "empty_file"),
     ]
-    ingest_files(deliver("landing_files", files), lake)
-    assert tuples(ledger(lake).read(), *ENTRY) == [("empty.csv", 1, 0, 0), ("memo.txt", 1, 1, 1)]
     assert tuples(lake.log("raw", "other_lines").read(), "feed", "raw_line") == [("memos", "0.1|a")]

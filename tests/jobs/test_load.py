@@ -79,6 +79,46 @@ def test_a_stopped_run_loses_and_repeats_nothing(deliver, run, target, unfinishe
     assert tuples(target.read(), "company_id") == [("a",), ("b",)]
 
 
+def test_bad_lines_and_files_are_set_aside_and_never_block_the_load(deliver, run, target, tmp_path):
+    deliver("_late.Csv", financials=["a"], ratios=["a"])
+    # These files are damaged on purpose.
+    header = ",".join(FEED_COLUMNS["ratios"])
+    write_files(tmp_path / "ratios", {"cut.csv": f"{header}\nb,1", "odd.csv": "x\n", "a.xls": "?"})
+    assert run().totals["table_rows"] == 1
+    assert tuples(load.load_quarantine("nightly", target).read(), "file_path", "reason") == [
+        ("a.xls", "unsupported_type"),
+        ("cut.csv", "too_few_fields"),
+        ("odd.csv", "absent_column id"),
+    ]
+
+
+def test_the_next_run_succeeds_once_an_unreadable_file_is_withdrawn(deliver, run, tmp_path):
+    deliver("1.csv", financials=["a"], ratios=["a"])
+    write_files(tmp_path / "ratios", {"2.csv.gz": "made up, and not compressed at all"})
+    with pytest.raises(Exception, match="inflate"):
+        run()
+    (tmp_path / "ratios" / "2.csv.gz").unlink()
+    assert run().totals["table_rows"] == 1
+
+
+def test_files_are_read_only_while_they_are_staged(deliver, run, target, tmp_path):
+    deliver("1.csv", financials=["a"], ratios=["a"])
+    with stopped_before_commit_of("nightly-run-1"):
+        run()
+    deliver("1.csv", financials=["overwritten"], ratios=[])
+    assert run().totals["matched_rows"] == 1
+    assert tuples(target.read(), "company_id") == [("a",)]
+
+
+def test_files_reach_an_outside_target_once_through_a_stop(spark, deliver, tmp_path):
+    deliver("1.csv", financials=["a", "b"], ratios=["a"])
+    folders = (str(tmp_path / name) for name in ("financials", "ratios"))
+    job = ("nightly", *folders, "orc", {"path": str(tmp_path / "orc")}, str(tmp_path / "staging"))
+    with stopped_before_commit_of("nightly/taken"):
+        load.run_outside_load(spark, *job)
+    assert tuples(load.run_outside_load(spark, *job), "company_id") == [("a",), ("b",)]
+
+
 def test_a_failed_staged_load_leaves_the_target_as_it_was(spark, tmp_path):
     options, staging = {"path": str(tmp_path / "outside")}, str(tmp_path / "staging")
     rows = small_table(spark, [("a", Decimal("0.5")), ("", None)], "ID string, ratio decimal(18,9)")

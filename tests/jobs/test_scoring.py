@@ -29,7 +29,7 @@ def test_every_profile_is_scored_whatever_the_column_order(spark, model_dir, lak
 def test_a_file_without_a_feature_is_refused(spark, model_dir, lake, tmp_path):
     content = profile_file([name for name in RATIOS if name != LIQUIDITY], [("a", "0.5")])
     folder = write_files(tmp_path / "profiles", {"a.csv": content})
-    with pytest.raises(ValueError, match=f"'{LIQUIDITY}' is absent"):
+    with pytest.raises(ValueError, match=f"absent_column {LIQUIDITY}"):
         run_scoring(spark, model_dir, folder, lake.snapshot("warehouse", "scored"))
 
 

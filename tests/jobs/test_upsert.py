@@ -41,6 +41,7 @@ def test_late_partial_stopped_and_repeated_loads_leave_one_current_row(spark, la
         run(*late)
         assert stored() == [("a", "newer", Decimal("0.1")), ("b", "0.3", Decimal("0.2"))]
     assert tuples(quarantine.read(), "source_table", "row_id") == [("financials", 4), ("ratios", 4)]
+    assert not list(target.versions.latest().folder.names("*/*/*.parquet"))
 
 
 def test_the_change_log_says_what_happened_to_each_company(spark, target):

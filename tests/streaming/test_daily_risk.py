@@ -2,6 +2,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -54,3 +55,13 @@ def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, deliver, la
             query.stop()
         job.result()
     assert tuples(dashboard(lake).read(), "requests", "mean_probability") == [(2, 0.5)]
+
+
+def test_a_plain_session_keeps_only_keys_and_keeps_them_off_the_heap(spark, deliver, lake):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    run_daily_risk(deliver("endpoint_log", [reply(1, 1, 0.25), reply(2, 1, 0.75)]), lake)
+    progress = lake.path("checkpoints", "daily-risk")
+    assert "RocksDB" in Path(progress, "offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get(provider)
+    state = spark.read.load(progress, "statestore")
+    assert tuples(state, "key.*", "value.*") == [(1, None), (2, None)]

@@ -65,6 +65,21 @@ def test_from_a_query_to_training_to_scoring(spark, run, planted_dir, landing, t
     assert SnapshotTable(spark, str(scored)).read().count() == 100
 
 
+def test_from_landed_files_through_the_warehouse_to_recommendations(run, landing, lake, tmp_path):
+    filings = arrow_table("bankruptcies", TABLES["bankruptcies"])
+    (landing / "bankruptcies").mkdir()
+    pyarrow.csv.write_csv(filings, landing / "bankruptcies" / "court.csv")
+    table, models = tmp_path / "labelled", tmp_path / "models"
+    run("refresh", landing, lake.root, table)
+    assert "challenger" in run("promote", table, models, "--set", "trees=2")
+    assert "Avoid" in run("score", models, landing / "profiles", tmp_path / "scored")
+
+
+def test_published_names_answer_sql(run, planted_dir, tmp_path):
+    run("publish", planted_dir, tmp_path)
+    assert "600" in run("sql", tmp_path, "SELECT count(*) FROM unified NATURAL JOIN labels")
+
+
 def test_the_whole_flow(run, planted_dir, lake):
     assert "Invest" in run("run-all", planted_dir, lake.root, "monday", "--set", "trees=2")
 

@@ -8,6 +8,7 @@ from goingconcern.jobs.views import publish_views
 from goingconcern.operators import cohorts, statistics
 from goingconcern.operators.companies import company_labels
 from goingconcern.operators.correlation import correlate_features
+from goingconcern.operators.separation import separation
 from goingconcern.plans.shared import companies, labelled, output_lake
 from goingconcern.schema import (
     ANALYST_RATIOS,
@@ -68,7 +69,7 @@ def indicator_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each ratio alone separates the classes, by measures that outliers don't sway."""
-    return statistics.separation(labelled(spark, data_dir))
+    return separation(checkpoint(labelled(spark, data_dir).drop("company_id")))
 
 
 def dispersion_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

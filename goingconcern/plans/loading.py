@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from goingconcern.jobs import load, zones
+from goingconcern.jobs.catalog import SqlCatalog
 from goingconcern.operators.mapping import (
     ANALYST_MAPPING,
     ColumnMapping,
     apply_mapping,
     audit_decimal_types,
 )
+from goingconcern.operators.replies import recommendations
 from goingconcern.plans.shared import labelled, output_lake
 from goingconcern.schema import ANALYST_RATIOS, RATIO_DECIMAL
 from goingconcern.sources.inputs import labelled_sources, ratio_sources, read_source
@@ -16,6 +18,14 @@ from goingconcern.sources.inputs import labelled_sources, ratio_sources, read_so
 # What a bare DECIMAL commonly means, and the type that the warehouse declares instead.
 CANDIDATE_DECIMALS = ("decimal(10,0)", "decimal(10,2)", RATIO_DECIMAL)
 
+_COMPANY_OVERVIEW = """
+    SELECT company_id, unified.debt_ratio_percentage AS debt_text,
+           features.working_capital_to_total_assets AS liquidity,
+           features.net_income_to_total_assets AS profitability,
+           bankrupt, probability, risk, recommendation
+    FROM unified JOIN features USING (company_id) JOIN labels USING (company_id)
+    LEFT JOIN scored USING (company_id)"""
+
 
 def mapped_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analyst row under the warehouse's column names and types."""
@@ -53,3 +63,13 @@ def build_labelled_table(
     """Store the table that exploration and training read, and put it in the catalog as ``name``."""
     table = output_lake(spark, out_dir).snapshot("warehouse", "labelled_companies", name)
     return table.replace(labelled(spark, data_dir))
+
+
+def publish_sql_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish four lasting SQL names, and join them in a session that knows only their folder."""
+    catalog = SqlCatalog(spark, output_lake(spark, out_dir).path("warehouse", "catalog"))
+    catalog.publish_companies(*labelled_sources(spark, data_dir))
+    catalog.publish_scores(recommendations(read_source(spark, data_dir, "endpoint_log")))
+    return SqlCatalog(spark.newSession(), catalog.folder).sql(_COMPANY_OVERVIEW)

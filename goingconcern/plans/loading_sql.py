@@ -72,3 +72,15 @@ LAKE_ZONE_INVENTORY = f"WITH {COMPANIES}" + " UNION ALL ".join(
 )
 
 LABELLED_TABLE = f"WITH {COMPANIES} SELECT * FROM labelled"
+
+COMPANY_OVERVIEW = f"""
+    WITH {COMPANIES},
+    scored AS (
+        SELECT DISTINCT ON (company_id) company_id, probability, probability >= 0.5 AS is_high
+        FROM endpoint_log WHERE probability BETWEEN 0 AND 1
+        ORDER BY company_id, scored_at DESC, request_id DESC)
+    SELECT company_id, debt_ratio_percentage AS debt_text, liquidity, profitability, bankrupt,
+           probability,
+           CASE is_high WHEN true THEN 'High Risk' WHEN false THEN 'Low Risk' END AS risk,
+           CASE is_high WHEN true THEN 'Avoid' WHEN false THEN 'Invest' END AS recommendation
+    FROM merged JOIN indicators USING (company_id) LEFT JOIN scored USING (company_id)"""

@@ -1,13 +1,14 @@
 """Queries that prepare training data, fit and compare models, and score new companies."""
 
 import uuid
-from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goingconcern.functions.numbers import as_numbers
+from goingconcern.jobs.backtest import run_backtest
 from goingconcern.jobs.end_to_end import run_end_to_end
 from goingconcern.jobs.training import choose_depth, compare_presets, run_training
 from goingconcern.learning.baseline import LogisticBaseline
@@ -23,10 +24,10 @@ from goingconcern.plans.shared import labelled, output_lake, training_set
 from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint, run_together
 from goingconcern.sources.inputs import labelled_sources, read_source
-from goingconcern.sources.tables import Lake, SnapshotTable
+from goingconcern.sources.tables import Lake
 
 QUALITY_PRESETS = ("medium_quality", "good_quality", "high_quality", "best_quality")
-SEARCH_GRID = TrainingSettings(trees=(10, 20), max_depths=(2, 3, 4), step_sizes=(0.25, 0.5))
+DECISION_DATES = (date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1))
 
 
 def sources_to_recommendations(
@@ -86,18 +87,18 @@ def refit_full_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "default_probability": ModelStore(spark, model_dir).load_model(),
     }
     learned_from = F.lit(training.model().companies).cast("bigint").alias("refit_companies")
-    scored = score_all(with_split(table.read(), settings.validation_share, settings.seed), models)
+    scored = score_all(with_split(table, settings.validation_share, settings.seed), models)
     return scored.select("company_id", "bankrupt", "split", *models, learned_from)
 
 
 def time_limited_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, time_limit: float = 300
 ) -> DataFrame:
-    """Try a grid of boosted trees until it is done or time is up, and save the best of them.
+    """Try ever larger boosted trees until time is up, and save the best of them.
 
     Returns the leaderboard of the settings that finished; the model in place 1 is the saved one.
     """
-    settings = replace(SEARCH_GRID, time_limit=time_limit, keep_only_default=True)
+    settings = TrainingSettings(trees=(5,), time_limit=time_limit, open_ended=True)
     store = _train(spark, data_dir, output_lake(spark, out_dir), "search", settings)
     return store.table("leaderboard")
 
@@ -157,14 +158,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return score_all(distinct, models).drop(*RATIOS)
 
 
+def backtest_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """What a model of each past quarter would have advised, beside the bankruptcies since."""
+    lake = output_lake(spark, out_dir)
+    tables = lake.snapshot("reports", "backtest"), lake.snapshot("reports", "backtest_summary")
+    return run_backtest(*labelled_sources(spark, data_dir), DECISION_DATES, *tables)
+
+
 def _model_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return output_lake(spark, out_dir).path("models", name)
 
 
-def _labelled_table(spark: SparkSession, data_dir: str, lake: Lake) -> SnapshotTable:
-    table = lake.snapshot("warehouse", "labelled_companies")
-    table.replace(labelled(spark, data_dir))
-    return table
+def _labelled_table(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+    return lake.snapshot("warehouse", "labelled_companies").replace(labelled(spark, data_dir))
 
 
 def _train(

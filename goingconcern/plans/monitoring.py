@@ -46,6 +46,12 @@ def risk_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.recommendations(read_source(spark, data_dir, "endpoint_log"))
 
 
+def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bankruptcy, whether monitoring warned of it, and how many days ahead."""
+    log = read_source(spark, data_dir, "endpoint_log")
+    return replies.warning_lead_times(log, read_source(spark, data_dir, "bankruptcies"))
+
+
 def profile_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each new company's liquidity, profitability and debt lie among the known companies'."""
     profiles = read_source(spark, data_dir, "company_profiles")

@@ -103,3 +103,20 @@ SCORING_INPUT_DRIFT = f"""
            if(known_count > 0 AND profile_count > 0, sum((a - b) * ln(a / b)), NULL)
                AS stability_index
     FROM shares GROUP BY feature"""
+
+WARNING_LEAD_TIMES = """
+    WITH failures AS (
+        SELECT company_id, min(filed_on) AS first_filed_on FROM bankruptcies
+        WHERE bankrupt = 1 AND company_id IS NOT NULL AND filed_on IS NOT NULL GROUP BY ALL),
+    earlier AS (
+        SELECT company_id, scored_at, probability >= 0.5 AS warns,
+               bool_and(probability >= 0.5) OVER (
+                   PARTITION BY company_id ORDER BY scored_at DESC, request_id DESC) AS unbroken
+        FROM (SELECT DISTINCT * FROM endpoint_log) JOIN failures USING (company_id)
+        WHERE probability BETWEEN 0 AND 1 AND scored_at < first_filed_on)
+    SELECT company_id, first_filed_on, count(warns) AS replies, count(*) FILTER (warns) AS warnings,
+           CASE WHEN replies = 0 THEN 'unscored' WHEN warnings = 0 THEN 'missed'
+                WHEN bool_or(unbroken) THEN 'warned' ELSE 'withdrawn' END AS outcome,
+           min(scored_at) FILTER (unbroken) AS warned_since,
+           CAST(first_filed_on - CAST(warned_since AS DATE) AS INTEGER) AS lead_days
+    FROM failures LEFT JOIN earlier USING (company_id) GROUP BY company_id, first_filed_on"""

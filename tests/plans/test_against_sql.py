@@ -74,6 +74,8 @@ SQL = {
     monitoring.risk_recommendation: monitoring_sql.RISK_RECOMMENDATION,
     monitoring.profile_peer_percentiles: monitoring_sql.PROFILE_PEER_PERCENTILES,
     monitoring.scoring_input_drift: monitoring_sql.SCORING_INPUT_DRIFT,
+    monitoring.warning_lead_time: monitoring_sql.WARNING_LEAD_TIMES,
+    loading.publish_sql_catalog: loading_sql.COMPANY_OVERVIEW,
 }
 
 # Plan nodes that compare all pairs of rows or call Python row by row.

@@ -1,5 +1,7 @@
 """The modelling queries on the supplied tables, measured by how they do on held-out companies."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -130,11 +132,18 @@ def test_higher_presets_cost_more_and_deployment_trims_them(spark, planted_dir):
 def test_a_search_out_of_time_saves_the_best_model_so_far(spark, planted_dir, lake):
     board = modelling.time_limited_training(spark, planted_dir, lake.root, time_limit=0).toPandas()
     winner = board[board.place == 1].squeeze()
-    assert 1 <= len(board) < len(modelling.SEARCH_GRID.candidates())
+    assert len(board) == 1
     assert winner.f1 == board.f1.max() > 0.8
     assert ModelStore(spark, lake.path("models", "search")).names() == [winner.model]
 
 
+def test_a_search_goes_on_until_its_limit(spark, planted_dir):
+    started = time.monotonic()
+    board = modelling.time_limited_training(spark, planted_dir, time_limit=20).toPandas()
+    assert 20 <= time.monotonic() - started < 40
+    assert len(board) > 1 and board.model.is_unique
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_the_baseline_reaches_the_optimum_that_newtons_method_finds(spark, request, lake, tables):
     data_dir = request.getfixturevalue(tables)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from goingconcern.llm.arrays import bounds_of, owners_of, ranges, runs, stable_order
+from goingconcern.llm.arrays import owners_of, ranges, runs, stable_order
 
 _K1, _B = 1.2, 0.75
 # Bounds are compared with a little slack, so that rounding can never prune a hit.

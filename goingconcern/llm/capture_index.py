@@ -20,8 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from goingconcern.llm import files, frames, warc
 from goingconcern.llm.loser_tree import merge_runs
-from goingconcern.llm.warc_records import CorruptArchive, Record, digest, read_records, split_message
-from goingconcern.session import parallelism
+from goingconcern.llm.warc_records import (
+    CorruptArchive,
+    Record,
+    digest,
+    read_records,
+    split_message,
+)
+from goingconcern.session import parallelism, ship_library
 
 # Entries are compared as tuples, and the first four fields tell any two apart.
 _ENTRY = pa.schema(
@@ -67,7 +73,7 @@ def index_captures(
     ``refers_to`` and the full payload's ``payload_bytes`` and ``payload_digest``. A folder without
     records gives no rows, and a damaged record fails the read.
     """
-    frames.ship_library(spark)
+    ship_library(spark)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in frames.rows_of(batches):

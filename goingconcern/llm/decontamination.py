@@ -22,7 +22,7 @@ from goingconcern.llm import frames
 from goingconcern.llm.arrays import bounds_of, chain, find, owners_of, ranges, run_heads, runs
 from goingconcern.llm.bm25 import Bm25Index, Hits, term_weights
 from goingconcern.llm.texts import Words, gram_hashes, text_slices, window_starts
-from goingconcern.session import checkpoint
+from goingconcern.session import checkpoint, ship_library
 
 _SHARES = ("overlap", "question_overlap", "answer_overlap", "score")
 _LEAKS = pa.list_(pa.struct([*((name, pa.float64()) for name in _SHARES), ("item_id", pa.int64())]))
@@ -66,7 +66,7 @@ def find_leaks(
     The documents are not shuffled. The index is broadcast in shards of about ``shard_words`` words,
     which all use the statistics of the whole benchmark.
     """
-    frames.ship_library(docs.sparkSession)
+    ship_library(docs.sparkSession)
     question, answer = _question_and_answer(items, question_col, answer_col)
     terms = F.arrow_udf(_terms, "array<long>")
     parts = items.select(

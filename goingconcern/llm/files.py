@@ -5,7 +5,6 @@ of files as a Parquet *manifest* beside them. Readers go by the manifest, so the
 speculative attempts are never seen, and nothing has to be renamed or deleted.
 """
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from goingconcern.llm.frames import stored
 from goingconcern.session import parallelism
 from goingconcern.sources.folders import Folder
+from goingconcern.sources.listing import locate
 
 T = TypeVar("T")
 
@@ -32,7 +32,7 @@ def qualified(spark: SparkSession, folder: str) -> str:
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, location = _locate(path)
+    system, location = locate(path)
     return system.open_input_file(location)
 
 
@@ -44,7 +44,7 @@ def read_text(path: str) -> str:
 
 def create_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """The name of a new file in ``folder`` and a stream that writes it."""
-    system, location = _locate(folder)
+    system, location = locate(folder)
     system.create_dir(location)
     name = f"{stem}-{uuid.uuid4().hex[:12]}{suffix}"
     return name, system.open_output_stream(f"{location}/{name}", None, _BUFFER_BYTES)
@@ -79,9 +79,3 @@ def spread_files(manifest: DataFrame) -> DataFrame:
     """Give about one file to a task; Spark would judge by the size of the list and use few."""
     tasks = max(manifest.count(), parallelism(manifest.sparkSession))
     return manifest.repartitionByRange(tasks, "path")
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path)

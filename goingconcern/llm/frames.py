@@ -3,20 +3,17 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cache
 from itertools import count
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import goingconcern
 from goingconcern.llm.arrays import runs, stable_order
-from goingconcern.session import parallelism, scratch_folder
+from goingconcern.session import parallelism, scratch_folder, using_settings
 
 # Stands in for a null id wherever ids are ordered, so that such rows come last.
 LAST_ID = 2**63 - 1
@@ -24,7 +21,8 @@ LAST_ID = 2**63 - 1
 MAX_HEAVY_KEYS = 1 << 21
 
 _ROWS_AT_ONCE = 256
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 16 << 20
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -50,17 +48,6 @@ def beside(rows: DataFrame, results: Mapping[str, Column]) -> list[Column]:
     return kept + [value.alias(name) for name, value in results.items()]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    if context.master.partition("[")[0] == "local":
-        context.addFile(str(Path(goingconcern.__file__).parent), recursive=True)
-
-
 def total(rows: DataFrame, value: Column) -> int:
     """The sum of a column; 0 without rows."""
     return rows.agg(F.sum(value)).first()[0] or 0
@@ -119,12 +106,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with using_settings(spark, _SHUFFLE_CLEANUP):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

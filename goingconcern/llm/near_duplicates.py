@@ -24,6 +24,7 @@ from goingconcern.llm import frames
 from goingconcern.llm import weighted_minhash as minhash
 from goingconcern.llm.arrays import bounds_of, find, runs
 from goingconcern.llm.components import connected_components
+from goingconcern.session import ship_library
 
 _SHARD_BYTES = 6 << 20
 _ANSWERS = "group long, shingle array<long>, holders array<long>"
@@ -114,7 +115,7 @@ def _classes(
 ) -> DataFrame:
     """Each distinct ``digest`` with its class's ``first_id``, and whether it ``is_first`` there."""
     spark = docs.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     texts = docs.select(
         _digest(docs, text_col).alias("digest"),
         _rank(docs, id_col).alias("rank"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.llm import frames
 from goingconcern.llm.arrays import bounds_of, ranges, runs
+from goingconcern.session import ship_library
 
 _LISTS = "query_id long, vec_ids array<long>, scores array<double>"
 _QUERIES_AT_ONCE = 128
@@ -47,7 +48,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError(f"Ask for at least one neighbour, not {k}")
-    frames.ship_library(vectors.sparkSession)
+    ship_library(vectors.sparkSession)
     queries, vectors = (_usable(rows, id_col, vector_col) for rows in (queries, vectors))
     sizes = [frames.total(rows, F.col("dimensions")) for rows in (queries, vectors)]
     vector_blocks = max(math.ceil(sizes[1] / block_values), 1)

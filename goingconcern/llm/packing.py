@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.llm import frames
+from goingconcern.session import ship_library
 
 # The cost of a sequence by its length: a fixed overhead, its tokens, and attention between them.
 SEQUENCE_COSTS = MappingProxyType(
@@ -50,7 +51,7 @@ def pack_sequences(
     costs = dict(costs)
     if min(costs, default=0) < 1:
         raise ValueError("Permit at least one sequence length, and only positive ones")
-    frames.ship_library(docs.sparkSession)
+    ship_library(docs.sparkSession)
     longest = max(costs)
     length = F.greatest(frames.column(docs, length_col).cast("long"), F.lit(0)) + end_tokens
     lengths = frames.stored(

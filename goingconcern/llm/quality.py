@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from goingconcern.llm import frames
 from goingconcern.llm.arrays import chain, mix, owners_of
 from goingconcern.llm.texts import Words, text_slices, window_starts
-from goingconcern.session import checkpoint
+from goingconcern.session import checkpoint, ship_library
 
 _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -65,7 +65,7 @@ class QualityModel:
         The score depends on the whole text and on nothing else, so copies score alike. A null or
         empty text is scored by its end mark alone. There is no shuffle.
         """
-        frames.ship_library(docs.sparkSession)
+        ship_library(docs.sparkSession)
         # Averaging and the output layer are both linear, so each vector is projected just once.
         projected = self.embeddings @ (self.output[1] - self.output[0])
         margins = docs.sparkSession.sparkContext.broadcast(projected)
@@ -97,7 +97,7 @@ def fit_quality_model(
     depend on how the rows are partitioned.
     """
     spark = docs.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     label = frames.column(labels, label_col).cast("double")
     targets = (
         labels.select(frames.id_of(labels, id_col).alias("doc_id"), label.alias("label"))

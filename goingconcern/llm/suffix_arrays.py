@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from goingconcern.llm import frames, repeats
 from goingconcern.llm.arrays import bounds_of, find, mix, owners_of, ranges, runs, slices_by_size
 from goingconcern.llm.texts import Bytes, limbs_of, text_slices, window_starts
+from goingconcern.session import ship_library
 
 # The first buckets hold the suffixes that agree in so many bytes.
 _Q = 7
@@ -51,7 +52,7 @@ def remove_repeated_bytes(
     nothing from others. One task sorts the pieces of about ``group_bytes`` of text.
     """
     spark = docs.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     with frames.working_tables(spark) as keep:
         passages = repeats.suspect_passages(docs, id_col, text_col, Bytes, window, keep)
         found = _later_occurrences(passages, window, group_bytes)

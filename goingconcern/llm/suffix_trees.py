@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from goingconcern.llm import frames, repeats
 from goingconcern.llm.arrays import chain, find, owners_of, run_heads, runs, stable_order
 from goingconcern.llm.texts import Words, text_slices, window_starts
+from goingconcern.session import ship_library
 
 # A prefix is lengthened once it begins more suffixes than its group's share of bytes over this.
 _BYTES_PER_HEAVY_SUFFIX = 32
@@ -53,7 +54,7 @@ def remove_repeated_words(
     One task holds the suffixes of about ``group_bytes`` of text.
     """
     spark = docs.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     with frames.working_tables(spark) as keep:
         passages = repeats.suspect_passages(docs, id_col, text_col, Words, window, keep)
         found = _later_occurrences(passages, window, group_bytes)

@@ -22,6 +22,7 @@ from goingconcern.llm.arrays import bounds_of
 from goingconcern.llm.files import read_text
 from goingconcern.llm.texts import text_slices
 from goingconcern.llm.word_cache import BATCH_BYTES, WordCache
+from goingconcern.session import ship_library
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_col: str = "text") -> DataFrame:
@@ -32,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_col: str = "text"
     shuffle. Only the driver reads the tokenizer file.
     """
     spark = docs.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     definition = read_text(tokenizer_path)
     _require_byte_level(json.loads(definition))
     shared = spark.sparkContext.broadcast(definition)

@@ -22,7 +22,7 @@ from goingconcern.llm.arrays import bounds_of, slices_by_size
 from goingconcern.llm.seekable import FrameReader, FrameWriter
 from goingconcern.llm.texts import Bytes, text_slices
 from goingconcern.llm.word_cache import BATCH_BYTES, WordCache
-from goingconcern.session import parallelism
+from goingconcern.session import parallelism, ship_library
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _FILE_COUNTS = ("task", "number", "id_bytes", "min_id", "max_id", "n_documents", "n_tokens")
@@ -53,7 +53,7 @@ def write_token_files(
     if the tokenizer splits before spaces and between letters and punctuation, and adds no prefix.
     """
     spark = docs.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     folder = files.qualified(spark, folder)
     definition = spark.sparkContext.broadcast(files.read_text(tokenizer_path))
 
@@ -93,7 +93,7 @@ def read_token_files(
     Only files whose range holds a wanted id are opened, and only the wanted frames are fetched.
     A frame that fails its checksum fails the read.
     """
-    frames.ship_library(spark)
+    ship_library(spark)
     wanted = None if doc_ids is None else np.unique(np.array(list(doc_ids), np.int64))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.llm import files, frames
 from goingconcern.llm.warc_records import compress_record, digest, message
+from goingconcern.session import ship_library
 
 # Extension headers that carry the ids of a record's page and of the page that it revisits.
 PAGE_ID = "X-Page-ID"
@@ -44,7 +45,7 @@ def write_archives(
     columns play no part. ``folder`` must be new and reachable by all tasks.
     """
     spark = pages.sparkSession
-    frames.ship_library(spark)
+    ship_library(spark)
     folder = files.qualified(spark, folder)
     payload = frames.text_of(pages, html_col).cast("binary")
     time = F.lit(None) if time_col is None else frames.column(pages, time_col)

@@ -11,7 +11,6 @@ from itertools import groupby
 from typing import TypeVar
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -60,7 +60,7 @@ class Bookmark:
 
     def history(self) -> list[dict[str, int]]:
         """Each committed run's ``run_no`` and totals, oldest first."""
-        return [run.folder.read_json(_RECORD) for run in self._committed.committed()][::-1]
+        return [run.folder.read_json(_RECORD) for run in self._committed.all_committed()]
 
     def begin(
         self, waiting: DataFrame, parse: Callable[[DataFrame], DataFrame], only_new: bool = True

@@ -50,6 +50,12 @@ class Folder:
         system, location = self._locate(f"{literal_path(self.path)}/{pattern}")
         return (match.getPath().getName() for match in reversed(system.globStatus(location) or ()))
 
+    def holders(self, pattern: str) -> list[str]:
+        """The names of the subfolders in which a glob pattern matches, in ascending order."""
+        system, location = self._locate(f"{literal_path(self.path)}/{pattern}")
+        matches = system.globStatus(location) or ()
+        return [match.getPath().getParent().getName() for match in matches]
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or subfolder of this name."""
         system, location = self._locate((self / name).path)
@@ -114,6 +120,11 @@ class Versions:
         """
         return (version for version in self._begun(label) if version.folder.holds(_MARKER))
 
+    def all_committed(self) -> list[Version]:
+        """Every finished version, oldest first, from a single search for their markers."""
+        names = map(_VERSION_NAME.fullmatch, self.root.holders(f"v*/{_MARKER}"))
+        return [Version(int(name[1]), name[2], self.root / name[0]) for name in names if name]
+
     def has(self, label: str | None = None) -> bool:
         """Whether any version, or one with the label, was finished."""
         return any(self.committed(label))

@@ -142,7 +142,7 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """The rows of all committed loads."""
-        return self._read(list(self.versions.committed()))
+        return self._read(self.versions.all_committed())
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""

@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from goingconcern.llm.arrays import runs, stable_order
-from goingconcern.session import parallelism, scratch_folder, using_settings
+from goingconcern.session import scratch_folder, using_settings
 
 # Stands in for a null id wherever ids are ordered, so that such rows come last.
 LAST_ID = 2**63 - 1
@@ -54,8 +54,17 @@ def total(rows: DataFrame, value: Column) -> int:
 
 
 def group_count(spark: SparkSession, size: int, group_size: int) -> int:
-    """So many groups that none exceeds ``group_size`` on average and every task has work."""
-    return max(2 * parallelism(spark), math.ceil(size / group_size))
+    """So many groups that none exceeds ``group_size`` on average and every core has work.
+
+    Packed rows number up to senders times groups, so there should be no more groups than that.
+    """
+    return max(2 * spark.sparkContext.defaultParallelism, math.ceil(size / group_size))
+
+
+def by_group(packed: DataFrame, groups: int) -> GroupedData:
+    """Give each ``group`` a task of its own. Hashing would give some tasks several, others none."""
+    numbered = packed.withColumn("group", F.col("group").cast("int"))
+    return numbered.repartitionById(groups, "group").groupBy("group")
 
 
 def pack(groups: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -156,8 +156,8 @@ def _signed_sets(nodes: DataFrame, similarity: Similarity, keep: frames.Store) -
     def sign(texts: pa.Table, counts: pa.Table) -> pa.Table:
         return _sign(texts, counts, count, similarity)
 
-    reports = sharded.mapInArrow(report, f"{_ANSWERS}, shard array<long>").groupBy("group")
-    shared = reports.applyInArrow(_count_holders, _ANSWERS)
+    reports = sharded.mapInArrow(report, f"{_ANSWERS}, shard array<long>")
+    shared = frames.by_group(reports, groups).applyInArrow(_count_holders, _ANSWERS)
     answers = keep(shared).withColumnRenamed("group", "shard").groupBy("shard")
     return sharded.groupBy("shard").cogroup(answers).applyInArrow(sign, from_arrow_schema(_SETS))
 

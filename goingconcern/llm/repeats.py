@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goingconcern.llm import frames
 from goingconcern.llm.arrays import mix, run_heads, runs
-from goingconcern.llm.frames import Store, group_count, id_of, pack, stored, text_of, total, unpack
+from goingconcern.llm.frames import Store, id_of, text_of
 from goingconcern.llm.texts import Bytes, Words, text_slices
 
 SPANS = "array<struct<start:long,end:long>>"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 REMOVALS = "doc_id long, row_key long, span long"
 
+_ANCHORS = "group long, anchor array<long>, row_key array<long>, span array<long>"
 # The text whose anchors one task sorts at a time, before the shuffle and after it.
 _SIEVED_BYTES = 8 << 20
 _LOW_HALF = 0xFFFFFFFF
@@ -99,18 +101,17 @@ def suspect_passages(
         _row_key(docs, id_col, text_col).alias("row_key"),
         text_of(docs, text_col).cast("binary").alias("text"),
     ).where(F.col("doc_id").isNotNull())
-    groups = group_count(docs.sparkSession, total(texts, F.octet_length("text")), _SIEVED_BYTES)
+    size = frames.total(texts, F.octet_length("text"))
+    groups = frames.group_count(docs.sparkSession, size, _SIEVED_BYTES)
 
     def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SIEVED_BYTES):
                 yield _deal_anchors(batch[part], unit, window, groups)
 
+    anchors = texts.mapInArrow(deal_anchors, _ANCHORS)
     suspects = (
-        texts.mapInArrow(
-            deal_anchors, "group long, anchor array<long>, row_key array<long>, span array<long>"
-        )
-        .groupBy("group")
+        frames.by_group(anchors, groups)
         .applyInArrow(_repeated_anchors, "row_key long, span long")
         .groupBy("row_key")
         .agg(F.collect_set("span").alias("spans"))
@@ -125,7 +126,8 @@ def join_removals(
     docs: DataFrame, id_col: str, text_col: str, found: DataFrame
 ) -> tuple[DataFrame, Column]:
     """``docs`` joined with their rows of ``REMOVALS``, and the column of each one's spans."""
-    spans = stored(found.groupBy("doc_id", "row_key").agg(F.collect_set("span").alias("spans")))
+    by_document = found.groupBy("doc_id", "row_key")
+    spans = frames.stored(by_document.agg(F.collect_set("span").alias("spans")))
     same_id = id_of(docs, id_col) == spans["doc_id"]
     same_text = _row_key(docs, id_col, text_col) == spans["row_key"]
     none = F.array().cast("array<long>")
@@ -168,7 +170,7 @@ def _deal_anchors(
     settled, rows = merge_spans(span[surplus], row_key[surplus])
     settled_key = row_key[surplus[rows]]
     anchor, row_key, span = (np.delete(values, surplus) for values in (anchor, row_key, span))
-    return pack(
+    return frames.pack(
         np.append(anchor, settled_key) % groups,
         anchor=np.append(anchor, np.full(len(settled), _SETTLED)),
         row_key=np.append(row_key, settled_key),
@@ -177,7 +179,7 @@ def _deal_anchors(
 
 
 def _repeated_anchors(group: pa.Table) -> pa.Table:
-    anchor, row_key, span = unpack(group, "anchor", "row_key", "span")
+    anchor, row_key, span = frames.unpack(group, "anchor", "row_key", "span")
     order = np.argsort(anchor)
     _, lengths = runs(anchor[order])
     suspect = anchor == _SETTLED

@@ -126,7 +126,7 @@ def _later_occurrences(passages: DataFrame, window: int, group_bytes: int) -> Da
         return _search_pieces(group, window)
 
     pieces = passages.mapInArrow(deal_pieces, _PIECES)
-    return pieces.groupBy("group").applyInArrow(search, repeats.REMOVALS)
+    return frames.by_group(pieces, groups).applyInArrow(search, repeats.REMOVALS)
 
 
 def _pieces(source: Bytes, window: int) -> repeats.Runs:

@@ -108,7 +108,7 @@ def _later_occurrences(passages: DataFrame, window: int, group_bytes: int) -> Da
                 yield _deal_suffixes(batch[part], window, heavy.value, groups)
 
     suffixes = passages.mapInArrow(deal_suffixes, _SUFFIXES)
-    return suffixes.groupBy("group").applyInArrow(_search_subtrees, repeats.REMOVALS)
+    return frames.by_group(suffixes, groups).applyInArrow(_search_subtrees, repeats.REMOVALS)
 
 
 def _prefixes(

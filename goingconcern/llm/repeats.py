@@ -109,7 +109,8 @@ def suspect_passages(
             for part in text_slices(batch["text"], _SIEVED_BYTES):
                 yield _deal_anchors(batch[part], unit, window, groups)
 
-    anchors = texts.mapInArrow(deal_anchors, _ANCHORS)
+    # Where an occurrence goes depends on its batch, so a repeated task must see the same order.
+    anchors = texts.sortWithinPartitions("row_key").mapInArrow(deal_anchors, _ANCHORS)
     suspects = (
         frames.by_group(anchors, groups)
         .applyInArrow(_repeated_anchors, "row_key long, span long")

@@ -6,12 +6,14 @@
    a signature, and its bands put them into buckets.
 4. Each member of a bucket is verified against the bucket's least node, its *hub*. That unites most
    of a family in linear work.
-5. Members that still lie outside their hub's class are compared with all the others, in tiles of
-   bounded size. So a bucket of any size loses no link, and no task ever lists its pairs.
+5. Members that still lie outside their hub's class try one block of the others, which is linear
+   too. Those left over then meet all blocks, in tiles of bounded size. So a bucket of any size
+   loses no link, and no task ever lists its pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -219,61 +221,73 @@ def _link(sets: DataFrame, threshold: float, tile_shingles: int, keep: frames.St
         .join(weighted.toDF("hub", "other"), "hub")
     )
     roots = connected_components(pairs.mapInArrow(verify, _LINKS), keep)
-    further = _link_strays(sets, spokes, roots, threshold, tile_shingles, keep)
-    return connected_components(roots.unionByName(further), keep)
+    arenas = _Arenas.of(sets, spokes, roots, tile_shingles, keep)
+    if not arenas.sizes.where("blocks > 1").isEmpty():
+        likely = arenas.search(sets, threshold, exhaustive=False)
+        roots = connected_components(roots.unionByName(likely), keep)
+        arenas = _Arenas.of(sets, spokes, roots, tile_shingles, keep)
+    remaining = arenas.search(sets, threshold, exhaustive=True)
+    return connected_components(roots.unionByName(remaining), keep)
 
 
-def _link_strays(
-    sets: DataFrame,
-    spokes: DataFrame,
-    roots: DataFrame,
-    threshold: float,
-    tile_shingles: int,
-    keep: frames.Store,
-) -> DataFrame:
-    """Links between classes. The buckets whose hubs share a class form one *arena*.
+@dataclass(frozen=True)
+class _Arenas:
+    """The buckets whose hubs share a class form one *arena*, whose *strays* have other classes.
 
-    Its *strays* belong to other classes. Both they and all members are cut into blocks, and each
-    block of strays meets each block of members.
+    ``sizes`` says into how many blocks each arena with strays cuts its ``members``, and its strays.
     """
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, threshold)
+    members: DataFrame
+    sizes: DataFrame
+
+    @classmethod
+    def of(
+        cls, sets: DataFrame, spokes: DataFrame, roots: DataFrame, block: int, keep: frames.Store
+    ) -> "_Arenas":
+        members = keep(
+            spokes.join(roots.toDF("hub", "arena"), "hub", "left")
+            .select("node", F.coalesce("arena", "hub").alias("arena"))
+            .join(roots, "node", "left")
+            .join(sets.select("node", F.size("weights").alias("size")), "node")
+            .withColumn("root", F.coalesce("root", "node"))
+            .distinct()
+        )
+        sizes = members.groupBy("arena").agg(
+            F.expr(f"ceil(sum(size) / {block}) AS blocks"),
+            F.expr(f"ceil(sum(size) FILTER (WHERE root != arena) / {block}) AS stray_blocks"),
+        )
+        return cls(members, keep(sizes.where("stray_blocks > 0")))
 
-    members = keep(
-        spokes.join(roots.toDF("hub", "arena"), "hub", "left")
-        .select("node", F.coalesce("arena", "hub").alias("arena"))
-        .join(roots, "node", "left")
-        .join(sets.select("node", F.size("weights").alias("size")), "node")
-        .withColumn("root", F.coalesce("root", "node"))
-        .distinct()
-    )
-    is_stray = F.col("root") != F.col("arena")
-    arenas = members.groupBy("arena").agg(
-        F.ceil(F.sum("size") / tile_shingles).alias("blocks"),
-        F.ceil(F.sum(F.when(is_stray, F.col("size"))) / tile_shingles).alias("stray_blocks"),
-    )
+    def search(self, sets: DataFrame, threshold: float, exhaustive: bool) -> DataFrame:
+        """The links that strays find in all blocks of their arena, or else in just one each."""
 
-    def tile(stray_block: Column, block: Column, asks: bool) -> Column:
-        place = stray_block * F.col("blocks") + block
-        return F.struct(place.alias("tile"), F.lit(asks).alias("asks"))
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
-
-    def every(blocks: str) -> Column:
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
-
-    as_member = F.transform(every("stray_blocks"), lambda row: tile(row, own("blocks"), False))
-    as_stray = F.transform(every("blocks"), lambda block: tile(own("stray_blocks"), block, True))
-    tiles = F.inline(F.when(is_stray, F.concat(as_member, as_stray)).otherwise(as_member))
-    return (
-        members.join(keep(arenas.where("stray_blocks > 0")), "arena")
-        .join(sets, "node")
-        .select("arena", "root", "total", "shingles", "weights", "bands", tiles)
-        .groupBy("arena", "tile")
-        .applyInArrow(search, _LINKS)
-    )
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return _search_tile(tile, threshold)
+
+        def tiles(rows: Column, columns: Column, asks: bool) -> Column:
+            def tile(row: Column, column: Column) -> Column:
+                return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+
+            return F.flatten(F.transform(rows, lambda r: F.transform(columns, partial(tile, r))))
+
+        def own(blocks: Column) -> Column:
+            return F.array(F.pmod(F.xxhash64("node"), blocks))
+
+        def every(blocks: Column) -> Column:
+            return F.sequence(F.lit(0), blocks - 1) if exhaustive else own(blocks)
+
+        blocks = F.col("blocks")
+        stray_blocks = F.col("stray_blocks") if exhaustive else blocks
+        as_member = tiles(every(stray_blocks), own(blocks), asks=False)
+        as_both = F.concat(as_member, tiles(own(stray_blocks), every(blocks), asks=True))
+        places = F.when(F.col("root") != F.col("arena"), as_both).otherwise(as_member)
+        return (
+            self.members.join(self.sizes, "arena")
+            .join(sets, "node")
+            .select("arena", "root", "total", "shingles", "weights", "bands", F.inline(places))
+            .groupBy("arena", "row", "column")
+            .applyInArrow(search_tile, _LINKS)
+        )
 
 
 def _weighted_sets(rows: pa.Table) -> minhash.WeightedSets:

@@ -174,3 +174,11 @@ def test_each_split_can_be_read_alone(spark, medium_dir, lake, labels):
     folder = lake.snapshot("training", "splits").versions.latest().folder
     for split, own in rows.groupby("split"):
         assert spark.read.parquet((folder / f"split={split}").path).count() == len(own)
+
+
+def test_past_advice_ranks_the_later_bankruptcies_high(spark, medium_dir):
+    rows = modelling.backtest_recommendations(spark, medium_dir).toPandas()
+    assert set(rows.cutoff) == set(modelling.DECISION_DATES)
+    assert ((rows.recommendation == "Avoid") == (rows.probability >= rows.threshold)).all()
+    last = rows[rows.cutoff == rows.cutoff.max()]
+    assert last.company_id.is_unique and roc_area(last.later_bankrupt, last.probability) >= 0.75

@@ -2,9 +2,10 @@ import pyarrow.csv
 import pytest
 
 from goingconcern.cli import main
+from goingconcern.jobs import ingest
 from goingconcern.schema import FEED_COLUMNS
 from goingconcern.sources.tables import SnapshotTable
-from goingconcern.streaming import alerts, daily_risk, ingest, risk_changes
+from goingconcern.streaming import alerts, daily_risk, risk_changes
 from tests.made_up_tables import arrow_table, planted_tables, write_rows
 
 TABLES = planted_tables()

@@ -45,7 +45,7 @@ def test_a_decile_follows_from_the_number_of_smaller_values(values, small_slices
 
 
 def test_quantiles_stay_exact_and_quick_with_the_tasks_of_a_cluster(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "parallelism", lambda spark: 500)
+    monkeypatch.setattr(quantiles, "_SPLITS_PER_MERGER", 50)
     ascending = spark.range(0, 3_000_001, 1, 500).selectExpr("'all' AS name", "double(id) AS value")
     started = time.monotonic()
     assert exact_quantiles(ascending, ["name"], [0.25, 0.5]).first().quantiles == [7.5e5, 1.5e6]

@@ -24,6 +24,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Two features have buckets of their own: the end of a text, and a word said twice in a row.
 _END_OF_TEXT, _STUTTER = 0, 1
 _SLICE_BYTES = 1 << 16
+_MODEL_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -175,12 +176,22 @@ def _train_shards(
     def train(shard: pa.Table) -> pa.Table:
         own = QualityModel(start.value.copy())
         _descend(own, shard.sort_by("doc_id"), training, number)
-        return pa.table({"shard": shard["shard"][:1], "vectors": [own.vectors.tobytes()]})
+        parts = [part.tobytes() for part in np.array_split(own.vectors, _MODEL_PARTS)]
+        origin = pa.repeat(shard["shard"][0], _MODEL_PARTS)
+        return pa.table({"shard": origin, "part": range(_MODEL_PARTS), "vectors": parts})
 
-    trained = sorted(shards.applyInArrow(train, "shard int, vectors binary").collect())
+    trained = shards.applyInArrow(train, "shard int, part long, vectors binary")
+    means = trained.groupBy("part").applyInArrow(_average, "part long, vectors binary").collect()
     start.destroy()
-    copies = [np.frombuffer(row.vectors, np.float32) for row in trained] or [model.vectors]
-    return QualityModel((sum(copies) / len(copies)).reshape(model.vectors.shape))
+    vectors = np.frombuffer(b"".join(row.vectors for row in sorted(means)), np.float32)
+    return QualityModel(vectors.reshape(model.vectors.shape)) if means else model
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    """The mean of all shards' copies of one part of the model, added up in a fixed order."""
+    vectors = copies.sort_by("shard")["vectors"]
+    mean = sum(np.frombuffer(copy.as_buffer(), np.float32) for copy in vectors) / len(copies)
+    return pa.table({"part": copies["part"][:1], "vectors": [mean.tobytes()]})
 
 
 def _descend(model: QualityModel, shard: pa.Table, training: Training, number: int) -> None:

@@ -51,7 +51,7 @@ _SEGMENT = pa.schema({"part": pa.int64(), "entries": pa.list_(pa.struct(_ENTRY))
 _INDEX = pa.schema([("part", pa.int64()), ("position", pa.int64()), *_ENTRY])
 
 _SAMPLES_PER_PART = 16
-# Bounds the sample on the driver at a million keys, and the broadcast at a sixteenth of that.
+# Bounds the collected sample at a million keys, and the broadcast at a sixteenth of that.
 _MAX_PARTS = 1 << 16
 _ENTRIES_AT_ONCE = 256
 _BUFFER_BYTES = 1 << 20

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.llm.frames import stored
 from goingconcern.session import parallelism
-from goingconcern.sources.folders import Folder
+from goingconcern.sources.folders import Folder, literal_path
 from goingconcern.sources.listing import locate
 
 T = TypeVar("T")
@@ -70,7 +70,7 @@ def commit_manifest(files: DataFrame, folder: str) -> DataFrame:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per committed ``file``, with its full ``path``."""
     folder = qualified(spark, folder)
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = spark.read.parquet(literal_path(f"{folder}/manifest"))
     return manifest.withColumn("path", F.concat(F.lit(f"{folder}/"), "file"))
 
 

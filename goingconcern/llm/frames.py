@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from goingconcern.llm.arrays import runs, stable_order
-from goingconcern.session import scratch_folder, using_settings
+from goingconcern.session import parallelism, scratch_folder, using_settings
+from goingconcern.sources.folders import literal_path
 
 # Stands in for a null id wherever ids are ordered, so that such rows come last.
 LAST_ID = 2**63 - 1
@@ -62,9 +63,10 @@ def group_count(spark: SparkSession, size: int, group_size: int) -> int:
 
 
 def by_group(packed: DataFrame, groups: int) -> GroupedData:
-    """Give each ``group`` a task of its own. Hashing would give some tasks several, others none."""
+    """Deal the groups to tasks in turn. Hashing would give some tasks many, and others none."""
+    tasks = min(groups, 4 * parallelism(packed.sparkSession))
     numbered = packed.withColumn("group", F.col("group").cast("int"))
-    return numbered.repartitionById(groups, "group").groupBy("group")
+    return numbered.repartitionById(tasks, "group").groupBy("group")
 
 
 def pack(groups: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -117,7 +119,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(spark)
     with using_settings(spark, _SHUFFLE_CLEANUP):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @contextmanager

@@ -42,7 +42,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, library_ids, text
 def test_awkward_rows_come_back_in_id_order(spark, tmp_path, word_tokenizer, library_ids, by_word):
     rows = [(-7 * number, text) for number, text in enumerate(AWKWARD_TEXTS)]
     rows += [(5, "twice"), (5, "twice"), (5, "same id"), (None, "no id"), (3, prose(0, 100_000))]
-    docs, folder = documents(spark, rows, "start", "file"), str(tmp_path / "with space")
+    docs, folder = documents(spark, rows, "start", "file"), str(tmp_path / "odd [name]")
     write_token_files(docs, folder, word_tokenizer, 2, by_word=by_word, file_bytes=100_000)
     read = read_token_files(spark, folder).orderBy("start").collect()
     assert Counter((row.doc_id, ids_of(row)) for row in read) == Counter(

@@ -1,7 +1,7 @@
 """List folders from tasks, into a table of files.
 
-Spark's own listing runs on the driver, and leaves out empty files and every name that begins with
-an underscore or a dot. Senders use such names too, so landed files are found through PyArrow.
+Spark's own listing gathers all paths in one process, and leaves out empty files and every name that
+begins with an underscore or a dot. Senders use such names too, so files are found through PyArrow.
 """
 
 import os

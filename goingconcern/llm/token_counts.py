@@ -6,7 +6,7 @@ rank. Each merge shortens the list by one, so the count is the initial symbols l
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -24,13 +24,16 @@ from goingconcern.llm.texts import text_slices
 from goingconcern.llm.word_cache import BATCH_BYTES, WordCache
 from goingconcern.session import ship_library
 
+# Byte-level vocabularies write the bytes that have no visible character as U+0100 and onwards.
+_STAND_INS = dict(enumerate((b for b in range(256) if b == 32 or not chr(b).isprintable()), 256))
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of each whole text under a byte-level BPE ``tokenizer.json``.
 
     No begin or end token is counted. A special token's string within a text is one token. A null
     or empty text has none, and every row is counted on its own, repeated or not. There is no
-    shuffle. Only the driver reads the tokenizer file.
+    shuffle. The tokenizer is broadcast, so executors need no access to its file.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -49,31 +52,42 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_col: str = "text"
     return docs.select(frames.beside(docs, {"n_tokens": n_tokens}))
 
 
-def merged_length(word: str, ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many symbols are left when the lowest-ranked, leftmost pair is merged again and again."""
-    size = len(word)
-    # The empty symbol closes the list at both ends, and takes the place of merged symbols.
-    symbols = [*word, ""]
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    rank_of = ranks.get
-    heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(word))) if rank is not None]
-    heapify(heap)
-    merges = 0
-    while heap:
-        rank, left = heappop(heap)
-        right = following[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
-            continue
-        merges += 1
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if (rank := rank_of((symbols[before], merged))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := rank_of((merged, symbols[after]))) is not None:
-            heappush(heap, (rank, left))
-    return size - merges
+class Merges:
+    """A byte-pair vocabulary as ranked merges. Symbols are numbered, the bytes as themselves."""
+
+    def __init__(self, pairs: Sequence[tuple[bytes, bytes]]):
+        numbers = {bytes([byte]): byte for byte in range(256)}
+        self._results = [numbers.setdefault(left + right, len(numbers)) for left, right in pairs]
+        # One more symbol, which merges with nothing, closes a word's list at both ends.
+        self._partners: list[dict[int, int]] = [{} for _ in range(len(numbers) + 1)]
+        for rank, (left, right) in enumerate(pairs):
+            self._partners[numbers[left]][numbers[right]] = rank
+
+    def count(self, word: bytes) -> int:
+        """The symbols left when the lowest-ranked, leftmost pair is merged again and again."""
+        partners, results, size = self._partners, self._results, len(word)
+        symbols = [*word, -1]
+        following, preceding = [*range(1, size + 2)], [*range(-1, size)]
+        ranks = [*(partners[left].get(right) for left, right in pairwise(symbols)), None]
+        heap = [rank * size + left for left, rank in enumerate(ranks) if rank is not None]
+        heapify(heap)
+        merges = 0
+        while heap:
+            rank, left = divmod(heappop(heap), size)
+            if ranks[left] != rank:
+                continue
+            merges += 1
+            merged = symbols[left] = results[rank]
+            before, right = preceding[left], following[left]
+            after = following[left] = following[right]
+            preceding[after], ranks[right] = left, None
+            rank = ranks[before] = partners[symbols[before]].get(merged)
+            if rank is not None:
+                heappush(heap, rank * size + before)
+            rank = ranks[left] = partners[merged].get(symbols[after])
+            if rank is not None:
+                heappush(heap, rank * size + left)
+        return size - merges
 
 
 class TokenCounter:
@@ -81,8 +95,8 @@ class TokenCounter:
 
     def __init__(self, definition: dict):
         merges = definition["model"]["merges"]
-        pairs = (tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges)
-        self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        self._merges = Merges([(_bytes_of(left), _bytes_of(right)) for left, right in pairs])
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         specials = [token["content"] for token in definition["added_tokens"]]
         longest_first = sorted(specials, key=len, reverse=True)
@@ -95,12 +109,15 @@ class TokenCounter:
         return np.diff(bounds_of(np.array(counts, np.int64)[words])[bounds])
 
     def _count_word(self, word: str) -> int:
+        if word.removeprefix(" ").isalpha() and not self._special.search(word):
+            return self._merges.count(word.encode())
         stretches = self._special.split(word)
-        count = len(stretches) - 1
-        for stretch in stretches:
-            for symbols, _ in self._split(stretch):
-                count += merged_length(symbols, self._ranks)
-        return count
+        pieces = (piece for stretch in stretches for piece, _ in self._split(stretch))
+        return len(stretches) - 1 + sum(self._merges.count(_bytes_of(piece)) for piece in pieces)
+
+
+def _bytes_of(symbols: str) -> bytes:
+    return symbols.translate(_STAND_INS).encode("latin-1")
 
 
 @lru_cache(maxsize=1)

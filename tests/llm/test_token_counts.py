@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from goingconcern.llm import queries, word_cache
-from goingconcern.llm.token_counts import TokenCounter, count_tokens, merged_length
+from goingconcern.llm.token_counts import Merges, TokenCounter, count_tokens
 from tests.llm.corpora import AWKWARD_TEXTS, FRAGMENTS, documents, prose, stored_rows, tuples
 
 
@@ -25,10 +25,10 @@ def counter(byte_tokenizer):
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
-    assert merged_length("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
-    assert merged_length("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 1
-    assert merged_length("aaa", {("a", "a"): 0, ("a", "aa"): 1}) == 2
-    assert merged_length("", {}) == 0
+    assert Merges([(b"b", b"c"), (b"a", b"b"), (b"ab", b"c")]).count(b"abc") == 2
+    assert Merges([(b"a", b"a"), (b"aa", b"a")]).count(b"aaa") == 1
+    assert Merges([(b"a", b"a"), (b"a", b"aa")]).count(b"aaa") == 2
+    assert Merges([]).count(b"") == 0
 
 
 @settings(deadline=None, database=None, max_examples=500)

@@ -8,7 +8,7 @@ the number of tokens in all the files before it.
 import math
 from collections.abc import Collection, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _FILE_COUNTS = ("task", "number", "id_bytes", "min_id", "max_id", "n_documents", "n_tokens")
 _FILES = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in _FILE_COUNTS)])
 _BATCH_TOKENS = 1 << 20
-_TEXTS_PER_CALL = 2048
+_WORDS_PER_CALL = 128
 
 
 def write_token_files(
@@ -116,7 +116,9 @@ class Encoder:
         self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._end = np.array(end_id, self.id_type).tobytes()
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache = WordCache(self._encode_whole, specials) if by_word else None
+        if by_word and " " in "".join(specials):
+            raise ValueError("A tokenizer whose added tokens hold spaces can't encode by word")
+        self._cache = WordCache(self._encode_words, specials) if by_word else None
 
     def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         """The ``doc_id`` and the encoded ``text`` of each row."""
@@ -128,20 +130,28 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, with the end id."""
         if self._cache is None:
-            return [self._encode_whole([text.as_py()])[0] + self._end for text in texts]
+            return [self._encode_text(text.as_py()) + self._end for text in texts]
         distinct, words, bounds = self._cache.look_up(texts)
         encoded = Bytes.of(pa.array(distinct, pa.large_binary()).take(words))
         whole = Bytes(encoded.data, encoded.bounds[bounds]).to_arrow()
         return [ids + self._end for ids in whole.to_pylist()]
 
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, self.id_type).tobytes()
-            for first in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _encode_text(self, text: str) -> bytes:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words of a space and letters are encoded many to a call, which halves their cost."""
+        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
+        encoded = {}
+        for first in range(0, len(plain), _WORDS_PER_CALL):
+            some = plain[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
+            ids = np.array(encoding.ids, self.id_type).tobytes()
+            starts = [start for start, _ in encoding.offsets]
+            bounds = np.searchsorted(starts, bounds_of([*map(len, some)])) * self.id_type.itemsize
+            encoded.update(zip(some, (ids[a:b] for a, b in pairwise(bounds.tolist())), strict=True))
+        return [encoded.get(word) or self._encode_text(word) for word in words]
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,6 @@
 """Tokenise each distinct word once, since a few words make up most of any text."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from itertools import islice
 from typing import Generic, TypeVar
 
@@ -29,7 +29,7 @@ class WordCache(Generic[T]):
     No cut is made within a run of white space, or at a character of a ``protected`` string.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[T]], protected: Iterable[str]):
+    def __init__(self, compute: Callable[[list[str]], Iterable[T]], protected: Iterable[str]):
         self._compute = compute
         self._marks = set(b" " + _PUNCTUATION) - set("".join(protected).encode())
         self._known: dict[bytes, T] = {}

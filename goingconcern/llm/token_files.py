@@ -50,7 +50,7 @@ def write_token_files(
     bytes if the vocabulary allows it, else four. ``folder`` must be new and reachable by all tasks.
 
     ``by_word`` encodes each distinct word once and is several times faster. It gives the same ids
-    if the tokenizer splits before spaces and between letters and punctuation, and adds no prefix.
+    if the tokenizer splits before white space and after letters, and adds no prefix.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -1,5 +1,6 @@
 """Tokenise each distinct word once, since a few words make up most of any text."""
 
+import string
 from collections.abc import Callable, Iterable
 from itertools import islice
 from typing import Generic, TypeVar
@@ -12,11 +13,11 @@ from goingconcern.llm.texts import Bytes
 T = TypeVar("T")
 
 # The text whose distinct words are looked up together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
-_MAX_WORDS = 600_000
+_MAX_WORDS = 800_000
 _MAX_WORD_BYTES = 48
-_PUNCTUATION = b",.!?;:"
+_MARKS = b" \n" + string.punctuation.encode()
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -24,14 +25,15 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 class WordCache(Generic[T]):
     """What ``compute`` gives for the words of texts, remembered in bounded memory.
 
-    A word begins at a space, or at a punctuation mark that follows an ASCII letter. The usual
+    A word begins at a space or line feed, or at punctuation that follows an ASCII letter. The usual
     split patterns of byte-pair tokenizers end a token there whatever comes before and after.
     No cut is made within a run of white space, or at a character of a ``protected`` string.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[T]], protected: Iterable[str]):
         self._compute = compute
-        self._marks = set(b" " + _PUNCTUATION) - set("".join(protected).encode())
+        marks = set(_MARKS) - set("".join(protected).encode())
+        self._is_mark = bytes(byte in marks for byte in range(256))
         self._known: dict[bytes, T] = {}
 
     def look_up(self, texts: pa.Array) -> tuple[list[T], np.ndarray, np.ndarray]:
@@ -56,13 +58,10 @@ class WordCache(Generic[T]):
         data = source.data
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[source.bounds] = True
-        is_mark = np.zeros(len(data), bool)
-        for mark in self._marks:
-            is_mark |= data == mark
-        marks = np.flatnonzero(is_mark)
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
         before, after = data.take(marks - 1), data.take(marks + 1, mode="clip")
         solid_after = (after > 32) & ~np.isin(after, _WIDE_SPACE_LEADS) & ~is_cut[marks + 1]
         solid_before = (before > 32) & (before < 128)
         after_letter = (before | 32) - ord("a") < 26
-        is_cut[marks[np.where(data[marks] == 32, solid_before | solid_after, after_letter)]] = True
+        is_cut[marks[np.where(data[marks] <= 32, solid_before | solid_after, after_letter)]] = True
         return np.flatnonzero(is_cut)

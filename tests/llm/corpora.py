@@ -27,7 +27,8 @@ AWKWARD_TEXTS = (
 )
 
 # What the split patterns of tokenizers treat specially.
-FRAGMENTS = (*"  \n\t\x1c\x85\u00a0\u2003aZé1,.!;'\u0301Σ", "'s", "'ll", "the", "<|endoftext|>")
+FRAGMENTS = (*"  \n\n\r\t\x1c\x85\u00a0\u2003aZé1,.!;'#_=\u0301\u0338Σ", "'s", "'ll", "the")
+FRAGMENTS += ("<|endoftext|>",)
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

@@ -26,10 +26,11 @@ from goingconcern.llm import frames
 from goingconcern.llm import weighted_minhash as minhash
 from goingconcern.llm.arrays import bounds_of, find, runs
 from goingconcern.llm.components import connected_components
+from goingconcern.llm.exchange import Exchange, group_count
 from goingconcern.session import ship_library
 
 _SHARD_BYTES = 6 << 20
-_ANSWERS = "group long, shingle array<long>, holders array<long>"
+_ANSWERS = "shingle array<long>, holders array<long>"
 _SETS = pa.schema(
     {
         "node": pa.int64(),
@@ -145,7 +146,9 @@ def _classes(
 def _signed_sets(nodes: DataFrame, similarity: Similarity, keep: frames.Store) -> DataFrame:
     """The shared shingles and the band keys of each node that can have a near copy."""
     count, size = nodes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    groups = frames.group_count(nodes.sparkSession, size, _SHARD_BYTES)
+    groups = group_count(nodes.sparkSession, size, _SHARD_BYTES)
+    outward = Exchange.to(groups, f"{_ANSWERS}, shard array<long>")
+    homeward = Exchange.to(groups, _ANSWERS)
     # Nodes are numbered in the order in which they are stored, so a shard is read in one stretch.
     shard = F.expr(f"node div {count // groups + 1}").alias("shard")
     sharded = nodes.select(shard, "node", "text")
@@ -153,32 +156,37 @@ def _signed_sets(nodes: DataFrame, similarity: Similarity, keep: frames.Store) -
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, length in zip(*runs(batch["shard"].to_numpy()), strict=True):
-                yield _report_shingles(batch.slice(first, length), similarity, groups)
+                yield _report_shingles(batch.slice(first, length), similarity, outward)
+
+    def answer(reports: pa.Table) -> pa.Table:
+        return _count_holders(reports, homeward)
 
     def sign(texts: pa.Table, counts: pa.Table) -> pa.Table:
         return _sign(texts, counts, count, similarity)
 
-    reports = sharded.mapInArrow(report, f"{_ANSWERS}, shard array<long>")
-    shared = frames.by_group(reports, groups).applyInArrow(_count_holders, _ANSWERS)
+    reports = outward.grouped(sharded.mapInArrow(report, outward.schema))
+    shared = homeward.relayed(reports.applyInArrow(answer, homeward.schema))
     answers = keep(shared).withColumnRenamed("group", "shard").groupBy("shard")
     return sharded.groupBy("shard").cogroup(answers).applyInArrow(sign, from_arrow_schema(_SETS))
 
 
-def _report_shingles(shard: pa.RecordBatch, similarity: Similarity, groups: int) -> pa.RecordBatch:
+def _report_shingles(
+    shard: pa.RecordBatch, similarity: Similarity, outward: Exchange
+) -> pa.RecordBatch:
     counted = minhash.shingle_counts(pc.utf8_lower(shard["text"]), similarity.shingle_words)
     shingle, holders = np.unique(np.concatenate([own for own, _ in counted]), return_counts=True)
     sender = np.full(len(shingle), shard["shard"][0].as_py())
-    return frames.pack(shingle % groups, shingle=shingle, holders=holders, shard=sender)
+    return outward.pack(shingle % outward.groups, shingle=shingle, holders=holders, shard=sender)
 
 
-def _count_holders(reports: pa.Table) -> pa.Table:
+def _count_holders(reports: pa.Table, homeward: Exchange) -> pa.Table:
     """Add up the reports, and answer each shard about its shingles that several nodes hold."""
     shard, shingle, reported = frames.unpack(reports, "shard", "shingle", "holders")
     order = np.argsort(shingle)
     firsts, lengths = runs(shingle[order])
     holders = np.repeat(np.add.reduceat(reported[order], firsts), lengths)
     shared = order[holders > 1]
-    answers = frames.pack(shard[shared], shingle=shingle[shared], holders=holders[holders > 1])
+    answers = homeward.pack(shard[shared], shingle=shingle[shared], holders=holders[holders > 1])
     return pa.table(answers)
 
 

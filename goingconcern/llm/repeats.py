@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.llm import frames
 from goingconcern.llm.arrays import mix, run_heads, runs
+from goingconcern.llm.exchange import Exchange, group_count
 from goingconcern.llm.frames import Store, id_of, text_of
 from goingconcern.llm.texts import Bytes, Words, text_slices
 
@@ -27,7 +28,7 @@ SPANS = "array<struct<start:long,end:long>>"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 REMOVALS = "doc_id long, row_key long, span long"
 
-_ANCHORS = "group long, anchor array<long>, row_key array<long>, span array<long>"
+_ANCHORS = "anchor array<long>, row_key array<long>, span array<long>"
 # The text whose anchors one task sorts at a time, before the shuffle and after it.
 _SIEVED_BYTES = 8 << 20
 _LOW_HALF = 0xFFFFFFFF
@@ -102,17 +103,17 @@ def suspect_passages(
         text_of(docs, text_col).cast("binary").alias("text"),
     ).where(F.col("doc_id").isNotNull())
     size = frames.total(texts, F.octet_length("text"))
-    groups = frames.group_count(docs.sparkSession, size, _SIEVED_BYTES)
+    exchange = Exchange.to(group_count(docs.sparkSession, size, _SIEVED_BYTES), _ANCHORS)
 
     def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SIEVED_BYTES):
-                yield _deal_anchors(batch[part], unit, window, groups)
+                yield _deal_anchors(batch[part], unit, window, exchange)
 
     # Where an occurrence goes depends on its batch, so a repeated task must see the same order.
-    anchors = texts.sortWithinPartitions("row_key").mapInArrow(deal_anchors, _ANCHORS)
+    anchors = texts.sortWithinPartitions("row_key").mapInArrow(deal_anchors, exchange.schema)
     suspects = (
-        frames.by_group(anchors, groups)
+        exchange.grouped(anchors)
         .applyInArrow(_repeated_anchors, "row_key long, span long")
         .groupBy("row_key")
         .agg(F.collect_set("span").alias("spans"))
@@ -156,7 +157,7 @@ def _maximal_spans(spans: pa.ListScalar) -> list[tuple[int, int]]:
 
 
 def _deal_anchors(
-    batch: pa.RecordBatch, unit: type[Bytes | Words], window: int, groups: int
+    batch: pa.RecordBatch, unit: type[Bytes | Words], window: int, exchange: Exchange
 ) -> pa.RecordBatch:
     """Send two occurrences of an anchor at most; further ones are suspect without asking."""
     keys, parts = batch["row_key"].to_numpy(), []
@@ -171,8 +172,8 @@ def _deal_anchors(
     settled, rows = merge_spans(span[surplus], row_key[surplus])
     settled_key = row_key[surplus[rows]]
     anchor, row_key, span = (np.delete(values, surplus) for values in (anchor, row_key, span))
-    return frames.pack(
-        np.append(anchor, settled_key) % groups,
+    return exchange.pack(
+        np.append(anchor, settled_key) % exchange.groups,
         anchor=np.append(anchor, np.full(len(settled), _SETTLED)),
         row_key=np.append(row_key, settled_key),
         span=np.append(span, settled),

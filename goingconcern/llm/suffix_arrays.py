@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.llm import frames, repeats
 from goingconcern.llm.arrays import bounds_of, find, mix, owners_of, ranges, runs, slices_by_size
+from goingconcern.llm.exchange import Exchange, group_count
 from goingconcern.llm.texts import Bytes, limbs_of, text_slices, window_starts
 from goingconcern.session import ship_library
 
@@ -29,9 +30,7 @@ _BYTES_PER_CROWDED_PIECE = 32
 # A task reports only the anchors of which it has seen so many different pieces in one batch.
 _REPORTED_FROM = 4
 _BATCH_BYTES = 2 << 20
-_PIECES = (
-    "group long, doc_id array<long>, row_key array<long>, span array<long>, text array<binary>"
-)
+_PIECES = "doc_id array<long>, row_key array<long>, span array<long>, text array<binary>"
 
 
 def remove_repeated_bytes(
@@ -107,7 +106,7 @@ def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
 
 def _later_occurrences(passages: DataFrame, window: int, group_bytes: int) -> DataFrame:
     size = frames.total(passages, F.octet_length("text"))
-    groups = frames.group_count(passages.sparkSession, size, group_bytes)
+    exchange = Exchange.to(group_count(passages.sparkSession, size, group_bytes), _PIECES)
 
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,18 +114,18 @@ def _later_occurrences(passages: DataFrame, window: int, group_bytes: int) -> Da
                 yield _count_anchors(Bytes.of(batch["text"][part]), window)
 
     counts = passages.select("text").mapInArrow(count_anchors, "key long, count long")
-    crowded = frames.heavy_keys(counts, size // groups // _BYTES_PER_CROWDED_PIECE)
+    crowded = frames.heavy_keys(counts, size // exchange.groups // _BYTES_PER_CROWDED_PIECE)
 
     def deal_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _BATCH_BYTES):
-                yield _deal_pieces(batch[part], window, crowded.value, groups)
+                yield _deal_pieces(batch[part], window, crowded.value, exchange)
 
     def search(group: pa.Table) -> pa.Table:
         return _search_pieces(group, window)
 
-    pieces = passages.mapInArrow(deal_pieces, _PIECES)
-    return frames.by_group(pieces, groups).applyInArrow(search, repeats.REMOVALS)
+    pieces = passages.mapInArrow(deal_pieces, exchange.schema)
+    return exchange.grouped(pieces).applyInArrow(search, repeats.REMOVALS)
 
 
 def _pieces(source: Bytes, window: int) -> repeats.Runs:
@@ -170,7 +169,7 @@ def _first_ids(contents: pa.DictionaryArray, doc_id: np.ndarray) -> np.ndarray:
 
 
 def _deal_pieces(
-    batch: pa.RecordBatch, window: int, crowded: np.ndarray, groups: int
+    batch: pa.RecordBatch, window: int, crowded: np.ndarray, exchange: Exchange
 ) -> pa.RecordBatch:
     """Deal pieces out by anchor. Later copies within the batch travel as spans without bytes."""
     source = Bytes.of(batch["text"])
@@ -184,8 +183,8 @@ def _deal_pieces(
     later, sent = np.flatnonzero(is_later), np.flatnonzero(~is_later)
     settled, rows = repeats.merge_spans(span[later], passage[later])
     both, blank = np.append(sent, later[rows]), pa.repeat(b"", len(settled))
-    return frames.pack(
-        np.append(pieces.anchor[sent], row_key[later[rows]]) % groups,
+    return exchange.pack(
+        np.append(pieces.anchor[sent], row_key[later[rows]]) % exchange.groups,
         doc_id=doc_id[both],
         row_key=row_key[both],
         span=np.append(span[sent], settled),

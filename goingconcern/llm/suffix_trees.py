@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from goingconcern.llm import frames, repeats
 from goingconcern.llm.arrays import chain, find, owners_of, run_heads, runs, stable_order
+from goingconcern.llm.exchange import Exchange, group_count
 from goingconcern.llm.texts import Words, text_slices, window_starts
 from goingconcern.session import ship_library
 
@@ -28,9 +29,7 @@ _BYTES_PER_HEAVY_SUFFIX = 32
 # A task reports only the prefixes that it has seen so often in one batch.
 _REPORTED_FROM = 4
 _LEVELS = ("upper", "middle", "lower")
-_SUFFIXES = "group long, " + ", ".join(
-    f"{name} array<long>" for name in ("doc_id", "row_key", "span", *_LEVELS)
-)
+_SUFFIXES = ", ".join(f"{name} array<long>" for name in ("doc_id", "row_key", "span", *_LEVELS))
 # Labels every edge of an occurrence that is already known not to be the first.
 _SETTLED = 0
 
@@ -92,7 +91,7 @@ def deep_nodes(edge_labels: list[np.ndarray]) -> Frontier:
 
 def _later_occurrences(passages: DataFrame, window: int, group_bytes: int) -> DataFrame:
     size = frames.total(passages, F.octet_length("text"))
-    groups = frames.group_count(passages.sparkSession, size, group_bytes)
+    exchange = Exchange.to(group_count(passages.sparkSession, size, group_bytes), _SUFFIXES)
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,15 +99,15 @@ def _later_occurrences(passages: DataFrame, window: int, group_bytes: int) -> Da
                 yield from _count_prefixes(Words.of(batch["text"][part]), window)
 
     counts = passages.select("text").mapInArrow(count_prefixes, "key long, count long")
-    heavy = frames.heavy_keys(counts, size // groups // _BYTES_PER_HEAVY_SUFFIX)
+    heavy = frames.heavy_keys(counts, size // exchange.groups // _BYTES_PER_HEAVY_SUFFIX)
 
     def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], group_bytes):
-                yield _deal_suffixes(batch[part], window, heavy.value, groups)
+                yield _deal_suffixes(batch[part], window, heavy.value, exchange)
 
-    suffixes = passages.mapInArrow(deal_suffixes, _SUFFIXES)
-    return frames.by_group(suffixes, groups).applyInArrow(_search_subtrees, repeats.REMOVALS)
+    suffixes = passages.mapInArrow(deal_suffixes, exchange.schema)
+    return exchange.grouped(suffixes).applyInArrow(_search_subtrees, repeats.REMOVALS)
 
 
 def _prefixes(
@@ -141,7 +140,7 @@ def _count_prefixes(words: Words, window: int) -> list[pa.RecordBatch]:
 
 
 def _deal_suffixes(
-    batch: pa.RecordBatch, window: int, heavy: np.ndarray, groups: int
+    batch: pa.RecordBatch, window: int, heavy: np.ndarray, exchange: Exchange
 ) -> pa.RecordBatch:
     """Deal suffixes out by prefix. Those that repeat within the batch are settled here."""
     words = Words.of(batch["text"])
@@ -157,8 +156,8 @@ def _deal_suffixes(
     sent = np.delete(np.arange(len(starts)), later)
     prefixes = _prefixes(words, starts[sent], window, lambda keys: find(heavy, keys)[0])
     both, blank = np.append(sent, later[rows]), np.full(len(settled), _SETTLED)
-    return frames.pack(
-        np.append(prefixes, row_key[later[rows]]) % groups,
+    return exchange.pack(
+        np.append(prefixes, row_key[later[rows]]) % exchange.groups,
         doc_id=doc_id[both],
         row_key=row_key[both],
         span=np.append(span[sent], settled),

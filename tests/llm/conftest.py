@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from goingconcern.llm import exchange
 from tests.llm.corpora import documents
 
 
@@ -21,3 +22,9 @@ def word_tokenizer() -> str:
 @pytest.fixture
 def no_documents(spark: SparkSession) -> DataFrame:
     return documents(spark, [])
+
+
+@pytest.fixture
+def several_hops(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have records relayed even to the few groups of a test."""
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 3)

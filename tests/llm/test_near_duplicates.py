@@ -111,3 +111,8 @@ def test_empty_table(no_documents):
 def test_query_matches_brute_force(spark, small_dir):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
     assert tuples(queries.near_duplicate_classes(spark, small_dir)) == brute_force(rows)
+
+
+def test_relayed_records_give_the_same_result(spark, small_dir, several_hops):
+    rows = stored_rows(small_dir, "documents", "doc_id", "text")
+    assert tuples(find_near_duplicates(documents(spark, rows))) == brute_force(rows)

@@ -84,3 +84,8 @@ def test_empty_table(no_documents):
 def test_query_matches_brute_force(spark, small_dir):
     expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"), 50)
     assert tuples(queries.repeated_bytes(spark, small_dir)) == Counter(expected)
+
+
+def test_relayed_records_give_the_same_result(spark, several_hops):
+    rows = patchwork(4, 150)
+    assert digests(remove_repeated_bytes(documents(spark, rows))) == Counter(brute_force(rows, 50))

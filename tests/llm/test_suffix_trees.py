@@ -68,3 +68,9 @@ def test_query_matches_brute_force(spark, small_dir):
     expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"), 20)
     digests = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected]
     assert tuples(queries.repeated_words(spark, small_dir)) == Counter(digests)
+
+
+def test_relayed_records_give_the_same_result(spark, several_hops):
+    rows = patchwork(4, 150)
+    result = remove_repeated_words(documents(spark, rows))
+    assert tuples(result, *COLUMNS) == Counter(brute_force(rows, 20))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.llm.frames import Store
+from goingconcern.llm.hot_keys import HotKeys, key_load
 
 
 def connected_components(
@@ -31,7 +32,8 @@ def connected_components(
         if tasks == 1 or _are_stars(edges):
             break
         parents = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        skipped = edges.join(parents, "root", "left")
+        centres = HotKeys.of(edges.groupBy("root").agg(key_load()), "root")
+        skipped = centres.join(edges, parents, "node", "left")
         edges = keep(skipped.select("node", F.coalesce("above", "root").alias("root")).distinct())
     return edges
 

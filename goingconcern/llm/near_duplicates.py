@@ -9,6 +9,8 @@
 5. Members that still lie outside their hub's class try one block of the others, which is linear
    too. Those left over then meet all blocks, in tiles of bounded size. So a bucket of any size
    loses no link, and no task ever lists its pairs.
+
+Every join on a digest, band, hub or class is salted where one value holds many rows.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from goingconcern.llm import weighted_minhash as minhash
 from goingconcern.llm.arrays import bounds_of, find, runs
 from goingconcern.llm.components import connected_components
 from goingconcern.llm.exchange import Exchange, group_count
+from goingconcern.llm.hot_keys import HotKeys, key_load
 from goingconcern.session import ship_library
 
 _SHARD_BYTES = 6 << 20
@@ -34,12 +37,15 @@ _ANSWERS = "shingle array<long>, holders array<long>"
 _SETS = pa.schema(
     {
         "node": pa.int64(),
+        "size": pa.int64(),
         "total": pa.float64(),
         "shingles": pa.list_(pa.int64()),
         "weights": pa.list_(pa.float32()),
         "bands": pa.list_(pa.int64()),
     }
 )
+# A shingle's hash and its weight.
+_SHINGLE_BYTES = 12
 _LINKS = "node long, root long"
 # A class is first tried through so many of its members, then through ever more at a time.
 _FIRST_TRIES = 4
@@ -77,7 +83,8 @@ def find_near_duplicates(
     """
     classes = _classes(docs, similarity, id_col, text_col, tile_shingles)
     rows = docs.select(_digest(docs, text_col).alias("digest"), _rank(docs, id_col).alias("rank"))
-    return rows.join(classes, "digest").select(
+    members = HotKeys.of(classes, "digest").join(rows, classes, "rank")
+    return members.select(
         F.nullif("rank", F.lit(frames.LAST_ID)).alias(id_col),
         F.nullif("first_id", F.lit(frames.LAST_ID)).alias("class_id"),
         (F.col("is_first") & (F.col("rank") == F.col("first_id"))).alias("is_kept"),
@@ -116,7 +123,7 @@ def _rank(docs: DataFrame, id_col: str) -> Column:
 def _classes(
     docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, tile_shingles: int
 ) -> DataFrame:
-    """Each distinct ``digest`` with its class's ``first_id``, and whether it ``is_first`` there."""
+    """Each ``digest``, its ``load``, its class's ``first_id`` and whether it ``is_first`` there."""
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(
@@ -124,19 +131,24 @@ def _classes(
         _rank(docs, id_col).alias("rank"),
         frames.text_of(docs, text_col).alias("text"),
     )
-    distinct = texts.groupBy("digest").agg(F.min("rank").alias("rank"), F.min("text").alias("text"))
+    distinct = texts.groupBy("digest").agg(
+        F.min("rank").alias("rank"), F.min("text").alias("text"), key_load()
+    )
     numbers = {"node": F.monotonically_increasing_id(), "size": F.octet_length("text")}
     with frames.working_tables(spark) as keep:
         nodes = keep(distinct.withColumns(numbers))
         sets = keep(_signed_sets(nodes, similarity, keep))
         roots = _link(sets, similarity.threshold, tile_shingles, keep)
         members = nodes.join(roots, "node", "left").select(
-            "digest", "rank", F.coalesce("root", "node").alias("root")
+            "digest", "load", "rank", F.coalesce("root", "node").alias("root")
         )
-        firsts = members.groupBy("root").agg(F.min(F.struct("rank", "digest")).alias("first"))
+        first = F.min(F.struct("rank", "digest")).alias("first")
+        firsts = keep(members.groupBy("root").agg(first, key_load()))
+        classes = HotKeys.of(firsts, "root").join(members, firsts.drop("load"), "digest")
         return frames.stored(
-            members.join(keep(firsts), "root").select(
+            classes.select(
                 "digest",
+                "load",
                 F.col("first.rank").alias("first_id"),
                 (F.col("first.digest") == F.col("digest")).alias("is_first"),
             )
@@ -208,7 +220,7 @@ def _sign(texts: pa.Table, answers: pa.Table, count: int, similarity: Similarity
         if weights[is_shared].sum(dtype=np.float64) / total >= similarity.threshold:
             samples = minhash.signature(shingles, weights, similarity.samples)
             keys = minhash.band_keys(samples, similarity.bands)
-            rows.append((node, total, shingles[is_shared], weights[is_shared], keys))
+            rows.append((node, len(places), total, shingles[is_shared], weights[is_shared], keys))
     return frames.table_of(rows, _SETS)
 
 
@@ -218,22 +230,22 @@ def _link(sets: DataFrame, threshold: float, tile_shingles: int, keep: frames.St
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verify(batch, threshold) for batch in batches)
 
-    entries = sets.select("node", F.explode("bands").alias("band"))
-    hubs = entries.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    spokes = entries.join(keep(hubs.where("members > 1")), "band")
-    spokes = keep(spokes.select("node", "hub").distinct())
+    entries = sets.select("node", "size", F.explode("bands").alias("band"))
+    ends = F.min("node").alias("hub"), F.max("node").alias("last")
+    hubs = keep(entries.groupBy("band").agg(*ends, key_load()).where("hub < last").drop("last"))
+    spokes = HotKeys.of(hubs, "band").join(entries, hubs, "node")
+    spokes = keep(spokes.select("node", "size", "hub").distinct())
+    hub_loads = spokes.groupBy("hub").agg(key_load(F.col("size") * _SHINGLE_BYTES))
+    busy_hubs = HotKeys.of(hub_loads, "hub")
     weighted = sets.select("node", F.struct("total", "shingles", "weights").alias("own"))
-    pairs = (
-        spokes.where("node != hub")
-        .join(weighted, "node")
-        .join(weighted.toDF("hub", "other"), "hub")
-    )
+    asking = spokes.where("node != hub").drop("size").join(weighted, "node")
+    pairs = busy_hubs.join(asking, weighted.toDF("hub", "other"), "node")
     roots = connected_components(pairs.mapInArrow(verify, _LINKS), keep)
-    arenas = _Arenas.of(sets, spokes, roots, tile_shingles, keep)
+    arenas = _Arenas.of(spokes, busy_hubs, roots, tile_shingles, keep)
     if not arenas.sizes.where("blocks > 1").isEmpty():
         likely = arenas.search(sets, threshold, exhaustive=False)
         roots = connected_components(roots.unionByName(likely), keep)
-        arenas = _Arenas.of(sets, spokes, roots, tile_shingles, keep)
+        arenas = _Arenas.of(spokes, busy_hubs, roots, tile_shingles, keep)
     remaining = arenas.search(sets, threshold, exhaustive=True)
     return connected_components(roots.unionByName(remaining), keep)
 
@@ -250,19 +262,19 @@ class _Arenas:
 
     @classmethod
     def of(
-        cls, sets: DataFrame, spokes: DataFrame, roots: DataFrame, block: int, keep: frames.Store
+        cls, spokes: DataFrame, hubs: HotKeys, roots: DataFrame, block: int, keep: frames.Store
     ) -> "_Arenas":
         members = keep(
-            spokes.join(roots.toDF("hub", "arena"), "hub", "left")
-            .select("node", F.coalesce("arena", "hub").alias("arena"))
+            hubs.join(spokes, roots.toDF("hub", "arena"), "node", "left")
+            .select("node", "size", F.coalesce("arena", "hub").alias("arena"))
             .join(roots, "node", "left")
-            .join(sets.select("node", F.size("weights").alias("size")), "node")
             .withColumn("root", F.coalesce("root", "node"))
             .distinct()
         )
         sizes = members.groupBy("arena").agg(
             F.expr(f"ceil(sum(size) / {block}) AS blocks"),
             F.expr(f"ceil(sum(size) FILTER (WHERE root != arena) / {block}) AS stray_blocks"),
+            key_load(),
         )
         return cls(members, keep(sizes.where("stray_blocks > 0")))
 
@@ -290,7 +302,8 @@ class _Arenas:
         as_both = F.concat(as_member, tiles(own(stray_blocks), every(blocks), asks=True))
         places = F.when(F.col("root") != F.col("arena"), as_both).otherwise(as_member)
         return (
-            self.members.join(self.sizes, "arena")
+            HotKeys.of(self.sizes, "arena")
+            .join(self.members, self.sizes, "node")
             .join(sets, "node")
             .select("arena", "root", "total", "shingles", "weights", "bands", F.inline(places))
             .groupBy("arena", "row", "column")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.llm import files, frames
+from goingconcern.llm.hot_keys import HotKeys, key_load
 from goingconcern.llm.warc_records import compress_record, digest, message
 from goingconcern.session import ship_library
 
@@ -58,15 +59,17 @@ def write_archives(
     captures = pages.select(
         F.unhex(F.sha2(payload, 256)).alias("content"), capture.alias("own"), payload.alias("html")
     )
+    size = F.octet_length("html")
     originals = frames.stored(
-        captures.where(F.octet_length("html") >= min_revisit_bytes)
+        captures.where(size >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.min("own").alias("original"), F.max("own.rank").alias("last"))
+        .agg(F.min("own").alias("original"), F.max("own.rank").alias("last"), key_load(size))
         .where("original.rank < last")
         .drop("last")
     )
     original = F.when(F.col("original.rank") < F.col("own.rank"), F.col("original"))
-    records = captures.join(originals, "content", "left").withColumn("original", original)
+    joined = HotKeys.of(originals, "content").join(captures, originals.drop("load"), "own", "left")
+    records = joined.withColumn("original", original)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()

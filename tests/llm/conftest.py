@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from goingconcern.llm import exchange
+from goingconcern.llm import exchange, hot_keys
 from tests.llm.corpora import documents
 
 
@@ -28,3 +28,9 @@ def no_documents(spark: SparkSession) -> DataFrame:
 def several_hops(monkeypatch: pytest.MonkeyPatch) -> None:
     """Have records relayed even to the few groups of a test."""
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", 3)
+
+
+@pytest.fixture
+def small_salts(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have even the keys of a few rows split."""
+    monkeypatch.setattr(hot_keys, "BYTES_PER_SALT", 500)

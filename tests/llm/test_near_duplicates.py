@@ -53,6 +53,15 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
+def family_around_the_threshold():
+    rng = random.Random(0)
+    texts = [prose(0, 200)]
+    for _ in range(220):
+        texts.append(edited(rng.choice(texts), rng.choice([0, 1, 3, 4, 5, 6]), rng))
+    texts += [prose(seed, 100) for seed in range(1, 60)]
+    return list(zip(rng.sample(range(1000), len(texts)), texts))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_samples_agree_as_often_as_the_weighted_jaccard_says(seed):
     rng = np.random.default_rng(seed)
@@ -64,7 +73,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(seed):
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])
-def test_components_of_a_path_a_star_and_random_edges(spark, edges_per_task):
+def test_components_of_a_path_a_star_and_random_edges(spark, small_salts, edges_per_task):
     rng = random.Random(0)
     path = rng.sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 200)), (7, 7)]
@@ -78,16 +87,18 @@ def test_components_of_a_path_a_star_and_random_edges(spark, edges_per_task):
 
 @pytest.mark.parametrize("tile_shingles", [3000, 500_000])
 def test_families_around_the_threshold_match_brute_force(spark, tile_shingles):
-    rng = random.Random(0)
-    texts = [prose(0, 200)]
-    for _ in range(220):
-        texts.append(edited(rng.choice(texts), rng.choice([0, 1, 3, 4, 5, 6]), rng))
-    texts += [prose(seed, 100) for seed in range(1, 60)]
-    rows = list(zip(rng.sample(range(1000), len(texts)), texts))
+    rows = family_around_the_threshold()
     found = find_near_duplicates(documents(spark, rows), tile_shingles=tile_shingles)
     assert tuples(found) == brute_force(rows)
 
 
+def test_salted_joins_give_the_same_classes(spark, small_salts):
+    rows = family_around_the_threshold()
+    rows += [(doc_id, rows[0][1]) for doc_id in range(1000, 1030)]
+    found = find_near_duplicates(documents(spark, rows), tile_shingles=10_000)
+    assert tuples(found) == brute_force(rows)
+
+
 def test_awkward_rows(spark):
     long = prose(0, 60_000)
     rows = [(3, None), (2, ""), (4, " \n"), (5, "Two words"), (6, "two  WORDS"), (7, "words two")]

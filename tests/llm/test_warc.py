@@ -128,3 +128,11 @@ def test_query_matches_brute_force(spark, small_dir):
         expected[(page_id, *payload(html), *kind)] += 1
     result = queries.archived_captures(spark, small_dir)
     assert tuples(result, *result.columns[:5]) == expected
+
+
+def test_copies_of_a_hot_payload_all_revisit_one_response(spark, tmp_path, small_salts):
+    rows = [(n, f"http://a.example/{n}", "same" if n % 2 else f"page {n}") for n in range(200)]
+    write_archives(small_table(spark, rows, PAGES), str(tmp_path))
+    assert tuples(index_captures(spark, str(tmp_path)), "page_id", "refers_to") == Counter(
+        (n, 1 if n % 2 and n > 1 else None) for n in range(200)
+    )

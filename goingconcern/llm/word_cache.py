@@ -1,7 +1,7 @@
 """Tokenise each distinct word once, since a few words make up most of any text."""
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 from typing import Generic, TypeVar
 
@@ -30,10 +30,12 @@ class WordCache(Generic[T]):
     No cut is made within a run of white space, or at a character of a ``protected`` string.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]], protected: Iterable[str]):
+    def __init__(self, compute: Callable[[list[str]], Iterable[T]], protected: Sequence[str]):
         self._compute = compute
         marks = set(_MARKS) - set("".join(protected).encode())
         self._is_mark = bytes(byte in marks for byte in range(256))
+        # White space before a protected string ends a text as far as the tokenizer can see.
+        self._soft_leads = [*_WIDE_SPACE_LEADS, *{text.encode()[0] for text in protected if text}]
         self._known: dict[bytes, T] = {}
 
     def look_up(self, texts: pa.Array) -> tuple[list[T], np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ class WordCache(Generic[T]):
         is_cut[source.bounds] = True
         marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
         before, after = data.take(marks - 1), data.take(marks + 1, mode="clip")
-        solid_after = (after > 32) & ~np.isin(after, _WIDE_SPACE_LEADS) & ~is_cut[marks + 1]
+        solid_after = (after > 32) & ~np.isin(after, self._soft_leads) & ~is_cut[marks + 1]
         solid_before = (before > 32) & (before < 128)
         after_letter = (before | 32) - ord("a") < 26
         is_cut[marks[np.where(data[marks] <= 32, solid_before | solid_after, after_letter)]] = True

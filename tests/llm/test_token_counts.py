@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
+@example(texts=["\n\n<|endoftext|>"])
 def test_counts_equal_the_tokenizer_library(counter, library_count, texts):
     assert counter.count(pa.array(texts, pa.string())).tolist() == list(map(library_count, texts))
 

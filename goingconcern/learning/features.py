@@ -1,8 +1,10 @@
 """From ratio columns with gaps to the complete vectors that MLlib fits."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass, field, replace
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from goingconcern.operators.statistics import class_balance
 from goingconcern.schema import RATIOS
 from goingconcern.session import checkpoint
 
+T = TypeVar("T")
+
 # A fit runs one job per tree level or solver step, so tasks and their size should grow together.
 _TASKS_PER_ROOT_OF_COMPANIES = 0.025
 
@@ -77,6 +81,8 @@ class TrainingSet:
     vectors: DataFrame
     companies: int
     failed: int
+    _derived: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         if self.failed in (0, self.companies):
@@ -102,6 +108,14 @@ class TrainingSet:
         vectors = checkpoint(laid_out.select("company_id", "bankrupt", vector))
         return cls(features, vectors, companies, failed)
 
+    def derived(self, derive: Callable[..., T], *knobs: Hashable) -> T:
+        """``derive(self, *knobs)``, computed once for all fits, even if they run side by side."""
+        key = (derive, *knobs)
+        with self._lock:
+            if key not in self._derived:
+                self._derived[key] = derive(self, *knobs)
+            return self._derived[key]
+
     def without_each_fold(self, folds: int, seed: int) -> list["TrainingSet"]:
         """For each fold in order, the companies outside it."""
         fold = fold_of(folds, seed)

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from goingconcern.functions.numbers import as_numbers
 from goingconcern.functions.risk import from_log_odds, to_log_odds
+from goingconcern.learning.boosting import boost
 from goingconcern.learning.families import OUTPUT_COLUMN, VECTOR_COLUMN, Candidate
 from goingconcern.learning.features import Feature, TrainingSet, feature_vector
 from goingconcern.learning.split import fold_of
 from goingconcern.session import checkpoint, run_together
 
+# For fewer companies, packing them into blocks costs more than it saves.
+PACKED_FROM = 100_000
+
 
 class Model(ABC):
     """Gives companies a probability of bankruptcy from their prepared ``features``."""
@@ -66,7 +70,9 @@ class Classifier(Model):
 
     @classmethod
     def fit(cls, data: TrainingSet, candidate: Candidate = Candidate()) -> "Classifier":
-        fitted = candidate.estimator(len(data.features)).fit(data.vectors)
+        estimator = candidate.estimator(len(data.features))
+        is_packed = candidate.family == "boosted_trees" and data.companies >= PACKED_FROM
+        fitted = boost(data, estimator) if is_packed else estimator.fit(data.vectors)
         return cls(candidate, data.features, fitted, data.companies)
 
     def refit(self, data: TrainingSet) -> "Classifier":
@@ -88,7 +94,7 @@ class Bag(Model):
 
     @classmethod
     def fit(cls, data: TrainingSet, candidate: Candidate = Candidate(), folds: int = 5) -> "Bag":
-        parts = data.without_each_fold(folds, candidate.seed)
+        parts = data.derived(TrainingSet.without_each_fold, folds, candidate.seed)
         fits = (partial(Classifier.fit, part, candidate) for part in parts)
         return cls(run_together(data.vectors.sparkSession, fits))
 

Shuffle less in suffix_array_dedup's sieve

Symptom: suffix_array_dedup shuffled 7.31 times its input, 3,722 MB written and read for 0.51 GB of documents.
Evidence: Anchors and suspects took 1,177 MB, as each carried its row key and place. Pieces and removals took 1,192 MB, as the sieve scattered the copies of a passage and each copy sent its bytes.
Fix: The sieve sends a short anchor with only its text's group, and finds the places again in that group. Its passage shuffle now puts likely copies side by side, with very common ones spread out. Nothing new is broadcast. substring_dedup shares this sieve.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1282 -> 1296 s, shuffle 6.86 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.89 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 13697 -> 12124 s, shuffle 104.73 -> 67.00 GB, spill 23.74 -> 17.11 GB, read 32.96 -> 29.58 GB, longest task 68 -> 69 s, peak JVM execution memory of a task 1812 -> 906 MB; with hot keys, at 0.6 GB of input CPU 554 -> 426 s, shuffle 1.15 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.80 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 104 -> 68 MB.

@@ -70,11 +70,14 @@ class Exchange:
         """Packed rows by their group, for groups that are numbered from 0."""
         return self._dealt(self.relayed(packed))
 
-    def _dealt(self, packed: DataFrame) -> GroupedData:
+    def placed(self, rows: DataFrame) -> DataFrame:
         """Deal the groups to tasks in turn. Hashing would give some tasks many, and others none."""
-        tasks = min(self.groups, 4 * parallelism(packed.sparkSession))
-        numbered = packed.withColumn("group", F.col("group").cast("int"))
-        return numbered.repartitionById(tasks, "group").groupBy("group")
+        tasks = min(self.groups, 4 * parallelism(rows.sparkSession))
+        numbered = rows.withColumn("group", F.col("group").cast("int"))
+        return numbered.repartitionById(tasks, "group")
+
+    def _dealt(self, packed: DataFrame) -> GroupedData:
+        return self.placed(packed).groupBy("group")
 
     def _relay(self, packed: DataFrame, stride: int) -> DataFrame:
         def pass_on(rows: pa.Table) -> pa.Table:

@@ -6,6 +6,9 @@ anchors, so a window whose anchor occurs once is certainly unique. Neighbouring
 their anchor, so only a small fraction of the positions is shuffled to find that out. The sieve
 loses no repeat and decides none; that is left to the index.
 
+An anchor travels without its place. It names only the *home* of its text, a memory-sized group of
+texts. The anchors that repeat are sent back there, and the texts are searched for them again.
+
 A *span* is a stretch of bytes in one text, held as ``start << 32 | length``. (The JVM hashes a
 long by XOR of its halves, so sets of starts paired with their ends would collide.)
 """
@@ -15,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.llm import frames
-from goingconcern.llm.arrays import mix, run_heads, runs
+from goingconcern.llm.arrays import chain, mix, ranges, run_heads, runs
 from goingconcern.llm.exchange import Exchange, group_count
 from goingconcern.llm.frames import Store, id_of, text_of
 from goingconcern.llm.texts import Bytes, Words, text_slices
@@ -28,12 +32,12 @@ SPANS = "array<struct<start:long,end:long>>"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 REMOVALS = "doc_id long, row_key long, span long"
 
-_ANCHORS = "anchor array<long>, row_key array<long>, span array<long>"
+_ANCHORS = "anchor array<int>, home array<int>, settled array<boolean>"
+_SUSPECTS = "anchor array<int>"
+_PASSAGES = "doc_id long, row_key long, start long, text binary, likeness int"
 # The text whose anchors one task sorts at a time, before the shuffle and after it.
 _SIEVED_BYTES = 8 << 20
 _LOW_HALF = 0xFFFFFFFF
-# Takes the place of the anchor in a span that is already known to be suspect.
-_SETTLED = 0
 
 
 class Runs(NamedTuple):
@@ -94,7 +98,10 @@ def removals(doc_id: np.ndarray, row_key: np.ndarray, spans: np.ndarray) -> pa.T
 def suspect_passages(
     docs: DataFrame, id_col: str, text_col: str, unit: type[Bytes | Words], window: int, keep: Store
 ) -> DataFrame:
-    """Passages ``(doc_id, row_key, start, text)`` that hold every occurrence of every repeat."""
+    """Passages ``(doc_id, row_key, start, text)`` that hold every occurrence of every repeat.
+
+    Likely copies are stored side by side, so one batch settles them before the index's shuffle.
+    """
     if window < 1:
         raise ValueError(f"A repeat must have a length of at least 1, not {window}")
     texts = docs.select(
@@ -103,25 +110,29 @@ def suspect_passages(
         text_of(docs, text_col).cast("binary").alias("text"),
     ).where(F.col("doc_id").isNotNull())
     size = frames.total(texts, F.octet_length("text"))
-    exchange = Exchange.to(group_count(docs.sparkSession, size, _SIEVED_BYTES), _ANCHORS)
+    groups = group_count(docs.sparkSession, size, _SIEVED_BYTES)
+    outward, homeward = Exchange.to(groups, _ANCHORS), Exchange.to(groups, _SUSPECTS)
+    texts = texts.withColumn("group", F.pmod("row_key", F.lit(groups)).cast("int"))
 
     def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SIEVED_BYTES):
-                yield _deal_anchors(batch[part], unit, window, exchange)
+                yield _deal_anchors(batch[part], unit, window, outward)
+
+    def sieve(group: pa.Table) -> pa.Table:
+        return _repeated_anchors(group, homeward)
+
+    def cut(home: pa.Table, suspects: pa.Table) -> pa.Table:
+        return _cut_passages(home, suspects, unit, window)
 
     # Where an occurrence goes depends on its batch, so a repeated task must see the same order.
-    anchors = texts.sortWithinPartitions("row_key").mapInArrow(deal_anchors, exchange.schema)
-    suspects = (
-        exchange.grouped(anchors)
-        .applyInArrow(_repeated_anchors, "row_key long, span long")
-        .groupBy("row_key")
-        .agg(F.collect_set("span").alias("spans"))
-    )
-    passages = texts.join(keep(suspects), "row_key").mapInArrow(
-        _cut_passages, "doc_id long, row_key long, start long, text binary"
-    )
-    return keep(passages.dropDuplicates(["doc_id", "row_key", "start"]))
+    ordered = texts.sortWithinPartitions("group", "row_key")
+    anchors = ordered.mapInArrow(deal_anchors, outward.schema)
+    suspects = outward.grouped(anchors).applyInArrow(sieve, homeward.schema)
+    homes = homeward.placed(texts).dropDuplicates(["group", "doc_id", "row_key"]).groupBy("group")
+    passages = homes.cogroup(homeward.grouped(suspects)).applyInArrow(cut, _PASSAGES)
+    alike = passages.hint("rebalance", "likeness").sortWithinPartitions("likeness")
+    return keep(alike.drop("likeness"))
 
 
 def join_removals(
@@ -156,46 +167,69 @@ def _maximal_spans(spans: pa.ListScalar) -> list[tuple[int, int]]:
     return list(zip(start.tolist(), end.tolist(), strict=True))
 
 
+def _anchors(texts: pa.Array, unit: type[Bytes | Words], window: int) -> list[np.ndarray]:
+    """The anchor, row and span of every run, in the order of the texts."""
+    parts = [(np.empty(0, np.int64),) * 3]
+    for part in text_slices(texts):
+        symbols = unit.of(texts[part])
+        found = anchor_runs(symbols, window, (window + 1) // 2)
+        extent = symbols.extent(found.text, found.first, found.stop)
+        parts.append((found.anchor, part.start + found.text, as_spans(*extent)))
+    return [np.concatenate(values) for values in zip(*parts, strict=True)]
+
+
+def _shortened(anchor: np.ndarray) -> np.ndarray:
+    """Enough of an anchor for one memory-sized group. A collision only makes one more suspect."""
+    return (anchor >> 32).astype(np.int32)
+
+
 def _deal_anchors(
     batch: pa.RecordBatch, unit: type[Bytes | Words], window: int, exchange: Exchange
 ) -> pa.RecordBatch:
-    """Send two occurrences of an anchor at most; further ones are suspect without asking."""
-    keys, parts = batch["row_key"].to_numpy(), []
-    for part in text_slices(batch["text"]):
-        symbols = unit.of(batch["text"][part])
-        found = anchor_runs(symbols, window, (window + 1) // 2)
-        extent = symbols.extent(found.text, found.first, found.stop)
-        parts.append((found.anchor, keys[part][found.text], as_spans(*extent)))
-    anchor, row_key, span = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(anchor)
-    surplus = order[2:][anchor[order[2:]] == anchor[order[:-2]]]
-    settled, rows = merge_spans(span[surplus], row_key[surplus])
-    settled_key = row_key[surplus[rows]]
-    anchor, row_key, span = (np.delete(values, surplus) for values in (anchor, row_key, span))
-    return exchange.pack(
-        np.append(anchor, settled_key) % exchange.groups,
-        anchor=np.append(anchor, np.full(len(settled), _SETTLED)),
-        row_key=np.append(row_key, settled_key),
-        span=np.append(span, settled),
+    """Ask about two occurrences of an anchor at most; further ones are settled as suspect."""
+    anchor, row, _ = _anchors(batch["text"], unit, window)
+    home, order = batch["group"].to_numpy()[row], np.argsort(anchor)
+    settled = np.zeros(len(anchor), bool)
+    settled[order[2:]] = anchor[order[2:]] == anchor[order[:-2]]
+    groups = np.where(settled, home, anchor % exchange.groups)
+    return exchange.pack(groups, anchor=_shortened(anchor), home=home, settled=settled)
+
+
+def _repeated_anchors(group: pa.Table, exchange: Exchange) -> pa.Table:
+    anchor, home, settled = frames.unpack(group, "anchor", "home", "settled")
+    _, which, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+    suspect = settled | (counts[which] > 1)
+    return pa.table(exchange.pack(home[suspect].astype(np.int64), anchor=anchor[suspect]))
+
+
+def _cut_passages(
+    home: pa.Table, suspects: pa.Table, unit: type[Bytes | Words], window: int
+) -> pa.Table:
+    texts = home["text"].combine_chunks()
+    anchor, row, span = _anchors(texts, unit, window)
+    suspect = np.flatnonzero(pc.is_in(_shortened(anchor), pc.list_flatten(suspects["anchor"])))
+    spans, firsts = merge_spans(span[suspect], row[suspect])
+    rows, (starts, ends) = row[suspect[firsts]], span_ends(spans)
+    data = texts.to_pylist()
+    passages = [data[at][start:end] for at, start, end in zip(rows, starts, ends, strict=True)]
+    return pa.table(
+        {
+            "doc_id": home["doc_id"].take(rows),
+            "row_key": home["row_key"].take(rows),
+            "start": starts,
+            "text": pa.array(passages, pa.binary()),
+            "likeness": _likeness(np.minimum.reduceat(anchor[suspect], firsts)),
+        }
     )
 
 
-def _repeated_anchors(group: pa.Table) -> pa.Table:
-    anchor, row_key, span = frames.unpack(group, "anchor", "row_key", "span")
-    order = np.argsort(anchor)
-    _, lengths = runs(anchor[order])
-    suspect = anchor == _SETTLED
-    suspect[order[np.repeat(lengths > 1, lengths)]] = True
-    return pa.table({"row_key": row_key[suspect], "span": span[suspect]})
-
-
-def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, starts, passages = [], [], []
-        for row, (data, spans, _) in enumerate(cut_texts(batch["text"], batch["spans"])):
-            rows += [row] * len(spans)
-            starts += [start for start, _ in spans]
-            passages += [data[start:end] for start, end in spans]
-        owners = batch.select(["doc_id", "row_key"]).take(pa.array(rows, pa.int64()))
-        owners = owners.append_column("start", pa.array(starts, pa.int64()))
-        yield owners.append_column("text", pa.array(passages, pa.binary()))
+def _likeness(least_anchor: np.ndarray) -> np.ndarray:
+    """A key that the copies of a passage probably share. No result depends on it.
+
+    Copies within one home are numbered apart, which spreads a very common passage over many keys.
+    """
+    order = np.argsort(least_anchor, kind="stable")
+    _, copies = runs(least_anchor[order])
+    number = np.empty_like(order)
+    number[order] = ranges(np.zeros_like(copies), copies)
+    return _shortened(chain(least_anchor, number))

@@ -7,9 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from goingconcern.llm import queries, suffix_arrays
+from goingconcern.llm import queries, repeats, suffix_arrays
+from goingconcern.llm.exchange import Exchange
 from goingconcern.llm.suffix_arrays import remove_repeated_bytes, suffix_array
+from goingconcern.llm.texts import Bytes
 from tests.llm.corpora import AWKWARD_TEXTS, documents, patchwork, prose, stored_rows, tuples
+from tests.support import largest_task_share
 
 
 def brute_force(rows, window):
@@ -33,6 +36,19 @@ def digests(result):
     return tuples(result, *counts, F.size("removed_spans"), F.sha2("kept_bytes", 256))
 
 
+@pytest.fixture
+def exchanged(monkeypatch):
+    """The bytes that go through exchanges, as those of ``anchors`` and of ``pieces``."""
+    sizes, grouped = Counter(), Exchange.grouped
+
+    def weighed(exchange, packed):
+        sizes["pieces" if "text" in packed.columns else "anchors"] += packed.toArrow().nbytes
+        return grouped(exchange, packed)
+
+    monkeypatch.setattr(Exchange, "grouped", weighed)
+    return sizes
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"a" * 9, b"abcabcab"]), max_size=40))
 def test_suffixes_come_out_sorted(parts):
@@ -89,3 +105,36 @@ def test_query_matches_brute_force(spark, small_dir):
 def test_relayed_records_give_the_same_result(spark, several_hops):
     rows = patchwork(4, 150)
     assert digests(remove_repeated_bytes(documents(spark, rows))) == Counter(brute_force(rows, 50))
+
+
+def test_the_anchors_of_unique_text_weigh_less_than_the_text(spark, exchanged):
+    rows = [(number, prose(number, 500)) for number in range(100)]
+    remove_repeated_bytes(documents(spark, rows))
+    assert exchanged["anchors"] < sum(len(text.encode()) for _, text in rows)
+
+
+def test_distant_copies_are_settled_before_their_bytes_travel(spark, exchanged, monkeypatch):
+    monkeypatch.setattr(suffix_arrays, "_BATCH_BYTES", 20_000)
+    rows = [(number, prose(number % 200, 200)) for number in range(400)]
+    result = remove_repeated_bytes(documents(spark, rows))
+    assert digests(result) == Counter(brute_force(rows, 50))
+    # Pieces overlap, so those of both copies would weigh five times the text.
+    assert exchanged["pieces"] < 3.5 * sum(len(text.encode()) for _, text in rows)
+
+
+def test_a_passage_in_every_document_is_spread_over_tasks(spark):
+    docs = documents(spark, [(number, prose(0, 40)) for number in range(2000)])
+    passages = repeats.suspect_passages(docs, "doc_id", "text", Bytes, 50, lambda rows: rows)
+    assert largest_task_share(passages) < 0.5
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(1, None), (2, ""), (3, "short"), (None, prose(0, 30)), (4, prose(0, 30))],
+        [(1, prose(0, 30))] * 3 + [(1, prose(1, 30))] + [(2, f"{prose(1, 30)} more")] * 2,
+    ],
+    ids=["no_suspects", "repeated_ids"],
+)
+def test_a_few_odd_rows_match_brute_force(spark, rows):
+    assert digests(remove_repeated_bytes(documents(spark, rows))) == Counter(brute_force(rows, 50))

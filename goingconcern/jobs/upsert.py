@@ -1,5 +1,7 @@
 """Keep one current row per company across loads that may be late, partial or repeated."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from goingconcern.operators.companies import (
 from goingconcern.operators.latest import latest_per_company
 from goingconcern.operators.mapping import UNIFIED_MAPPING, apply_mapping
 from goingconcern.schema import RECENCY, STATEMENT_RATIOS
-from goingconcern.session import checkpoint, run_together
+from goingconcern.session import checkpoint, computed_once, run_together
 from goingconcern.sources.tables import AppendTable, KeyedTable
 
 
@@ -20,13 +22,15 @@ def run_upsert(
     financials: DataFrame, ratios: DataFrame, target: KeyedTable, quarantine: AppendTable
 ) -> None:
     """Upsert one load and set its rows without an id aside. Running it again changes nothing."""
-    run_together(
-        target.spark,
-        [
-            lambda: upsert_companies(financials, ratios, target),
-            lambda: _quarantine_unidentified(financials, ratios, quarantine),
-        ],
-    )
+    merge = partial(upsert_companies, financials, ratios, target)
+    set_aside = partial(_quarantine_unidentified, financials, ratios, quarantine)
+    if not target.exists():
+        # A first load looks nothing up, so keeping a copy would cost more than it saves.
+        run_together(target.spark, [merge, set_aside])
+        return
+    with computed_once(financials), computed_once(ratios):
+        set_aside()
+        merge()
 
 
 def upsert_companies(

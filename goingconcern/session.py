@@ -10,7 +10,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,6 +92,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors' disks from their first use until the block ends.
+
+    Steps that start together would each compute them, so run the first alone. Rows that are cached
+    already are left as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large step."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from goingconcern.jobs import upsert
 from goingconcern.schema import DEBT, PROFITABILITY
 from tests.made_up_tables import day
 from tests.stops import stopped_before_commit_of
-from tests.support import source_rows, tuples
+from tests.support import counting_reads, source_rows, tuples
 
 
 def statement(row_id, company_id, exported, debt):
@@ -44,6 +44,26 @@ def test_late_partial_stopped_and_repeated_loads_leave_one_current_row(spark, la
     assert not list(target.versions.latest().folder.names("*/*/*.parquet"))
 
 
+def test_a_later_load_is_read_once_even_with_odd_rows(spark, lake, target):
+    quarantine = lake.log("quarantine", "rows")
+
+    def rows_read(statements, analyses):
+        reads = spark.sparkContext.accumulator(0)
+        financials = counting_reads(source_rows(spark, "financials", statements), reads)
+        ratios = counting_reads(source_rows(spark, "ratios", analyses), reads)
+        upsert.run_upsert(financials, ratios, target, quarantine)
+        return reads.value
+
+    rows_read([statement(1, "a", 1, "old"), statement(2, "b", 1, "kept")], [])
+    statements = [statement(3, "a", 2, None), statement(4, "", 2, ""), statement(5, None, 2, "1")]
+    analyses = [{"row_id": 1, "id": "b", PROFITABILITY: "n/a"}, {"row_id": 5, "id": None}]
+    assert rows_read(statements * 2, analyses * 2) == 10
+    assert rows_read([], []) == 0
+    stored = tuples(upsert.current_companies(target), "company_id", DEBT, PROFITABILITY)
+    assert stored == [("", "", None), ("a", None, None), ("b", "kept", None)]
+    assert tuples(quarantine.read(), "source_table", "row_id") == [("financials", 5), ("ratios", 5)]
+
+
 def test_the_change_log_says_what_happened_to_each_company(spark, target):
     first = [statement(number, company, 5, "0.1") for number, company in enumerate("abcd")]
     upsert.upsert_statements(source_rows(spark, "financials", first), target)

@@ -9,6 +9,7 @@ from typing import Any
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def largest_task_share(rows: DataFrame) -> float:
     return tasks.to_pandas().value_counts(normalize=True).max()
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

@@ -1,8 +1,15 @@
 from types import SimpleNamespace
 
 import pytest
-
-from goingconcern.session import checkpoint, run_together, scratch_folder, shared_folder
+from pyspark import StorageLevel
+
+from goingconcern.session import (
+    checkpoint,
+    computed_once,
+    run_together,
+    scratch_folder,
+    shared_folder,
+)
 from goingconcern.sources.folders import Folder
 
 
@@ -28,3 +35,19 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(3).count, lambda: 7]) == [3, 7]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 7, lambda: 1 / 0])
+
+
+def test_rows_computed_once_are_released_after_an_error(spark):
+    rows = spark.range(11)
+    with pytest.raises(RuntimeError), computed_once(rows):
+        assert rows.storageLevel == StorageLevel.DISK_ONLY
+        raise RuntimeError
+    assert rows.storageLevel == StorageLevel.NONE
+
+
+def test_rows_that_the_caller_cached_stay_cached(spark):
+    rows = spark.range(12).persist(StorageLevel.MEMORY_ONLY)
+    with computed_once(rows):
+        assert rows.count() == 12
+    assert rows.storageLevel == StorageLevel.MEMORY_ONLY
+    rows.unpersist()

@@ -39,27 +39,36 @@ def upsert_companies(
     target: KeyedTable,
     filings: DataFrame | None = None,
     label: str | None = None,
+    affected: DataFrame | None = None,
 ) -> None:
     """Merge new rows into the stored rows of the companies that they concern.
 
     Stored rows remember how recent each of their two sides is. So an older export never replaces a
     newer one, and a load with only one side keeps the other. With ``filings``, the table also has
     a ``bankrupt`` label; they must include any earlier filings of companies that are new to it.
+    A caller that already has every ``company_id`` of the rows and filings gives it as ``affected``.
     """
     rows = apply_mapping(stack_sides(financials, ratios), UNIFIED_MAPPING, keep=VERSION_COLUMNS)
-    target.upsert(changed_companies(rows, target, filings).drop("stored"), label)
+    target.upsert(changed_companies(rows, target, filings, affected).drop("stored"), label)
 
 
-def changed_companies(sides: DataFrame, target: KeyedTable, filings: DataFrame | None) -> DataFrame:
+def changed_companies(
+    sides: DataFrame,
+    target: KeyedTable,
+    filings: DataFrame | None,
+    affected: DataFrame | None = None,
+) -> DataFrame:
     """The merged rows of the companies that stacked rows or filings really change.
 
     If the table exists, column ``stored`` holds each company's old row, or null for a new one.
     """
     if not target.exists():
         return merge_sides(sides, filings)
-    affected, state = sides.select("company_id"), list(VERSION_COLUMNS)
-    if filings is not None:
-        affected, state = affected.union(filings.select("company_id")), [*state, "bankrupt"]
+    if affected is None:
+        affected = sides.select("company_id")
+        if filings is not None:
+            affected = affected.union(filings.select("company_id"))
+    state = VERSION_COLUMNS if filings is None else (*VERSION_COLUMNS, "bankrupt")
     stored = target.lookup(affected).withColumn("stored", F.struct("*"))
     both = sides.unionByName(stored, allowMissingColumns=True)
     merged = merge_sides(both, filings, stored=F.any_value("stored", True))

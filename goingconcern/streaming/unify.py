@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goingconcern.jobs.upsert import remember_failures, upsert_companies
-from goingconcern.session import run_together
+from goingconcern.operators.companies import positive_filings
+from goingconcern.session import computed_once, run_together
 from goingconcern.sources.tables import KeyedTable, Lake
 from goingconcern.streaming.batches import run_batches
 
@@ -39,11 +40,17 @@ def run_unify(
         return raw.read_load(label)
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = run_together(lake.spark, (partial(store, batch, t, label) for t in streams))
-        statements, analyses, filed = arrived
+        # Spark can't prune a micro-batch, so each append would read all three streams again.
+        with computed_once(batch):
+            filed = store(batch, "bankruptcies", label)
+            appends = (partial(store, batch, table, label) for table in ("financials", "ratios"))
+            statements, analyses = run_together(lake.spark, appends)
         reported = statements.select("company_id").union(analyses.select("id"))
-        relevant = remember_failures(filed, reported, failures, label)
-        upsert_companies(statements, analyses, companies, relevant, label)
+        failed = positive_filings(filed).select("company_id")
+        affected = reported.union(failed).where(F.isnotnull("company_id"))
+        with computed_once(affected):
+            relevant = remember_failures(filed, affected, failures, label)
+            upsert_companies(statements, analyses, companies, relevant, label, affected)
 
     # One query over all three streams gives the table a single writer.
     wrapped = (stream.select(F.struct("*").alias(table)) for table, stream in streams.items())

@@ -2,10 +2,11 @@ from decimal import Decimal
 
 from goingconcern.jobs.upsert import current_companies
 from goingconcern.schema import DEBT, PROFITABILITY
+from goingconcern.sources.tables import KeyedTable
 from goingconcern.streaming.unify import live_companies, run_unify
 from tests.made_up_tables import day
 from tests.stops import stopped_before_commit_of
-from tests.support import tuples
+from tests.support import counting_reads, tuples
 
 
 def test_sides_and_filings_meet_in_any_order_and_through_a_stop(spark, deliver, lake):
@@ -32,3 +33,34 @@ def test_sides_and_filings_meet_in_any_order_and_through_a_stop(spark, deliver,
     assert stored() == [("a", "newer", None, 1), ("filed_first", None, Decimal("0.5"), 1)]
     assert tuples(lake.log("raw", "financials_arrivals").read(), "row_id") == [(1,), (2,), (3,)]
     assert spark.table("live").count() == 2
+
+
+def test_odd_batches_are_read_once_and_their_lookups_share_the_ids(
+    spark, deliver, lake, monkeypatch
+):
+    lookup, keys_were_kept = KeyedTable.lookup, []
+
+    def watched_lookup(table, wanted):
+        keys_were_kept.append(wanted.storageLevel.useDisk)
+        return lookup(table, wanted)
+
+    def rows_read(financials=(), ratios=(), filings=()):
+        reads = spark.sparkContext.accumulator(0)
+        tables = {"financials": financials, "ratios": ratios, "bankruptcies": filings}
+        run_unify(*(counting_reads(deliver(*table), reads) for table in tables.items()), lake)
+        return reads.value
+
+    def filing(filing_id, company_id, bankrupt):
+        return {"filing_id": filing_id, "company_id": company_id, "bankrupt": bankrupt}
+
+    monkeypatch.setattr(KeyedTable, "lookup", watched_lookup)
+    statements = [{"row_id": 1, "company_id": "a", DEBT: None}, {"row_id": 2, "company_id": None}]
+    assert rows_read(statements * 2, filings=[filing(1, "", 1), filing(2, "unknown", 1)]) == 6
+    later = [filing(3, "unknown", 1), filing(4, None, 1), filing(5, "a", None), filing(6, "", 0)]
+    assert rows_read(ratios=[{"id": ""}] * 2, filings=later * 2) == 10
+    assert rows_read() == 0
+
+    assert keys_were_kept == [True] * 4
+    companies = current_companies(live_companies(lake))
+    assert tuples(companies, "company_id", DEBT, "bankrupt") == [("", None, 1), ("a", None, 0)]
+    assert lake.log("raw", "financials_arrivals").read().count() == 4
